@@ -1,0 +1,122 @@
+"""Factor models on a stream: watching one's error, refreshing users against one, and training one further."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.functions.errors import squared_error
+from tastegrid.functions.vectors import random_vector
+from tastegrid.operators import als
+from tastegrid.operators.als import AlsSettings
+from tastegrid.operators.cleaning import complete_ratings, has_both_ids, usable_ratings
+from tastegrid.operators.evaluation import rating_error
+from tastegrid.operators.joins import lookup
+from tastegrid.operators.least_squares import ExplicitRatings, solve_side
+from tastegrid.operators.model import FactorModel
+from tastegrid.operators.recommend import LIST_LENGTH, top_items_nested
+from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides, stack_sides
+from tastegrid.operators.sweeps import Tiling, matrix_cells
+from tastegrid.sources.versioned import SEED_VERSION, AppendTable, KeyedTable
+from tastegrid.sources.workspace import materialize
+from tastegrid.streaming.runner import each_event_once, run_stream
+
+ERROR_SCHEMA = "item_id bigint, n_rated bigint, n_scored bigint, squared_error double, rmse double"
+LISTS_SCHEMA = "user_id bigint, features array<double>, recommendations array<struct<item_id:bigint,score:double>>"
+FACTORS_SCHEMA = "kind string, raw_id string, n_ratings bigint, features array<double>"
+
+
+def keep_model_error(ratings: DataFrame, model: FactorModel, output: str, every: str | None = None) -> KeyedTable:
+    """Keep the model's running coverage and error per product of the shop."""
+    table = KeyedTable(ratings.sparkSession, f"{output}/model_error", ERROR_SCHEMA, ["item_id"])
+    sums = ["n_rated", "n_scored", "squared_error"]
+
+    def upsert(arrived: DataFrame, version: int) -> None:
+        by_item = model.predict(arrived, keep_unknown=True).groupBy("item_id")
+        added = by_item.agg(F.count("*"), F.count("prediction"), F.sum(squared_error(F.col("prediction"))))
+        both = added.toDF("item_id", *(f"added_{name}" for name in sums)).join(table.read(), "item_id", "left").fillna(0)
+        totals = both.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in sums})
+        table.upsert(totals.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored"))), version)
+
+    run_stream(complete_ratings(ratings), output, upsert, every)
+    return table
+
+
+def keep_unseen_recommendations(
+    ratings: DataFrame,
+    items: DataFrame,
+    output: str,
+    settings: AlsSettings = AlsSettings(),
+    k: int = LIST_LENGTH,
+    every: str | None = None,
+) -> KeyedTable:
+    """Whenever users of the shop rate, solve their vectors against fixed item vectors and replace their lists."""
+    spark = ratings.sparkSession
+    received = AppendTable(spark, f"{output}/ratings", "user_id bigint, item_id bigint, rating double")
+    table = KeyedTable(spark, f"{output}/recommendations", LISTS_SCHEMA, ["user_id"])
+
+    def upsert(arrived: DataFrame, version: int) -> None:
+        received.append(arrived, version)
+        cells = _cells_of_touched(received.read(), arrived, USER)
+        users = materialize(solve_side(cells.where("n_ratings > 0"), USER, items, settings.rank, settings.regularization))
+        lists = top_items_nested(FactorModel(users, items, settings.rank), k, seen=cells, decimals=9)
+        table.upsert(lists.join(users, "user_id"), version)
+
+    run_stream(ratings.where(has_both_ids()), output, upsert, every)
+    return table
+
+
+def keep_training(
+    feed: DataFrame, history: DataFrame, output: str, settings: AlsSettings = AlsSettings(), every: str | None = None
+) -> KeyedTable:
+    """Fit the marketplace's history once, then publish a model version for every micro-batch of events.
+
+    A version solves the users, then the items, then again the users that its events touch, each over all
+    their ratings so far, and stores only those vectors. Its notes hold the error on its events before and
+    after learning from them. `model_at` reads any version back.
+    """
+    spark = feed.sparkSession
+    received = AppendTable(spark, f"{output}/ratings", "user_id string, item_id string, rating double")
+    table = KeyedTable(spark, f"{output}/model", FACTORS_SCHEMA, ["kind", "raw_id"])
+    received.append(usable_ratings(history), SEED_VERSION)
+    if table.commits.find(SEED_VERSION) is None:
+        table.upsert(stack_sides(als.fit(received.read(), settings).factors), SEED_VERSION)
+
+    def publish(events: DataFrame, version: int) -> None:
+        received.append(events, version)
+        previous = model_at(table, settings.rank, version - 1)
+        solved = _solve_touched(previous, received.read(), events, settings)
+        (n_known, rmse_before), (n_events, rmse_after) = rating_error(previous, events), rating_error(solved, events)
+        notes = {"n_events": n_events, "n_known": n_known, "rmse_before": rmse_before, "rmse_after": rmse_after}
+        table.upsert(stack_sides(solved.factors), version, notes)
+
+    run_stream(each_event_once(usable_ratings(feed).select("event_id", *PAIR, "rating")), output, publish, every)
+    return table
+
+
+def model_at(table: KeyedTable, rank: int, version: int | None = None) -> FactorModel:
+    """A version of the model that `keep_training` publishes, by default the latest."""
+    factors = table.read(version)
+    sides = (factors.where(F.col("kind") == side.kind).drop("kind").withColumnRenamed("raw_id", side.id) for side in SIDES)
+    return FactorModel(*sides, rank)
+
+
+def _cells_of_touched(ratings: DataFrame, arrived: DataFrame, side: Side) -> DataFrame:
+    """All matrix cells of those users or items that occur in the arrived rows."""
+    touched = materialize(arrived.select(side.id).distinct())
+    return materialize(matrix_cells(lookup(ratings, {side.id: touched}, "left_semi")))
+
+
+def _solve_touched(model: FactorModel, ratings: DataFrame, events: DataFrame, settings: AlsSettings) -> FactorModel:
+    """New vectors for just the users and items of the events. An item without a vector starts from a random one."""
+    tilings = for_both_sides(events.sparkSession, lambda side: Tiling.of(_cells_of_touched(ratings, events, side), side))
+    rule = ExplicitRatings(settings.rank, settings.regularization)
+
+    def over_old(new: DataFrame, side: Side) -> DataFrame:
+        untouched = model.factors[side].join(new, side.id, "left_anti")
+        return new.select(side.id, "features").unionByName(untouched.select(side.id, "features"))
+
+    unknown = events.select("item_id").distinct().join(model.items, "item_id", "left_anti")
+    items = unknown.withColumn("features", random_vector("item_id", settings.rank, settings.seed))
+    users = materialize(tilings[USER].sweep(over_old(items, ITEM), rule))
+    items = materialize(tilings[ITEM].sweep(over_old(users, USER), rule))
+    users = materialize(tilings[USER].sweep(over_old(items, ITEM), rule))
+    return FactorModel(users, items, settings.rank)
