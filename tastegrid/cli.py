@@ -1,25 +1,24 @@
-"""Command line: `python -m tastegrid <job> ...`, or the same arguments after `spark-submit tastegrid/__main__.py`."""
+"""Command line: `python -m tastegrid <command> ...`, or the same after `spark-submit tastegrid/__main__.py`."""
 
-import argparse
-import importlib
 import inspect
 import json
 import logging
-import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tastegrid import plans
 from tastegrid.jobs.marketplace import recommend_by_index, run_experiment
 from tastegrid.jobs.preparation import SUBSET_ROWS, build_id_mappings, export_subset
-from tastegrid.jobs.recipes import RECIPES, JobResult, Split
+from tastegrid.jobs.recipes import RECIPES, Split
+from tastegrid.jobs.reporting import JobResult
 from tastegrid.jobs.resumable import publish_recommendations
 from tastegrid.jobs.shop import export_named_recommendations
-from tastegrid.operators.als import AlsSettings
+from tastegrid.operators import als
 from tastegrid.operators.evaluation import Fallback
 from tastegrid.operators.recommend import LIST_LENGTH
+from tastegrid.plans import all_queries
 from tastegrid.session import build_session
 
 JOBS = {
@@ -41,26 +40,37 @@ LOCATIONS = {
 }
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `tastegrid.plans` by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, then print its report and its first rows."""
+    arguments = build_parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {_summary(query)}")
+        return
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tastegrid").setLevel(logging.INFO)
+    spark = build_session(arguments.master, dict(arguments.conf))
+    result = _run_query(spark, arguments) if arguments.command == "query" else _run_job(spark, arguments)
+    rows = result.rows
+    if arguments.save:
+        rows.write.parquet(arguments.save)
+        rows = spark.read.parquet(arguments.save)
+    if result.report:
+        print(json.dumps(result.report, indent=2, ensure_ascii=False))
+    if arguments.show:
+        rows.show(arguments.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. A job gets an option for each parameter of its function."""
-    common = argparse.ArgumentParser(add_help=False)
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    common.add_argument("--conf", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    _add_pairs_option(common, "--conf", "a Spark setting")
     common.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: %(default)s)")
     common.add_argument("--save", metavar="PATH", help="also write the result rows to this new Parquet folder")
 
-    parser = argparse.ArgumentParser(prog="tastegrid", description="Recommendations and rating analytics on Spark.")
+    parser = ArgumentParser(prog="tastegrid", description="Recommendations and rating analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in JOBS.items():
         _add_job_options(commands.add_parser(name, parents=[common], help=_summary(job), description=job.__doc__), job)
@@ -72,36 +82,40 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
+    """Add the options for those parameters that the job's function has."""
     parameters = inspect.signature(job).parameters
     for name, description in LOCATIONS.items():
         if name in parameters:
             parser.add_argument(f"--{name.replace('_', '-')}", required=True, help=description)
-    parser.add_argument(
-        "--csv-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="option for Spark's CSV reader"
-    )
+    _add_pairs_option(parser, "--csv-option", "an option for Spark's CSV reader")
     if "n_rows" in parameters:
         parser.add_argument("--rows", dest="n_rows", type=int, default=SUBSET_ROWS, help="default: %(default)s")
     if "list_length" in parameters:
         parser.add_argument("--list-length", type=int, default=LIST_LENGTH, help="default: %(default)s")
     if "single_file" in parameters:
-        parser.add_argument("--many-files", dest="single_file", action="store_false", help="write part files in parallel")
+        parser.add_argument("--many-files", dest="single_file", action="store_false", help="write parts in parallel")
     if "recipe" in parameters:
         default = next(name for name, recipe in RECIPES.items() if recipe == parameters["recipe"].default)
         parser.add_argument("--recipe", choices=RECIPES, default=default, help="preset that the options below alter")
         parser.add_argument("--split", type=Split, help=" or ".join(choice.value for choice in Split))
-        parser.add_argument("--train-share", type=float)
+        parser.add_argument("--train-share", type=float, help="share of the ratings that trains")
         parser.add_argument("--fallback", type=Fallback, help=" or ".join(choice.value for choice in Fallback))
     if "recipe" in parameters or "settings" in parameters:
-        for name, default in vars(AlsSettings()).items():
-            if name != "implicit":
-                parser.add_argument(f"--{name}", type=type(default))
+        parser.add_argument("--rank", type=int, help="numbers per vector")
+        parser.add_argument("--iterations", type=int, help="times that items and users are solved")
+        parser.add_argument("--regularization", type=float, help="penalty per rating on a vector's squared length")
+        parser.add_argument("--seed", type=int, help="seed of the split and of the random start")
+
+
+def _add_pairs_option(parser: ArgumentParser, flag: str, description: str) -> None:
+    parser.add_argument(flag, type=_key_value, action="append", default=[], metavar="KEY=VALUE", help=description)
 
 
 def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
 
 
@@ -109,44 +123,21 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _altered(defaults, options: dict):
-    """A settings object with the fields replaced that the command line gave."""
-    return replace(defaults, **{name: options[name] for name in vars(defaults) if options.get(name) is not None})
+def _run_query(spark: SparkSession, arguments: Namespace) -> JobResult:
+    query = all_queries()[arguments.name]
+    stores = {"output": arguments.output} if "output" in inspect.signature(query).parameters else {}
+    return JobResult(query(spark, arguments.data, **stores), {})
 
 
-def run_command(spark: SparkSession, arguments: argparse.Namespace) -> JobResult:
-    """Run a parsed job or query."""
-    options = dict(vars(arguments))
-    if arguments.command == "query":
-        query = all_queries()[arguments.name]
-        stores = {"output": arguments.output} if "output" in inspect.signature(query).parameters else {}
-        return JobResult(query(spark, arguments.data, **stores), {})
-
-    job = JOBS[arguments.command]
+def _run_job(spark: SparkSession, arguments: Namespace) -> JobResult:
+    job, options = JOBS[arguments.command], dict(vars(arguments))
     preset = RECIPES.get(options.get("recipe"))
-    options["settings"] = _altered(preset.settings if preset else AlsSettings(), options)
+    options["settings"] = _altered(preset.settings if preset else als.STANDARD, options)
     options["recipe"] = preset and _altered(preset, options)
     options["csv_options"] = dict(arguments.csv_option)
     return job(spark, **{name: options[name] for name in inspect.signature(job).parameters if name != "spark"})
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then print its report and its first rows."""
-    arguments = build_parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name}: {_summary(query)}")
-        return
-
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tastegrid").setLevel(logging.INFO)
-    spark = build_session(arguments.master, dict(arguments.conf))
-    result = run_command(spark, arguments)
-    rows = result.rows
-    if arguments.save:
-        rows.write.parquet(arguments.save)
-        rows = spark.read.parquet(arguments.save)
-    if result.report:
-        print(json.dumps(result.report, indent=2, ensure_ascii=False))
-    if arguments.show:
-        rows.show(arguments.show, truncate=60)
+def _altered(defaults, options: dict):
+    """A settings object with the fields replaced that the command line gave."""
+    return replace(defaults, **{name: options[name] for name in vars(defaults) if options.get(name) is not None})

@@ -1,8 +1,11 @@
-"""Moving vectors between Arrow batches and NumPy inside tasks."""
+"""Moving data between Arrow batches and NumPy inside tasks."""
+
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -12,14 +15,14 @@ def flat_values(lists: ArrowColumn) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists))
 
 
-def list_lengths(lists: ArrowColumn) -> np.ndarray:
-    """The length of every list; a null list is empty."""
-    return np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
+def list_owners(lists: ArrowColumn) -> np.ndarray:
+    """For each of the `flat_values`, the number of the list that it comes from."""
+    return np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists).fill_null(0)))
 
 
-def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix of doubles, one row each."""
-    return flat_values(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
+def to_matrix(vectors: ArrowColumn, width: int) -> np.ndarray:
+    """A column of vectors as a matrix of doubles, one row each."""
+    return flat_values(vectors).astype(np.float64, copy=False).reshape(len(vectors), width)
 
 
 def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -32,13 +35,63 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_records(table: pa.Table, fields: DTypeLike) -> np.ndarray:
+    """The columns that `fields` names, as one structured array."""
+    records = np.empty(table.num_rows, fields)
+    for name in records.dtype.names:
+        records[name] = table[name]
+    return records
+
+
+def to_parcels(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The records as binary values, a new one at each of `starts`.
+
+    Spark moves a parcel with one copy of its bytes, where rows would be converted field by field.
+    """
+    data = np.ascontiguousarray(records).reshape(-1).view(np.uint8)
+    offsets = pa.array(np.append(starts * (len(data) // max(len(records), 1)), len(data)), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def from_parcels(parcels: Iterable[pa.BinaryScalar], dtype: DTypeLike) -> np.ndarray:
+    """The records of all parcels, end to end."""
+    return np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels), dtype)
+
+
 def positions_in(ids: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     """Where each id stands in `known`, or -1."""
-    return np.asarray(pc.index_in(ids, value_set=known).fill_null(-1))
+    return np.asarray(pc.index_in(ids, value_set=known).fill_null(-1), dtype=np.int64)
+
+
+def sorted_codes(ids: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in ascending order, and where each of the given ones stands among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct, positions_in(ids, distinct)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins in a sorted array."""
+    """Where each run of equal values begins."""
     is_start = np.ones(len(ordered), dtype=bool)
     is_start[1:] = ordered[1:] != ordered[:-1]
     return np.flatnonzero(is_start)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """For every start the next `lengths` integers, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
+
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """The place of every value, from 0, within its run of equal values."""
+    return ranges(0, np.diff(run_starts(ordered), append=len(ordered)))
+
+
+def best_per_run(group: np.ndarray, score: np.ndarray, tie_break: np.ndarray, k: int) -> np.ndarray:
+    """Where the `k` highest scores, none negative, of each run of the ascending `group` stand, best first."""
+    # Sorting one number per row finds each group's cut-off; only rows within it need the slow exact sort.
+    rough = group - score / (1 + 2 * score.max(initial=0))
+    starts = run_starts(group)
+    sizes = np.diff(starts, append=len(group))
+    close = np.flatnonzero(rough <= np.repeat(np.sort(rough)[starts + np.minimum(sizes, k) - 1], sizes))
+    close = close[np.lexsort((tie_break[close], -score[close], group[close]))]
+    return close[places_in_runs(group[close]) < k]

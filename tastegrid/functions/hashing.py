@@ -12,8 +12,12 @@ PAIR_BUCKETS = 1 << 16
 
 def pair_bucket(seed: int = SEED) -> Column:
     """A number below `PAIR_BUCKETS` per user and item: four hex digits of an MD5, easy to redo anywhere."""
-    text = F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string"), F.lit(str(seed)))
-    return F.conv(F.substring(F.md5(text), 1, 4), 16, 10).cast("int")
+    return F.expr(f"int(conv(left(md5(concat(user_id, ':', item_id, ':{seed}')), 4), 16, 10))")
+
+
+def md5_fraction(text: str) -> Column:
+    """A number from 0 to below 1 that never falls as the MD5 of a text column rises."""
+    return F.expr(f"double(conv(left(md5({text}), 8), 16, 10)) / {1 << 32}")
 
 
 def row_hash(columns: Sequence[str], seed: int = SEED) -> Column:

@@ -1,32 +1,24 @@
 """Double-precision arithmetic on array columns.
 
-Sums are spelled out element by element, which keeps them inside whole-stage code generation;
+Formulas are spelled out element by element, which keeps them inside whole-stage code generation;
 `aggregate` and `zip_with` would be interpreted.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import uniform
-
-
-def _sum_over_elements(term: str, start: int, stop: int) -> str:
-    if stop - start <= 1:
-        return term.format(i=start) if stop > start else "0D"
-    middle = (start + stop) // 2
-    return f"({_sum_over_elements(term, start, middle)} + {_sum_over_elements(term, middle, stop)})"
-
 
 def dot(left: str, right: str, rank: int) -> Column:
     """Dot product of two array columns of length `rank`."""
-    return F.expr(_sum_over_elements(f"double({left}[{{i}}]) * double({right}[{{i}}])", 0, rank))
+    return F.expr(_sum_of([f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)]))
 
 
 def squared_distance(left: str, right: str, rank: int) -> Column:
     """Squared Euclidean distance of two array columns of length `rank`."""
-    return F.expr(_sum_over_elements(f"power(double({left}[{{i}}]) - double({right}[{{i}}]), 2)", 0, rank))
+    return F.expr(_sum_of([f"power(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(rank)]))
 
 
 def norm(vector: str, rank: int) -> Column:
@@ -34,10 +26,20 @@ def norm(vector: str, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))
 
 
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    """An array column divided by a number column."""
+    return F.expr(f"array({', '.join(f'{vector}[{i}] / {divisor}' for i in range(rank))})")
+
+
 def random_vector(key: str, rank: int, seed: int, signed: bool = False) -> Column:
-    """A short random vector fixed by the key: all positive, or with `signed` centered on zero."""
-    shift = 0.5 if signed else 0.0
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(rank)),
-        lambda element: (uniform(F.lit(seed), F.col(key), element) - shift) / math.sqrt(rank),
-    )
+    """A random vector, at most 1 long, that the key column fixes: all positive, or with `signed` centered on zero."""
+    draws = (f"double(xxhash64({key}, {seed}, {i})) / {2**63 * math.sqrt(rank)!r}D" for i in range(rank))
+    return F.expr(f"array({', '.join(draw if signed else f'abs({draw})' for draw in draws)})")
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """Add in halves, so that the expression stays shallow at any rank."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0D"
+    middle = len(terms) // 2
+    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"

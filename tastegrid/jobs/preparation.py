@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.parsing import rating_number
-from tastegrid.jobs.recipes import JobResult, Stopwatch, finish
+from tastegrid.jobs.reporting import JobResult, Stopwatch, finish
 from tastegrid.operators.indexing import apply_mappings, build_mapping
 from tastegrid.operators.profiling import item_averages
 from tastegrid.operators.sides import ITEM, for_both_sides
@@ -17,7 +17,11 @@ SUBSET_ROWS = 3000
 
 
 def export_subset(
-    spark: SparkSession, history: str, output: str, n_rows: int = SUBSET_ROWS, csv_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    history: str,
+    output: str,
+    n_rows: int = SUBSET_ROWS,
+    csv_options: Mapping[str, str] | None = None,
 ) -> JobResult:
     """Cut a trial data set from the history, dirt and all.
 
@@ -31,7 +35,9 @@ def export_subset(
     return finish("subset", written, {"written_to": f"{output}/{name}", "seconds": stopwatch.seconds})
 
 
-def build_id_mappings(spark: SparkSession, history: str, output: str, csv_options: Mapping[str, str] | None = None) -> JobResult:
+def build_id_mappings(
+    spark: SparkSession, history: str, output: str, csv_options: Mapping[str, str] | None = None
+) -> JobResult:
     """Number all users and items, store both mappings, and turn the history into numbers.
 
     The mappings go to `<output>/user_mapping` and `<output>/item_mapping` as headerless CSV, in place of

@@ -9,27 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import row_hash
-from tastegrid.jobs.recipes import JobResult, Stopwatch, finish
+from tastegrid.jobs.reporting import JobResult, Stopwatch, finish
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.cleaning import count_by_status, validate
 from tastegrid.operators.evaluation import rating_error
 from tastegrid.operators.indexing import Mappings, apply_mappings, build_mapping
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.least_squares import iterate_once
+from tastegrid.operators.least_squares import ExplicitRatings
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.recommend import LIST_LENGTH, top_items
-from tastegrid.operators.sides import PAIR, for_both_sides
-from tastegrid.operators.sweeps import matrix_cells, tiled_both_ways
+from tastegrid.operators.sides import ITEM, PAIR, USER, for_both_sides
+from tastegrid.operators.sweeps import BlockedRatings, rating_cells
 from tastegrid.sources import tables
 from tastegrid.sources.commits import Commits
-from tastegrid.sources.models import describe_model, read_model, write_model
+from tastegrid.sources.models import ModelRegistry, read_model, write_model
 from tastegrid.sources.workspace import materialize
 
 
 def run_key(inputs: Sequence[DataFrame], settings: object) -> str:
     """A name for a run, from its inputs' content and its settings, so that only the same run is ever resumed."""
-    sums = [tuple(rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(20,0)"))).first()) for rows in inputs]
+    hashes = (rows.select(row_hash(rows.columns).cast("decimal(20,0)").alias("hash")) for rows in inputs)
+    sums = [tuple(table.agg(F.count("*"), F.sum("hash")).first()) for table in hashes]
     return hashlib.sha256(repr((sums, settings)).encode()).hexdigest()[:16]
 
 
@@ -37,7 +38,7 @@ def publish_recommendations(
     spark: SparkSession,
     history: str,
     output: str,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = als.STANDARD,
     list_length: int = LIST_LENGTH,
     csv_options: Mapping[str, str] | None = None,
 ) -> JobResult:
@@ -71,7 +72,12 @@ def publish_recommendations(
     latest = published.latest()
     if latest is None or latest.notes != origin:
         published.once(published.next_version(), write_lists)
-    report = {"run": key, "quarantined": quarantine.notes, "train_rmse": trained.notes["train_rmse"], "seconds": stopwatch.seconds}
+    report = {
+        "run": key,
+        "quarantined": quarantine.notes,
+        "train_rmse": trained.notes["train_rmse"],
+        "seconds": stopwatch.seconds,
+    }
     return finish("published recommendations", read_published(spark, output), report)
 
 
@@ -89,7 +95,8 @@ def _quarantine(checked: DataFrame, folder: str) -> dict:
 
 
 def _number_ids(usable: DataFrame, folder: str) -> None:
-    for_both_sides(usable.sparkSession, lambda side: build_mapping(usable, side).write.parquet(f"{folder}/{side.kind}s"))
+    spark = usable.sparkSession
+    for_both_sides(spark, lambda side: build_mapping(usable, side).write.parquet(f"{folder}/{side.kind}s"))
 
 
 def _index_ratings(checked: DataFrame, mappings: Mappings, folder: str) -> None:
@@ -104,23 +111,22 @@ def _train(ratings: DataFrame, settings: AlsSettings, folder: str) -> dict:
     return {**write_model(model, folder), "settings": asdict(settings), "train_rmse": train_rmse}
 
 
-def continue_training(ratings: DataFrame, saved_users: DataFrame, output: str, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Alternating least squares from saved user vectors, zeros for other users, storing every iteration's model.
+def continue_training(
+    ratings: DataFrame, saved_users: DataFrame, output: str, settings: AlsSettings = als.STANDARD
+) -> FactorModel:
+    """Alternating least squares in double precision from saved user vectors, and zeros for other users.
 
-    Nothing is random, so a run that is stopped and started again ends with the same vectors.
+    Every few iterations the vectors are kept under `<output>/runs`. Nothing is random, so a stopped run
+    goes on from there and ends with the same vectors. They become the current model of `<output>/models`.
     """
     spark = ratings.sparkSession
-    cells = materialize(matrix_cells(ratings))
-    stages = Commits(spark, f"{output}/runs/{run_key([ratings, saved_users], (settings.rank, settings.regularization))}")
-    start = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), settings.rank))
-    users = cells.select("user_id").distinct().join(saved_users, "user_id", "left").withColumn("features", start)
-
-    def iterate(folder: str) -> dict:
-        fitted = iterate_once(tilings, users, settings.rank, settings.regularization, folder=folder)
-        return {**describe_model(fitted), "regularization": settings.regularization}
-
-    with tiled_both_ways(cells) as tilings:
-        for iteration in range(1, settings.iterations + 1):
-            model = read_model(spark, stages.once(iteration, iterate))
-            users = model.users
-    return model
+    rule = ExplicitRatings(settings.rank, settings.regularization)
+    stages = Commits(spark, f"{output}/runs/{run_key([ratings, saved_users], rule)}")
+
+    def store(name: str, vectors: DataFrame) -> DataFrame:
+        return spark.read.schema(vectors.schema).parquet(stages.once(name, vectors.write.parquet).folder)
+
+    with BlockedRatings(rating_cells(ratings)) as matrix:
+        fitted = matrix.alternate(saved_users, rule, settings.iterations, store)
+    model = FactorModel(fitted[USER], fitted[ITEM], settings.rank)
+    return ModelRegistry(spark, f"{output}/models").replace_current(model, {"settings": asdict(settings)})

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.jobs.recipes import SAMPLED, JobResult, Recipe, Stopwatch, finish, train_and_measure
+from tastegrid.jobs.recipes import SAMPLED, Recipe, train_and_measure
+from tastegrid.jobs.reporting import JobResult, Stopwatch, finish
 from tastegrid.operators.cleaning import complete_ratings, is_complete
 from tastegrid.operators.recommend import LIST_LENGTH, keep_positive, top_items, with_product_names
 from tastegrid.sources import csv_files, tables
@@ -33,14 +34,18 @@ def export_named_recommendations(
     stopwatch = Stopwatch()
     raw = tables.read(spark, ratings, tables.SHOP_RATINGS, csv_options)
     catalog = tables.read(spark, products, tables.PRODUCTS, csv_options)
-    counts = raw.agg(F.count("*").alias("n_rows"), F.count_if(~is_complete()).alias("n_with_nulls")).first().asDict()
+    counts = raw.agg(F.count("*").alias("n_rows"), F.count_if(~is_complete()).alias("n_with_nulls")).first()
     model, figures = train_and_measure(complete_ratings(raw), recipe)
 
     named = with_product_names(keep_positive(top_items(model, list_length)), catalog)
-    rows = materialize(
-        tables.with_product_id(named).select("user_id", "product_id", F.col("score").alias("predicted_rating"), "product_name")
-    )
+    columns = ["user_id", "item_id as product_id", "score as predicted_rating", "product_name"]
+    rows = materialize(named.selectExpr(*columns))
     csv_files.write_headed(rows, output, "recommendations", single_file=single_file)
     preview = rows.orderBy(F.desc("user_id"), F.desc("predicted_rating"), "product_id").take(PREVIEW_ROWS)
-    report = {**counts, **figures, "seconds": stopwatch.seconds, "preview": [row.asDict() for row in preview]}
+    report = {
+        **counts.asDict(),
+        **figures,
+        "seconds": stopwatch.seconds,
+        "preview": [row.asDict() for row in preview],
+    }
     return finish("named recommendations", rows.withColumn("rmse", F.lit(figures["rmse"]).cast("double")), report)

@@ -1,32 +1,33 @@
-"""Fitting a factor model by alternating least squares, under the ratings' own text or 64-bit ids."""
+"""Fitting a factor model by alternating least squares, under the ratings' own text or 64-bit ids.
+
+MLlib does the fit wherever it can. It keeps all ratings of an id in one task and takes only 32-bit ids,
+so ratings with a hot id, or with too many ids, are fitted by `sweeps` instead. Both minimize the same loss.
+"""
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
+from tastegrid.operators import skew
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.least_squares import iterate_once
+from tastegrid.operators.least_squares import ExplicitRatings, ImplicitFeedback, gram_matrix
 from tastegrid.operators.model import DEFAULT_RANK, FactorModel
-from tastegrid.operators.sides import ITEM, USER, Side, for_both_sides
-from tastegrid.operators.sweeps import matrix_cells, tiled_both_ways
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.sides import ITEM, PAIR, USER, Side, for_both_sides
+from tastegrid.operators.sweeps import BlockedRatings, rating_cells
+from tastegrid.sources.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# MLlib keeps a block of ratings in one task's memory, never splits an id over blocks, and exchanges
-# a message per pair of blocks. The block count follows the data alone, so the random start and thus
-# the model are the same on any cluster.
-RATINGS_PER_BLOCK = 4_000_000
-MIN_BLOCKS = 8
-MAX_BLOCKS = 2048
-MAX_IDS = 2_000_000_000
+_MLLIB_RATINGS_PER_BLOCK = 2_000_000
+# MLlib sends a message between every two blocks, needed or not. Up to here its ids also fit 32 bits.
+_MLLIB_MAX_RATINGS = 2_000_000_000
 _NUMBERING_BUCKETS = 10_007
 
 
@@ -48,37 +49,45 @@ class AlsSettings:
             raise ValueError(f"rank, iterations and regularization must be positive: {self}")
 
 
+STANDARD = AlsSettings()
+
+
+def fit(ratings: DataFrame, settings: AlsSettings = STANDARD) -> FactorModel:
+    """Fit one model to ratings without nulls."""
+    return TrainingSet(ratings).fit(settings)
+
+
+def random_start(users: DataFrame, settings: AlsSettings) -> DataFrame:
+    """A first vector for each of the distinct users, which depends only on the id and the seed."""
+    return users.select("user_id", random_vector("user_id", settings.rank, settings.seed).alias("features"))
+
+
 class TrainingSet:
     """Ratings without nulls, prepared once for any number of fits. They are read several times."""
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings.select("user_id", "item_id", "rating")
-        self._ids = for_both_sides(ratings.sparkSession, lambda side: _NumberedIds.of(ratings, side))
-        self.n_ratings = self._ids[USER].n_ratings
-        self._blocks = MIN_BLOCKS * max(1, math.ceil(self.n_ratings / RATINGS_PER_BLOCK / MIN_BLOCKS))
-
-    @property
-    def suits_mllib(self) -> bool:
-        """Whether every id's ratings fit one MLlib block, and the blocks and ids are not too many."""
-        return self._blocks <= MAX_BLOCKS and all(
-            ids.most_ratings <= RATINGS_PER_BLOCK and ids.n_ids <= MAX_IDS for ids in self._ids.values()
-        )
+        self._ratings = ratings.select(*PAIR, "rating")
+        numbered = for_both_sides(ratings.sparkSession, lambda side: _number_ids(ratings, side))
+        self._ids = {side: table for side, (table, _) in numbered.items()}
+        self.n_ratings = numbered[USER][1]["n_ratings"] or 0
+        most_ratings = max(figures["most_ratings"] or 0 for _, figures in numbered.values())
+        self.suits_mllib = self.n_ratings <= _MLLIB_MAX_RATINGS and most_ratings <= skew.HOT_ROWS
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """Fit a model, solving users last. Data beyond MLlib's limits is fitted by sweeps, which split hot ids."""
+        """Fit and store a model with single-precision vectors, solving users last."""
         if not self.n_ratings:
-            no_vector = F.lit(None).cast("array<float>").alias("features")
-            return FactorModel(*(ids.table.select(side.id, "n_ratings", no_vector) for side, ids in self._ids.items()), settings.rank)
-        if self.suits_mllib:
-            return self._fit_with_mllib(settings)
-        log.info("fitting %d ratings by sweeps: too many, or too skewed, for MLlib's blocks", self.n_ratings)
-        *_, model = fit_stepwise(self._ratings, settings)
-        as_floats = F.col("features").cast("array<float>")
-        return FactorModel(*(table.withColumn("features", as_floats) for table in model.factors.values()), settings.rank)
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> FactorModel:
-        numbers = {side.id: ids.table.select(side.id, side.index) for side, ids in self._ids.items()}
-        fitted = ALS(
+            factors = {side: ids.withColumn("features", F.array()) for side, ids in self._ids.items()}
+        elif self.suits_mllib:
+            factors = self._fit_with_mllib(settings)
+        else:
+            log.info("fitting %d ratings by sweeps: too many, or too skewed, for MLlib's blocks", self.n_ratings)
+            factors = self._fit_by_sweeps(settings)
+        columns = ["n_ratings", "cast(features as array<float>) as features"]
+        return FactorModel(*(factors[side].selectExpr(side.id, *columns) for side in (USER, ITEM)), settings.rank)
+
+    def _fit_with_mllib(self, settings: AlsSettings) -> dict[Side, DataFrame]:
+        n_blocks = _mllib_blocks(self.n_ratings)
+        estimator = ALS(
             userCol=USER.index,
             itemCol=ITEM.index,
             rank=settings.rank,
@@ -86,51 +95,42 @@ class TrainingSet:
             regParam=settings.regularization,
             implicitPrefs=settings.implicit,
             seed=settings.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-        ).fit(lookup(self._ratings, numbers))
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
+        )
+        numbers = {side.id: ids.select(side.id, side.index) for side, ids in self._ids.items()}
+        fitted = estimator.fit(lookup(self._ratings, numbers))
         vectors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
+        return for_both_sides(
+            self._ratings.sparkSession,
+            lambda side: materialize(self._ids[side].join(vectors[side].toDF(side.index, "features"), side.index)),
+        )
 
-        def under_own_ids(side: Side) -> DataFrame:
-            named = self._ids[side].table.join(vectors[side].toDF(side.index, "features"), side.index)
-            return materialize(named.select(side.id, "n_ratings", "features"))
+    def _fit_by_sweeps(self, settings: AlsSettings) -> dict[Side, DataFrame]:
+        rank, regularization = settings.rank, settings.regularization
+        factors = {USER: random_start(self._ids[USER], settings)}
+        with BlockedRatings(rating_cells(self._ratings), precision=np.float32) as matrix:
+            if not settings.implicit:
+                return matrix.alternate(factors[USER], ExplicitRatings(rank, regularization), settings.iterations)
+            for side in (ITEM, USER) * settings.iterations:
+                rule = ImplicitFeedback(rank, regularization, gram_matrix(factors[side.other], rank))
+                factors[side] = materialize(matrix.sweep(factors[side.other], rule))
+            return factors
 
-        factors = for_both_sides(self._ratings.sparkSession, under_own_ids)
-        return FactorModel(factors[USER], factors[ITEM], settings.rank)
 
+def _number_ids(ratings: DataFrame, side: Side) -> tuple[DataFrame, dict]:
+    """The stored ids of one side with their rating counts and small numbers, and the sum and maximum of the counts."""
+    # Interleaving hash buckets gives unique, repeatable and nearly dense numbers without a global sort.
+    bucket = F.pmod(F.xxhash64(side.id), _NUMBERING_BUCKETS)
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(side.id)).cast("long")
+    counted = ratings.groupBy(side.id).agg(F.count("*").alias("n_ratings"))
+    numbered = counted.withColumn(side.index, place * _NUMBERING_BUCKETS + bucket)
+    return materialize_measured(numbered, n_ratings=F.sum("n_ratings"), most_ratings=F.max("n_ratings"))
 
-@dataclass(frozen=True)
-class _NumberedIds:
-    """The ids of one side with their rating counts and the 32-bit numbers that MLlib needs."""
-
-    table: DataFrame
-    n_ids: int
-    n_ratings: int
-    most_ratings: int
-
-    @classmethod
-    def of(cls, ratings: DataFrame, side: Side) -> "_NumberedIds":
-        # Interleaving hash buckets gives unique, repeatable and nearly dense numbers without a global sort.
-        bucket = F.pmod(F.xxhash64(side.id), _NUMBERING_BUCKETS)
-        place = F.row_number().over(Window.partitionBy(bucket).orderBy(side.id)).cast("long")
-        counted = ratings.groupBy(side.id).agg(F.count("*").alias("n_ratings"))
-        table = materialize(counted.withColumn(side.index, place * _NUMBERING_BUCKETS + bucket))
-        n_ids, n_ratings, most_ratings = table.agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).first()
-        return cls(table, n_ids, n_ratings or 0, most_ratings or 0)
-
-
-def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit one model to ratings without nulls."""
-    return TrainingSet(ratings).fit(settings)
 
+def _mllib_blocks(n_ratings: int) -> int:
+    """A block count that follows the data alone, so that the random start is the same on any cluster.
 
-def fit_stepwise(ratings: DataFrame, settings: AlsSettings) -> Iterator[FactorModel]:
-    """Fit in double precision from a random start, yielding the stored model after every iteration."""
-    cells = materialize(matrix_cells(ratings))
-    start = random_vector("user_id", settings.rank, settings.seed)
-    users = cells.select("user_id").distinct().withColumn("features", start)
-    with tiled_both_ways(cells) as tilings:
-        for _ in range(settings.iterations):
-            model = iterate_once(tilings, users, settings.rank, settings.regularization, settings.implicit)
-            users = model.users
-            yield model
+    Small inputs get a block per 5,000 ratings, up to eight; beyond that, blocks are added eight at a time.
+    """
+    return min(math.ceil(n_ratings / 5000), 8 * math.ceil(n_ratings / _MLLIB_RATINGS_PER_BLOCK / 8))

@@ -1,16 +1,16 @@
 """Predictors from means and offsets: the bar for a factor model, and a base to put one on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators import als
-from tastegrid.operators.joins import Salt, find_salts, lookup
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side
-from tastegrid.operators.sizing import compute_partitions
-from tastegrid.operators.sweeps import matrix_cells
+from tastegrid.operators.sides import PAIR, Side
+from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
 from tastegrid.sources.workspace import materialize
 
 
@@ -29,8 +29,10 @@ class MeanPredictor:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose mean exists, with it as `prediction`."""
         if self.side is None:
-            return pairs.withColumn("prediction", F.lit(mean_rating(self.train)).cast("double")).dropna(subset="prediction")
-        return lookup(pairs, {self.side.id: self.train.groupBy(self.side.id).agg(F.avg("rating").alias("prediction"))})
+            mean = F.lit(mean_rating(self.train)).cast("double")
+            return pairs.withColumn("prediction", mean).where(mean.isNotNull())
+        means = self.train.groupBy(self.side.id).agg(F.avg("rating").alias("prediction"))
+        return lookup(pairs, {self.side.id: means})
 
 
 @dataclass(frozen=True)
@@ -43,58 +45,59 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `is_cold`, `global_mean`, both biases and `prediction`. An unknown id adds nothing, so no row is lost."""
-        offsets = {side.id: table.select(side.id, F.col("bias").alias(f"{side.kind}_bias")) for side, table in self.biases.items()}
-        interaction = F.lit(0.0)
-        rows = pairs
         if self.residual:
-            rows, interaction = self.residual.predict(pairs, keep_unknown=True), F.coalesce("prediction", interaction)
-        mean = F.lit(self.global_mean).cast("double")
-        user_bias, item_bias = F.coalesce("user_bias", F.lit(0.0)), F.coalesce("item_bias", F.lit(0.0))
-        return lookup(rows, offsets, "left").select(
+            rows = self.residual.predict(pairs, keep_unknown=True)
+        else:
+            rows = pairs.withColumn("prediction", F.lit(0.0))
+        biases = {side.id: table.selectExpr(side.id, f"bias {side.kind}_bias") for side, table in self.biases.items()}
+        rows = lookup(rows, biases, "left").withColumn("global_mean", F.lit(self.global_mean).cast("double"))
+        parts = rows.withColumn("is_cold", F.expr("user_bias is null or item_bias is null"))
+        return parts.fillna(0, ["user_bias", "item_bias", "prediction"]).selectExpr(
             *pairs.columns,
-            (F.isnull("user_bias") | F.isnull("item_bias")).alias("is_cold"),
-            mean.alias("global_mean"),
-            user_bias.alias("user_bias"),
-            item_bias.alias("item_bias"),
-            (mean + user_bias + item_bias + interaction).alias("prediction"),
+            "is_cold",
+            "global_mean",
+            "user_bias",
+            "item_bias",
+            "global_mean + user_bias + item_bias + prediction as prediction",
         )
 
 
-def fit_biases(ratings: DataFrame, iterations: int = 10, regularization: float = 0.1, prior_weight: float = 0.0) -> BiasModel:
-    """Fit item and user biases in turn, starting from zero.
+@dataclass(frozen=True)
+class _ShrunkResidual(Rule):
+    """A bias, as a vector of one number, from the biases of the other side."""
+
+    global_mean: float
+    regularization: float
+    prior_weight: float
+
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        residuals = cells["total"] - cells["n_ratings"] * (self.global_mean + vectors[:, :, 0])
+        return np.column_stack([residuals.sum(axis=1), cells["n_ratings"].sum(axis=1)])
+
+    def finish(self, sums: np.ndarray) -> np.ndarray:
+        residual, n_ratings = np.hsplit(sums, 2)
+        return residual / ((1 + self.regularization) * n_ratings + self.prior_weight)
+
+
+def fit_biases(
+    ratings: DataFrame, iterations: int = 10, regularization: float = 0.1, prior_weight: float = 0.0
+) -> BiasModel:
+    """Fit item and user biases in turn to stored ratings, starting from zero.
 
-    A bias is the sum of its n rows' residuals over (1 + regularization) * n + prior_weight. The ratings
-    are cached once partitioned by user and once by item, hot ids salted, so a step moves only biases.
+    A bias is the sum of its n rows' residuals over (1 + regularization) * n + prior_weight.
     """
-    cells = materialize(matrix_cells(ratings))
-    global_mean = cells.agg(F.sum("total") / F.sum("n_ratings")).first()[0]
-    salts = {key: Salt(key) for key in PAIR} | find_salts(cells, PAIR)
-    n_partitions = compute_partitions(cells)
-    laid_out = {key: salts[key].spread(cells).repartition(n_partitions, key, "_salt").persist() for key in PAIR}
-
-    def step(side: Side, others: DataFrame | None) -> DataFrame:
-        key, rows = side.other_id, cells.withColumn("bias", F.lit(0.0))
-        if others is not None:
-            known = salts[key].replicate(others.select(key, "bias")).repartition(n_partitions, key, "_salt")
-            rows = laid_out[key].join(known.hint("shuffle_hash"), [key, "_salt"])
-        n = F.sum("n_ratings")
-        residual = F.sum(F.col("total") - F.col("n_ratings") * (F.col("bias") + (global_mean or 0.0)))
-        bias = residual / ((1 + regularization) * n + prior_weight)
-        return rows.groupBy(side.id).agg(n.alias("n_ratings"), bias.alias("bias"))
-
-    users = items = None
-    try:
-        for remaining in reversed(range(iterations)):
-            items = step(ITEM, users) if remaining else materialize(step(ITEM, users))
-            users = materialize(step(USER, items))
-    finally:
-        for table in laid_out.values():
-            table.unpersist()
-    return BiasModel(global_mean, dict(zip(SIDES, (users, items))))
+    global_mean = mean_rating(ratings)
+    rule = _ShrunkResidual(1, global_mean, regularization, prior_weight)
+    # One user is enough to name the side that starts; those without a vector count as zero too.
+    zeros = ratings.limit(1).selectExpr("user_id", "array(0D) as features")
+    with BlockedRatings(rating_cells(ratings)) as matrix:
+        fitted = matrix.alternate(zeros, rule, iterations)
+    biases = {side: table.selectExpr(side.id, "n_ratings", "features[0] as bias") for side, table in fitted.items()}
+    return BiasModel(global_mean, biases)
 
 
 def fit_biased_factors(ratings: DataFrame, settings: als.AlsSettings) -> BiasModel:
-    """Fit biases shrunk toward zero for rare ids, then factors to the ratings less what the biases explain."""
+    """Fit biases, shrunk toward zero for rare ids, then factors to what the biases leave of the stored ratings."""
     offsets = fit_biases(ratings, iterations=3, regularization=0.0, prior_weight=1.5)
-    left_over = offsets.predict(ratings).select(*PAIR, (F.col("rating") - F.col("prediction")).alias("rating"))
-    return BiasModel(offsets.global_mean, offsets.biases, als.fit(materialize(left_over), settings))
+    left_over = offsets.predict(ratings).selectExpr(*PAIR, "rating - prediction as rating")
+    return replace(offsets, residual=als.fit(materialize(left_over), settings))

@@ -1,7 +1,5 @@
 """From raw rating rows to rows that a model can use."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ LIKED_FROM_STARS = 4
 
 def has_both_ids() -> Column:
     """Whether a row names a user and an item. Any text is an id, even the empty one."""
-    return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    return F.expr("user_id is not null and item_id is not null")
 
 
 def usable_ratings(raw: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def usable_ratings(raw: DataFrame) -> DataFrame:
 
 def is_complete() -> Column:
     """Whether a row of an already typed table has both ids and a finite rating."""
-    return has_both_ids() & F.col("rating").isNotNull() & (F.abs(F.col("rating").cast("double")) < math.inf)
+    return has_both_ids() & F.expr("rating is not null and abs(double(rating)) < double('inf')")
 
 
 def complete_ratings(typed: DataFrame) -> DataFrame:
@@ -58,9 +56,9 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_both_ids()).select(*PAIR).distinct()
 
 
-def liked_pairs(ratings: DataFrame) -> DataFrame:
-    """The distinct pairs with at least one high rating."""
-    return rated_pairs(ratings.where(F.col("rating") >= LIKED_FROM_STARS))
+def likes(ratings: DataFrame) -> DataFrame:
+    """The user and item of every high rating, repeats included."""
+    return ratings.where(has_both_ids() & (F.col("rating") >= LIKED_FROM_STARS)).select(*PAIR)
 
 
 def pair_means(ratings: DataFrame) -> DataFrame:

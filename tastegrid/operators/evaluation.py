@@ -10,14 +10,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.errors import rmse, squared_error
+from tastegrid.functions.errors import rmse, squared_error, where_scored
 from tastegrid.functions.hashing import pair_bucket
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import PAIR, SIDES
+from tastegrid.operators.sides import PAIR, Side, for_both_sides
 from tastegrid.operators.splitting import is_train, train_buckets
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
 
 
 class Predictor(Protocol):
@@ -45,7 +45,20 @@ class HoldoutError:
 
 def coverage_and_error() -> list[Column]:
     """Aggregates `n_rated`, `n_scored` and `rmse` of rows whose `prediction` may be null."""
-    return [F.count("*").alias("n_rated"), F.count("prediction").alias("n_scored"), rmse(F.col("prediction")).alias("rmse")]
+    return [
+        F.count("*").alias("n_rated"),
+        F.count("prediction").alias("n_scored"),
+        rmse(F.col("prediction")).alias("rmse"),
+    ]
+
+
+def error_against_mean(training_mean: float | None) -> list[Column]:
+    """Aggregates `n_scored`, and over those rows the `baseline_rmse` of the training mean and the model's `rmse`."""
+    return [
+        F.count("prediction").alias("n_scored"),
+        rmse(where_scored(F.lit(training_mean).cast("double"))).alias("baseline_rmse"),
+        rmse(F.col("prediction")).alias("rmse"),
+    ]
 
 
 def rating_error(predictor: Predictor, ratings: DataFrame) -> tuple[int, float | None]:
@@ -64,13 +77,13 @@ def holdout_error(predictor: Predictor, split: DataFrame, fallback: Fallback = F
 
 def holdout_predictions(predictor: Predictor, split: DataFrame) -> DataFrame:
     """The predictable test rows with their predictions; if there are none, the training rows."""
-    predicted = materialize(predictor.predict(split.where(~is_train())))
-    return predictor.predict(split.where(is_train())) if predicted.isEmpty() else predicted
+    predicted, n_predicted = materialize_counted(predictor.predict(split.where(~is_train())))
+    return predicted if n_predicted else predictor.predict(split.where(is_train()))
 
 
 def fit_quality(model: FactorModel, split: DataFrame, regularization: float) -> dict:
     """Counts and errors of both sides of a split and the regularized training `objective`, in one pass."""
-    scored = model.with_vectors(split).withColumn("prediction", dot("user_vector", "item_vector", model.rank))
+    scored = model.with_vectors(split).withColumn("prediction", model.prediction())
     prediction = F.col("prediction")
     lengths = dot("user_vector", "user_vector", model.rank) + dot("item_vector", "item_vector", model.rank)
     loss = F.when(is_train(), squared_error(prediction) + regularization * lengths)
@@ -84,10 +97,17 @@ def fit_quality(model: FactorModel, split: DataFrame, regularization: float) ->
     return figures.first().asDict()
 
 
-def with_activity_bands(ratings: DataFrame) -> DataFrame:
-    """Add `user_band` and `item_band`: the largest power of 4 not above the id's number of ratings."""
-    band = F.expr("shiftleft(1L, (length(bin(count(*))) - 1) & -2)")
-    return lookup(ratings, {side.id: ratings.groupBy(side.id).agg(band.alias(f"{side.kind}_band")) for side in SIDES})
+def error_by_activity(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """Coverage and error per `user_band` and `item_band`, the largest power of 4 not above the id's rating count."""
+
+    def describe(side: Side) -> DataFrame:
+        band = F.expr(f"shiftleft(1L, (length(bin(count(*))) - 1) & -2) as {side.kind}_band")
+        return materialize(ratings.groupBy(side.id).agg(band).join(model.vectors(side), side.id, "left"))
+
+    described = for_both_sides(ratings.sparkSession, describe)
+    rows = lookup(ratings, {side.id: table for side, table in described.items()})
+    predicted = rows.withColumn("prediction", model.prediction())
+    return predicted.groupBy("user_band", "item_band").agg(*coverage_and_error())
 
 
 def cold_start_counts(ratings: DataFrame, train_percents: Sequence[int]) -> DataFrame:
@@ -96,9 +116,13 @@ def cold_start_counts(ratings: DataFrame, train_percents: Sequence[int]) -> Data
     An id trains at a share exactly if its lowest bucket does, so one join serves all shares.
     """
     bucketed = materialize(ratings.select(*PAIR, pair_bucket().alias("bucket")))
-    lowest = {side.id: bucketed.groupBy(side.id).agg(F.min("bucket").alias(f"{side.kind}_lowest")) for side in SIDES}
+    lowest = for_both_sides(
+        ratings.sparkSession,
+        lambda side: materialize(bucketed.groupBy(side.id).agg(F.min("bucket").alias(f"{side.kind}_lowest"))),
+    )
     ever_tests = F.col("bucket") >= train_buckets(min(train_percents) / 100)
-    rows = lookup(bucketed.where(ever_tests), lowest).unionByName(bucketed.where(~ever_tests), allowMissingColumns=True)
+    tested = lookup(bucketed.where(ever_tests), {side.id: table for side, table in lowest.items()})
+    rows = tested.unionByName(bucketed.where(~ever_tests), allowMissingColumns=True)
 
     def counts(percent: int) -> Column:
         limit = train_buckets(percent / 100)
@@ -124,7 +148,7 @@ def cold_start_counts(ratings: DataFrame, train_percents: Sequence[int]) -> Data
 
 
 def ranking_metrics(lists: DataFrame, liked: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """Mean precision, recall, hit rate and NDCG of the lists at each cutoff `k`, over all users of `liked`."""
+    """Mean precision, recall, hit rate and NDCG of the lists at each cutoff `k`, against distinct liked pairs."""
     placed = liked.join(lists.select(*PAIR, "pos"), PAIR, "left")
     pos, n_liked = F.col("pos"), F.col("n_liked")
     per_user = placed.groupBy("user_id").agg(
@@ -136,13 +160,14 @@ def ranking_metrics(lists: DataFrame, liked: DataFrame, cutoffs: Sequence[int])
 
     def means(k: int) -> Column:
         hits = F.col(f"hits_{k}")
+        ideal_gain = F.element_at(ideal_gains, F.least(n_liked, F.lit(k)).cast("int"))
         return F.struct(
             F.lit(k).alias("k"),
             F.count("*").alias("n_users"),
             F.avg(hits / k).alias("mean_precision"),
             F.avg(hits / n_liked).alias("mean_recall"),
             F.avg((hits > 0).cast("double")).alias("hit_rate"),
-            F.avg(F.col(f"gain_{k}") / F.element_at(ideal_gains, F.least(n_liked, F.lit(k)).cast("int"))).alias("mean_ndcg"),
+            F.avg(F.col(f"gain_{k}") / ideal_gain).alias("mean_ndcg"),
         )
 
     return per_user.agg(F.array(*map(means, cutoffs)).alias("cutoffs")).select(F.inline("cutoffs"))
@@ -150,8 +175,8 @@ def ranking_metrics(lists: DataFrame, liked: DataFrame, cutoffs: Sequence[int])
 
 def exposure(lists: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
     """For every item: the lists that hold it and that it leads, its raters, and its share of all list places."""
-    listed = materialize(lists.groupBy("item_id").agg(F.count("*").alias("n_lists"), F.count_if(F.col("pos") == 1).alias("n_first")))
-    n_places = listed.agg(F.sum("n_lists")).first()[0] or 0
+    by_item = lists.groupBy("item_id").agg(F.count("*").alias("n_lists"), F.expr("count_if(pos = 1) as n_first"))
+    listed, figures = materialize_measured(by_item, n_places=F.sum("n_lists"))
     raters = seen.groupBy("item_id").agg(F.count("*").alias("n_raters"))
     counted = items.select("item_id").join(listed, "item_id", "left").join(raters, "item_id", "left").fillna(0)
-    return counted.withColumn("exposure_share", F.try_divide("n_lists", F.lit(n_places)))
+    return counted.withColumn("exposure_share", F.try_divide("n_lists", F.lit(figures["n_places"] or 0)))

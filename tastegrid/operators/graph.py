@@ -1,85 +1,80 @@
 """The ratings as a graph that links users and items: its islands and its dense core."""
 
-import math
-from itertools import count
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.arrays import sorted_codes
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.profiling import audience_sizes
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.sides import PAIR, SIDES, Side, for_both_sides
+from tastegrid.operators.sizing import by_piece, piece_count, piece_of
+from tastegrid.operators.skew import Salt
+from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
 
-EDGES_PER_GROUP = 250_000
-# A core that still shrinks after this many passes is losing long chains, which are then followed inside tasks.
-_PASSES_BEFORE_CHAINS = 4
+EDGES_PER_PIECE = 1_000_000
+# A core that still shrinks after this many steps is losing long chains, which are then followed inside tasks.
+_STEPS_BEFORE_CHAINS = 8
 
 
 def components(pairs: DataFrame) -> dict[Side, DataFrame]:
-    """Every user and item of the stored distinct pairs with its `component`, `n_users` and `n_items`.
+    """Every user and item of the pairs, which may repeat, with its `component`, `n_users` and `n_items`.
 
-    A component is named by its smallest item id. Users are first merged into their most popular item,
-    which leaves a far smaller graph of items.
+    A component is named by its smallest item id.
     """
-    audiences = materialize(audience_sizes(pairs))
-    by_popularity = top_per_group(lookup(pairs, {"item_id": audiences}), ["user_id"], [F.desc("n_users"), "item_id"], 1)
-    homes = materialize(by_popularity.select("user_id", F.col("item_id").alias("home")))
-    roots = _roots(lookup(pairs, {"user_id": homes}).select("home", "item_id"))
-    rooted = audiences.join(roots.toDF("item_id", "root"), "item_id", "left")
-    items = materialize(rooted.select("item_id", F.coalesce("root", "item_id").alias("root")))
-    users = materialize(lookup(homes, {"home": items.toDF("home", "root")}).select("user_id", "root"))
+    edges = pairs.selectExpr("concat('u', user_id) as source", "concat('i', item_id) as target")
+    nodes = materialize(_roots(edges, edges.count()))
 
+    def members(side: Side) -> DataFrame:
+        own_id = F.expr("substring(node, 2)").cast(pairs.schema[side.id].dataType)
+        return nodes.where(F.col("node").startswith(side.kind[0])).select(own_id.alias(side.id), "root")
+
+    users, items = map(members, SIDES)
+    user_counts = users.groupBy("root").agg(F.count("*").alias("n_users"))
     item_counts = items.groupBy("root").agg(F.min("item_id").alias("component"), F.count("*").alias("n_items"))
-    sizes = materialize(item_counts.join(users.groupBy("root").agg(F.count("*").alias("n_users")), "root"))
+    sizes = materialize(user_counts.join(item_counts, "root"))
     return {
-        side: lookup(nodes, {"root": sizes}).select(side.id, "component", "n_users", "n_items")
-        for side, nodes in zip(SIDES, (users, items))
+        side: lookup(members(side), {"root": sizes}).select(side.id, "component", "n_users", "n_items")
+        for side in SIDES
     }
 
 
-def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
-    """A `root` for every `node` that is linked to another; two nodes share it exactly if a path joins them.
+def _roots(edges: DataFrame, n_edges: int, depth: int = 0) -> DataFrame:
+    """A `root` for every `node` of the edges; two nodes share it exactly if a path joins them.
 
-    Bounded groups of edges are contracted inside tasks, and the smaller graph that remains is solved the
-    same way. Roots are chosen by a fresh hash each time, so even a chain shrinks by a steady share.
+    Bounded pieces of the edges are contracted inside tasks, and the far smaller graph that remains is
+    solved the same way. Roots are chosen by a fresh hash each time, so even a chain shrinks by a steady share.
     """
-    left, right = links.columns
-    ordered = links.select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
-    edges = materialize(ordered.where(F.col("left") != F.col("right")).distinct())
-    n_groups = math.ceil(edges.count() / EDGES_PER_GROUP)
-    node_type = edges.schema["left"].dataType.simpleString()
-    drawn = edges.withColumns(
-        {
-            "left_draw": F.xxhash64(F.lit(depth), "left"),
-            "right_draw": F.xxhash64(F.lit(depth), "right"),
-            "group": F.pmod(F.xxhash64("left", "right"), max(n_groups, 1)),
-        }
-    )
-    local = drawn.groupBy("group").applyInArrow(_contract, f"node {node_type}, root {node_type}")
-    if n_groups <= 1:
-        return local
-
-    merged = materialize(top_per_group(local, ["node"], [F.xxhash64(F.lit(depth), "root"), "root"], 1).drop("pos"))
-    contracted = lookup(edges, {end: merged.toDF(end, f"{end}_root") for end in ("left", "right")})
-    further = materialize(_roots(contracted.select("left_root", "right_root"), depth + 1)).toDF("root", "final")
-    return lookup(merged, {"root": further}, "left").select("node", F.coalesce("final", "root").alias("root"))
+    n_pieces = piece_count(edges.sparkSession, n_edges, EDGES_PER_PIECE) if n_edges > EDGES_PER_PIECE / 50 else 1
+    salt = Salt.of(edges, "source")
+    draws = {f"{end}_draw": F.xxhash64(F.lit(depth), end) for end in ("source", "target")}
+    pieces = salt.spread(edges).withColumns({**draws, "piece": piece_of(n_pieces, "source", *salt.columns)})
+    stars = by_piece(pieces, "piece", n_pieces).applyInArrow(_contract, "node string, root string")
+    if n_pieces == 1:
+        return stars
+
+    stars = materialize(stars)
+    parents = materialize(top_per_group(stars, ["node"], [F.xxhash64(F.lit(depth), "root"), "root"], 1).drop("pos"))
+    links = lookup(stars, {"node": parents.toDF("node", "source"), "root": parents.toDF("root", "target")})
+    remaining = materialize_counted(links.where("source != target").select("source", "target").distinct())
+    further = materialize(_roots(*remaining, depth + 1)).toDF("root", "final_root")
+    return lookup(parents, {"root": further}, "left").selectExpr("node", "coalesce(final_root, root) as root")
 
 
 def _contract(edges: pa.Table) -> pa.Table:
-    """Each node of one group of edges with the node of the lowest draw that these edges connect it to."""
-    ends = pa.chunked_array(edges["left"].chunks + edges["right"].chunks).combine_chunks().dictionary_encode()
-    draws = np.empty(len(ends.dictionary), dtype=np.int64)
-    draws[np.asarray(ends.indices)] = np.concatenate([edges["left_draw"], edges["right_draw"]])
-    by_draw = np.argsort(draws)
-    nodes = ends.dictionary.take(by_draw)
-    left, right = np.argsort(by_draw)[np.asarray(ends.indices)].reshape(2, -1)
+    """Each node of one piece of the edges with the node of the lowest draw that these edges connect it to."""
+    nodes, ends = sorted_codes(pa.chunked_array(edges["source"].chunks + edges["target"].chunks))
+    draws = np.empty(len(nodes), dtype=np.int64)
+    draws[ends] = np.concatenate([edges["source_draw"], edges["target_draw"]])
+    by_draw = np.argsort(draws, kind="stable")
+    nodes = nodes.take(by_draw)
+    source, target = np.argsort(by_draw)[ends].reshape(2, -1)
     root = np.arange(len(nodes))
-    while np.any(root[left] != root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+    while np.any(root[source] != root[target]):
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
         while np.any(root != root[root]):
             root = root[root]
     return pa.table({"node": nodes, "root": nodes.take(root)})
@@ -88,52 +83,47 @@ def _contract(edges: pa.Table) -> pa.Table:
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of the stored distinct pairs in which every id has `min_degree` pairs, with both degrees.
 
-    Ids that fall short are peeled off until none does. The pairs are only ever scanned: a pass counts
-    what the ids just removed cost their neighbors and rewrites nothing but the two degree tables.
+    Users and items that fall short are peeled off in turn until none does. The pairs are only ever scanned:
+    a step counts what the ids just removed cost the other side, and rewrites nothing but that side's degrees.
     """
-    spark = pairs.sparkSession
-    degrees = for_both_sides(spark, lambda side: materialize(pairs.groupBy(side.id).agg(F.count("*").alias("degree"))))
-    for pass_no in count(1):
-        weak = {side: table.where(F.col("degree") < min_degree).select(side.id) for side, table in degrees.items()}
-        if all(for_both_sides(spark, lambda side: weak[side].count() == 0).values()):
+    degrees = for_both_sides(
+        pairs.sparkSession, lambda side: materialize(pairs.groupBy(side.id).agg(F.count("*").alias("degree")))
+    )
+    is_weak = F.col("degree") < min_degree
+    for step, side in enumerate(cycle(SIDES)):
+        weak, degrees[side] = degrees[side].where(is_weak).select(side.id), degrees[side].where(~is_weak)
+        lost = lookup(pairs, {side.id: weak}, "left_semi").groupBy(side.other.id).count()
+        lowered = degrees[side.other].join(lost, side.other.id, "left")
+        lowered = lowered.selectExpr(side.other.id, "degree - coalesce(count, 0) as degree")
+        degrees[side.other], figures = materialize_measured(lowered, n_weak=F.count_if(is_weak))
+        if step >= _STEPS_BEFORE_CHAINS and figures["n_weak"]:
+            degrees[side.other] = _mark_doomed(pairs, degrees, side.other, min_degree, seed=step)
+        elif not figures["n_weak"]:
             break
-        if pass_no > _PASSES_BEFORE_CHAINS:
-            doomed = _follow_chains(pairs, degrees, min_degree, pass_no)
-            weak = {side: weak[side].union(doomed.select(side.id).dropna()) for side in SIDES}
-        degrees = _remove(pairs, degrees, weak)
     return lookup(pairs, {side.id: table.toDF(side.id, f"{side.kind}_degree") for side, table in degrees.items()})
 
 
-def _remove(pairs: DataFrame, degrees: dict[Side, DataFrame], weak: dict[Side, DataFrame]) -> dict[Side, DataFrame]:
-    def remaining(side: Side) -> DataFrame:
-        lost_pairs = lookup(pairs, {side.other_id: weak[ITEM if side == USER else USER]}, "left_semi")
-        kept = degrees[side].join(weak[side], side.id, "left_anti").join(lost_pairs.groupBy(side.id).count(), side.id, "left")
-        return materialize(kept.select(side.id, (F.col("degree") - F.coalesce("count", F.lit(0))).alias("degree")))
-
-    return for_both_sides(pairs.sparkSession, remaining)
-
-
-def _follow_chains(pairs: DataFrame, degrees: dict[Side, DataFrame], min_degree: int, pass_no: int) -> DataFrame:
-    """Ids bound to fall later, found by peeling bounded groups of the pairs between barely sufficient ids."""
-    fragile = {
-        side.id: table.where(F.col("degree") < 3 * min_degree).toDF(side.id, f"{side.kind}_degree")
-        for side, table in degrees.items()
+def _mark_doomed(pairs: DataFrame, degrees: dict[Side, DataFrame], side: Side, min_degree: int, seed: int) -> DataFrame:
+    """The degrees of a side, with 0 for ids bound to fall later, as peeling the pairs between frail ids shows."""
+    frail = {
+        end.id: table.where(f"degree < {3 * min_degree}").selectExpr(end.id, f"degree - {min_degree} {end.kind}_spare")
+        for end, table in degrees.items()
     }
-    edges = materialize(lookup(pairs.select(*PAIR), fragile))
-    group = F.pmod(F.xxhash64(F.lit(pass_no), "user_id"), 1 + edges.count() // EDGES_PER_GROUP)
-    grouped = edges.withColumn("group", group).groupBy("group")
-    return materialize(grouped.applyInArrow(lambda table: _peel(table, min_degree), edges.select(*PAIR).schema))
-
-
-def _peel(edges: pa.Table, min_degree: int) -> pa.Table:
-    """The edges that one group can tell will go, with the ends that fall; an end that may stay is null."""
-    ends = [np.asarray(edges[name].combine_chunks().dictionary_encode().indices) for name in ("user_id", "item_id")]
-    spare = [np.asarray(edges[name]) - min_degree for name in ("user_degree", "item_degree")]
-    is_gone = np.zeros(edges.num_rows, dtype=bool)
+    edges, n_edges = materialize_counted(lookup(pairs.select(*PAIR), frail))
+    n_pieces = 1 + n_edges // EDGES_PER_PIECE
+    pieces = by_piece(edges.withColumn("piece", piece_of(n_pieces, F.lit(seed), side.other.id)), "piece", n_pieces)
+    doomed = pieces.applyInArrow(lambda piece: _peel(piece, side), edges.select(side.id).schema)
+    marked = degrees[side].join(doomed.distinct().withColumn("is_doomed", F.lit(True)), side.id, "left")
+    return materialize(marked.selectExpr(side.id, "if(is_doomed, 0, degree) as degree"))
+
+
+def _peel(edges: pa.Table, side: Side) -> pa.Table:
+    """The ids of a side that fall, as far as one piece of the edges can tell. An id can lose its `spare` edges."""
+    ends = {end: sorted_codes(edges[end.id])[1] for end in SIDES}
+    spare = {end: np.asarray(edges[f"{end.kind}_spare"]) for end in SIDES}
+    is_gone = np.zeros(len(edges), dtype=bool)
     while True:
-        falls = [np.bincount(end, weights=is_gone)[end] > allowance for end, allowance in zip(ends, spare)]
-        if np.array_equal(falls[0] | falls[1], is_gone):
-            break
-        is_gone = falls[0] | falls[1]
-    gone = np.flatnonzero(is_gone)
-    return pa.table({name: edges[name].take(pa.array(gone, mask=~fall[gone])) for name, fall in zip(("user_id", "item_id"), falls)})
+        falls = {end: np.bincount(code, is_gone)[code] > spare[end] for end, code in ends.items()}
+        was_gone, is_gone = is_gone, falls[side] | falls[side.other]
+        if np.array_equal(was_gone, is_gone):
+            return pa.table({side.id: edges[side.id].filter(falls[side]).unique()})

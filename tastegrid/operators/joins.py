@@ -1,69 +1,21 @@
 """Joining a large, skewed fact table to tables keyed by user or item."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tastegrid.operators.sizing import input_bytes, is_broadcastable, shuffle_partitions
+from tastegrid.operators.sizing import is_broadcastable
+from tastegrid.operators.skew import Salt
 
-# Below this size even a key that holds every row fits a single task.
-SALT_ABOVE_BYTES = 64 << 20
-MAX_HOT_VALUES = 500
 
+def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join the facts to each dimension on its key column: `inner`, `left`, `left_semi` or `left_anti`.
 
-@dataclass(frozen=True)
-class Salt:
-    """Spreads the hot values of one key column, and its nulls, over `fan_out` shuffle partitions."""
-
-    key: str
-    hot_values: tuple = ()
-    fan_out: int = 1
-
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Add `_salt` to the facts. It follows the input partition, so identical rows are spread too."""
-        is_hot = self._is_hot() | F.isnull(self.key)
-        return facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % self.fan_out).otherwise(0))
-
-    def replicate(self, dimension: DataFrame) -> DataFrame:
-        """Add `_salt` to the other side, with one copy per salt of the rows of hot values."""
-        last = F.when(self._is_hot(), self.fan_out - 1).otherwise(0)
-        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
-
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isin(*self.hot_values) if self.hot_values else F.lit(False)
-
-
-def find_salts(facts: DataFrame, keys: Sequence[str]) -> dict[str, Salt]:
-    """For each key column, a salt for the values that would fill over half a shuffle partition alone.
-
-    One pass of a fixed-size frequency sketch serves all columns. Columns without such values are left out.
-    """
-    if not keys or input_bytes(facts) <= SALT_ABOVE_BYTES:
-        return {}
-    sketches = (F.expr(f"approx_top_k({key}, {MAX_HOT_VALUES}, {20 * MAX_HOT_VALUES})") for key in keys)
-    n_rows, *frequent = facts.agg(F.count("*"), *sketches).first()
-    partitions = shuffle_partitions(facts.sparkSession)
-    salts = {}
-    for key, counts in zip(keys, frequent):
-        hot = [value for value, count in counts if count > n_rows / (2 * partitions)]
-        if hot:
-            salts[key] = Salt(key, tuple(value for value in hot if value is not None), partitions)
-    return salts
-
-
-def lookup(facts: DataFrame, dimensions: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner") -> DataFrame:
-    """Join the facts to each dimension on its key column or columns: `inner`, `left`, `left_semi` or `left_anti`.
-
-    A dimension within the session's broadcast threshold is broadcast by Spark. Any other is joined by
-    a shuffle in which hot values of the (first) key column are salted.
+    Spark broadcasts a dimension that is within the session's threshold. Any other is joined by a shuffle
+    in which the facts' hot keys are salted; the facts are then read once more, so they should be cheap to read.
     """
-    joins = [([on] if isinstance(on, str) else list(on), dimension) for on, dimension in dimensions.items()]
-    salts = find_salts(facts, [keys[0] for keys, dimension in joins if not is_broadcastable(dimension)])
-    for keys, dimension in joins:
-        if salt := salts.get(keys[0]):
-            facts = salt.spread(facts).join(salt.replicate(dimension), [*keys, "_salt"], how).drop("_salt")
-        else:
-            facts = facts.join(dimension, keys, how)
-    return facts
+    joined = facts
+    for key, dimension in dimensions.items():
+        salt = Salt(key) if is_broadcastable(dimension) else Salt.of(facts, key)
+        joined = salt.spread(joined).join(salt.replicate(dimension), [key, *salt.columns], how).drop(*salt.columns)
+    return joined

@@ -1,7 +1,7 @@
 """Solving one side of a factor model while the other stays fixed.
 
-MLlib only offers a whole fit from a random start. These single steps serve what it cannot: vectors
-for new ids, refreshed users, a fit that continues from a saved model or is watched as it goes.
+MLlib only offers a whole fit from a random start. These single steps serve what it cannot: vectors for
+new ids, refreshed users, and fits that continue from a saved model, are watched as they go, or have hot ids.
 """
 
 from collections.abc import Iterator
@@ -15,92 +15,96 @@ from pyspark.sql import functions as F
 from tastegrid.functions.arrays import to_matrix
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import ITEM, USER, Side
-from tastegrid.operators.sweeps import Tiling, matrix_cells
+from tastegrid.operators.sides import USER, Side
+from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
 from tastegrid.sources.workspace import materialize
 
 
+def normal_equations(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Per id, the sum of weight * v v' with the sum of target * v as a last column."""
+    right = np.concatenate([vectors * weights[:, :, None], targets[:, :, None]], axis=2)
+    return vectors.transpose(0, 2, 1) @ right
+
+
 @dataclass(frozen=True)
-class ExplicitRatings:
-    """The x that minimizes the sum of (rating - x.v)^2 plus regularization * n * |x|^2 over n ratings."""
+class _Regularized(Rule):
+    """Normal equations in which a vector's squared length costs `regularization` per rating."""
 
-    rank: int
     regularization: float
 
-    def sums(self, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """The normal equations: sum of v v' with the sum of rating * v as a last column."""
-        right = np.concatenate([vectors * counts[:, :, None], totals[:, :, None]], axis=2)
-        return (vectors.transpose(0, 2, 1) @ right).reshape(len(vectors), -1)
-
-    def finish(self, sums: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
-        """Solve the normal equations."""
+    def finish(self, sums: np.ndarray) -> np.ndarray:
         system = sums.reshape(-1, self.rank, self.rank + 1)
-        penalty = self.regularization * n_ratings[:, None, None] * np.eye(self.rank)
-        return np.linalg.solve(system[:, :, :-1] + penalty, system[:, :, -1:])[:, :, 0]
+        return np.linalg.solve(system[:, :, :-1], system[:, :, -1:])[:, :, 0]
+
+    def _penalized(self, system: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        diagonal = np.arange(system.shape[1])
+        system[:, diagonal, diagonal] += self.regularization * cells["n_ratings"].sum(axis=1, keepdims=True)
+        return system
 
 
 @dataclass(frozen=True)
-class ImplicitFeedback(ExplicitRatings):
+class ExplicitRatings(_Regularized):
+    """The x that minimizes the sum of (rating - x.v)^2 plus regularization * n * |x|^2 over n ratings."""
+
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The normal equations, flattened."""
+        system = normal_equations(vectors, cells["n_ratings"], cells["total"])
+        return self._penalized(system, cells).reshape(len(cells), -1)
+
+    def whole(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """With fewer cells than `rank`, find x as a mix of the cells' vectors, which is a smaller system."""
+        if cells.shape[1] >= self.rank:
+            return super().whole(vectors, cells)
+        system = (vectors * cells["n_ratings"][:, :, None]) @ vectors.transpose(0, 2, 1)
+        mix = np.linalg.solve(self._penalized(system, cells), cells["total"][:, :, None])
+        return (mix.transpose(0, 2, 1) @ vectors)[:, 0]
+
+
+@dataclass(frozen=True)
+class ImplicitFeedback(_Regularized):
     """Rated cells want 1 with confidence 1 + rating, all others 0 with confidence 1 (Hu, Koren and Volinsky, 2008)."""
 
     gram_of_others: np.ndarray
 
-    def sums(self, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """What the rated cells add to the equations that all ids share."""
-        return super().sums(vectors, totals, counts + totals)
+        system = normal_equations(vectors, cells["total"], cells["n_ratings"] + cells["total"])
+        return self._penalized(system, cells).reshape(len(cells), -1)
 
-    def finish(self, sums: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
+    def finish(self, sums: np.ndarray) -> np.ndarray:
         """Add the shared part and solve."""
-        return super().finish(sums + np.pad(self.gram_of_others, ((0, 0), (0, 1))).ravel(), n_ratings)
+        return super().finish(sums + np.pad(self.gram_of_others, ((0, 0), (0, 1))).ravel())
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The rank x rank sum of v v' over all `features`."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (to_matrix(batch["features"]) for batch in batches)
+        matrices = (to_matrix(batch["features"], rank) for batch in batches)
         gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
         yield pa.record_batch({"cell": np.arange(rank * rank), "value": gram.ravel()})
 
-    cells = vectors.select("features").mapInArrow(partial_sums, "cell bigint, value double")
-    gram = np.zeros(rank * rank)
-    for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
-        gram[cell] = value
-    return gram.reshape(rank, rank)
+    partial = vectors.select("features").mapInArrow(partial_sums, "cell bigint, value double")
+    added = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return np.asarray(added["value"]).reshape(rank, rank)
 
 
-def solve_side(cells: DataFrame, side: Side, others: DataFrame, rank: int, regularization: float) -> DataFrame:
-    """The best vector for every id of `side` in the stored `matrix_cells`, given the other side's vectors."""
-    return Tiling.of(cells, side).sweep(others, ExplicitRatings(rank, regularization))
+def solve_side(ratings: DataFrame, side: Side, others: DataFrame, rank: int, regularization: float) -> DataFrame:
+    """The best `features` for every id of `side`, over its `n_ratings` ratings of ids with a vector in `others`."""
+    usable = lookup(ratings, {side.other.id: others.select(side.other.id)}, "left_semi")
+    matrix = BlockedRatings(materialize(rating_cells(usable)), solving=[side])
+    return matrix.sweep(others, ExplicitRatings(rank, regularization))
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, side: Side, regularization: float) -> DataFrame:
     """Vectors for the ids of `side` that the model lacks, from their ratings of ids that it has."""
     of_new_ids = lookup(ratings, {side.id: model.factors[side].select(side.id)}, "left_anti")
-    others = model.items if side == USER else model.users
-    return solve_side(materialize(matrix_cells(of_new_ids)), side, others, model.rank, regularization)
+    return solve_side(of_new_ids, side, model.factors[side.other], model.rank, regularization)
 
 
 def refresh_users(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:
     """The model with its users solved again from the ratings; users without any keep their vectors."""
-    solved = solve_side(materialize(matrix_cells(ratings)), USER, model.items, model.rank, regularization)
-    both = model.users.join(solved.select("user_id", F.col("features").alias("solved")), "user_id", "left")
-    users = both.select("user_id", F.coalesce("solved", F.col("features").cast("array<double>")).alias("features"))
+    solved = solve_side(ratings, USER, model.items, model.rank, regularization)
+    both = model.users.join(solved.selectExpr("user_id", "features as solved"), "user_id", "left")
+    users = both.selectExpr("user_id", "coalesce(solved, cast(features as array<double>)) as features")
     return FactorModel(materialize(users), model.items, model.rank)
-
-
-def iterate_once(
-    tilings: dict[Side, Tiling], users: DataFrame, rank: int, regularization: float, implicit: bool = False, folder: str | None = None
-) -> FactorModel:
-    """One iteration of alternating least squares: all items from `users`, then all users from those items.
-
-    With `folder`, the two tables are written where `models.read_model` finds them.
-    """
-    solved, others = {}, users
-    for side in (ITEM, USER):
-        if implicit:
-            rule = ImplicitFeedback(rank, regularization, gram_matrix(others, rank))
-        else:
-            rule = ExplicitRatings(rank, regularization)
-        others = solved[side] = materialize(tilings[side].sweep(others, rule), folder and f"{folder}/{side.kind}s")
-    return FactorModel(solved[USER], solved[ITEM], rank)

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.sides import ITEM, USER, Side
+from tastegrid.operators.sides import ITEM, SIDES, USER, Side
 
 DEFAULT_RANK = 10
 
@@ -24,15 +24,18 @@ class FactorModel:
         """Both tables by side."""
         return {USER: self.users, ITEM: self.items}
 
+    def vectors(self, side: Side) -> DataFrame:
+        """The ids of one side with their `user_vector` or `item_vector`."""
+        return self.factors[side].selectExpr(side.id, f"features as {side.kind}_vector")
+
     def with_vectors(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add `user_vector` and `item_vector`. Rows with an unknown id are dropped, or kept with nulls."""
-        vectors = {
-            side.id: table.select(side.id, table["features"].alias(f"{side.kind}_vector"))
-            for side, table in self.factors.items()
-        }
-        return lookup(pairs, vectors, "left" if keep_unknown else "inner")
+        return lookup(pairs, {side.id: self.vectors(side) for side in SIDES}, "left" if keep_unknown else "inner")
+
+    def prediction(self) -> Column:
+        """The unclamped predicted rating of a row with both vectors."""
+        return dot("user_vector", "item_vector", self.rank)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add the unclamped `prediction`. Rows with an unknown id are dropped, or kept with a null one."""
-        prediction = dot("user_vector", "item_vector", self.rank)
-        return self.with_vectors(pairs, keep_unknown).select(*pairs.columns, prediction.alias("prediction"))
+        """Add `prediction`. Rows with an unknown id are dropped, or kept with a null one."""
+        return self.with_vectors(pairs, keep_unknown).select(*pairs.columns, self.prediction().alias("prediction"))

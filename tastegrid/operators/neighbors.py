@@ -1,38 +1,45 @@
-"""Item-to-item collaborative filtering by shared raters (Jaccard similarity), exact for every user.
+"""Item-to-item collaborative filtering by shared raters (Jaccard similarity), exact for every user and item.
 
-A self-join on the user would shuffle a row for every two items that someone rated, and one very active
-user would make that quadratic in the catalog. Instead:
+A task owns some items, counts what they share with the other items in their raters' `baskets`, and returns
+only the best. Two things keep that work bounded:
 
-- A user's items travel as baskets of bounded size to the tasks that own the *anchor* items. A task counts
-  and ranks its anchors' partners in memory and returns only the best. An anchor with too much work for
-  one task is shared by several, which return counts to be added.
-- The most active users, the *hubs*, are not counted pair by pair. Every item carries one bit per hub, so
-  the hubs that two items share are a bitwise and. A hub's basket holds only the few items that could make
-  a list through hubs alone.
+- An item with too many raters for one task is shared by several, which return counts for Spark to add.
+- The most active users, the *hubs*, are not counted pair by pair. Every item carries one bit per hub,
+  so the hubs that two items share are a bitwise and.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import flat_values, list_lengths, positions_in, run_starts
+from tastegrid.functions.arrays import (
+    best_per_run,
+    flat_values,
+    list_owners,
+    places_in_runs,
+    positions_in,
+    run_starts,
+    sorted_codes,
+)
+from tastegrid.operators import baskets
+from tastegrid.operators.baskets import Fields, Meetings
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.ranking import number_rows, top_per_group
-from tastegrid.operators.sizing import deal_out, task_count
-from tastegrid.sources.workspace import materialize
-
-ITEMS_PER_BASKET = 500
-COMPARISONS_PER_TASK = 2_000_000
-# Partners are handled in bands of item numbers, which bounds what a task must know about one anchor.
-ITEMS_PER_BAND = 500_000
+from tastegrid.operators.ranking import highest_first, number_rows, top_per_group
+from tastegrid.operators.sizing import by_piece, piece_count, piece_of
+from tastegrid.sources.workspace import materialize, materialize_measured
+
+MEETINGS_PER_TASK = 6_000_000
 MAX_HUBS = 63
 
-_ITEM = ["item_no", "n_users", "hubs"]
-_BASKET = ["user_id", "band", "basket_no"]
+_ITEM = [("item_no", np.int64), ("n_users", np.int64), ("hubs", np.int64)]
+_COUNTING = Fields(np.dtype([*_ITEM, ("is_counted", bool), ("is_shared", bool)], align=True), np.dtype(_ITEM))
+_PREDICTING = Fields(
+    np.dtype([*_ITEM, ("ask_no", np.int64), ("is_counted", bool), ("is_active", bool)], align=True),
+    np.dtype([*_ITEM, ("deviation", np.float64)]),
+)
 
 
 def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
@@ -40,231 +47,247 @@ def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
 
     Returns `item_id`, `pos`, `other_id`, `n_shared` and `similarity`; ties go to the smaller id.
     """
-    catalog = _Catalog.of(pairs)
-    links = catalog.link(pairs)
-    # Take two items that share only hubs, and the last hub among these. Any item of that hub with the same
-    # earlier hubs and fewer raters is at least as close, so the k + 1 rarest of each such class suffice.
-    earlier_hubs = F.col("hubs").bitwiseAND(F.col("hub_bit") - 1)
-    rarest = top_per_group(links.where("hub_bit != 0"), ["hub_bit", earlier_hubs], ["n_users", "item_no"], k + 1)
-    counts = _count_shared(links, links.where("hub_bit = 0").unionByName(rarest.drop("pos")), k)
-
-    n_shared = F.col("n_direct") + F.col("n_hubs")
-    scored = counts.withColumns({"n_shared": n_shared, "similarity": n_shared / (F.col("n_both") - n_shared)})
-    best = materialize(top_per_group(scored, ["item_no"], [F.desc("similarity"), "other_no"], k))
-    ids = catalog.items.select("item_no", "item_id")
-    named = lookup(best, {"item_no": ids, "other_no": ids.toDF("other_no", "other_id")})
+    matrix = _CoRatings(pairs)
+    named = lookup(_closest_items(matrix, k), {"item_no": matrix.ids, "other_no": matrix.other_ids})
     return named.select("item_id", "pos", "other_id", "n_shared", "similarity")
 
 
-def recommend_from_neighbors(pairs: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+def recommend_from_neighbors(pairs: DataFrame, n_neighbors: int, k: int) -> DataFrame:
     """Each user's `k` best new items, scored by their summed similarity as neighbors of the user's items."""
-    offers = neighbors.groupBy("item_id").agg(F.collect_list(F.struct("other_id", "similarity")).alias("offers"))
-    # A rated item joins its own user's candidates without a similarity, which marks it as seen.
-    itself = F.array(F.struct(F.col("item_id").alias("other_id"), F.lit(None).cast("double").alias("similarity")))
-    offered = lookup(pairs, {"item_id": materialize(offers)}).select("user_id", F.inline(F.concat("offers", itself)))
-    candidates = offered.groupBy("user_id", F.col("other_id").alias("item_id")).agg(
-        F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("is_seen")
-    )
-    best = top_per_group(candidates.where("not is_seen"), ["user_id"], [F.round("score", 9).desc(), "item_id"], k)
-    return best.select("user_id", "pos", "item_id", "score")
+    matrix = _CoRatings(pairs)
+    by_item = _closest_items(matrix, n_neighbors).groupBy("item_no")
+    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers")).join(matrix.ids, "item_no")
+    offers = materialize(offers.select("item_id", "item_no", "offers.other_no", "offers.similarity"))
+
+    n_pieces = piece_count(pairs.sparkSession, 2 * n_neighbors * matrix.n_pairs, MEETINGS_PER_TASK)
+    piece = piece_of(n_pieces, "user_id", F.when(F.col("is_active"), F.col("item_no"))).alias("piece")
+    offered = lookup(matrix.pairs, {"item_id": offers})
+    offered = offered.select(piece, "user_id", "is_active", "item_no", "other_no", "similarity")
+    schema = f"{pairs.select('user_id').schema.toDDL()}, pos int, item_no bigint, score double, is_seen boolean"
+    candidates = by_piece(offered, "piece", n_pieces).applyInArrow(lambda rows: _sum_offers(rows, k), schema)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        added = parts.groupBy("user_id", "item_no").agg(F.expr("sum(score) score"), F.expr("bool_or(is_seen) is_seen"))
+        return top_per_group(added.where("not is_seen"), ["user_id"], [highest_first("score"), "item_no"], k)
+
+    return lookup(_finish(candidates, merge), {"item_no": matrix.ids}).select("user_id", "pos", "item_id", "score")
 
 
 def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     """Add `n_neighbors` and `prediction` to the wanted pairs whose item trains. Both tables hold distinct pairs.
 
     A prediction is the item's mean plus the similarity-weighted mean of the user's deviations from the
-    item means on the `k` most similar items that the user rated.
+    item means on the `k` most similar other items that the user rated.
     """
-    catalog = _Catalog.of(train, F.avg("rating").alias("item_mean"))
-    links = catalog.link(train).withColumn("deviation", F.col("rating") - F.col("item_mean"))
-    ordinary = links.where("hub_bit = 0")
-    counts = materialize(_count_shared(ordinary, ordinary).select("item_no", "other_no", "n_direct"))
-
-    asked = catalog.link(wanted)
-    work = _Work.plan(asked, links, [*_ITEM, "deviation"], extra_rows=counts.count())
-    banded = counts.withColumn("band", _band("other_no"))
-    copies = lookup(banded, {("item_no", "band"): work.shares}).withColumn("share_no", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-    known = copies.select(work.task_of(F.col("share_no")).alias("task"), "item_no", "other_no", "n_direct")
-    id_type = train.schema["user_id"].dataType.simpleString()
-    closest = work.by_task(work.visits).cogroup(work.by_task(known)).applyInArrow(
-        lambda visits, counted: _closest_rated(visits, counted, k),
-        f"user_id {id_type}, item_no bigint, other_no bigint, similarity double, deviation double",
+    wanted = materialize(wanted.withColumn("ask_no", F.monotonically_increasing_id()))
+    matrix = _CoRatings(train, F.avg("rating").alias("item_mean"), also_active_in=wanted)
+    rated = matrix.links.selectExpr("*", "rating - item_mean as deviation", "-1L as ask_no", "true as is_partner")
+    asks = matrix.link(wanted).selectExpr("*", "0D as deviation", "false as is_partner", "true as is_anchor")
+    # A task counts the raters of its own items itself; those of shared items are counted first and handed in.
+    counting = rated.withColumn("is_anchor", F.expr("is_counted and not is_shared"))
+    rows = counting.unionByName(asks.withColumn("is_counted", F.lit(False)), allowMissingColumns=True)
+    tasks = matrix.deliver(rows, _PREDICTING).cogroup(_counts_of_shared_items(matrix))
+    closest = tasks.applyInArrow(
+        lambda parcels, handed: _closest_rated(Meetings(parcels, _PREDICTING), handed, k),
+        "ask_no bigint, other_no bigint, n_neighbors bigint, similarity double, shift double",
     )
 
-    best = top_per_group(closest, ["user_id", "item_no"], [F.desc("similarity"), "other_no"], k)
-    shift = F.sum(F.col("similarity") * F.col("deviation")) / F.sum("similarity")
-    shifts = best.groupBy("user_id", "item_no").agg(F.count("*").cast("int").alias("n_neighbors"), shift.alias("shift"))
-    predicted = asked.join(shifts, ["user_id", "item_no"], "left").fillna(0, ["n_neighbors", "shift"])
-    return predicted.select(*wanted.columns, "n_neighbors", (F.col("item_mean") + F.col("shift")).alias("prediction"))
+    best = top_per_group(closest, ["ask_no"], [F.desc("similarity"), "other_no"], k).groupBy("ask_no")
+    shifts = best.agg(F.expr("int(sum(n_neighbors)) as n_neighbors"), F.expr("sum(shift) / sum(similarity) as shift"))
+    known = lookup(wanted, {"item_id": matrix.items.select("item_id", "item_mean")})
+    predicted = known.join(shifts, "ask_no", "left").fillna(0, ["n_neighbors", "shift"])
+    return predicted.selectExpr(*wanted.drop("ask_no").columns, "n_neighbors", "item_mean + shift as prediction")
 
 
-@dataclass(frozen=True)
-class _Catalog:
-    """The items with `item_no` in id order, `n_users` and the bits of their `hubs`; and each user's own bit."""
+class _CoRatings:
+    """Distinct pairs, with what their users and items need in order to meet in tasks of bounded work.
 
-    items: DataFrame
-    hub_bit: Column
+    Items get an `item_no` in id order, `n_users`, the bits of their `hubs`, and `n_shares`, the tasks that
+    share them. A user `is_active` with more pairs than a basket holds, and has a `hub_bit` or 0.
+    """
 
-    @classmethod
-    def of(cls, pairs: DataFrame, *more_aggregates: Column) -> "_Catalog":
-        active = pairs.groupBy("user_id").count().where(F.col("count") > ITEMS_PER_BASKET)
-        hubs = [row.user_id for row in active.orderBy(F.desc("count"), "user_id").take(MAX_HUBS)]
-        hub_bit = F.lit(0).cast("long")
-        if hubs:
-            bits = F.map_from_arrays(F.lit(hubs), F.lit([1 << place for place in range(len(hubs))]))
-            bits = bits.cast(f"map<{pairs.schema['user_id'].dataType.simpleString()},bigint>")
-            hub_bit = F.when(F.col("user_id").isin(hubs), bits[F.col("user_id")]).otherwise(hub_bit)
-        described = pairs.groupBy("item_id").agg(F.count("*").alias("n_users"), F.bit_or(hub_bit).alias("hubs"), *more_aggregates)
-        return cls(number_rows(described, ["item_id"], "item_no"), hub_bit)
+    def __init__(self, pairs: DataFrame, *item_figures: Column, also_active_in: DataFrame | None = None):
+        users = pairs.select("user_id")
+        users = users if also_active_in is None else users.union(also_active_in.select("user_id"))
+        activity, totals = materialize_measured(
+            users.groupBy("user_id").count(), n_pairs=F.sum("count"), n_meetings=F.expr("sum(power(count, 2))")
+        )
+        self._active = activity.where(f"count > {baskets.ITEMS_PER_BASKET}")
+        hubs = dict(self._active.orderBy(F.desc("count"), "user_id").take(MAX_HUBS))
+        self._hubs = F.lit(list(hubs)).cast(f"array<{users.schema['user_id'].dataType.simpleString()}>")
+        self.n_pairs = totals["n_pairs"] or 0
+        n_meetings = totals["n_meetings"] or 0
+        if also_active_in is None:
+            n_meetings -= sum(count * (count - baskets.ITEMS_PER_BASKET) for count in hubs.values())
+        self.n_tasks = piece_count(pairs.sparkSession, n_meetings, MEETINGS_PER_TASK)
+
+        self.pairs = self._describe_users(pairs)
+        described = self.pairs.groupBy("item_id").agg(
+            F.count("*").alias("n_users"),
+            F.bit_or("hub_bit").alias("hubs"),
+            F.ceil(F.sum("most_partners") / MEETINGS_PER_TASK).alias("n_shares"),
+            *item_figures,
+        )
+        self.items = number_rows(described, ["item_id"], "item_no")
+        self.ids = self.items.select("item_no", "item_id")
+        self.other_ids = self.ids.toDF("other_no", "other_id")
+        self.links = self.link(pairs)
 
     def link(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of known items, stored with the item's description and the user's `hub_bit`."""
-        return materialize(lookup(pairs, {"item_id": self.items}).withColumn("hub_bit", self.hub_bit))
-
-
-@dataclass(frozen=True)
-class _Work:
-    """Anchors and baskets brought together in tasks of bounded work.
-
-    A row of `visits` is one basket with those anchors of its user that one task owns, as parallel arrays.
-    `shares` tells among how many tasks each anchor's work in a band is shared.
-    """
-
-    visits: DataFrame
-    shares: DataFrame
-    n_tasks: int
-
-    @classmethod
-    def plan(cls, anchors: DataFrame, partners: DataFrame, partner_columns: list[str], extra_rows: int = 0) -> "_Work":
-        baskets = materialize(_baskets(partners, partner_columns))
-        meetings = lookup(anchors.select("user_id", *_ITEM), {"user_id": baskets.select(*_BASKET, "size")})
-        load = meetings.groupBy("item_no", "band").agg(F.sum("size").alias("load"))
-        shares = materialize(load.withColumn("n_shares", F.ceil(F.col("load") / math.ceil(COMPARISONS_PER_TASK / 4))))
-        total = extra_rows + (shares.agg(F.sum("load")).first()[0] or 0)
-        n_tasks = task_count(anchors.sparkSession, total, COMPARISONS_PER_TASK)
-
-        shared = lookup(meetings, {("item_no", "band"): shares.where("n_shares > 1")}, "left")
-        share_no = F.coalesce(F.pmod(F.xxhash64(*_BASKET), F.col("n_shares")), F.lit(0))
-        placed = shared.withColumns({"task": _task(share_no, n_tasks), "is_shared": F.col("n_shares").isNotNull()})
-        grouped = _pack(placed, ["task", *_BASKET], [*_ITEM, "is_shared"], "anchor")
-        return cls(grouped.join(baskets.hint("merge"), _BASKET), shares, n_tasks)
+        """The pairs of known items, with the descriptions of both ends. A pair `is_counted` unless it is a hub's."""
+        linked = lookup(self._describe_users(pairs), {"item_id": self.items})
+        return linked.selectExpr("*", "hub_bit = 0 as is_counted", "n_shares > 1 as is_shared")
 
     def task_of(self, share_no: Column) -> Column:
-        return _task(share_no, self.n_tasks)
-
-    def by_task(self, rows: DataFrame):
-        return deal_out(rows, "task", self.n_tasks).groupBy("task")
-
-
-def _band(item_no: str) -> Column:
-    return F.expr(f"{item_no} div {ITEMS_PER_BAND}")
-
-
-def _task(share_no: Column, n_tasks: int) -> Column:
-    return F.pmod(F.xxhash64("item_no", "band", share_no), n_tasks).cast("int")
-
-
-def _pack(rows: DataFrame, keys: list[str], columns: list[str], prefix: str) -> DataFrame:
-    """One row per group, with the columns as parallel arrays."""
-    packed = rows.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("_packed"))
-    return packed.select(*keys, *(F.col("_packed")[name].alias(f"{prefix}_{name}") for name in columns))
+        """The task that holds a share of an item."""
+        return piece_of(self.n_tasks, "item_no", share_no)
+
+    def deliver(self, rows: DataFrame, fields: Fields) -> GroupedData:
+        """Let linked rows with `is_anchor` and `is_partner` meet in the tasks of the anchors' items."""
+        ordinary, active = rows.where("not is_active"), materialize(rows.where("is_active"))
+        in_baskets = baskets.in_one_basket(ordinary).unionByName(baskets.in_basket_grid(active))
+        share_no = F.pmod(F.xxhash64("user_id", "basket_no"), F.col("n_shares"))
+        return baskets.deliver(in_baskets.withColumn("task", self.task_of(share_no)), fields, self.n_tasks)
+
+    def _describe_users(self, pairs: DataFrame) -> DataFrame:
+        rows = lookup(pairs, {"user_id": self._active}, "left").withColumn("is_active", F.col("count").isNotNull())
+        rows = rows.withColumn("hub_no", F.when(F.col("is_active"), F.array_position(self._hubs, F.col("user_id"))))
+        return rows.selectExpr(
+            *pairs.columns,
+            "is_active",
+            "if(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0) as hub_bit",
+            f"if(hub_no = 0, count, {baskets.ITEMS_PER_BASKET}) as most_partners",
+        )
+
+
+def _closest_items(matrix: _CoRatings, k: int) -> DataFrame:
+    """`co_rated_neighbors` by `item_no` and `other_no`."""
+    # Take two items that share only hubs, and the last hub among these. Any item of that hub with the same
+    # earlier hubs and fewer raters is at least as close. So of a hub's items, only the k + 1 rarest of each
+    # such class need to be partners.
+    hub_class = ["hub_bit", F.expr("hubs & (hub_bit - 1)")]
+    of_hubs = matrix.links.where("is_active and not is_counted")
+    rarest = top_per_group(of_hubs, hub_class, ["n_users", "item_no"], k + 1).drop("pos")
+    rarest = rarest.withColumns({"is_active": F.lit(True), "is_anchor": F.lit(False), "is_partner": F.lit(True)})
+    rows = matrix.links.selectExpr("*", "true as is_anchor", "is_counted as is_partner").unionByName(rarest)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        added = parts.groupBy("item_no", "other_no", "n_hubs", "n_both").agg(F.sum("n_direct").alias("n_direct"))
+        return top_per_group(added, ["item_no"], [similarity.desc(), "other_no"], k)
 
+    n_shared = F.col("n_direct") + F.col("n_hubs")
+    similarity = n_shared / (F.col("n_both") - n_shared)
+    return _finish(_count(matrix, rows, k), merge).withColumns({"n_shared": n_shared, "similarity": similarity})
 
-def _baskets(links: DataFrame, columns: list[str]) -> DataFrame:
-    """Each user's items, cut into baskets of about `ITEMS_PER_BASKET` at most that stay within one band."""
-    active = links.groupBy("user_id").count().where(F.col("count") > ITEMS_PER_BASKET)
-    basket_no = F.coalesce(F.pmod(F.xxhash64("item_no"), F.ceil(F.col("count") / ITEMS_PER_BASKET)), F.lit(0))
-    cut = lookup(links, {"user_id": materialize(active)}, "left").withColumns({"band": _band("item_no"), "basket_no": basket_no})
-    return _pack(cut, [*_BASKET, "hub_bit"], columns, "partner").withColumn("size", F.size("partner_item_no"))
 
+def _counts_of_shared_items(matrix: _CoRatings) -> GroupedData:
+    """By task, the complete `n_direct` between each shared item that it holds and every other item."""
+    shared = matrix.items.where("n_shares > 1").select("item_no", "n_shares")
+    links = matrix.links.limit(0) if shared.isEmpty() else matrix.links.where("is_counted")
+    parts = _count(matrix, links.selectExpr("*", "is_shared as is_anchor", "true as is_partner"), 1)
+    counts = materialize(parts.groupBy("item_no", "other_no").agg(F.sum("n_direct").alias("n_direct")))
+    copies = lookup(counts, {"item_no": shared}).selectExpr("*", "explode(sequence(0, n_shares - 1)) as share_no")
+    return by_piece(copies.withColumn("task", matrix.task_of(F.col("share_no"))), "task", matrix.n_tasks)
 
-def _count_shared(anchors: DataFrame, partners: DataFrame, k: int | None = None) -> DataFrame:
-    """Per `item_no` and `other_no` that meet: shared non-hubs `n_direct`, shared `n_hubs`, summed raters `n_both`.
 
-    With `k`, pairs that cannot be among the anchor's `k` most similar are left out.
-    """
-    work = _Work.plan(anchors, partners, _ITEM)
-    partial = work.by_task(work.visits).applyInArrow(
-        lambda visits: _count_task(visits, k), "item_no bigint, other_no bigint, n_hubs bigint, n_both bigint, n_direct bigint"
-    )
-    return partial.groupBy("item_no", "other_no", "n_hubs", "n_both").agg(F.sum("n_direct").alias("n_direct"))
-
-
-class _Meetings:
-    """Inside a task: every anchor of a visit set against every partner, as positions in the flattened arrays."""
-
-    def __init__(self, visits: pa.Table):
-        self._visits = visits
-        n_anchors, n_partners = list_lengths(visits["anchor_item_no"]), list_lengths(visits["partner_item_no"])
-        self.visit_of_anchor = np.repeat(np.arange(len(visits)), n_anchors)
-        met = n_partners[self.visit_of_anchor]
-        self.anchor = np.repeat(np.arange(len(met)), met)
-        self.partner = np.arange(met.sum()) + (np.cumsum(n_partners)[self.visit_of_anchor] - np.cumsum(met))[self.anchor]
-
-    def __getitem__(self, column: str) -> np.ndarray:
-        return flat_values(self._visits[column])
-
-    def overlap(self, anchor: np.ndarray, partner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hubs that anchors and partners share, and their summed rater counts."""
-        n_hubs = np.bitwise_count(self["anchor_hubs"][anchor] & self["partner_hubs"][partner]).astype(np.int64)
-        return n_hubs, self["anchor_n_users"][anchor] + self["partner_n_users"][partner]
-
-
-def _count_task(visits: pa.Table, k: int | None) -> pa.Table:
-    met = _Meetings(visits)
-    items, an_anchor, item_code = np.unique(met["anchor_item_no"], return_index=True, return_inverse=True)
-    others, a_partner, other_code = np.unique(met["partner_item_no"], return_index=True, return_inverse=True)
-    is_direct = (np.asarray(visits["hub_bit"]) == 0)[met.visit_of_anchor]
-    # One sortable number per meeting: the two items, then a last bit that tells whether it counts.
-    codes = np.sort((2 * len(others) * item_code + is_direct)[met.anchor] + 2 * other_code[met.partner])
-    starts = run_starts(codes >> 1)
-    item, other = np.divmod(codes[starts] >> 1, len(others))
-    n_direct = np.add.reduceat(codes & 1, starts)
-    n_hubs, n_both = met.overlap(an_anchor[item], a_partner[other])
-
-    keep = np.flatnonzero(items[item] != others[other])
-    if k is not None:
-        is_shared = met["anchor_is_shared"][an_anchor][item[keep]]
-        whole, n_shared = keep[~is_shared], n_direct + n_hubs
-        best = _best_per_group(item[whole], (n_shared / (n_both - n_shared))[whole], other[whole], k)
-        keep = np.concatenate([keep[is_shared], whole[best]])
-    columns = {"item_no": items[item[keep]], "other_no": others[other[keep]]}
-    return pa.table({**columns, "n_hubs": n_hubs[keep], "n_both": n_both[keep], "n_direct": n_direct[keep]})
-
-
-def _closest_rated(visits: pa.Table, counts: pa.Table, k: int) -> pa.Table:
-    """For every anchor of every visit, the `k` most similar items of the basket."""
-    met = _Meetings(visits)
-    items, item_code = np.unique(met["anchor_item_no"], return_inverse=True)
-    other_no, counted_other = met["partner_item_no"][met.partner], np.asarray(counts["other_no"])
-    span = 1 + max(other_no.max(initial=0), counted_other.max(initial=0))
-    counted = np.searchsorted(items, counts["item_no"]) * span + counted_other
-    counted[~np.isin(counts["item_no"], items)] = -1
-    found = positions_in(pa.array(item_code[met.anchor] * span + other_no), pa.array(counted))
-    n_hubs, n_both = met.overlap(met.anchor, met.partner)
-    n_shared = np.append(counts["n_direct"], 0)[found] + n_hubs
-    similarity = n_shared / (n_both - n_shared)
-
-    keep = np.flatnonzero(n_shared)
-    keep = keep[_best_per_group(met.anchor[keep], similarity[keep], other_no[keep], k)]
-    anchor = met.anchor[keep]
-    return pa.table(
-        {
-            "user_id": visits["user_id"].take(met.visit_of_anchor[anchor]),
-            "item_no": items[item_code[anchor]],
-            "other_no": other_no[keep],
-            "similarity": similarity[keep],
-            "deviation": met["partner_deviation"][met.partner[keep]],
-        }
+def _count(matrix: _CoRatings, rows: DataFrame, k: int) -> DataFrame:
+    """For items that meet: shared raters who are not hubs (`n_direct`), shared hubs, and both items' raters added."""
+    return matrix.deliver(rows, _COUNTING).applyInArrow(
+        lambda parcels: _count_meetings(Meetings(parcels, _COUNTING), k),
+        "item_no bigint, pos int, other_no bigint, n_direct bigint, n_hubs bigint, n_both bigint",
     )
 
 
-def _best_per_group(group: np.ndarray, similarity: np.ndarray, tie_break: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the `k` highest similarities, all within 0 and 1, of each run of the sorted `group`."""
-    # Sorting one number per row finds each group's cut-off; only rows within it need the slow exact sort.
-    rough = group + (1 - similarity) / 2
-    starts = run_starts(group)
-    sizes = np.diff(starts, append=len(group))
-    close = np.flatnonzero(rough <= np.repeat(np.sort(rough)[starts + np.minimum(sizes, k) - 1], sizes))
-    close = close[np.lexsort((tie_break[close], -similarity[close], group[close]))]
-    return close[np.arange(len(close)) - np.searchsorted(group[close], group[close]) < k]
+def _finish(found: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows with a `pos` from 1 are final. Those with 0 are parts of a group that several tasks shared."""
+    stored = materialize(found)
+    return stored.where("pos > 0").unionByName(merge(stored.where("pos = 0")))
+
+
+def _jaccard(item: np.ndarray, other: np.ndarray, n_direct: np.ndarray) -> np.ndarray:
+    """The similarity of items, or 0 for an item and itself."""
+    n_shared = (n_direct + np.bitwise_count(item["hubs"] & other["hubs"])) * (item["item_no"] != other["item_no"])
+    return n_shared / (item["n_users"] + other["n_users"] - n_shared)
+
+
+def _count_meetings(meetings: Meetings, k: int) -> pa.Table:
+    """The `k` closest items of each item that is wholly in this task, and all counts of a shared one."""
+    found = []
+    for anchor, _, pair in meetings.runs():
+        # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
+        marked = np.sort(pair << 1 | meetings.anchors["is_counted"][anchor])
+        starts = run_starts(marked >> 1)
+        item, other = meetings.items_of(marked[starts] >> 1)
+        n_direct = np.add.reduceat(marked & 1, starts)
+        similarity = _jaccard(item, other, n_direct)
+        whole = np.flatnonzero(~item["is_shared"] & (similarity > 0))
+        best = whole[best_per_run(item["item_no"][whole], similarity[whole], whole, k)]
+        kept = np.concatenate([best, np.flatnonzero(item["is_shared"] & (similarity > 0))])
+        item, other = item[kept], other[kept]
+        columns = {
+            "item_no": item["item_no"],
+            "pos": np.where(item["is_shared"], 0, 1 + places_in_runs(item["item_no"])).astype(np.int32),
+            "other_no": other["item_no"],
+            "n_direct": n_direct[kept],
+            "n_hubs": np.bitwise_count(item["hubs"] & other["hubs"]).astype(np.int64),
+            "n_both": item["n_users"] + other["n_users"],
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _closest_rated(meetings: Meetings, handed: pa.Table, k: int) -> pa.Table:
+    """For every ask, sums over its `k` closest partners; for an active user, whose baskets are many, a row each."""
+    anchor_code = positions_in(handed["item_no"], pa.array(meetings.anchor_items["item_no"]))
+    partner_code = positions_in(handed["other_no"], pa.array(meetings.partner_items["item_no"]))
+    handed_pairs = meetings.pair_of(anchor_code, partner_code)
+    order = np.argsort(handed_pairs)
+    handed_pairs, handed_before = handed_pairs[order], np.append(0, np.cumsum(np.asarray(handed["n_direct"])[order]))
+
+    found = []
+    for anchor, partner, pair in meetings.runs():
+        is_counted = meetings.anchors["is_counted"][anchor]
+        counted, anchor, partner = np.sort(pair[is_counted]), anchor[~is_counted], partner[~is_counted]
+        asked, asked_no = np.unique_inverse(pair[~is_counted])
+        bounds = np.stack([asked, asked + 1])
+        n_direct = np.diff(counted.searchsorted(bounds) + handed_before[handed_pairs.searchsorted(bounds)], axis=0)[0]
+        similarity = _jaccard(*meetings.items_of(asked), n_direct)[asked_no]
+        best = best_per_run(anchor, similarity, asked_no, k)
+        best = best[similarity[best] > 0]
+        ask, neighbor, similarity = meetings.anchors[anchor[best]], meetings.partners[partner[best]], similarity[best]
+        starts = np.flatnonzero(ask["is_active"] | (places_in_runs(anchor[best]) == 0))
+        columns = {
+            "ask_no": ask["ask_no"][starts],
+            "other_no": neighbor["item_no"][starts],
+            "n_neighbors": np.diff(starts, append=len(best)),
+            "similarity": np.add.reduceat(similarity, starts),
+            "shift": np.add.reduceat(similarity * neighbor["deviation"], starts),
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
+    """The `k` best new items of each user who is wholly in this task, and all sums of an active one."""
+    users, user_no = sorted_codes(rows["user_id"])
+    # A rated item joins its own user's offers without a similarity, which marks it as seen.
+    row = np.concatenate([list_owners(rows["other_no"]), np.arange(len(rows))])
+    item_no = np.concatenate([flat_values(rows["other_no"]), rows["item_no"]])
+    similarity = np.concatenate([flat_values(rows["similarity"]), np.zeros(len(rows))])
+    candidate = user_no[row] * (item_no.max() + 1) + item_no
+    order = np.argsort(candidate)
+    starts = run_starts(candidate[order])
+    score, is_seen = np.add.reduceat(similarity[order], starts), np.minimum.reduceat(similarity[order], starts) == 0
+    row, item_no = row[order[starts]], item_no[order[starts]]
+
+    user_no, is_active = user_no[row], np.asarray(rows["is_active"])[row]
+    new = np.flatnonzero(~is_active & ~is_seen)
+    kept = np.concatenate([new[best_per_run(user_no[new], score[new].round(9), new, k)], np.flatnonzero(is_active)])
+    columns = {
+        "user_id": users.take(user_no[kept]),
+        "pos": np.where(is_active[kept], 0, 1 + places_in_runs(user_no[kept])).astype(np.int32),
+        "item_no": item_no[kept],
+        "score": score[kept],
+        "is_seen": is_seen[kept],
+    }
+    return pa.table(columns)

@@ -10,36 +10,45 @@ from tastegrid.sources.workspace import materialize
 
 Columns = Sequence[Column | str]
 
+# Computed scores that agree to this many decimals differ only by rounding, and count as tied.
+TIE_DECIMALS = 9
 # monotonically_increasing_id() holds the partition number above this bit and the row number below it.
 _ROW_BITS = 33
 
 
+def highest_first(score: str, decimals: int | None = TIE_DECIMALS) -> Column:
+    """A descending order of a column in which values that round to the same `decimals` tie."""
+    return F.desc(score) if decimals is None else F.expr(f"rint({score} * 1e{decimals})").desc()
+
+
 def top_per_group(rows: DataFrame, group: Columns, order: Columns, k: int, position: str = "pos") -> DataFrame:
     """The first `k` rows of each group with their position from 1.
 
     Spark applies the limit before the shuffle as well, so a huge group sends only `k` rows per task.
     """
     ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(position) <= k)
+    return ranked.where(f"{position} <= {k}")
 
 
-def number_rows(rows: DataFrame, order: Columns, position: str, first: int = 1, total_of: str | None = None) -> DataFrame:
-    """Number all rows from `first` in the given order; with `total_of`, add that integer column's `running_total`.
+def number_rows(
+    rows: DataFrame, order: Columns, position: str, first: int = 1, total_of: str | None = None
+) -> DataFrame:
+    """Number all rows from `first` in an order without ties; `total_of` adds that integer column's `running_total`.
 
     The rows are sorted into ranges in parallel and stored, and each range is shifted by the size of the
     ranges before it. A window without partitions would do the same in a single task.
     """
     stored = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    ranged = stored.withColumn("_range", F.shiftright("_slot", _ROW_BITS).cast("int"))
+    ranged = stored.selectExpr("*", f"int(_slot >> {_ROW_BITS}) as _range", f"_slot % {1 << _ROW_BITS} as _place")
     ranges = ranged.groupBy("_range").agg(F.count("*"), F.sum(total_of or F.lit(0))).collect()
 
     rows_before = _total_before_range({number: n_rows for number, n_rows, _ in ranges})
-    numbered = ranged.withColumn(position, rows_before + F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1) + first)
+    numbered = ranged.withColumn(position, rows_before + F.col("_place") + first)
     if total_of:
-        so_far = Window.partitionBy("_range").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         total_before = _total_before_range({number: total for number, _, total in ranges})
         numbered = numbered.withColumn("running_total", total_before + F.sum(total_of).over(so_far))
-    return numbered.drop("_slot", "_range")
+    return numbered.drop("_slot", "_range", "_place")
 
 
 def _total_before_range(totals: dict[int, int]) -> Column:

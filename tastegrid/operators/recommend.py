@@ -1,6 +1,7 @@
 """From a factor model, or a plain ranking of items, to recommendation lists."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tastegrid.functions.vectors import dot, norm
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.ranking import Columns, number_rows, top_per_group
-from tastegrid.operators.search import TopK, flatten_matches, top_matches
-from tastegrid.operators.sides import PAIR
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.ranking import Columns, highest_first, number_rows, top_per_group
+from tastegrid.operators.scoring import TopK
+from tastegrid.operators.search import flatten_matches, top_matches
+from tastegrid.operators.sides import ITEM, PAIR, USER, Side
+from tastegrid.sources.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -19,62 +21,71 @@ LIST_LENGTH = 3
 PANEL_SIZE = 5000
 
 
-def top_items_nested(
-    model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None, decimals: int | None = None
-) -> DataFrame:
-    """Like `top_items`, with one row per user: `recommendations` lists (`item_id`, `score`), best first."""
-    id_type = model.items.schema["item_id"].dataType.simpleString()
-    listed = F.col("matches").cast(f"array<struct<item_id:{id_type},score:double>>")
-    return _search_items(model, k, seen, decimals).select("query", listed).toDF("user_id", "recommendations")
-
-
 def top_items(
     model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None, decimals: int | None = None
 ) -> DataFrame:
     """Each user's `k` best items as `user_id`, `pos`, `item_id`, `score`; ties go to the smaller item id.
 
     Pairs in `seen` are passed over during the search, so a list is full however much its user has rated.
+    With `decimals`, scores that round to the same value tie.
     """
-    return flatten_matches(_search_items(model, k, seen, decimals), "user_id", "item_id")
+    return flatten_matches(_best_partners(model, USER, k, seen, decimals), "user_id", "item_id")
 
 
-def _search_items(model: FactorModel, k: int, seen: DataFrame | None = None, decimals: int | None = None) -> DataFrame:
-    users, items = model.users.select("user_id", "features"), model.items.select("item_id", "features")
-    return top_matches(users, items, TopK(k, model.rank, decimals), None if seen is None else seen.select(*PAIR))
+def top_items_nested(
+    model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None, decimals: int | None = None
+) -> DataFrame:
+    """Like `top_items`, with one row per user: `recommendations` lists (`item_id`, `score`), best first."""
+    id_type = model.items.schema["item_id"].dataType.simpleString()
+    listed = F.col("matches").cast(f"array<struct<item_id:{id_type},score:double>>")
+    return _best_partners(model, USER, k, seen, decimals).select("query", listed).toDF("user_id", "recommendations")
 
 
-def top_users(model: FactorModel, k: int, seen: DataFrame) -> DataFrame:
+def top_users(model: FactorModel, k: int, seen: DataFrame | None = None) -> DataFrame:
     """Each item's `k` best users among those who have not seen it."""
-    users, items = model.users.select("user_id", "features"), model.items.select("item_id", "features")
-    found = top_matches(items, users, TopK(k, model.rank), seen.select("item_id", "user_id"))
-    return flatten_matches(found, "item_id", "user_id")
+    return flatten_matches(_best_partners(model, ITEM, k, seen, None), "item_id", "user_id")
+
+
+def _best_partners(model: FactorModel, side: Side, k: int, seen: DataFrame | None, decimals: int | None) -> DataFrame:
+    queries, catalog = (model.factors[end].select(end.id, "features") for end in (side, side.other))
+    excluded = None if seen is None else seen.select(side.id, side.other.id)
+    return top_matches(queries, catalog, TopK(k, model.rank, decimals), excluded)
 
 
 def top_items_from_shortlist(model: FactorModel, k: int = LIST_LENGTH, max_miss_rate: float = 0.03) -> DataFrame:
-    """Nearly `top_items`, scoring only the items that the exact, longer lists of a panel of users hold.
+    """Nearly `top_items` for every user, scoring only the items that the exact, longer lists of a panel hold.
 
     The share of the panel's top-k places that would be lost without their own user's list estimates
     the miss rate for everyone else. Should it exceed `max_miss_rate`, the whole catalog is searched.
     """
     panel = model.users.orderBy(F.xxhash64("user_id"), "user_id").limit(PANEL_SIZE)
-    listings = top_items(FactorModel(panel, model.items, model.rank), 2 * k).groupBy("item_id")
-    shortlist = materialize(listings.agg(F.count("*").alias("n_lists"), F.count_if(F.col("pos") <= k).alias("n_top")))
-    n_lone, n_top = shortlist.agg(F.count_if((F.col("n_lists") == 1) & (F.col("n_top") == 1)), F.sum("n_top")).first()
-    if n_lone > max_miss_rate * (n_top or 0):
-        log.info("a shortlist would miss about %d in %d places; searching all items", n_lone, n_top)
+    listings = top_items(replace(model, users=panel), 2 * k).groupBy("item_id")
+    shortlist, places = materialize_measured(
+        listings.agg(F.count("*").alias("n_lists"), F.count_if(F.col("pos") <= k).alias("n_top")),
+        lone=F.expr("count_if(n_lists = 1 and n_top = 1)"),
+        total=F.expr("coalesce(sum(n_top), 0)"),
+    )
+    if places["lone"] > max_miss_rate * places["total"]:
+        log.info("a shortlist would miss about %(lone)d in %(total)d places; searching all items", places)
         return top_items(model, k)
-    return top_items(FactorModel(model.users, model.items.join(shortlist, "item_id", "left_semi"), model.rank), k)
+    return top_items(replace(model, items=model.items.join(shortlist, "item_id", "left_semi")), k)
 
 
 def keep_positive(lists: DataFrame) -> DataFrame:
     """Only the recommendations that score above zero."""
-    return lists.where(F.col("score") > 0)
+    return lists.where("score > 0")
 
 
 def drop_seen(lists: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Strike seen pairs from finished lists without refilling; `pos` closes up and `model_pos` keeps the old place."""
-    unseen = lists.withColumnRenamed("pos", "model_pos").join(seen.select(*PAIR).distinct(), PAIR, "left_anti")
-    return top_per_group(unseen, ["user_id"], ["model_pos"], k).select("user_id", "pos", "item_id", "score", "model_pos")
+    """Strike seen pairs from finished lists without refilling; `pos` closes up and `model_pos` keeps the old place.
+
+    Few items make any list, so most seen pairs are set aside before they are shuffled.
+    """
+    listed = materialize(lists.withColumnRenamed("pos", "model_pos"))
+    relevant = lookup(seen.select(*PAIR), {"item_id": materialize(listed.select("item_id").distinct())}, "left_semi")
+    unseen = listed.join(relevant.distinct(), PAIR, "left_anti")
+    closed_up = top_per_group(unseen, ["user_id"], ["model_pos"], k)
+    return closed_up.select("user_id", "pos", "item_id", "score", "model_pos")
 
 
 def with_product_names(lists: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -83,39 +94,40 @@ def with_product_names(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(lists, {"item_id": names}, "left")
 
 
-def first_unseen(users: DataFrame, candidates: DataFrame, order: Columns, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """For each user, the first `k` candidates in one common order that are not among the user's distinct `seen` pairs.
+def first_unseen(ratings: DataFrame, candidates: DataFrame, order: Columns, k: int = LIST_LENGTH) -> DataFrame:
+    """For each user of the ratings, the first `k` candidates in one common order that share no row with the user.
 
     Users are never paired with all candidates. A user's free places lie at the head of the order or
-    right behind a seen place, and with n seen items none lies beyond place n + k.
+    right behind a seen place, and with n ratings none lies beyond place n + k.
     """
     ranked = number_rows(candidates, order, "place")
-    activity = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-    taken = lookup(seen, {"item_id": ranked.select("item_id", "place"), "user_id": activity})
-    taken = taken.where(F.col("place") <= F.col("n_seen") + k).select("user_id", "place")
-    starts = taken.unionByName(users.select("user_id", F.lit(0).cast("long").alias("place")))
-    nearby = starts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(k))))
-    places = nearby.groupBy("user_id", (F.col("place") + F.col("gap")).alias("place")).agg(F.min("gap").alias("gap"))
-    chosen = top_per_group(places.where("gap > 0"), ["user_id"], ["place"], k)
+    users = materialize(ratings.where("user_id is not null").groupBy("user_id").count())
+    placed = lookup(ratings.select(*PAIR), {"item_id": ranked.select("item_id", "place"), "user_id": users})
+    taken = placed.where(f"place <= count + {k}").select("user_id", "place")
+    starts = taken.unionByName(users.selectExpr("user_id", "0L as place"))
+    nearby = starts.selectExpr("user_id", f"posexplode(sequence(place, place + {k})) as (gap, place)")
+    free = nearby.groupBy("user_id", "place").agg(F.min("gap").alias("gap")).where("gap > 0")
+    chosen = materialize(top_per_group(free, ["user_id"], ["place"], k))
     return lookup(chosen, {"place": ranked}).select("user_id", "pos", *candidates.columns)
 
 
 def with_reasons(lists: DataFrame, model: FactorModel, liked: DataFrame) -> DataFrame:
-    """Add `because_item_id` and `similarity`: the user's liked item closest by cosine to the recommended one."""
-    vectors = model.items.select("item_id", "features", norm("features", model.rank).alias("length")).where("length > 0")
+    """Add to stored lists `because_item_id` and `similarity`: the liked item closest by cosine to the listed one."""
+    vectors = model.items.select("item_id", "features", norm("features", model.rank).alias("length"))
+    vectors = vectors.where("length > 0")
     offered = lookup(lists, {"item_id": vectors}).groupBy("user_id")
-    offers = materialize(offered.agg(F.collect_list(F.struct("pos", "features", "length")).alias("offers")))
+    offers = materialize(offered.agg(F.expr("collect_list(struct(pos, features, length)) as offers")))
     compared = lookup(liked, {"item_id": vectors, "user_id": offers}).withColumn("offer", F.explode("offers"))
-    similarity = dot("features", "offer.features", model.rank) / (F.col("length") * F.col("offer.length"))
-    scored = compared.select("user_id", "offer.pos", F.col("item_id").alias("because_item_id"), similarity.alias("similarity"))
-    order = [F.round("similarity", 9).desc(), "because_item_id"]
-    reasons = top_per_group(scored, ["user_id", "pos"], order, 1, position="_place").drop("_place")
+    similarity = dot("features", "offer.features", model.rank) / F.expr("length * offer.length")
+    scored = compared.select("user_id", "offer.pos", "item_id", similarity.alias("similarity"))
+    closest = top_per_group(scored, ["user_id", "pos"], [highest_first("similarity"), "item_id"], 1, position="place")
+    reasons = closest.selectExpr("user_id", "pos", "item_id as because_item_id", "similarity")
     return lists.join(reasons, ["user_id", "pos"], "left")
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs whose `pos` differs between two sets of lists: `added`, `removed` or `moved`."""
-    places = old.select(*PAIR, F.col("pos").alias("old_pos")).join(new.select(*PAIR, F.col("pos").alias("new_pos")), PAIR, "full")
+    places = old.selectExpr(*PAIR, "pos as old_pos").join(new.selectExpr(*PAIR, "pos as new_pos"), PAIR, "full")
     change = F.when(F.isnull("old_pos"), "added").when(F.isnull("new_pos"), "removed").otherwise("moved")
-    changed = places.where(~F.col("old_pos").eqNullSafe(F.col("new_pos")))
+    changed = places.where("old_pos is distinct from new_pos")
     return changed.select(*PAIR, change.alias("change_type"), "old_pos", "new_pos")

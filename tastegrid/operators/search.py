@@ -1,51 +1,25 @@
 """Exact top-k search by dot product between two tables of vectors, without a row per pair.
 
-A score cannot exceed the product of the two vectors' lengths. So the catalog is searched from its
-longest vectors down, and a query stops once no remaining vector could enter its list (Teflioudi and
-others, "LEMP", 2015). The bound is used twice: between shards, to decide where a query is sent at
-all, and inside a task, to skip most of a shard.
+If one table is small enough, it is broadcast and the other is searched where it lies. Otherwise the
+catalog is cut into shards by vector length, and a query visits only the shards that could reach its list.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import list_lengths, positions_in, to_lists, to_matrix
 from tastegrid.functions.vectors import norm
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.ranking import number_rows, top_per_group
-from tastegrid.operators.sizing import compute_partitions, deal_out, task_count
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.ranking import highest_first, number_rows, top_per_group
+from tastegrid.operators.scoring import ROUNDING_MARGIN, Shard, TopK
+from tastegrid.operators.sizing import by_piece, compute_partitions, deal_out, piece_count, piece_of
+from tastegrid.sources.workspace import materialize, materialize_measured
 
-# The most catalog data that is broadcast, or that one task holds.
+# The most vector data of one table that is broadcast, or that one task holds.
 SHARD_BYTES = 32 << 20
-QUERY_BYTES_PER_GROUP = 32 << 20
-_QUERIES_PER_STEP = 4096
-_ENTRIES_PER_STEP = 256
-
-
-@dataclass(frozen=True)
-class TopK:
-    """Keep the `k` best entries by score, rounded to `decimals` if given; ties go to the smaller id."""
-
-    k: int
-    rank: int
-    decimals: int | None = None
-
-    @property
-    def tolerance(self) -> float:
-        """How far under a list's last score another may lie and still tie with it."""
-        return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
-
-    def order(self) -> list[Column]:
-        """The order of rows with `score` and `id`, best first."""
-        score = F.col("score") if self.decimals is None else F.round("score", self.decimals)
-        return [score.desc(), F.col("id")]
 
 
 def top_matches(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None = None) -> DataFrame:
@@ -53,23 +27,19 @@ def top_matches(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: Dat
 
     Columns are taken by position: `queries` and `catalog` are (id, vector) with unique ids, `excluded`
     is (query id, entry id). The result is `query` and `matches`, a list of (`id`, `score`), best first.
-    A catalog within `SHARD_BYTES` is broadcast; a larger one is searched shard by shard.
     """
     queries, catalog = queries.toDF("query", "features"), catalog.toDF("id", "features")
     excluded = None if excluded is None else excluded.toDF("query", "id")
-    sized = catalog.withColumn("bytes", _row_bytes("id", top.rank))
-    if (sized.agg(F.sum("bytes")).first()[0] or 0) <= SHARD_BYTES:
-        return _search_broadcast(queries, catalog, top, excluded)
-
-    by_length = number_rows(sized.withColumn("length", norm("features", top.rank)), [F.desc("length"), "id"], "place", total_of="bytes")
-    shards = materialize(by_length.select(F.expr(f"(running_total - bytes) div {SHARD_BYTES}").alias("shard"), "id", "features", "length"))
-    first = materialize(_search_broadcast(queries, shards.where("shard = 0").select("id", "features"), top, excluded))
-    rest = shards.where("shard > 0")
-    probes = _probes_within_reach(first.join(queries, "query"), rest, top)
-    if excluded is not None:
-        in_rest = lookup(excluded, {"id": rest.select("id", "shard")})
-        probes = probes.join(_excluded_lists(in_rest, "query", "shard"), ["query", "shard"], "left")
-    return merge_matches(first.unionByName(search_shards(materialize(probes), rest.drop("length"), top)), top)
+    catalog_bytes = _total_bytes(catalog, "id", top.rank)
+    if catalog_bytes <= SHARD_BYTES / 16:
+        return _broadcast_catalog(queries, catalog, top, excluded)
+    query_bytes = _total_bytes(queries, "query", top.rank)
+    if min(catalog_bytes, query_bytes) > SHARD_BYTES:
+        return _search_by_length(queries, catalog, top, excluded)
+    if catalog_bytes <= query_bytes:
+        return _broadcast_catalog(queries, catalog, top, excluded)
+    n_shards = piece_count(catalog.sparkSession, catalog_bytes, SHARD_BYTES)
+    return _broadcast_queries(queries, catalog, top, excluded, n_shards)
 
 
 def search_shards(probes: DataFrame, entries: DataFrame, top: TopK) -> DataFrame:
@@ -80,149 +50,116 @@ def search_shards(probes: DataFrame, entries: DataFrame, top: TopK) -> DataFrame
     """
     probe_bytes = _row_bytes("query", top.rank)
     if "excluded" in probes.columns:
-        probe_bytes += 16 * F.coalesce(F.array_size("excluded"), F.lit(0))
-    lanes = probes.groupBy("shard").agg(F.ceil(F.sum(probe_bytes) / QUERY_BYTES_PER_GROUP).alias("n_lanes"))
-    parts = entries.groupBy("shard").agg(F.ceil(F.sum(_row_bytes("id", top.rank)) / (2 * SHARD_BYTES)).alias("n_parts"))
-    grid = materialize(lanes.join(parts, "shard"))
-    n_tasks = task_count(probes.sparkSession, grid.agg(F.sum(F.col("n_lanes") * F.col("n_parts"))).first()[0] or 0, 1)
-
-    def grouped(rows: DataFrame, key: str, one_of: str, all_of: str):
-        placed = lookup(rows, {"shard": grid}).select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64(key), F.col(f"n_{one_of}s")).alias(one_of),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}s") - 1)).alias(all_of),
+        probe_bytes += F.expr("16 * coalesce(array_size(excluded), 0)")
+    entry_bytes = _row_bytes("id", top.rank)
+    lanes = probes.groupBy("shard").agg(F.ceil(F.sum(probe_bytes) / SHARD_BYTES).alias("n_lanes"))
+    parts = entries.groupBy("shard").agg(F.ceil(F.sum(entry_bytes) / (2 * SHARD_BYTES)).alias("n_parts"))
+    grid, figures = materialize_measured(lanes.join(parts, "shard"), n_groups=F.expr("sum(n_lanes * n_parts)"))
+    n_pieces = piece_count(probes.sparkSession, figures["n_groups"] or 0, 1)
+
+    def grouped(rows: DataFrame, key: str, one_of: str, all_of: str) -> GroupedData:
+        # Fresh column names keep the two sides apart when they derive from the same table.
+        placed = lookup(rows, {"shard": grid}).selectExpr(
+            *(f"{name} as {name}" for name in rows.columns),
+            f"pmod(xxhash64({key}), n_{one_of}s) as {one_of}",
+            f"explode(sequence(0, n_{all_of}s - 1)) as {all_of}",
         )
-        placed = placed.withColumn("task", F.pmod(F.xxhash64("shard", "lane", "part"), n_tasks).cast("int"))
-        return deal_out(placed, "task", n_tasks).groupBy("task", "shard", "lane", "part")
+        group = ["shard", "lane", "part"]
+        dealt = deal_out(placed.withColumn("piece", piece_of(n_pieces, *group)), "piece", n_pieces)
+        return dealt.groupBy("piece", *group)
 
     groups = grouped(probes, "query", "lane", "part").cogroup(grouped(entries, "id", "part", "lane"))
-    return groups.applyInArrow(lambda queries, shard: _Shard(shard, top).answer(queries), _result_schema(probes, entries))
+    return groups.applyInArrow(lambda asked, shard: Shard(shard, top).answer(asked), _result_schema(probes, entries))
 
 
 def merge_matches(partial: DataFrame, top: TopK) -> DataFrame:
     """Merge each query's partial lists, over different entries, into one."""
-    best = top_per_group(partial.select("query", F.inline_outer("matches")), ["query"], top.order(), top.k)
-    listed = F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("pos", F.struct("id", "score").alias("match")))))
-    return best.groupBy("query").agg(listed["match"].alias("matches"))
+    order = [highest_first("score", top.decimals), "id"]
+    best = top_per_group(partial.select("query", F.inline_outer("matches")), ["query"], order, top.k)
+    listed = "sort_array(collect_list(struct(pos, struct(id, score) as entry)) filter (where id is not null)).entry"
+    return best.groupBy("query").agg(F.expr(listed).alias("matches"))
 
 
 def flatten_matches(nested: DataFrame, query: str, entry: str, score: str = "score") -> DataFrame:
     """One row per match, under the given column names, with `pos` from 1."""
     flat = nested.select("query", F.posexplode("matches"))
-    return flat.select("query", F.col("pos") + 1, "col.id", "col.score").toDF(query, "pos", entry, score)
+    return flat.selectExpr("query", "pos + 1", "col.id", "col.score").toDF(query, "pos", entry, score)
 
 
-def _row_bytes(key: str, rank: int) -> Column:
-    return (F.octet_length(F.col(key).cast("string")) + 8 * rank).cast("long")
+def _broadcast_catalog(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None) -> DataFrame:
+    """Search a catalog that is known to fit a shard."""
+    entries = queries.sparkSession.sparkContext.broadcast(catalog.toArrow())
+    queries = queries.repartition(compute_partitions(queries), "query")
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = Shard(entries.value, top)
+        for batch in batches:
+            yield from shard.answer(pa.table(batch)).to_batches()
+
+    return _with_excluded(queries, excluded, catalog).mapInArrow(search, _result_schema(queries, catalog))
+
+
+def _broadcast_queries(
+    queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None, n_shards: int
+) -> DataFrame:
+    """Let every shard of the catalog answer queries that are known to fit a task."""
+    asked = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    entries = _with_excluded(catalog, excluded, queries).withColumn("shard", piece_of(n_shards, "id"))
+    partial = by_piece(entries, "shard", n_shards).applyInArrow(
+        lambda shard: Shard(shard, top).answer(asked.value), _result_schema(queries, catalog)
+    )
+    return merge_matches(partial, top)
+
+
+def _with_excluded(rows: DataFrame, excluded: DataFrame | None, small: DataFrame) -> DataFrame:
+    """List for each row its `excluded` keys of the other, small table, whose checked size also bounds the lists."""
+    if excluded is None:
+        return rows
+    key, small_key = rows.columns[0], small.columns[0]
+    relevant = excluded.join(F.broadcast(small.select(small_key)), small_key, "left_semi")
+    lists = relevant.groupBy(key).agg(F.collect_set(small_key).alias("excluded"))
+    return rows.join(lists.hint("merge"), key, "left")
+
+
+def _search_by_length(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None) -> DataFrame:
+    """Search the shard of the longest vectors first; the scores found there rule out most of the others."""
+    measured = catalog.withColumns({"bytes": _row_bytes("id", top.rank), "length": norm("features", top.rank)})
+    by_length = number_rows(measured, [F.desc("length"), "id"], "place", total_of="bytes")
+    shard = f"(running_total - bytes) div {SHARD_BYTES} as shard"
+    shards = materialize(by_length.selectExpr("id", "features", "length", shard))
+    head, rest = shards.where("shard = 0").select("id", "features"), shards.where("shard > 0")
+
+    first = materialize(_broadcast_catalog(queries, head, top, excluded))
+    probes = _probes_within_reach(first.join(queries, "query"), rest, top)
+    if excluded is not None:
+        by_shard = lookup(excluded, {"id": rest.select("id", "shard")}).groupBy("query", "shard")
+        probes = probes.join(by_shard.agg(F.collect_set("id").alias("excluded")), ["query", "shard"], "left")
+    return merge_matches(first.unionByName(search_shards(materialize(probes), rest.drop("length"), top)), top)
 
-def _result_schema(queries: DataFrame, catalog: DataFrame) -> str:
-    query_type, id_type = queries.schema["query"].dataType, catalog.schema["id"].dataType
-    return f"query {query_type.simpleString()}, matches array<struct<id:{id_type.simpleString()},score:double>>"
 
+def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK) -> DataFrame:
+    """One row per query and shard, from 1, whose longest vector could still reach the query's list, with that `bar`."""
+    longest = np.sort(shards.groupBy("shard").agg(F.max("length").alias("length")).toArrow()["length"])
 
-def _excluded_lists(pairs: DataFrame, *keys: str) -> DataFrame:
-    """The pairs must lie within one shard per group, which bounds each list by the shard's size."""
-    return pairs.groupBy(*keys).agg(F.collect_set("id").alias("excluded"))
+    @F.arrow_udf("bigint")
+    def shards_as_long_as(length: pa.Array) -> pa.Array:
+        return pa.array(len(longest) - np.searchsorted(longest, length))
 
+    bar = F.coalesce(F.get("matches", top.k - 1)["score"], F.lit(-np.inf))
+    needed = F.try_divide(bar - top.tolerance, norm("features", top.rank) * (1 + ROUNDING_MARGIN))
+    counted = answered.withColumns({"bar": bar, "n_shards": shards_as_long_as(F.coalesce(needed, F.lit(0.0)))})
+    shard = "explode(if(n_shards > 0, sequence(1, n_shards), array())) as shard"
+    return counted.selectExpr("query", "features", "bar", shard)
 
-def _search_broadcast(queries: DataFrame, shard: DataFrame, top: TopK, excluded: DataFrame | None) -> DataFrame:
-    """Search all queries in one shard, whose size the caller has checked."""
-    entries = queries.sparkSession.sparkContext.broadcast(shard.toArrow())
-    queries = queries.repartition(compute_partitions(queries), "query")
-    if excluded is not None:
-        in_shard = excluded.join(F.broadcast(shard.select("id")), "id", "left_semi")
-        queries = queries.join(_excluded_lists(in_shard, "query").hint("merge"), "query", "left")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searchable = _Shard(entries.value, top)
-        for batch in batches:
-            yield from searchable.answer(pa.table(batch)).to_batches()
+def _row_bytes(key: str, rank: int) -> Column:
+    return F.expr(f"octet_length(string({key})) + {8 * rank}L")
 
-    return queries.mapInArrow(search, _result_schema(queries, shard))
 
+def _total_bytes(vectors: DataFrame, key: str, rank: int) -> int:
+    return vectors.agg(F.sum(_row_bytes(key, rank))).first()[0] or 0
 
-def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK) -> DataFrame:
-    """One row per query and shard whose longest vector could still reach the query's list, with that `bar`."""
-    longest = shards.groupBy("shard").agg(F.max("length")).collect()
-    reaches = ", ".join(f"struct({shard}L, {length!r}D)" for shard, length in longest)
-    all_shards = F.expr(f"array({reaches})").cast("array<struct<shard:bigint,longest:double>>")
-    bar = F.coalesce(F.get("matches", top.k - 1)["score"] - top.tolerance, F.lit(float("-inf")))
-    barred = answered.withColumns({"bar": bar, "length": norm("features", top.rank) * (1 + 1e-12)})
-    reachable = F.filter(all_shards, lambda shard: shard["longest"] * F.col("length") >= F.col("bar"))
-    return barred.select("query", "features", "bar", F.explode(reachable["shard"]).alias("shard"))
-
-
-class _Shard:
-    """Catalog entries inside a task. They are numbered in id order, so the smaller number wins a tie."""
-
-    def __init__(self, entries: pa.Table, top: TopK):
-        entries = entries.sort_by("id")
-        self._top = top
-        self._ids = entries["id"].combine_chunks()
-        self._vectors = to_matrix(entries["features"]) if entries.num_rows else np.empty((0, top.rank))
-        self._lengths = np.linalg.norm(self._vectors, axis=1) * (1 + 1e-12)
-        self._longest_first = np.argsort(-self._lengths, kind="stable")
-        self._step_of = np.argsort(self._longest_first) // _ENTRIES_PER_STEP
-
-    def answer(self, queries: pa.Table) -> pa.Table:
-        """The lists of the queries, which may bring `excluded` entries and a `bar` that a score must reach."""
-        answers = []
-        for batch in queries.combine_chunks().to_batches(_QUERIES_PER_STEP):
-            vectors = to_matrix(batch["features"])
-            bars = np.asarray(batch["bar"]) if "bar" in batch.column_names else np.full(len(batch), -np.inf)
-            entries, scores = self._search(vectors, bars, *self._exclusions(batch))
-            found = entries < len(self._ids)
-            entries, scores = entries[found], scores[found]
-            if self._top.decimals is not None:
-                scores = np.einsum("ij,ij->i", vectors[np.nonzero(found)[0]], self._vectors[entries])
-            matches = pa.StructArray.from_arrays([self._ids.take(entries), scores + 0.0], ["id", "score"])
-            answers.append(pa.record_batch({"query": batch["query"], "matches": to_lists(matches, found.sum(axis=1))}))
-        return pa.Table.from_batches(answers)
-
-    def _exclusions(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The excluded pairs as query numbers and entry numbers, in the order that the search meets them."""
-        if "excluded" not in batch.column_names:
-            return np.empty(0, int), np.empty(0, int)
-        entries = positions_in(pc.list_flatten(batch["excluded"]), self._ids)
-        order = np.argsort(self._step_of[entries])
-        order = order[entries[order] >= 0]
-        return np.repeat(np.arange(len(batch)), list_lengths(batch["excluded"]))[order], entries[order]
-
-    def _search(
-        self, vectors: np.ndarray, bars: np.ndarray, barred_query: np.ndarray, barred_entry: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best entry numbers and scores, queries x k; an unfilled place holds a number past the last entry."""
-        top = self._top
-        best = np.full((len(vectors), top.k), len(self._ids))
-        best_scores = np.repeat(bars[:, None], top.k, axis=1)
-        lengths = np.linalg.norm(vectors, axis=1)
-        barred_step = self._step_of[barred_entry]
-        for step, start in enumerate(range(0, len(self._ids), _ENTRIES_PER_STEP)):
-            is_open = lengths * self._lengths[self._longest_first[start]] + top.tolerance >= best_scores[:, -1]
-            if not is_open.any():
-                break
-            entries = np.sort(self._longest_first[start : start + _ENTRIES_PER_STEP])
-            open_queries = np.flatnonzero(is_open)
-            scores = vectors[open_queries] @ self._vectors[entries].T
-            if top.decimals is not None:
-                scores = scores.round(top.decimals)
-            here = np.arange(*np.searchsorted(barred_step, [step, step + 1]))
-            here = here[is_open[barred_query[here]]]
-            scores[np.searchsorted(open_queries, barred_query[here]), np.searchsorted(entries, barred_entry[here])] = -np.inf
-            _admit(best, best_scores, open_queries, entries, scores)
-        return best, best_scores
-
-
-def _admit(best: np.ndarray, best_scores: np.ndarray, queries: np.ndarray, entries: np.ndarray, scores: np.ndarray) -> None:
-    """Move each query's highest score into its list for as long as that beats the list's last place."""
-    while len(queries):
-        column = scores.argmax(axis=1)
-        entry, score = entries[column], scores[np.arange(len(queries)), column]
-        last, last_score = best[queries, -1], best_scores[queries, -1]
-        wins = (score > last_score) | ((score == last_score) & (entry < last) & (score > -np.inf))
-        queries, scores = queries[wins], scores if wins.all() else scores[wins]
-        scores[np.arange(len(queries)), column[wins]] = -np.inf
-        best[queries, -1], best_scores[queries, -1] = entry[wins], score[wins]
-        order = queries[:, None], np.lexsort((best[queries], -best_scores[queries]))
-        best[queries], best_scores[queries] = best[order], best_scores[order]
+
+def _result_schema(queries: DataFrame, catalog: DataFrame) -> str:
+    query_type, id_type = queries.schema["query"].dataType, catalog.schema["id"].dataType
+    return f"query {query_type.simpleString()}, matches array<struct<id:{id_type.simpleString()},score:double>>"

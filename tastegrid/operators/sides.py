@@ -1,28 +1,39 @@
 """The two sides of a rating, so that code which treats users and items alike is written once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastegrid.session import Outcome, map_concurrently
 
 
 @dataclass(frozen=True)
 class Side:
-    """The column names of one side: its id, its dense number, and the id of the opposite side."""
+    """Users or items, with the names of their columns."""
 
     kind: str
-    id: str
-    index: str
-    other_id: str
 
+    @property
+    def id(self) -> str:
+        """The column of the original id."""
+        return f"{self.kind}_id"
 
-USER = Side("user", "user_id", "user_index", "item_id")
-ITEM = Side("item", "item_id", "item_index", "user_id")
+    @property
+    def index(self) -> str:
+        """The column of the dense number that stands for the id."""
+        return f"{self.kind}_index"
+
+    @property
+    def other(self) -> "Side":
+        """The opposite side."""
+        return ITEM if self == USER else USER
+
+
+USER = Side("user")
+ITEM = Side("item")
 SIDES = (USER, ITEM)
-PAIR = ["user_id", "item_id"]
+PAIR = [USER.id, ITEM.id]
 
 
 def for_both_sides(spark: SparkSession, action: Callable[[Side], Outcome]) -> dict[Side, Outcome]:
@@ -30,12 +41,11 @@ def for_both_sides(spark: SparkSession, action: Callable[[Side], Outcome]) -> di
     return dict(zip(SIDES, map_concurrently(spark, action, SIDES)))
 
 
-def stack_sides(
-    tables: dict[Side, DataFrame], id_name: str = "raw_id", kinds: Sequence[str] = ("user", "item")
-) -> DataFrame:
+def stack_sides(tables: Mapping[Side, DataFrame], id_name: str = "raw_id", item_kind: str = ITEM.kind) -> DataFrame:
     """A user table and an item table as one, told apart by `kind`; a dense number becomes `id_index`."""
-    users, items = (
-        tables[side].withColumnsRenamed({side.id: id_name, side.index: "id_index"}).select(F.lit(kind).alias("kind"), "*")
-        for side, kind in zip(SIDES, kinds)
-    )
-    return users.unionByName(items)
+
+    def labeled(side: Side, kind: str) -> DataFrame:
+        renamed = tables[side].withColumnsRenamed({side.id: id_name, side.index: "id_index"})
+        return renamed.selectExpr(f"'{kind}' as kind", "*")
+
+    return labeled(USER, USER.kind).unionByName(labeled(ITEM, item_kind))

@@ -5,18 +5,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import norm
+from tastegrid.functions.vectors import divided, norm
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.operators.search import TopK, merge_matches, search_shards, top_matches
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.scoring import TopK
+from tastegrid.operators.search import merge_matches, search_shards, top_matches
+from tastegrid.sources.workspace import materialize, materialize_counted
 
-_MIN_VECTORS_PER_CELL = 256
+MIN_VECTORS_PER_CELL = 1024
 
 
 def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     """The vectors scaled to length 1, as `id` and `features`. A zero vector has no direction and is left out."""
     measured = vectors.toDF("id", "features").withColumn("length", norm("features", rank)).where("length > 0")
-    return measured.select("id", F.transform("features", lambda value: value / F.col("length")).alias("features"))
+    return measured.select("id", divided("features", "length", rank).alias("features"))
 
 
 def nearest(vectors: DataFrame, rank: int, k: int) -> DataFrame:
@@ -25,27 +26,25 @@ def nearest(vectors: DataFrame, rank: int, k: int) -> DataFrame:
     return _without_self(top_matches(units, units, TopK(k + 1, rank, decimals=9)), k)
 
 
-def approximate_nearest(vectors: DataFrame, rank: int, k: int, n_probes: int = 12) -> DataFrame:
+def approximate_nearest(vectors: DataFrame, rank: int, k: int, n_probes: int = 8) -> DataFrame:
     """About the `k` most similar other vectors of each, at a cost of n^1.5 rather than n^2.
 
     Up to sqrt(n) of the vectors become centers, every vector lives in the cell of its nearest center,
     and a search covers the `n_probes` nearest cells (an inverted-file index).
     """
     units = materialize(unit_vectors(vectors, rank))
-    n_vectors = units.count()
-    n_cells = 1 + min(math.isqrt(n_vectors), n_vectors // _MIN_VECTORS_PER_CELL)
     # Of many equal vectors only the smallest ids can ever be listed, so copies cannot swell a cell.
-    listable = materialize(top_per_group(units, ["features"], ["id"], k + 1, position="copy_no"))
+    listable, n_listable = materialize_counted(top_per_group(units, ["features"], ["id"], k + 1, position="copy_no"))
+    n_cells = 1 + min(math.isqrt(n_listable), n_listable // MIN_VECTORS_PER_CELL)
     centers = listable.where("copy_no = 1").orderBy(F.xxhash64("id"), "id").limit(n_cells).select("id", "features")
 
     near_cells = top_matches(units, centers, TopK(max(n_probes, k + 1), rank))
-    routed = materialize(near_cells.select(F.col("query").alias("id"), F.col("matches.id").alias("cells")).join(units, "id"))
-    probes = routed.select(F.col("id").alias("query"), "features", F.explode("cells").alias("shard"))
-    entries = routed.join(listable.select("id"), "id").select("id", "features", F.col("cells")[0].alias("shard"))
+    routed = materialize(near_cells.selectExpr("query as id", "matches.id as cells").join(units, "id"))
+    entries = routed.join(listable, "id", "left_semi").selectExpr("id", "features", "cells[0] as shard")
+    probes = routed.selectExpr("id as query", "features", "explode(cells) as shard")
     top = TopK(k + 1, rank)
     return _without_self(merge_matches(search_shards(probes, entries, top), top), k)
 
 
 def _without_self(found: DataFrame, k: int) -> DataFrame:
-    others = F.filter("matches", lambda match: match["id"] != F.col("query"))
-    return found.withColumn("matches", F.slice(others, 1, k))
+    return found.selectExpr("query", f"slice(filter(matches, entry -> entry.id != query), 1, {k}) as matches")

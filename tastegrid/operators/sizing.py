@@ -1,8 +1,9 @@
-"""Size estimates that pick a join strategy or a partition count without running a job."""
+"""Choosing join strategies and cutting work into pieces, by the size of the data and of the cluster."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 BYTES_PER_COMPUTE_TASK = 16 << 20
 
@@ -12,34 +13,49 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= limit
+def piece_count(spark: SparkSession, work: float, work_per_piece: int) -> int:
+    """How many pieces to cut some work into: none above `work_per_piece`, and a whole number per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(work / work_per_piece / cores))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_size_of(leaves.apply(position)) for position in range(leaves.size()))
+def piece_of(n_pieces: int, *keys: Column | str) -> Column:
+    """The piece, from 0, that a row belongs to by the hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), n_pieces).cast("int")
 
 
-def _size_of(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def by_piece(rows: DataFrame, piece: str, n_pieces: int) -> GroupedData:
+    """Group rows by piece, dealing the pieces evenly over the tasks; hashing a few numbers would leave cores idle."""
+    return deal_out(rows, piece, n_pieces).groupBy(piece)
 
 
-def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
-    """How many pieces to cut some work into: none above `work_per_task`, and a whole number per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(work / work_per_task / cores))
+def deal_out(rows: DataFrame, piece: str, n_pieces: int) -> DataFrame:
+    """Partition rows as `by_piece` does."""
+    return rows.repartitionById(min(n_pieces, shuffle_partitions(rows.sparkSession)), piece)
 
 
 def compute_partitions(rows: DataFrame) -> int:
     """A partition count for rows that cost much more to process than to store, which coalescing would pile up."""
     spark = rows.sparkSession
-    return min(task_count(spark, input_bytes(rows), BYTES_PER_COMPUTE_TASK), shuffle_partitions(spark))
+    return min(piece_count(spark, input_bytes(rows), BYTES_PER_COMPUTE_TASK), shuffle_partitions(spark))
 
 
-def deal_out(rows: DataFrame, piece: str, n_pieces: int) -> DataFrame:
-    """Deal pieces numbered from 0 evenly over the partitions; hashing a few numbers would leave cores idle."""
-    return rows.repartitionById(min(n_pieces, shuffle_partitions(rows.sparkSession)), piece)
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(_plan_of(rows)) <= limit
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from. Runs no job."""
+    tables = _plan_of(rows).collectLeaves()
+    return sum(_estimated_bytes(tables.apply(position)) for position in range(tables.size()))
+
+
+def _plan_of(rows: DataFrame):
+    """The plan whose estimates `explain("cost")` prints; PySpark has no other way to read them."""
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

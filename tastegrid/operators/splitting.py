@@ -1,7 +1,7 @@
 """Samples and train/test splits.
 
-All draws are hashes of row content. `sample` and `randomSplit` follow row order instead, which a
-shuffle, another file layout or a retried task changes, leaking test rows into training.
+Every draw is a hash of what a row holds or where it is stored. `sample` and `randomSplit` follow the order
+in which rows arrive instead, which a shuffle or a retried task changes, leaking test rows into training.
 """
 
 import math
@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import PAIR_BUCKETS, SEED, pair_bucket, row_hash, standard_normal, uniform
 from tastegrid.operators.ranking import Columns, number_rows
+from tastegrid.sources.workspace import materialize_counted
 
-# The most copies of one row that are drawn or spelled out in one go.
-COPIES_PER_RUN = 1 << 16
+# The most rows, or copies of one row, that a task draws, spells out or picks in one go.
+ROWS_PER_RUN = 1 << 16
 
 
 def is_train() -> Column:
     """Whether a row of a split is on the training side."""
-    return F.col("side") == "train"
-
-
-def _side(trains: Column) -> Column:
-    return F.when(trains, "train").otherwise("test")
+    return F.expr("side = 'train'")
 
 
 def train_buckets(train_share: float) -> int:
@@ -40,6 +37,24 @@ def assign_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFram
     return ratings.withColumn("fold", F.floor(pair_bucket(seed) * n_folds / PAIR_BUCKETS).cast("int"))
 
 
+def split_stored_rows(table: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
+    """Add `side` to a table read straight from Parquet, drawn by each row's place in its file. Needs no shuffle."""
+    place = F.expr("xxhash64(_metadata.file_name, _metadata.row_index)")
+    return table.withColumn("side", _side(uniform(place, row_hash(table.columns, seed)) < train_share))
+
+
+def split_disjoint(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
+    """Add `side`, drawn for each row on its own, with the same outcome however the rows are stored."""
+    copies = repeat_rows(draw_copies(rows, train_share, seed), "n_copies")
+    return copies.select(*rows.columns, _side(F.expr("copy_no <= n_train")).alias("side"))
+
+
+def split_sample_and_rest(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
+    """Add `side`: a sample trains, and each distinct row that the sample lacks tests once."""
+    copies = repeat_rows(draw_copies(rows, train_share, seed), "n_copies").where("copy_no <= greatest(n_train, 1)")
+    return copies.select(*rows.columns, _side(F.expr("n_train > 0")).alias("side"))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows with `n_copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
@@ -53,52 +68,44 @@ def draw_copies(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
     """
     key, copies = F.col("_key"), F.col("n_copies")
     one_by_one = F.size(F.filter(F.sequence(F.lit(1), copies), lambda copy: uniform(key, copy) < share))
-    at_once = F.round(copies * share + standard_normal(key) * F.sqrt(copies * share * (1 - share)))
-    n_train = F.when(copies <= COPIES_PER_RUN, one_by_one).otherwise(F.least(F.greatest(at_once, F.lit(0)), copies))
+    at_once = F.round(copies * share + standard_normal(key) * F.sqrt(copies * (share * (1 - share))))
+    n_train = F.when(copies <= ROWS_PER_RUN, one_by_one).otherwise(F.least(F.greatest(at_once, F.lit(0)), copies))
     keyed = count_copies(rows).withColumn("_key", row_hash(rows.columns, seed))
     return keyed.withColumn("n_train", n_train.cast("long")).drop("_key")
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row `times` times (at least once), adding `copy_no` from 1. Huge repeats are spread over tasks."""
-    few = rows.where(times <= COPIES_PER_RUN).withColumn("_first", F.lit(1).cast("long"))
-    many = rows.where(times > COPIES_PER_RUN)
-    runs = many.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(COPIES_PER_RUN))))
-    copy_numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_RUN - 1, times))
-    return few.unionByName(runs.repartition(*runs.columns)).withColumn("copy_no", F.explode(copy_numbers)).drop("_first")
-
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as a positive column says, adding `copy_no` from 1. Huge repeats go to many tasks."""
+    few = rows.where(f"{times} <= {ROWS_PER_RUN}").selectExpr("*", "1L as _first")
+    many = rows.where(f"{times} > {ROWS_PER_RUN}")
+    runs = many.selectExpr("*", f"explode(sequence(1, {times}, {ROWS_PER_RUN})) as _first")
+    copy_no = f"explode(sequence(_first, least(_first + {ROWS_PER_RUN - 1}, {times}))) as copy_no"
+    return few.unionByName(runs.repartition(*runs.columns)).selectExpr("*", copy_no).drop("_first")
 
-def split_disjoint(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
-    """Add `side`, drawn for each row on its own; the two sides together hold exactly the input."""
-    copies = repeat_rows(draw_copies(rows, train_share, seed), F.col("n_copies"))
-    return copies.select(*rows.columns, _side(F.col("copy_no") <= F.col("n_train")).alias("side"))
-
-
-def split_sample_and_rest(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
-    """Add `side`: a sample trains, and each distinct row that the sample lacks tests once."""
-    copies = repeat_rows(draw_copies(rows, train_share, seed), F.col("n_copies"))
-    kept = copies.where(F.col("copy_no") <= F.greatest("n_train", F.lit(1)))
-    return kept.select(*rows.columns, _side(F.col("n_train") > 0).alias("side"))
-
-
-def line_up(rows: DataFrame, order: Columns) -> DataFrame:
-    """Put the rows in order once, copies folded together, for any number of calls to `take_first`."""
-    return number_rows(count_copies(rows), order, "_place", total_of="n_copies").drop("_place")
 
+def first_rows(rows: DataFrame, n_rows: int, draw: Column, then_by: Columns) -> DataFrame:
+    """The `n_rows` rows with the lowest `draw`, a hash between 0 and 1, or all if there are fewer.
 
-def take_first(lined_up: DataFrame, n_rows: int) -> DataFrame:
-    """The first rows of a `line_up`. Unlike `limit`, this leaves them spread over tasks."""
-    room = n_rows - (F.col("running_total") - F.col("n_copies"))
-    return repeat_rows(lined_up.where(room > 0), F.least("n_copies", room)).drop("n_copies", "running_total", "copy_no")
+    Only rows under a threshold are sorted; the threshold is raised until it lets enough through.
+    """
+    threshold = (1.25 * n_rows + 100) / max(rows.count(), 1)
+    while True:
+        candidates, n_candidates = materialize_counted(rows.where(draw < threshold))
+        if n_candidates >= n_rows or threshold >= 1:
+            break
+        threshold *= 4
+    if n_rows <= ROWS_PER_RUN:
+        return candidates.orderBy(draw, *then_by).limit(n_rows)
+    # A limit would gather all these rows in one task.
+    lined_up = number_rows(count_copies(candidates), [draw, *then_by], "place", total_of="n_copies")
+    taken = lined_up.selectExpr("*", f"least(n_copies, {n_rows} - running_total + n_copies) as n_taken")
+    return repeat_rows(taken.where("n_taken > 0"), "n_taken").select(*rows.columns)
 
 
 def sample_exactly(rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
-    """The `n_rows` rows with the smallest hashes, or all if there are fewer. Smaller samples nest in larger ones.
+    """A random sample of `n_rows` rows, or all if there are fewer. Smaller samples nest in larger ones."""
+    return first_rows(rows, n_rows, uniform(row_hash(rows.columns, seed)), rows.columns)
 
-    Only rows under a hash threshold are sorted; the threshold is raised until it lets enough through.
-    """
-    draw = uniform(row_hash(rows.columns, seed))
-    threshold = 2 * (n_rows + 50) / max(rows.count(), 1)
-    while threshold < 1 and rows.where(draw < threshold).count() < n_rows:
-        threshold *= 4
-    return take_first(line_up(rows.where(draw < threshold), [draw, *rows.columns]), n_rows)
+
+def _side(trains: Column) -> Column:
+    return F.when(trains, "train").otherwise("test")

@@ -1,27 +1,30 @@
 """The leading singular values and vectors of the rating matrix, with unrated cells as zeros.
 
-Subspace iteration (Halko, Martinsson and Tropp, 2011): a block of vectors is multiplied by the matrix
-and by its transpose in turn and made orthonormal in between. Both blocks stay distributed tables; only
+Subspace iteration (Halko, Martinsson and Tropp, 2011): a bundle of vectors is multiplied by the matrix
+and by its transpose in turn and made orthonormal in between. Both bundles stay distributed tables; only
 their small Gram matrices are collected. MLlib's `RowMatrix` would hold a row per item in one process.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.arrays import to_matrix, to_vectors
 from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.least_squares import gram_matrix
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import ITEM, SIDES, USER
-from tastegrid.operators.sweeps import tiled_both_ways, transform_vectors
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.sides import SIDES, Side
+from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
+from tastegrid.sources.workspace import materialize, materialize_measured
 
-# Extra vectors in the block speed up convergence when neighboring singular values are close.
-_BLOCK_FACTOR = 4
+# Extra vectors in the bundle speed up convergence when neighboring singular values are close.
+_VECTORS_PER_VALUE = 4
 # Squared singular values this far under the largest are rounding noise.
 _NOISE_FLOOR = 1e-13
 
@@ -36,55 +39,74 @@ class Decomposition:
 
 
 @dataclass(frozen=True)
-class _Multiply:
-    """A sweep that multiplies the matrix by the other side's block, taken in the given basis."""
+class _Multiply(Rule):
+    """A sweep that multiplies the matrix by the other side's bundle, taken in the given basis."""
 
     basis: np.ndarray
 
-    def sums(self, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        return ((totals / counts)[:, None, :] @ vectors)[:, 0, :]
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return np.einsum("ic,icr->ir", cells["total"], vectors)
 
-    def finish(self, sums: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
+    def finish(self, sums: np.ndarray) -> np.ndarray:
         return sums @ self.basis
 
 
-def decompose(cells: DataFrame, rank: int, tolerance: float = 2e-3, seed: int = SEED) -> Decomposition:
-    """The up to `rank` largest positive singular triplets of stored `matrix_cells`; a cell is its pair's mean.
+def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int = SEED) -> Decomposition:
+    """The up to `rank` largest positive singular triplets of stored distinct pairs with a `rating` each.
 
     Iteration ends when every triplet's residual is within `tolerance` of its value; the values
     themselves are then off by about the square of that.
     """
-    squared_cell = F.pow(F.col("total") / F.col("n_ratings"), 2)
-    total_energy = cells.agg(F.sum(squared_cell)).first()[0]
-    if not total_energy:
-        empty = (cells.select(side.id, F.array().cast("array<double>").alias("features")).distinct() for side in SIDES)
+    by_item = pairs.groupBy("item_id").agg(F.expr("sum(rating * rating) as energy"))
+    columns, figures = materialize_measured(by_item, total_energy=F.sum("energy"))
+    if not figures["total_energy"]:
+        empty = (pairs.selectExpr(side.id, "cast(array() as array<double>) as features").distinct() for side in SIDES)
         return Decomposition([], FactorModel(*empty, 0), 0.0)
 
-    width = _BLOCK_FACTOR * rank
-    # Leading vectors lean on the heavy columns, so a start weighted that way saves a few sweeps.
-    columns = cells.groupBy("item_id").agg(F.sqrt(F.sum(squared_cell)).alias("length"))
-    start = F.transform(random_vector("item_id", width, seed, signed=True), lambda value: value * F.col("length"))
-    block, basis, previous = columns.select("item_id", start.alias("features")), np.eye(width), None
-    latest = {}
-    with tiled_both_ways(cells) as tilings:
+    width = _VECTORS_PER_VALUE * rank
+    bundle, basis, previous = _random_start(columns, width, seed), np.eye(width), None
+    with BlockedRatings(rating_cells(pairs)) as matrix:
         for side in cycle(SIDES):
-            block = materialize(tilings[side].sweep(block, _Multiply(basis)))
-            gram = gram_matrix(block, basis.shape[1])
-            squares, rotation = (part[..., ::-1] for part in np.linalg.eigh(gram))
-            is_real = squares > _NOISE_FLOOR * squares[0]
-            squares, rotation = squares[is_real], rotation[:, is_real]
-            latest = {known: (table, earlier @ rotation) for known, (table, earlier) in latest.items() if known != side}
-            basis = rotation / np.sqrt(squares)
-            latest[side] = (block, basis)
-            # What a column gained in squared length over its last value is its squared residual.
-            if previous is not None and np.all((np.diag(gram) - previous <= tolerance**2 * previous + _NOISE_FLOOR * squares[0])[:rank]):
+            product = materialize(matrix.sweep(bundle, _Multiply(len(basis), basis)))
+            gram = gram_matrix(product, basis.shape[1])
+            squares, rotation = _principal_axes(gram)
+            if previous is not None and _has_converged(np.diag(gram)[:rank], previous[:rank], tolerance):
                 break
-            previous = squares
+            bundle, basis, previous = product, rotation / np.sqrt(squares), squares
 
-    values = np.sqrt(squares[:rank])
-    vectors = {side: _in_basis(table.select(side.id, "features"), basis[:, :rank]) for side, (table, basis) in latest.items()}
-    return Decomposition(values.tolist(), FactorModel(vectors[USER], vectors[ITEM], len(values)), total_energy)
+    values, rotation = np.sqrt(squares[:rank]), rotation[:, :rank]
+    vectors = {
+        side: _in_basis(product, side, rotation / values),
+        side.other: _in_basis(bundle, side.other, basis @ rotation),
+    }
+    model = FactorModel(*(vectors[side] for side in SIDES), len(values))
+    return Decomposition(values.tolist(), model, figures["total_energy"])
 
 
-def _in_basis(block: DataFrame, basis: np.ndarray) -> DataFrame:
-    return transform_vectors(block, lambda vectors, _: vectors @ basis)
+def _random_start(columns: DataFrame, width: int, seed: int) -> DataFrame:
+    """Leading vectors lean on the columns of most `energy`, so a start that favors these saves several sweeps."""
+    heavy = columns.where("energy > 0").orderBy(F.desc("energy")).take(width)[-1].energy
+    weight = F.greatest(F.least(F.col("energy") / heavy, F.lit(1.0)), F.lit(0.05))
+    features = F.transform(random_vector("item_id", width, seed, signed=True), lambda value: value * weight)
+    return columns.select("item_id", features.alias("features"))
+
+
+def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues above the noise floor, descending, and their eigenvectors as columns."""
+    squares, axes = np.linalg.eigh(gram)
+    kept = np.flatnonzero(squares > _NOISE_FLOOR * squares[-1])[::-1]
+    return squares[kept], axes[:, kept]
+
+
+def _has_converged(squares: np.ndarray, previous: np.ndarray, tolerance: float) -> bool:
+    """What a vector's product gained in squared length over its last squared value is its squared residual."""
+    return bool(np.all(squares - previous <= tolerance**2 * previous + _NOISE_FLOOR * previous[0]))
+
+
+def _in_basis(bundle: DataFrame, side: Side, basis: np.ndarray) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "features", to_vectors(to_matrix(batch["features"], len(basis)) @ basis))
+
+    rows = bundle.select(side.id, "features")
+    return rows.mapInArrow(multiply, rows.schema)

@@ -1,160 +1,298 @@
-"""Computing a vector for every user from the vectors of the items they rated, or the other way around.
+"""The rating matrix in blocks of users and blocks of items, for computations that sweep over it.
 
-Folding in new ids, continuing a fit and multiplying by the rating matrix are all such sweeps. They
-differ in their `Rule`: what is summed over an id's ratings, and what is made of the sums. Because sums
-can be taken in parts, an id with very many ratings is cut into slices that different tasks handle.
+A sweep computes a vector for every user from the vectors of the items they rated, or the other way
+around. Least squares, biases and matrix products are all sweeps; they differ only in their `Rule`.
+
+Ratings are shuffled into their blocks once and stay there. A sweep moves only vectors: a block mails
+each block of the other side one parcel with the vectors needed there. A hot id would overfill its block,
+so its ratings stay with their other ends alone, whose blocks mail it partial sums instead of vectors
+(the hybrid cut of Chen and others, "PowerLyra", 2015).
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import pickle
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from tastegrid.functions.arrays import positions_in, run_starts, to_matrix, to_vectors
+from tastegrid.functions import arrays
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.sides import PAIR, Side, for_both_sides
-from tastegrid.operators.sizing import deal_out, task_count
-from tastegrid.sources.workspace import materialize
+from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
+from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of
+from tastegrid.operators.skew import hot_values
+from tastegrid.sources.workspace import materialize, materialize_counted
+
+CELLS_PER_BLOCK = 1_000_000
+# Vectors are stored this often, which bounds both a query plan and the work that a lost executor costs.
+ITERATIONS_PER_CHECKPOINT = 5
+_CELLS_PER_STACK = 4096
+_MAIL_SCHEMA = pa.schema(
+    {"to_block": pa.int32(), "from_block": pa.int32(), "holds_sums": pa.bool_(), "parcel": pa.binary()}
+)
+
+# Computes rows, keeps them under a name and returns the stored table.
+Store = Callable[[str, DataFrame], DataFrame]
+# Ids with equally many cells, which one array operation handles: the ids, the vector of each cell, the cells.
+_Stack = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Rule(ABC):
+    """What a sweep computes from the other side's vectors, which have `rank` numbers.
+
+    Methods get many ids at once: `vectors` is ids x cells x rank, and `cells[column]` is ids x cells.
+    """
+
+    rank: int
+
+    @abstractmethod
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """One row per id, such that the rows for parts of its cells add up to the row for all."""
+
+    @abstractmethod
+    def finish(self, sums: np.ndarray) -> np.ndarray:
+        """One result per id, from its complete sums."""
 
-CELLS_PER_TILE = 1_000_000
-CELLS_PER_SLICE = 100_000
-_CELLS_PER_BATCH = 8192
+    def whole(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """One result per id, from all its cells at once."""
+        return self.finish(self.sums(vectors, cells))
 
+    def conclude(self, block_no: int, results: np.ndarray) -> np.ndarray:
+        """The new vectors of a block, from the results of all its ids."""
+        return results
 
-class Rule(Protocol):
-    """What a sweep computes."""
 
-    def sums(self, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """One row of additive figures per id, from its cells' vectors (ids x cells x rank), counts and totals."""
+def rating_cells(ratings: DataFrame) -> DataFrame:
+    """Ratings without nulls as matrix cells: a pair with its `n_ratings` and their `total`."""
+    return ratings.selectExpr(*PAIR, "1D as n_ratings", "double(rating) as total")
 
-    def finish(self, sums: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
-        """One vector per id, from its complete sums."""
 
+def _store(name: str, rows: DataFrame) -> DataFrame:
+    return materialize(rows)
 
-def matrix_cells(ratings: DataFrame) -> DataFrame:
-    """One row per rated pair: how many non-null ratings it has (`n_ratings`) and their `total`."""
-    return ratings.groupBy(*PAIR).agg(F.count("rating").alias("n_ratings"), F.sum(F.col("rating").cast("double")).alias("total"))
+
+class BlockedRatings:
+    """Matrix cells laid out for sweeps. Inside a `with` statement, the blocks are stored and cached.
+
+    A cell is a pair with `n_ratings` and any other double columns that add up; a pair may have several.
+    The cells are read a few times and should be stored. Only the sides in `solving` can be computed,
+    and vectors travel with the given `precision`.
+    """
+
+    def __init__(self, cells: DataFrame, solving: Sequence[Side] = SIDES, precision: DTypeLike = np.float64):
+        self._cells = cells
+        self._precision = precision
+        self._n_blocks = piece_count(cells.sparkSession, cells.count(), CELLS_PER_BLOCK)
+        heated = _with_heat(cells)
+        self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
+        self._blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
+
+    def __enter__(self) -> "BlockedRatings":
+        stored = for_both_sides(self._cells.sparkSession, lambda side: materialize(self._unplaced[side]))
+        self._blocks = {side: self._place(blocks).persist() for side, blocks in stored.items()}
+        return self
+
+    def __exit__(self, *_) -> None:
+        for blocks in self._blocks.values():
+            blocks.unpersist()
+
+    def sweep(self, vectors: DataFrame, *rules: Rule) -> DataFrame:
+        """Starting from the id and `features` of one side, compute the sides in turn, one rule each.
+
+        Returns the id, `n_ratings` and `features` of the side computed last. A missing vector counts as zeros.
+        """
+        side = USER if USER.id in vectors.columns else ITEM
+        rows = vectors.select(piece_of(self._n_blocks, side.id), side.id, "features").toDF("to_block", "id", "features")
+        for rule, next_rule in pairwise((None, *rules, None)):
+            rows = self._step(rows, side, rule, next_rule)
+            side = side.other
+        return rows
+
+    def alternate(self, users: DataFrame, rule: Rule, iterations: int, store: Store = _store) -> dict[Side, DataFrame]:
+        """Compute all items and then all users, `iterations` times over; `store` keeps what must not be redone."""
+        done = 0
+        while iterations - done > ITERATIONS_PER_CHECKPOINT:
+            done += ITERATIONS_PER_CHECKPOINT
+            users = store(f"users-{done}", self.sweep(users, *[rule] * (2 * ITERATIONS_PER_CHECKPOINT)))
+        items = store(f"items-{iterations}", self.sweep(users, *[rule] * (2 * (iterations - done) - 1)))
+        return {USER: store(f"users-{iterations}", self.sweep(items, rule)), ITEM: items}
+
+    def _lay_out(self, heated: DataFrame, side: Side, is_solved: bool) -> DataFrame:
+        """One row per block of a side.
+
+        An id keeps its cells with ids at least as hot, which for a hot id are at most the square root of all
+        cells. Of the rest it learns only which blocks hold them.
+        """
+        amounts = [name for name in self._cells.columns if name not in PAIR]
+        heat, other_heat = f"{side.kind}_heat", f"{side.other.kind}_heat"
+        is_kept = f"{heat} {'<=' if is_solved else '<'} {other_heat}"
+        keys = {
+            "block_no": piece_of(self._n_blocks, side.id),
+            "id": F.expr(side.id),
+            "other_block": piece_of(self._n_blocks, side.other.id),
+            "other": F.expr(f"if({is_kept}, {side.other.id}, null)"),
+            "other_is_hotter": F.expr(f"{heat} < {other_heat}"),
+        }
+        keyed, stays_as_is = heated.withColumns(keys), f"{is_kept} and {heat} = 0"
+        folded = keyed.where(f"not ({stays_as_is})").groupBy(*keys).sum(*amounts)
+        cells = keyed.where(stays_as_is).select(*keys, *amounts).union(folded)
+        return by_piece(cells, "block_no", self._n_blocks).applyInArrow(
+            lambda table: _Block.of(table, amounts).to_row(), "block_no int, content binary"
+        )
+
+    def _place(self, blocks: DataFrame) -> DataFrame:
+        """Partition the blocks as their mail will be, so that a sweep leaves them where they are."""
+        return deal_out(blocks, "block_no", self._n_blocks).sortWithinPartitions("block_no")
+
+    def _step(self, inbox: DataFrame, side: Side, rule: Rule | None, next_rule: Rule | None) -> DataFrame:
+        """Every block takes its vectors as given or computes them by `rule`, then mails them on or returns them."""
+        precision = self._precision
+        id_type = to_arrow_type(self._cells.schema[side.id].dataType)
+        vectors_schema = pa.schema({side.id: id_type, "n_ratings": pa.int64(), "features": pa.list_(pa.float64())})
+        schema = _MAIL_SCHEMA if next_rule else vectors_schema
+
+        def run(row: pa.Table, arrived: pa.Table) -> pa.Table:
+            if not row.num_rows:
+                return schema.empty_table()
+            block = _Block.from_row(row)
+            vectors = block.compute(arrived, rule, precision) if rule else block.adopt(arrived, next_rule.rank)
+            if next_rule:
+                return pa.table(block.mail(vectors, next_rule, precision), schema=schema)
+            return pa.table([block.ids, block.n_ratings, arrays.to_vectors(vectors)], schema=schema)
+
+        blocks = self._blocks[side].groupBy("block_no")
+        return blocks.cogroup(by_piece(inbox, "to_block", self._n_blocks)).applyInArrow(run, from_arrow_schema(schema))
+
+
+def _with_heat(cells: DataFrame) -> DataFrame:
+    """Add `user_heat` and `item_heat`: about how many cells a hot id has, and 0 for any other."""
+    found = for_both_sides(cells.sparkSession, lambda side: materialize_counted(hot_values(cells, side.id)))
+    for side, (hot, n_hot) in found.items():
+        heat = f"{side.kind}_heat"
+        if n_hot:
+            cells = lookup(cells, {side.id: hot.toDF(side.id, heat)}, "left").fillna(0, [heat])
+        else:
+            cells = cells.withColumn(heat, F.lit(0))
+    return cells
 
 
 @dataclass(frozen=True)
-class Tiling:
-    """Matrix cells grouped into bounded tiles by the ids of one side.
+class _Block:
+    """A block inside a task. Its ids go by their slot in `ids`.
 
-    `routes` lists which tiles need which vector of the other side, so a sweep shuffles each vector once
-    per tile rather than once per rating.
+    Parcels carry no ids, because sender and receiver both know what is due and list it by block, then by id.
     """
 
-    side: Side
-    cells: DataFrame
-    routes: DataFrame
-    n_tiles: int
-    has_slices: bool
+    block_no: int
+    ids: pa.Array
+    n_ratings: np.ndarray
+    # Cells by slot, for ids that have all their cells here and for hot ids; and by the hotter id they are summed for.
+    ordinary_cells: list[_Stack]
+    hot_cells: list[_Stack]
+    cells_of_others: list[_Stack]
+    # The slot and address of each vector to mail, the address of each row of sums, and the slot of each awaited one.
+    vector_slots: np.ndarray
+    vector_addresses: np.ndarray
+    sum_addresses: np.ndarray
+    awaited_slots: np.ndarray
 
     @classmethod
-    def of(cls, cells: DataFrame, side: Side) -> "Tiling":
-        """Tile `matrix_cells`, which are read several times and should be stored."""
-        degrees = cells.groupBy(side.id).count()
-        n_cells, largest = degrees.agg(F.sum("count"), F.max("count")).first()
-        n_tiles = task_count(cells.sparkSession, n_cells or 0, CELLS_PER_TILE)
-        has_slices = (largest or 0) > CELLS_PER_SLICE
-        n_slices = F.lit(1)
-        if has_slices:
-            cells = lookup(cells, {side.id: materialize(degrees.where(F.col("count") > CELLS_PER_SLICE))}, "left")
-            n_slices = F.coalesce(F.ceil(F.col("count") / CELLS_PER_SLICE), n_slices)
-        slice_no = F.pmod(F.xxhash64(side.other_id), n_slices)
-        tiled = cells.select(
-            F.pmod(F.xxhash64(side.id, slice_no), n_tiles).cast("int").alias("tile"),
-            F.col(side.id).alias("id"),
-            F.col(side.other_id).alias("other"),
-            "n_ratings",
-            "total",
-            (n_slices > 1).alias("is_slice"),
+    def of(cls, table: pa.Table, amounts: Sequence[str]) -> "_Block":
+        ids, slot = arrays.sorted_codes(table["id"])
+        cells = arrays.to_records(table, [(name, np.float64) for name in amounts])
+        other_block = np.asarray(table["other_block"], dtype=np.int64)
+        is_kept, serves_other = np.asarray(table["other"].is_valid()), np.asarray(table["other_is_hotter"])
+        route = other_block * len(ids) + slot
+        routes = np.sort(route[~serves_other])
+        vector_addresses, vector_slots = np.divmod(routes[arrays.run_starts(routes)], len(ids))
+        awaited_slots = np.sort(route[~is_kept]) % len(ids)
+        is_hot = np.isin(slot, awaited_slots)
+
+        others, other_no = arrays.sorted_codes(table["other"].drop_null())
+        arrival = np.zeros_like(slot)
+        arrival[is_kept] = np.unique_inverse(other_block[is_kept] * len(others) + other_no).inverse_indices
+        first_served = np.unique(arrival[serves_other], return_index=True)[1]
+        return cls(
+            table["block_no"][0].as_py(),
+            ids,
+            np.bincount(slot, cells["n_ratings"]).astype(np.int64),
+            _stacks(slot, arrival, cells, is_kept & ~is_hot),
+            _stacks(slot, arrival, cells, is_kept & is_hot),
+            _stacks(arrival, slot, cells, serves_other),
+            vector_slots,
+            vector_addresses,
+            other_block[serves_other][first_served],
+            awaited_slots,
         )
-        routes = tiled.select("other", "tile").distinct().toDF(side.other_id, "to_tile")
-        return cls(side, deal_out(tiled, "tile", n_tiles).sortWithinPartitions("tile"), routes, n_tiles, has_slices)
 
-    def sweep(self, others: DataFrame, rule: Rule) -> DataFrame:
-        """The id, `n_ratings` and new `features` of this side, given the id and `features` of the other.
+    def to_row(self) -> pa.Table:
+        return pa.table({"block_no": pa.array([self.block_no], pa.int32()), "content": [pickle.dumps(vars(self))]})
 
-        Cells whose other id has no vector do not count, and an id with only such cells gets no row.
-        """
-        side, id_type = self.side, self.cells.schema["id"].dataType.simpleString()
-        schema = f"id {id_type}, n_ratings bigint, features array<double>, is_slice boolean"
-        delivered = self.routes.join(others.select(side.other_id, "features"), side.other_id).toDF("id", "to_tile", "features")
-        tiles = self.cells.groupBy("tile").cogroup(deal_out(delivered, "to_tile", self.n_tiles).groupBy("to_tile"))
-        swept = tiles.applyInArrow(lambda cells, vectors: _sweep_tile(cells, vectors, rule), schema)
-        if self.has_slices:
-            swept = materialize(swept)
-            swept = swept.where("not is_slice").unionByName(_finish_slices(swept.where("is_slice"), rule))
-        return swept.select(F.col("id").alias(side.id), "n_ratings", "features")
-
-
-@contextmanager
-def tiled_both_ways(cells: DataFrame) -> Iterator[dict[Side, Tiling]]:
-    """Tilings by user and by item, cached while the block lasts, so that repeated sweeps never move a rating."""
-    tilings = for_both_sides(cells.sparkSession, lambda side: Tiling.of(cells, side))
-    cached = [table.persist() for tiling in tilings.values() for table in (tiling.cells, tiling.routes)]
-    try:
-        yield tilings
-    finally:
-        for table in cached:
-            table.unpersist()
-
-
-def transform_vectors(rows: DataFrame, change: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Replace `features`, batch by batch, with what `change` makes of them as a matrix and of their batch."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = to_vectors(change(to_matrix(batch["features"]), batch))
-            yield batch.drop_columns("features").append_column("features", features)
-
-    return rows.mapInArrow(apply, f"{rows.drop('features').schema.toDDL()}, features array<double>")
-
-
-def _sweep_tile(cells: pa.Table, vectors: pa.Table, rule: Rule) -> pa.Table:
-    """One row per id of a tile. `features` holds the new vector, or for a slice its share of the sums."""
-    vector_no = positions_in(cells["other"], vectors["id"])
-    cells, vector_no = cells.filter(vector_no >= 0), vector_no[vector_no >= 0]
-    ids = cells["id"].combine_chunks().dictionary_encode()
-    schema = pa.schema(
-        {"id": ids.dictionary.type, "n_ratings": pa.int64(), "features": pa.list_(pa.float64()), "is_slice": pa.bool_()}
-    )
-    if not cells.num_rows:
-        return schema.empty_table()
-
-    matrix, id_no = to_matrix(vectors["features"]), np.asarray(ids.indices)
-    counts, totals, is_slice = (np.asarray(cells[name]) for name in ("n_ratings", "total", "is_slice"))
-    parts = []
-    for batch in _batches_of_equal_degree(id_no, is_slice):
-        n_ratings, leading = counts[batch].sum(axis=1), batch[:, 0]
-        sums = rule.sums(matrix[vector_no[batch]], counts[batch], totals[batch])
-        features = sums if is_slice[leading[0]] else rule.finish(sums, n_ratings)
-        columns = [ids.dictionary.take(id_no[leading]), n_ratings, to_vectors(features), is_slice[leading]]
-        parts.append(pa.record_batch(columns, schema=schema))
-    return pa.Table.from_batches(parts).combine_chunks()
-
-
-def _batches_of_equal_degree(id_no: np.ndarray, is_slice: np.ndarray) -> Iterator[np.ndarray]:
-    """Matrices of cell numbers, one row per id. Ids with equally many cells stack into one array operation."""
-    shape = 2 * np.bincount(id_no)[id_no] + is_slice
-    order = np.argsort(shape * len(id_no) + id_no, kind="stable")
-    for alike in np.split(order, run_starts(shape[order])[1:]):
-        degree = shape[alike[0]] // 2
-        step = degree * max(1, _CELLS_PER_BATCH // degree)
-        for start in range(0, len(alike), step):
-            yield alike[start : start + step].reshape(-1, degree)
-
-
-def _finish_slices(slices: DataFrame, rule: Rule) -> DataFrame:
-    """Add up the sums of each id's slices, element by element, and finish them."""
-    elements = slices.select("id", "n_ratings", F.posexplode("features"))
-    added = elements.groupBy("id", "pos").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("col").alias("col"))
-    sums = added.groupBy("id", "n_ratings").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("features"))
-    finished = transform_vectors(sums, lambda vectors, batch: rule.finish(vectors, np.asarray(batch["n_ratings"])))
-    return finished.withColumn("is_slice", F.lit(False))
+    @classmethod
+    def from_row(cls, row: pa.Table) -> "_Block":
+        return cls(**pickle.loads(row["content"][0].as_buffer()))
+
+    def adopt(self, given: pa.Table, rank: int) -> np.ndarray:
+        """The given vectors by slot."""
+        padded = np.vstack([arrays.to_matrix(given["features"], rank), np.zeros(rank)])
+        return padded[arrays.positions_in(self.ids, given["id"])]
+
+    def compute(self, mail: pa.Table, rule: Rule, precision: DTypeLike) -> np.ndarray:
+        """New vectors by slot."""
+        by_sender = np.argsort(mail["from_block"])
+        holds_sums = np.asarray(mail["holds_sums"])[by_sender]
+        others = arrays.from_parcels((mail["parcel"][row] for row in by_sender[~holds_sums]), precision)
+        results = _apply(rule.whole, self.ordinary_cells, others.reshape(-1, rule.rank))
+        if len(self.awaited_slots):
+            mailed = arrays.from_parcels((mail["parcel"][row] for row in by_sender[holds_sums]), np.float64)
+            own = _apply(rule.sums, self.hot_cells, others.reshape(-1, rule.rank))
+            slots, sums = _in_order([(self.awaited_slots, mailed.reshape(len(self.awaited_slots), -1)), *own])
+            starts = arrays.run_starts(slots)
+            results.append((slots[starts], rule.finish(np.add.reduceat(sums, starts))))
+        return rule.conclude(self.block_no, _in_order(results)[1])
+
+    def mail(self, vectors: np.ndarray, rule: Rule, precision: DTypeLike) -> list:
+        """The columns of the mail from which the other side computes its vectors by `rule`."""
+        loads = [(self.vector_addresses, vectors.astype(precision).take(self.vector_slots, axis=0))]
+        if self.cells_of_others:
+            loads.append((self.sum_addresses, _in_order(_apply(rule.sums, self.cells_of_others, vectors))[1]))
+        to_blocks, parcels = [], []
+        for addresses, rows in loads:
+            starts = arrays.run_starts(addresses)
+            to_blocks += addresses[starts].tolist()
+            parcels.append(arrays.to_parcels(rows, starts))
+        holds_sums = np.arange(len(to_blocks)) >= len(parcels[0])
+        return [to_blocks, [self.block_no] * len(to_blocks), holds_sums, pa.chunked_array(parcels)]
+
+
+def _stacks(target: np.ndarray, source: np.ndarray, cells: np.ndarray, is_wanted: np.ndarray) -> list[_Stack]:
+    """The wanted cells by `target`, the id they count for; `source` tells which vector a cell brings."""
+    target, source, cells = target[is_wanted], source[is_wanted].astype(np.int32), cells[is_wanted]
+    degree = np.bincount(target)[target]
+    order = np.argsort(degree << 32 | target)
+    stacks = []
+    for alike in np.split(order, arrays.run_starts(degree[order]))[1:]:
+        by_target = alike.reshape(-1, degree[alike[0]])
+        for part in np.array_split(by_target, min(len(by_target), 1 + len(alike) // _CELLS_PER_STACK)):
+            stacks.append((target[part[:, 0]], source[part], cells[part]))
+    return stacks
+
+
+def _apply(method: Callable, stacks: list[_Stack], vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [
+        (targets, method(vectors.take(sources, axis=0).astype(np.float64, copy=False), cells))
+        for targets, sources, cells in stacks
+    ]
+
+
+def _in_order(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    targets, rows = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(targets, kind="stable")
+    return targets[order], rows[order]

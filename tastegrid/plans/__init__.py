@@ -4,8 +4,25 @@ Those that store something also take `output`; without it they use a new folder
 Where plain SQL can state a result, `sql/<query>.sql` does so in DuckDB's dialect, and the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all modules in this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def equivalent_sql(query: str) -> str:
     """The SQL that returns the same rows as the query of that name."""

@@ -34,8 +34,8 @@ def ratings_indexed_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the stored mappings lack, with the rows that this costs, and entries that no row uses."""
-    history = load(spark, data_dir, HISTORY)
-    return stack_sides({side: audit_mapping(history, mapping, side) for side, mapping in load_mappings(spark, data_dir).items()})
+    history, mappings = load(spark, data_dir, HISTORY), load_mappings(spark, data_dir)
+    return stack_sides({side: audit_mapping(history, mapping, side) for side, mapping in mappings.items()})
 
 
 def mapping_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.errors import mae, where_scored
 from tastegrid.operators import evaluation
-from tastegrid.operators.cleaning import complete_ratings, liked_pairs, rated_pairs
+from tastegrid.operators.cleaning import complete_ratings, likes, rated_pairs
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.recommend import LIST_LENGTH, top_items
 from tastegrid.sources.models import load_saved_model
@@ -28,26 +28,23 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error by how active the user and how popular the product is, in powers of 4."""
-    banded = evaluation.with_activity_bands(complete_ratings(load(spark, data_dir, SHOP_RATINGS)))
-    predicted = load_saved_model(spark, data_dir).predict(banded, keep_unknown=True)
-    return predicted.groupBy("user_band", F.col("item_band").alias("product_band")).agg(*evaluation.coverage_and_error())
+    model, ratings = load_saved_model(spark, data_dir), complete_ratings(load(spark, data_dir, SHOP_RATINGS))
+    return evaluation.error_by_activity(model, ratings).withColumnRenamed("item_band", "product_band")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of rating minus prediction, to 0.1% of the rows: the tails that one error figure hides."""
     predicted = load_saved_model(spark, data_dir).predict(complete_ratings(load(spark, data_dir, SHOP_RATINGS)))
-    shares = [pct / 100 for pct in ERROR_PERCENTILES]
-    sketched = predicted.agg(
-        F.count("*").alias("n_scored"), F.percentile_approx(F.col("rating") - F.col("prediction"), shares, 1000).alias("values")
-    )
+    percentiles = F.percentile_approx(F.expr("rating - prediction"), [pct / 100 for pct in ERROR_PERCENTILES], 1000)
+    sketched = predicted.agg(F.count("*").alias("n_scored"), percentiles.alias("values"))
     per_percentile = sketched.select("*", F.posexplode(F.lit(list(ERROR_PERCENTILES))).alias("place", "pct"))
     return per_percentile.select("pct", "n_scored", F.get("values", "place").alias("error_value"))
 
 
 def saved_model_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the top 3 and top 10 match the products that the model's users went on to like."""
-    model = load_saved_model(spark, data_dir)
-    liked = lookup(liked_pairs(load(spark, data_dir, SHOP_RATINGS)), {"user_id": model.users.select("user_id")}, "left_semi")
+    model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
+    liked = lookup(likes(ratings), {"user_id": model.users.select("user_id")}, "left_semi").distinct()
     return evaluation.ranking_metrics(top_items(model, max(RANKING_CUTOFFS)), liked, RANKING_CUTOFFS)
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators import graph, profiling, svd
-from tastegrid.operators.cleaning import pair_means, rated_pairs, usable_ratings
+from tastegrid.operators.cleaning import has_both_ids, pair_means, rated_pairs, usable_ratings
 from tastegrid.operators.sides import PAIR, stack_sides
-from tastegrid.operators.sweeps import matrix_cells
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import FEED, HISTORY, load, with_asin
 from tastegrid.sources.workspace import materialize, output_folder, summary_table
@@ -33,7 +32,8 @@ def item_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, items and pairs of the history, the feed and both: the size of the next model."""
-    return profiling.estimate_sizes({"history": load(spark, data_dir, HISTORY), "feed": load(spark, data_dir, FEED)}, "both")
+    sources = {"history": load(spark, data_dir, HISTORY), "feed": load(spark, data_dir, FEED)}
+    return profiling.estimate_sizes(sources, together="both")
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
@@ -43,13 +43,13 @@ def approx_frequent_items(spark: SparkSession, data_dir: str, share: float = 0.0
 
 def rating_graph_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
     """The pairs of the part of the matrix in which every user and item has `min_degree` ratings."""
-    pairs = materialize(pair_means(usable_ratings(load(spark, data_dir, HISTORY))).select(*PAIR, "rating"))
-    return with_asin(graph.dense_core(pairs, min_degree).select(*PAIR, "rating", "user_degree", "item_degree"))
+    core = graph.dense_core(_rating_matrix(spark, data_dir), min_degree)
+    return with_asin(core.select(*PAIR, "rating", "user_degree", "item_degree"))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The island of every user and item. Predictions from one island to another mean nothing."""
-    return stack_sides(graph.components(materialize(rated_pairs(load(spark, data_dir, HISTORY)))))
+    return stack_sides(graph.components(load(spark, data_dir, HISTORY).where(has_both_ids())))
 
 
 def truncated_svd(spark: SparkSession, data_dir: str, output: str | None = None, rank: int = 10) -> DataFrame:
@@ -57,11 +57,15 @@ def truncated_svd(spark: SparkSession, data_dir: str, output: str | None = None,
 
     The singular vectors become the current model of the registry `<output>/singular_vectors`.
     """
-    found = svd.decompose(materialize(matrix_cells(usable_ratings(load(spark, data_dir, HISTORY)))), rank)
+    found = svd.decompose(_rating_matrix(spark, data_dir), rank)
     registry = ModelRegistry(spark, f"{output_folder(spark, output, 'truncated_svd')}/singular_vectors")
-    registry.promote(registry.publish(found.vectors, {"singular_values": found.values}))
+    registry.replace_current(found.vectors, {"singular_values": found.values})
     rows = (
         {"pos": pos, "singular_value": value, "energy_share": value**2 / found.total_energy}
         for pos, value in enumerate(found.values, start=1)
     )
     return summary_table(spark, rows, "pos int, singular_value double, energy_share double")
+
+
+def _rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(pair_means(usable_ratings(load(spark, data_dir, HISTORY))).select(*PAIR, "rating"))

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators import recommend, similarity
-from tastegrid.operators.cleaning import liked_pairs, rated_pairs
-from tastegrid.operators.indexing import distinct_ids
+from tastegrid.operators.cleaning import likes, rated_pairs
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.profiling import audience_sizes
 from tastegrid.operators.ranking import number_rows
 from tastegrid.operators.recommend import LIST_LENGTH
-from tastegrid.operators.search import TopK, flatten_matches, top_matches
+from tastegrid.operators.scoring import TopK
+from tastegrid.operators.search import flatten_matches, top_matches
 from tastegrid.operators.segments import segment_users
-from tastegrid.operators.sides import USER
 from tastegrid.sources import csv_files
 from tastegrid.sources.models import load_saved_model, vector_length
 from tastegrid.sources.tables import PRODUCT_FACTORS, PRODUCTS, SHOP_RATINGS, USER_FACTORS, load, with_product_id
@@ -27,7 +26,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_nested(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """One row per user with a list of their best products, rated or not."""
     nested = recommend.top_items_nested(load_saved_model(spark, data_dir), k)
-    return nested.withColumn("recommendations", F.col("recommendations").cast("array<struct<product_id:bigint,score:double>>"))
+    return nested.select("user_id", F.col("recommendations").cast("array<struct<product_id:bigint,score:double>>"))
 
 
 def top_products_flat(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -63,16 +62,16 @@ def top_then_drop_seen(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
 
 def top_unseen_products(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """A full list of the best products that each user has not rated, however many they have."""
-    return with_product_id(recommend.top_items(load_saved_model(spark, data_dir), k, seen=load(spark, data_dir, SHOP_RATINGS)))
+    model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
+    return with_product_id(recommend.top_items(model, k, seen=ratings))
 
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Unseen products for every user: from the `model` where it knows them, else the most `popular` ones."""
     model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
-    strangers = materialize(distinct_ids(ratings, USER).join(model.users, "user_id", "left_anti"))
-    seen_by_strangers = rated_pairs(lookup(ratings, {"user_id": strangers}, "left_semi"))
-    by_audience = [F.desc("n_users"), "item_id"]
-    popular = recommend.first_unseen(strangers, audience_sizes(rated_pairs(ratings)), by_audience, seen_by_strangers, k)
+    of_strangers = materialize(lookup(ratings, {"user_id": model.users.select("user_id")}, "left_anti"))
+    audiences = audience_sizes(rated_pairs(ratings))
+    popular = recommend.first_unseen(of_strangers, audiences, [F.desc("n_users"), "item_id"], k)
     lists = recommend.top_items(model, k, seen=ratings).withColumn("source", F.lit("model"))
     served = lists.unionByName(popular.withColumn("source", F.lit("popular")), allowMissingColumns=True)
     return with_product_id(served.select("user_id", "pos", "item_id", "source", "score"))
@@ -82,13 +81,14 @@ def recommendation_reasons(spark: SparkSession, data_dir: str, k: int = LIST_LEN
     """Each unseen recommendation with the liked product most similar to it: "because you liked ..."."""
     model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
     lists = materialize(recommend.top_items(model, k, seen=ratings).drop("score"))
-    explained = recommend.with_reasons(lists, model, liked_pairs(ratings))
+    explained = recommend.with_reasons(lists, model, likes(ratings))
     return with_product_id(explained).withColumnRenamed("because_item_id", "because_product_id")
 
 
 def product_audiences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """For each product, the users most likely to love it among those who have not rated it."""
-    return with_product_id(recommend.top_users(load_saved_model(spark, data_dir), k, seen=load(spark, data_dir, SHOP_RATINGS)))
+    model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
+    return with_product_id(recommend.top_users(model, k, seen=ratings))
 
 
 def similar_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -111,4 +111,5 @@ def user_taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8)
     segmentation = segment_users(model.users, model.rank, n_segments)
     best = top_matches(segmentation.centers, model.items, TopK(1, model.rank))
     favorites = materialize(best.select("query", F.get("matches", 0)["id"]).toDF("segment_no", "top_product_id"))
-    return lookup(segmentation.members, {"segment_no": favorites}).select("user_id", "segment_no", "distance", "top_product_id")
+    members = lookup(segmentation.members, {"segment_no": favorites})
+    return members.select("user_id", "segment_no", "distance", "top_product_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import usable_ratings
 from tastegrid.operators.evaluation import cold_start_counts
-from tastegrid.operators.splitting import draw_copies, split_by_pair, split_disjoint
+from tastegrid.operators.splitting import draw_copies, split_by_pair, split_stored_rows
 from tastegrid.sources.tables import HISTORY, SHOP_RATINGS, load, with_asin, with_product_id
 
 
@@ -22,7 +22,7 @@ def split_sample_except(spark: SparkSession, data_dir: str, train_share: float =
 
 def split_random(spark: SparkSession, data_dir: str, train_share: float = 0.9) -> DataFrame:
     """Every shop rating with a `side`, drawn row by row."""
-    return with_product_id(split_disjoint(load(spark, data_dir, SHOP_RATINGS), train_share))
+    return with_product_id(split_stored_rows(load(spark, data_dir, SHOP_RATINGS), train_share))
 
 
 def split_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

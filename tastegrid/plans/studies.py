@@ -5,23 +5,25 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.errors import rmse, where_scored
-from tastegrid.jobs.recipes import RANK_20, Stopwatch
+from tastegrid.functions.hashing import md5_fraction
+from tastegrid.jobs.recipes import RANK_20
+from tastegrid.jobs.reporting import Stopwatch
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings, TrainingSet
 from tastegrid.operators.baselines import mean_rating
 from tastegrid.operators.cleaning import complete_ratings, usable_ratings
-from tastegrid.operators.evaluation import fit_quality, holdout_error
+from tastegrid.operators.convergence import trace_fit
+from tastegrid.operators.evaluation import error_against_mean, fit_quality, holdout_error
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import PAIR
-from tastegrid.operators.splitting import assign_folds, is_train, line_up, split_by_pair, take_first
+from tastegrid.operators.splitting import assign_folds, first_rows, is_train, split_by_pair
 from tastegrid.session import map_concurrently
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import FEED, HISTORY, SHOP_RATINGS, load
-from tastegrid.sources.workspace import materialize, output_folder, summary_table
+from tastegrid.sources.workspace import materialize, materialize_counted, output_folder, summary_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,7 @@ GRID = tuple(
     for regularization in (0.05, 0.1)
 )
 SUBSET_SIZES = (1000, 3000, 1_000_000)
+TRACED = AlsSettings(iterations=20)
 
 GRID_SCHEMA = (
     "setting_no int, factor_rank int, iterations int, regularization double, "
@@ -41,16 +44,9 @@ SIZES_SCHEMA = "data_size string, n_rows bigint, evaluated_on string, n_scored b
 TRACE_SCHEMA = "iteration int, n_train bigint, n_scored bigint, objective double, train_rmse double, test_rmse double"
 
 
-def _against_mean(training_mean: float | None) -> list[Column]:
-    """Aggregates over predicted rows: how many are scored, and the error of the mean and of the model on these."""
-    return [
-        F.count("prediction").alias("n_scored"),
-        rmse(where_scored(F.lit(training_mean).cast("double"))).alias("baseline_rmse"),
-        rmse(F.col("prediction")).alias("rmse"),
-    ]
-
-
-def als_grid_search(spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[AlsSettings] = GRID) -> DataFrame:
+def als_grid_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[AlsSettings] = GRID
+) -> DataFrame:
     """Compare settings on one split of the shop's ratings; the best becomes the current model of `<output>/models`.
 
     Several fits run at a time, so the seconds logged for one include its waits for the others.
@@ -70,15 +66,19 @@ def als_grid_search(spark: SparkSession, data_dir: str, output: str | None = Non
     best = min(measured, key=lambda place: figures[place]["test_rmse"], default=None)
     if best is not None:
         registry = ModelRegistry(spark, f"{output_folder(spark, output, 'als_grid_search')}/models")
-        registry.promote(registry.publish(models[best], {"settings": asdict(grid[best]), **figures[best]}))
+        registry.replace_current(models[best], {"settings": asdict(grid[best]), **figures[best]})
     rows = (
-        {"setting_no": place + 1, "factor_rank": settings.rank, **asdict(settings), **figures[place], "is_best": place == best}
+        {"setting_no": place + 1, "factor_rank": settings.rank, "is_best": place == best}
+        | asdict(settings)
+        | figures[place]
         for place, settings in enumerate(grid)
     )
     return summary_table(spark, rows, GRID_SCHEMA)
 
 
-def als_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def als_cross_validation(
+    spark: SparkSession, data_dir: str, n_folds: int = 5, settings: AlsSettings = als.STANDARD
+) -> DataFrame:
     """The error on each fold of the shop's ratings beside that of the mean: how much a figure owes to its split."""
     folded = materialize(assign_folds(complete_ratings(load(spark, data_dir, SHOP_RATINGS)), n_folds))
 
@@ -86,7 +86,7 @@ def als_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5, s
         train, test = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
         training = TrainingSet(train)
         predicted = training.fit(settings).predict(test, keep_unknown=True)
-        figures = predicted.agg(F.count("*").alias("n_test"), *_against_mean(mean_rating(train))).first()
+        figures = predicted.agg(F.count("*").alias("n_test"), *error_against_mean(mean_rating(train))).first()
         return {"fold": fold, "n_train": training.n_ratings, **figures.asDict()}
 
     return summary_table(spark, map_concurrently(spark, validate, range(n_folds), threads=5), FOLDS_SCHEMA)
@@ -99,13 +99,14 @@ def als_data_size_sweep(
 
     Subsets take whole users, in the order of their ids' hashes. Sizes that come to the same rows share a run.
     """
-    lined_up = line_up(usable_ratings(load(spark, data_dir, HISTORY)), [F.md5("user_id"), "item_id", "rating"])
-    n_usable = lined_up.agg(F.sum("n_copies")).first()[0] or 0
+    history, n_usable = materialize_counted(usable_ratings(load(spark, data_dir, HISTORY)))
+    order = [F.md5("user_id"), "item_id", "rating"]
 
     @cache
     def run(n_rows: int) -> dict:
         stopwatch = Stopwatch()
-        split = materialize(split_by_pair(take_first(lined_up, n_rows)))
+        subset = history if n_rows == n_usable else first_rows(history, n_rows, md5_fraction("user_id"), order)
+        split = materialize(split_by_pair(subset))
         error = holdout_error(als.fit(split.where(is_train()), settings), split)
         return {"n_rows": n_rows, **asdict(error), "seconds": stopwatch.seconds}
 
@@ -115,18 +116,16 @@ def als_data_size_sweep(
     return summary_table(spark, rows, SIZES_SCHEMA)
 
 
-def als_convergence_trace(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings(iterations=20)) -> DataFrame:
+def als_convergence_trace(spark: SparkSession, data_dir: str, settings: AlsSettings = TRACED) -> DataFrame:
     """Loss and errors after every iteration of one fit of the shop's ratings: how many iterations are worth it."""
     split = materialize(split_by_pair(complete_ratings(load(spark, data_dir, SHOP_RATINGS))))
-    models = als.fit_stepwise(split.where(is_train()), settings)
-    figures = map_concurrently(spark, lambda model: fit_quality(model, split, settings.regularization), models)
-    return summary_table(spark, ({"iteration": place, **row} for place, row in enumerate(figures, start=1)), TRACE_SCHEMA)
+    return summary_table(spark, map(asdict, trace_fit(split, settings)), TRACE_SCHEMA)
 
 
-def model_error_by_day(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def model_error_by_day(spark: SparkSession, data_dir: str, settings: AlsSettings = als.STANDARD) -> DataFrame:
     """Coverage and error of a fit of the history on each day of the feed: how fast a model goes stale."""
     history = materialize(usable_ratings(load(spark, data_dir, HISTORY)))
     feed = usable_ratings(load(spark, data_dir, FEED))
-    events = feed.select("event_id", *PAIR, "rating", F.to_date("received_at").alias("received_day")).distinct()
+    events = materialize(feed.selectExpr("event_id", *PAIR, "rating", "date(received_at) as received_day").distinct())
     by_day = als.fit(history, settings).predict(events, keep_unknown=True).groupBy("received_day")
-    return by_day.agg(F.count("*").alias("n_events"), *_against_mean(mean_rating(history)))
+    return by_day.agg(F.count("*").alias("n_events"), *error_against_mean(mean_rating(history)))

@@ -23,25 +23,26 @@ def _split_pair_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(split_by_pair(means))
 
 
-def als_factors(spark: SparkSession, data_dir: str, output: str | None = None, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def als_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AlsSettings = als.STANDARD
+) -> DataFrame:
     """Fit the whole history and make it the current model of the registry `<output>/models`.
 
     Returns the vectors as loaded from there, under the original ids.
     """
     model = als.fit(materialize(usable_ratings(load(spark, data_dir, HISTORY))), settings)
     registry = ModelRegistry(spark, f"{output_folder(spark, output, 'als_factors')}/models")
-    registry.promote(registry.publish(model, {"settings": asdict(settings)}))
-    return stack_sides(registry.load().factors)
+    return stack_sides(registry.replace_current(model, {"settings": asdict(settings)}).factors)
 
 
-def als_holdout_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def als_holdout_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = als.STANDARD) -> DataFrame:
     """The history's held-out pairs beside their predictions, less those whose user or item never trained."""
     split = _split_pair_means(spark, data_dir)
     predicted = holdout_predictions(als.fit(split.where(is_train()), settings), split)
     return with_asin(predicted.select(*PAIR, F.col("side").alias("evaluated_on"), "rating", "prediction"))
 
 
-def biased_mf_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def biased_mf_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = als.STANDARD) -> DataFrame:
     """Every held-out pair of the history, cold ones too, predicted from a mean, two offsets and factors."""
     split = _split_pair_means(spark, data_dir)
     model = fit_biased_factors(split.where(is_train()), settings)

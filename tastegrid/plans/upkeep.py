@@ -12,6 +12,7 @@ from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.cleaning import complete_ratings
 from tastegrid.operators.least_squares import fold_in, refresh_users
 from tastegrid.operators.model import FactorModel
+from tastegrid.operators.ranking import TIE_DECIMALS
 from tastegrid.operators.recommend import list_changes, top_items
 from tastegrid.operators.sides import PAIR, for_both_sides, stack_sides
 from tastegrid.operators.splitting import is_train, split_by_pair
@@ -20,10 +21,9 @@ from tastegrid.sources.tables import SHOP_RATINGS, USER_FACTORS, load, with_prod
 from tastegrid.sources.versioned import SEED_VERSION, KeyedTable
 from tastegrid.sources.workspace import materialize, output_folder, summary_table
 
-REGULARIZATION = AlsSettings().regularization
+REGULARIZATION = als.STANDARD.regularization
 PROMOTION_SCHEMA = "n_train bigint, n_compared bigint, saved_rmse double, new_rmse double, promoted boolean"
 LISTS_SCHEMA = "user_id bigint, item_id bigint, pos int"
-_KINDS = ("user", "product")
 
 
 def fold_in_new_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,8 +35,8 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str, output: str | None = Non
     added = for_both_sides(spark, lambda side: materialize(fold_in(model, ratings, side, REGULARIZATION)))
     extended = (table.unionByName(added[side].drop("n_ratings")) for side, table in model.factors.items())
     registry = ModelRegistry(spark, f"{output_folder(spark, output, 'fold_in_new_ids')}/models")
-    registry.promote(registry.publish(FactorModel(*extended, model.rank)))
-    return stack_sides(added, "entity_id", _KINDS)
+    registry.replace_current(FactorModel(*extended, model.rank))
+    return stack_sides(added, "entity_id", item_kind="product")
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,8 +47,8 @@ def recommendation_changes(spark: SparkSession, data_dir: str, output: str | Non
     model, ratings = load_saved_model(spark, data_dir), complete_ratings(load(spark, data_dir, SHOP_RATINGS))
     root = f"{output_folder(spark, output, 'recommendation_changes')}/lists"
     table = KeyedTable(spark, root, LISTS_SCHEMA, PAIR, deleted_when="pos is null")
-    old = materialize(top_items(model, decimals=9))
-    new = materialize(top_items(refresh_users(model, ratings, REGULARIZATION), decimals=9))
+    old = materialize(top_items(model, decimals=TIE_DECIMALS))
+    new = materialize(top_items(refresh_users(model, ratings, REGULARIZATION), decimals=TIE_DECIMALS))
     table.upsert(old, SEED_VERSION)
     table.upsert(list_changes(table.read(), new).withColumnRenamed("new_pos", "pos"))
     return with_product_id(list_changes(old, new))
@@ -59,10 +59,12 @@ def als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None
     saved_users, ratings = load(spark, data_dir, USER_FACTORS), complete_ratings(load(spark, data_dir, SHOP_RATINGS))
     settings = AlsSettings(rank=vector_length(saved_users), iterations=iterations)
     model = continue_training(ratings, saved_users, output_folder(spark, output, "als_warm_start"), settings)
-    return stack_sides(model.factors, "entity_id", _KINDS)
+    return stack_sides(model.factors, "entity_id", item_kind="product")
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AlsSettings = als.STANDARD
+) -> DataFrame:
     """Train a new model and compare it with the saved one on the held-out ratings that both can predict.
 
     Both are stored in the registry `<output>/models` with their errors, and the better becomes current.
@@ -71,7 +73,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     training = als.TrainingSet(split.where(is_train()))
     saved, new = load_saved_model(spark, data_dir), training.fit(settings)
     compared = new.predict(saved.predict(split.where(~is_train())).withColumnRenamed("prediction", "saved_prediction"))
-    n_compared, saved_rmse, new_rmse = compared.agg(F.count("*"), rmse(F.col("saved_prediction")), rmse(F.col("prediction"))).first()
+    errors = compared.agg(F.count("*"), rmse(F.col("saved_prediction")), rmse(F.col("prediction")))
+    n_compared, saved_rmse, new_rmse = errors.first()
     promoted = n_compared > 0 and new_rmse < saved_rmse
 
     registry = ModelRegistry(spark, f"{output_folder(spark, output, 'retrain_and_promote')}/models")

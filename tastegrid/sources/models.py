@@ -22,22 +22,16 @@ def vector_length(*factor_tables: DataFrame) -> int:
     return DEFAULT_RANK
 
 
-def describe_model(model: FactorModel) -> dict:
-    """The notes that `read_model` needs."""
-    return {"rank": model.rank, **{f"{side.kind}_schema": table.schema.toDDL() for side, table in model.factors.items()}}
-
-
 def write_model(model: FactorModel, folder: str) -> dict:
-    """Write both factor tables into a commit's folder and return the notes that go with them."""
+    """Write both factor tables into a commit's folder and return the notes that `read_model` needs."""
     for_both_sides(model.users.sparkSession, lambda side: model.factors[side].write.parquet(f"{folder}/{side.kind}s"))
-    return describe_model(model)
+    return {"rank": model.rank, "schemas": {side.kind: table.schema.toDDL() for side, table in model.factors.items()}}
 
 
 def read_model(spark: SparkSession, commit: Commit) -> FactorModel:
     """The model that a commit holds."""
-    users, items = (
-        spark.read.schema(commit.notes[f"{side.kind}_schema"]).parquet(f"{commit.folder}/{side.kind}s") for side in SIDES
-    )
+    schemas = commit.notes["schemas"]
+    users, items = (spark.read.schema(schemas[side.kind]).parquet(f"{commit.folder}/{side.kind}s") for side in SIDES)
     return FactorModel(users, items, commit.notes["rank"])
 
 
@@ -60,6 +54,11 @@ class ModelRegistry:
         self._commit(version)
         self._promotions.once(self._promotions.next_version(), lambda _: {"version": version})
 
+    def replace_current(self, model: FactorModel, notes: dict | None = None) -> FactorModel:
+        """Publish and promote a model, and return it as stored."""
+        self.promote(self.publish(model, notes))
+        return self.load()
+
     def current_version(self) -> int | None:
         """The version promoted last, if any."""
         promotion = self._promotions.latest()

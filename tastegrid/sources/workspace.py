@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +77,19 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, with the values of some aggregates over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows."""
+    stored, figures = materialize_measured(rows, n_rows=F.count("*"))
+    return stored, figures["n_rows"]
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """A few already computed figures as a DataFrame; keys that the schema lacks are left out."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

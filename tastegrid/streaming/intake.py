@@ -18,7 +18,9 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def ingest_events(feed: DataFrame, mappings: Mappings, output: str, every: str | None = None) -> tuple[AppendTable, AppendTable]:
+def ingest_events(
+    feed: DataFrame, mappings: Mappings, output: str, every: str | None = None
+) -> tuple[AppendTable, AppendTable]:
     """Append every event once: in numbers to the model's input, or as it came to a quarantine with its `status`.
 
     An event is `invalid` without both ids and a numeric rating, and `unmapped` if a mapping lacks its id.
@@ -38,7 +40,9 @@ def ingest_events(feed: DataFrame, mappings: Mappings, output: str, every: str |
     return accepted, quarantine
 
 
-def number_new_ids(feed: DataFrame, mappings: Mappings, output: str, every: str | None = None) -> dict[Side, AppendTable]:
+def number_new_ids(
+    feed: DataFrame, mappings: Mappings, output: str, every: str | None = None
+) -> dict[Side, AppendTable]:
     """Keep stored copies of both mappings complete: a new id gets the next free number and keeps it."""
     spark = feed.sparkSession
     stored = for_both_sides(spark, lambda side: stored_mapping(mappings[side], side, output))

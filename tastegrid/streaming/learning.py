@@ -12,9 +12,10 @@ from tastegrid.operators.evaluation import rating_error
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.least_squares import ExplicitRatings, solve_side
 from tastegrid.operators.model import FactorModel
+from tastegrid.operators.ranking import TIE_DECIMALS
 from tastegrid.operators.recommend import LIST_LENGTH, top_items_nested
 from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides, stack_sides
-from tastegrid.operators.sweeps import Tiling, matrix_cells
+from tastegrid.operators.sweeps import BlockedRatings, rating_cells
 from tastegrid.sources.versioned import SEED_VERSION, AppendTable, KeyedTable
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import each_event_once, run_stream
@@ -32,8 +33,8 @@ def keep_model_error(ratings: DataFrame, model: FactorModel, output: str, every:
     def upsert(arrived: DataFrame, version: int) -> None:
         by_item = model.predict(arrived, keep_unknown=True).groupBy("item_id")
         added = by_item.agg(F.count("*"), F.count("prediction"), F.sum(squared_error(F.col("prediction"))))
-        both = added.toDF("item_id", *(f"added_{name}" for name in sums)).join(table.read(), "item_id", "left").fillna(0)
-        totals = both.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in sums})
+        both = added.toDF("item_id", *(f"added_{name}" for name in sums)).join(table.read(), "item_id", "left")
+        totals = both.fillna(0).withColumns({name: F.col(name) + F.col(f"added_{name}") for name in sums})
         table.upsert(totals.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored"))), version)
 
     run_stream(complete_ratings(ratings), output, upsert, every)
@@ -44,7 +45,7 @@ def keep_unseen_recommendations(
     ratings: DataFrame,
     items: DataFrame,
     output: str,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = als.STANDARD,
     k: int = LIST_LENGTH,
     every: str | None = None,
 ) -> KeyedTable:
@@ -55,9 +56,9 @@ def keep_unseen_recommendations(
 
     def upsert(arrived: DataFrame, version: int) -> None:
         received.append(arrived, version)
-        cells = _cells_of_touched(received.read(), arrived, USER)
-        users = materialize(solve_side(cells.where("n_ratings > 0"), USER, items, settings.rank, settings.regularization))
-        lists = top_items_nested(FactorModel(users, items, settings.rank), k, seen=cells, decimals=9)
+        rated = _ratings_of_touched(received.read(), arrived, USER)
+        users = materialize(solve_side(complete_ratings(rated), USER, items, settings.rank, settings.regularization))
+        lists = top_items_nested(FactorModel(users, items, settings.rank), k, seen=rated, decimals=TIE_DECIMALS)
         table.upsert(lists.join(users, "user_id"), version)
 
     run_stream(ratings.where(has_both_ids()), output, upsert, every)
@@ -65,7 +66,7 @@ def keep_unseen_recommendations(
 
 
 def keep_training(
-    feed: DataFrame, history: DataFrame, output: str, settings: AlsSettings = AlsSettings(), every: str | None = None
+    feed: DataFrame, history: DataFrame, output: str, settings: AlsSettings = als.STANDARD, every: str | None = None
 ) -> KeyedTable:
     """Fit the marketplace's history once, then publish a model version for every micro-batch of events.
 
@@ -95,28 +96,28 @@ def keep_training(
 def model_at(table: KeyedTable, rank: int, version: int | None = None) -> FactorModel:
     """A version of the model that `keep_training` publishes, by default the latest."""
     factors = table.read(version)
-    sides = (factors.where(F.col("kind") == side.kind).drop("kind").withColumnRenamed("raw_id", side.id) for side in SIDES)
-    return FactorModel(*sides, rank)
+    by_side = {side: factors.where(F.col("kind") == side.kind).drop("kind") for side in SIDES}
+    return FactorModel(*(rows.withColumnRenamed("raw_id", side.id) for side, rows in by_side.items()), rank)
 
 
-def _cells_of_touched(ratings: DataFrame, arrived: DataFrame, side: Side) -> DataFrame:
-    """All matrix cells of those users or items that occur in the arrived rows."""
+def _ratings_of_touched(ratings: DataFrame, arrived: DataFrame, side: Side) -> DataFrame:
+    """All ratings of those users or items that occur in the arrived rows."""
     touched = materialize(arrived.select(side.id).distinct())
-    return materialize(matrix_cells(lookup(ratings, {side.id: touched}, "left_semi")))
+    return materialize(lookup(ratings, {side.id: touched}, "left_semi"))
 
 
 def _solve_touched(model: FactorModel, ratings: DataFrame, events: DataFrame, settings: AlsSettings) -> FactorModel:
     """New vectors for just the users and items of the events. An item without a vector starts from a random one."""
-    tilings = for_both_sides(events.sparkSession, lambda side: Tiling.of(_cells_of_touched(ratings, events, side), side))
     rule = ExplicitRatings(settings.rank, settings.regularization)
-
-    def over_old(new: DataFrame, side: Side) -> DataFrame:
-        untouched = model.factors[side].join(new, side.id, "left_anti")
-        return new.select(side.id, "features").unionByName(untouched.select(side.id, "features"))
-
+    matrices = for_both_sides(
+        events.sparkSession,
+        lambda side: BlockedRatings(rating_cells(_ratings_of_touched(ratings, events, side)), solving=[side]),
+    )
     unknown = events.select("item_id").distinct().join(model.items, "item_id", "left_anti")
-    items = unknown.withColumn("features", random_vector("item_id", settings.rank, settings.seed))
-    users = materialize(tilings[USER].sweep(over_old(items, ITEM), rule))
-    items = materialize(tilings[ITEM].sweep(over_old(users, USER), rule))
-    users = materialize(tilings[USER].sweep(over_old(items, ITEM), rule))
-    return FactorModel(users, items, settings.rank)
+    solved = {ITEM: unknown.withColumn("features", random_vector("item_id", settings.rank, settings.seed))}
+    with matrices[USER]:
+        for side in (USER, ITEM, USER):
+            newer, older = solved[side.other], model.factors[side.other]
+            others = newer.unionByName(older.join(newer, side.other.id, "left_anti"), allowMissingColumns=True)
+            solved[side] = materialize(matrices[side].sweep(others, rule))
+    return FactorModel(solved[USER], solved[ITEM], settings.rank)

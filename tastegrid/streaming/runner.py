@@ -10,7 +10,9 @@ from tastegrid.sources.workspace import scratch_path, scratch_scope
 
 # No event is too late to count, so state never expires. It must not live on the executors' heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -20,7 +22,9 @@ def each_event_once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def run_stream(stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None], every: str | None = None) -> None:
+def run_stream(
+    stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None], every: str | None = None
+) -> None:
     """Call `apply(rows, version)` for the new or changed rows of each micro-batch.
 
     Versions count on from `SEED_VERSION`, which is left for a table's starting content. After a stop
@@ -38,7 +42,8 @@ def run_stream(stream: DataFrame, output: str, apply: Callable[[DataFrame, int],
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    # State partitions are never coalesced, so their number should follow the cluster rather than Spark's default.
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
@@ -47,7 +52,7 @@ def run_stream(stream: DataFrame, output: str, apply: Callable[[DataFrame, int],
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -56,6 +56,6 @@ def keep_daily_top_items(feed: DataFrame, output: str, k: int = 10, every: str |
         table.upsert(best.groupBy("rating_day").agg(items.alias("items")), version)
 
     events = usable_ratings(feed).select("event_id", F.to_date(event_time()).alias("rating_day"), "item_id", "rating")
-    counted = each_event_once(events).groupBy(*entry).agg(F.count("*").alias("n_events"), F.avg("rating").alias("avg_rating"))
-    run_stream(counted, output, upsert, every)
+    by_entry = each_event_once(events).groupBy(*entry)
+    run_stream(by_entry.agg(F.count("*").alias("n_events"), F.avg("rating").alias("avg_rating")), output, upsert, every)
     return table

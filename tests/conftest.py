@@ -47,16 +47,14 @@ def empty_dir(tmp_path_factory):
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that tiny tables take the salted, sharded and sliced paths of huge ones."""
     limits = {
-        "joins.SALT_ABOVE_BYTES": -1,
+        "skew.SALT_ABOVE_BYTES": -1,
+        "skew.HOT_ROWS": 12,
         "search.SHARD_BYTES": 700,
-        "search.QUERY_BYTES_PER_GROUP": 1500,
-        "splitting.COPIES_PER_RUN": 50,
-        "sweeps.CELLS_PER_SLICE": 12,
-        "sweeps.CELLS_PER_TILE": 30,
-        "graph.EDGES_PER_GROUP": 25,
-        "neighbors.ITEMS_PER_BASKET": 6,
-        "neighbors.ITEMS_PER_BAND": 16,
-        "neighbors.COMPARISONS_PER_TASK": 200,
+        "splitting.ROWS_PER_RUN": 50,
+        "sweeps.CELLS_PER_BLOCK": 60,
+        "graph.EDGES_PER_PIECE": 100,
+        "baskets.ITEMS_PER_BASKET": 8,
+        "neighbors.MEETINGS_PER_TASK": 150,
         "neighbors.MAX_HUBS": 3,
     }
     for name, value in limits.items():

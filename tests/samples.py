@@ -83,7 +83,8 @@ def _marketplace(rng: random.Random) -> dict[str, list[tuple]]:
     feed = []
     for event_id in range(300):
         received = datetime(2024, 3, 4, 23, 50) + timedelta(minutes=15 * event_id)
-        rated = rng.choice([received, received, None, datetime(2024, 3, 5), received + timedelta(days=rng.randint(-3, 2))])
+        off_clock = received + timedelta(days=rng.randint(-3, 2))
+        rated = rng.choice([received, received, None, datetime(2024, 3, 5), off_clock])
         user = rng.choice([*users[:12], "newcomer", f"new{event_id % 7}", None])
         feed.append((event_id, user, rng.choice([*items[:14], "novelty", None]), rating(), rated, received))
     feed += [(300, "lone newcomer", "lone novelty", "5", None, datetime(2024, 3, 9)), *rng.choices(feed, k=60)]
