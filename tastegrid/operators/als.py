@@ -76,7 +76,7 @@ class TrainingSet:
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit and store a model with single-precision vectors, solving users last."""
         if not self.n_ratings:
-            factors = {side: ids.withColumn("features", F.array()) for side, ids in self._ids.items()}
+            factors = {side: ids.withColumn("features", F.lit(None)) for side, ids in self._ids.items()}
         elif self.suits_mllib:
             factors = self._fit_with_mllib(settings)
         else:

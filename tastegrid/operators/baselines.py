@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators import als
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import PAIR, Side
+from tastegrid.operators.sides import PAIR, SIDES, Side
 from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
 from tastegrid.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ class MeanPredictor:
             mean = F.lit(mean_rating(self.train)).cast("double")
             return pairs.withColumn("prediction", mean).where(mean.isNotNull())
         means = self.train.groupBy(self.side.id).agg(F.avg("rating").alias("prediction"))
-        return lookup(pairs, {self.side.id: means})
+        return lookup(pairs, {self.side.id: truly_sized(means)})
 
 
 @dataclass(frozen=True)
@@ -45,22 +45,26 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `is_cold`, `global_mean`, both biases and `prediction`. An unknown id adds nothing, so no row is lost."""
-        if self.residual:
-            rows = self.residual.predict(pairs, keep_unknown=True)
-        else:
-            rows = pairs.withColumn("prediction", F.lit(0.0))
-        biases = {side.id: table.selectExpr(side.id, f"bias {side.kind}_bias") for side, table in self.biases.items()}
-        rows = lookup(rows, biases, "left").withColumn("global_mean", F.lit(self.global_mean).cast("double"))
-        parts = rows.withColumn("is_cold", F.expr("user_bias is null or item_bias is null"))
-        return parts.fillna(0, ["user_bias", "item_bias", "prediction"]).selectExpr(
+        parts = lookup(pairs, {side.id: self._parameters(side) for side in SIDES}, "left").withColumns(
+            {
+                "is_cold": F.expr("user_bias is null or item_bias is null"),
+                "global_mean": F.lit(self.global_mean).cast("double"),
+                "interaction": self.residual.prediction() if self.residual else F.lit(0.0),
+            }
+        )
+        return parts.fillna(0, ["user_bias", "item_bias", "interaction"]).selectExpr(
             *pairs.columns,
             "is_cold",
             "global_mean",
             "user_bias",
             "item_bias",
-            "global_mean + user_bias + item_bias + prediction as prediction",
+            "global_mean + user_bias + item_bias + interaction as prediction",
         )
 
+    def _parameters(self, side: Side) -> DataFrame:
+        biases = self.biases[side].selectExpr(side.id, f"bias as {side.kind}_bias")
+        return materialize(biases.join(self.residual.vectors(side), side.id)) if self.residual else biases
+
 
 @dataclass(frozen=True)
 class _ShrunkResidual(Rule):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.errors import rmse, squared_error, where_scored
 from tastegrid.functions.hashing import pair_bucket
 from tastegrid.functions.vectors import dot
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import PAIR, Side, for_both_sides
 from tastegrid.operators.splitting import is_train, train_buckets
@@ -118,7 +118,7 @@ def cold_start_counts(ratings: DataFrame, train_percents: Sequence[int]) -> Data
     bucketed = materialize(ratings.select(*PAIR, pair_bucket().alias("bucket")))
     lowest = for_both_sides(
         ratings.sparkSession,
-        lambda side: materialize(bucketed.groupBy(side.id).agg(F.min("bucket").alias(f"{side.kind}_lowest"))),
+        lambda side: truly_sized(bucketed.groupBy(side.id).agg(F.min("bucket").alias(f"{side.kind}_lowest"))),
     )
     ever_tests = F.col("bucket") >= train_buckets(min(train_percents) / 100)
     tested = lookup(bucketed.where(ever_tests), {side.id: table for side, table in lowest.items()})

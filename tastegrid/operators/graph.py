@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import sorted_codes
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.sides import PAIR, SIDES, Side, for_both_sides
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
@@ -92,14 +92,14 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     is_weak = F.col("degree") < min_degree
     for step, side in enumerate(cycle(SIDES)):
         weak, degrees[side] = degrees[side].where(is_weak).select(side.id), degrees[side].where(~is_weak)
-        lost = lookup(pairs, {side.id: weak}, "left_semi").groupBy(side.other.id).count()
+        lost = lookup(pairs, {side.id: truly_sized(weak)}, "left_semi").groupBy(side.other.id).count()
         lowered = degrees[side.other].join(lost, side.other.id, "left")
         lowered = lowered.selectExpr(side.other.id, "degree - coalesce(count, 0) as degree")
         degrees[side.other], figures = materialize_measured(lowered, n_weak=F.count_if(is_weak))
-        if step >= _STEPS_BEFORE_CHAINS and figures["n_weak"]:
-            degrees[side.other] = _mark_doomed(pairs, degrees, side.other, min_degree, seed=step)
-        elif not figures["n_weak"]:
+        if not figures["n_weak"]:
             break
+        if step >= _STEPS_BEFORE_CHAINS:
+            degrees[side.other] = _mark_doomed(pairs, degrees, side.other, min_degree, seed=step)
     return lookup(pairs, {side.id: table.toDF(side.id, f"{side.kind}_degree") for side, table in degrees.items()})
 
 

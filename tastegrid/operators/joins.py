@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastegrid.operators.sizing import is_broadcastable
 from tastegrid.operators.skew import Salt
+from tastegrid.sources.workspace import materialize
 
 
 def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -19,3 +20,11 @@ def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "in
         salt = Salt(key) if is_broadcastable(dimension) else Salt.of(facts, key)
         joined = salt.spread(joined).join(salt.replicate(dimension), [key, *salt.columns], how).drop(*salt.columns)
     return joined
+
+
+def truly_sized(dimension: DataFrame) -> DataFrame:
+    """A filtered or aggregated dimension, stored unless it is plainly small.
+
+    Spark estimates such a table by the size of its input, and would shuffle all facts to join a few rows.
+    """
+    return dimension if is_broadcastable(dimension) else materialize(dimension)

@@ -26,8 +26,8 @@ from tastegrid.functions.arrays import (
 )
 from tastegrid.operators import baskets
 from tastegrid.operators.baskets import Fields, Meetings
-from tastegrid.operators.joins import lookup
-from tastegrid.operators.ranking import highest_first, number_rows, top_per_group
+from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, number_rows, top_per_group
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.sources.workspace import materialize, materialize_measured
 
@@ -112,7 +112,7 @@ class _CoRatings:
         activity, totals = materialize_measured(
             users.groupBy("user_id").count(), n_pairs=F.sum("count"), n_meetings=F.expr("sum(power(count, 2))")
         )
-        self._active = activity.where(f"count > {baskets.ITEMS_PER_BASKET}")
+        self._active = truly_sized(activity.where(f"count > {baskets.ITEMS_PER_BASKET}"))
         hubs = dict(self._active.orderBy(F.desc("count"), "user_id").take(MAX_HUBS))
         self._hubs = F.lit(list(hubs)).cast(f"array<{users.schema['user_id'].dataType.simpleString()}>")
         self.n_pairs = totals["n_pairs"] or 0
@@ -282,7 +282,8 @@ def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
 
     user_no, is_active = user_no[row], np.asarray(rows["is_active"])[row]
     new = np.flatnonzero(~is_active & ~is_seen)
-    kept = np.concatenate([new[best_per_run(user_no[new], score[new].round(9), new, k)], np.flatnonzero(is_active)])
+    best = new[best_per_run(user_no[new], score[new].round(TIE_DECIMALS), new, k)]
+    kept = np.concatenate([best, np.flatnonzero(is_active)])
     columns = {
         "user_id": users.take(user_no[kept]),
         "pos": np.where(is_active[kept], 0, 1 + places_in_runs(user_no[kept])).astype(np.int32),

@@ -16,9 +16,14 @@ TIE_DECIMALS = 9
 _ROW_BITS = 33
 
 
-def highest_first(score: str, decimals: int | None = TIE_DECIMALS) -> Column:
-    """A descending order of a column in which values that round to the same `decimals` tie."""
-    return F.desc(score) if decimals is None else F.expr(f"rint({score} * 1e{decimals})").desc()
+def rounded(score: str, decimals: int | None = TIE_DECIMALS) -> str:
+    """SQL for a sort key under which scores tie that round to the same `decimals`. Far cheaper than `round`."""
+    return score if decimals is None else f"rint({score} * 1e{decimals})"
+
+
+def highest_first(score: str) -> Column:
+    """A descending order of computed scores."""
+    return F.expr(rounded(score)).desc()
 
 
 def top_per_group(rows: DataFrame, group: Columns, order: Columns, k: int, position: str = "pos") -> DataFrame:

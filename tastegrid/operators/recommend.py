@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import dot, norm
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.ranking import Columns, highest_first, number_rows, top_per_group
 from tastegrid.operators.scoring import TopK
@@ -82,7 +82,7 @@ def drop_seen(lists: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFr
     Few items make any list, so most seen pairs are set aside before they are shuffled.
     """
     listed = materialize(lists.withColumnRenamed("pos", "model_pos"))
-    relevant = lookup(seen.select(*PAIR), {"item_id": materialize(listed.select("item_id").distinct())}, "left_semi")
+    relevant = lookup(seen.select(*PAIR), {"item_id": truly_sized(listed.select("item_id").distinct())}, "left_semi")
     unseen = listed.join(relevant.distinct(), PAIR, "left_anti")
     closed_up = top_per_group(unseen, ["user_id"], ["model_pos"], k)
     return closed_up.select("user_id", "pos", "item_id", "score", "model_pos")
@@ -91,7 +91,7 @@ def drop_seen(lists: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFr
 def with_product_names(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `product_name`, the smallest of the item's names. A missing or repeated entry drops or doubles no row."""
     names = catalog.groupBy("item_id").agg(F.min("product_name").alias("product_name"))
-    return lookup(lists, {"item_id": names}, "left")
+    return lookup(lists, {"item_id": truly_sized(names)}, "left")
 
 
 def first_unseen(ratings: DataFrame, candidates: DataFrame, order: Columns, k: int = LIST_LENGTH) -> DataFrame:

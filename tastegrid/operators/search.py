@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import norm
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.ranking import highest_first, number_rows, top_per_group
+from tastegrid.operators.ranking import number_rows, rounded
 from tastegrid.operators.scoring import ROUNDING_MARGIN, Shard, TopK
 from tastegrid.operators.sizing import by_piece, compute_partitions, deal_out, piece_count, piece_of
 from tastegrid.sources.workspace import materialize, materialize_measured
@@ -73,11 +73,10 @@ def search_shards(probes: DataFrame, entries: DataFrame, top: TopK) -> DataFrame
 
 
 def merge_matches(partial: DataFrame, top: TopK) -> DataFrame:
-    """Merge each query's partial lists, over different entries, into one."""
-    order = [highest_first("score", top.decimals), "id"]
-    best = top_per_group(partial.select("query", F.inline_outer("matches")), ["query"], order, top.k)
-    listed = "sort_array(collect_list(struct(pos, struct(id, score) as entry)) filter (where id is not null)).entry"
-    return best.groupBy("query").agg(F.expr(listed).alias("matches"))
+    """Merge each query's partial lists, at most `k` entries from each shard, into one."""
+    sortable = f"transform(matches, m -> struct(-{rounded('m.score', top.decimals)} as shortfall, m as entry))"
+    merged = f"slice(sort_array(flatten(collect_list({sortable}))), 1, {top.k}).entry"
+    return partial.groupBy("query").agg(F.expr(merged).alias("matches"))
 
 
 def flatten_matches(nested: DataFrame, query: str, entry: str, score: str = "score") -> DataFrame:

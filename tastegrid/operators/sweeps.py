@@ -92,15 +92,15 @@ class BlockedRatings:
         self._n_blocks = piece_count(cells.sparkSession, cells.count(), CELLS_PER_BLOCK)
         heated = _with_heat(cells)
         self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
-        self._blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
+        self.blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
 
     def __enter__(self) -> "BlockedRatings":
         stored = for_both_sides(self._cells.sparkSession, lambda side: materialize(self._unplaced[side]))
-        self._blocks = {side: self._place(blocks).persist() for side, blocks in stored.items()}
+        self.blocks = {side: self._place(blocks).persist() for side, blocks in stored.items()}
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in self._blocks.values():
+        for blocks in self.blocks.values():
             blocks.unpersist()
 
     def sweep(self, vectors: DataFrame, *rules: Rule) -> DataFrame:
@@ -167,7 +167,7 @@ class BlockedRatings:
                 return pa.table(block.mail(vectors, next_rule, precision), schema=schema)
             return pa.table([block.ids, block.n_ratings, arrays.to_vectors(vectors)], schema=schema)
 
-        blocks = self._blocks[side].groupBy("block_no")
+        blocks = self.blocks[side].groupBy("block_no")
         return blocks.cogroup(by_piece(inbox, "to_block", self._n_blocks)).applyInArrow(run, from_arrow_schema(schema))
 
 

@@ -72,7 +72,8 @@ def retrain_and_promote(
     split = materialize(split_by_pair(complete_ratings(load(spark, data_dir, SHOP_RATINGS))))
     training = als.TrainingSet(split.where(is_train()))
     saved, new = load_saved_model(spark, data_dir), training.fit(settings)
-    compared = new.predict(saved.predict(split.where(~is_train())).withColumnRenamed("prediction", "saved_prediction"))
+    by_saved = saved.predict(split.where(~is_train())).withColumnRenamed("prediction", "saved_prediction")
+    compared = new.predict(materialize(by_saved))
     errors = compared.agg(F.count("*"), rmse(F.col("saved_prediction")), rmse(F.col("prediction")))
     n_compared, saved_rmse, new_rmse = errors.first()
     promoted = n_compared > 0 and new_rmse < saved_rmse

@@ -9,7 +9,7 @@ from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.cleaning import complete_ratings, has_both_ids, usable_ratings
 from tastegrid.operators.evaluation import rating_error
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.least_squares import ExplicitRatings, solve_side
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.ranking import TIE_DECIMALS
@@ -102,7 +102,7 @@ def model_at(table: KeyedTable, rank: int, version: int | None = None) -> Factor
 
 def _ratings_of_touched(ratings: DataFrame, arrived: DataFrame, side: Side) -> DataFrame:
     """All ratings of those users or items that occur in the arrived rows."""
-    touched = materialize(arrived.select(side.id).distinct())
+    touched = truly_sized(arrived.select(side.id).distinct())
     return materialize(lookup(ratings, {side.id: touched}, "left_semi"))
 
 

@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tastegrid.session import build_session
+from tastegrid.sources import files
 from tests.samples import write_awkward_folder, write_folder
 
 
@@ -45,7 +47,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Shrink every size limit, so that tiny tables take the salted, sharded and sliced paths of huge ones."""
+    """Shrink every size limit, so that tiny tables take the salted, sharded and split paths of huge ones."""
     limits = {
         "skew.SALT_ABOVE_BYTES": -1,
         "skew.HOT_ROWS": 12,
@@ -62,3 +64,29 @@ def as_if_huge(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["as_is", "as_if_huge"])
+def at_any_size(request):
+    """Run a test on the paths for small tables and on those for huge ones."""
+    if request.param == "as_if_huge":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Inside the returned context, a job is cut off just before it marks the named output as finished."""
+    create_text = files.create_text
+
+    @contextmanager
+    def stopping(marker: str):
+        def create_unless_named(session, location, text):
+            if location.endswith(f"{marker}.json"):
+                raise InterruptedError("stopped by the test")
+            create_text(session, location, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "create_text", create_unless_named)
+            yield
+
+    return stopping

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tastegrid.operators.model import FactorModel
+from tastegrid.operators.sides import stack_sides
 from tests.samples import SCHEMAS, read_table
 
 
@@ -89,9 +91,14 @@ def vectors(data_dir: str, table: str) -> dict:
     return {key: np.array(features) for key, features in read_table(data_dir, table)}
 
 
+def text_hash(text: str) -> str:
+    """The hex MD5 of a text."""
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def pair_hash(user, item) -> str:
     """The hex digest that decides a pair's side or fold."""
-    return hashlib.md5(f"{user}:{item}:42".encode()).hexdigest()
+    return text_hash(f"{user}:{item}:42")
 
 
 def split_pairs(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -129,6 +136,47 @@ def solve_ridge(rows: list[tuple], others: dict, regularization: float = 0.1) ->
     return solved
 
 
+def factors_by_kind(stacked: DataFrame) -> list[dict]:
+    """The user vectors and the item vectors of rows that start with `kind` and the id."""
+    rows = stacked.collect()
+    by_kind = grouped((row.kind == "user", (row[1], np.array(row.features))) for row in rows)
+    assert len({row[:2] for row in rows}) == len(rows)
+    return [dict(by_kind[True]), dict(by_kind[False])]
+
+
+def factors_of(model: FactorModel) -> list[dict]:
+    """The user vectors and the item vectors of a model."""
+    return factors_by_kind(stack_sides(model.factors))
+
+
+def assert_same_vectors(actual: dict, expected: dict, tolerance: float = 1e-9) -> None:
+    """Both have the same ids, with vectors that agree within the tolerance."""
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=tolerance)
+
+
+def best_lists(users: dict, items: dict, k: int = 3, seen: Iterable[tuple] = (), decimals: int = 12) -> list[tuple]:
+    """Every user's (user, position, item, score) rows, by scoring all pairs that are not the start of a seen row."""
+    seen = {tuple(row[:2]) for row in seen}
+    rows = []
+    for user, vector in users.items():
+        scores = {item: math.fsum(vector * other) for item, other in items.items() if (user, item) not in seen}
+        best = sorted(scores, key=lambda item: (-round(scores[item], decimals), item))[:k]
+        rows += [(user, pos, item, scores[item]) for pos, item in enumerate(best, start=1)]
+    return rows
+
+
+def model_error(rows: list[tuple], users: dict, items: dict) -> float:
+    """The root mean squared error over the rows whose ids both have a vector."""
+    known = [row for row in rows if row[0] in users and row[1] in items]
+    return root_mean_square(rating - users[user] @ items[item] for user, item, rating in known)
+
+
+def spread(rows: list[tuple]) -> float:
+    """The standard deviation of the rows' ratings."""
+    return float(np.std([row[2] for row in rows]))
+
+
 def root_mean_square(values: Iterable[float]) -> float:
     """The square root of the mean square."""
     return math.sqrt(np.mean(np.square(list(values))))
