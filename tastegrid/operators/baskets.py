@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import from_parcels, ranges, run_starts, sorted_codes, to_parcels, to_records
+from tastegrid.functions.arrays import (
+    ArrowColumn,
+    from_parcels,
+    positions_in,
+    ranges,
+    run_starts,
+    sorted_codes,
+    to_parcels,
+    to_records,
+)
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sizing import by_piece, piece_of
 
@@ -24,10 +33,10 @@ _PARCELS_SCHEMA = "task int, anchors binary, anchor_counts binary, partners bina
 
 @dataclass(frozen=True)
 class Fields:
-    """The number columns that travel with an anchor and with a partner."""
+    """The names and NumPy types of the columns that travel with an anchor and with a partner, `item_no` among them."""
 
-    anchor: np.dtype
-    partner: np.dtype
+    anchor: list[tuple[str, type]]
+    partner: list[tuple[str, type]]
 
 
 def in_one_basket(rows: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def deliver(rows: DataFrame, fields: Fields, n_tasks: int) -> GroupedData:
 
     The rows have `user_id`, `basket_no`, `is_anchor`, `is_partner`, `task` and the fields.
     """
-    columns = {"user_id", "basket_no", "is_anchor", "is_partner", "task", *fields.anchor.names, *fields.partner.names}
+    columns = {"user_id", "basket_no", "is_anchor", "is_partner", "task", *dict(fields.anchor), *dict(fields.partner)}
     pieces = rows.select(*sorted(columns), piece_of(n_tasks, "user_id", "basket_no").alias("piece"))
     parcels = by_piece(pieces, "piece", n_tasks).applyInArrow(lambda piece: _pack(piece, fields), _PARCELS_SCHEMA)
     return by_piece(parcels, "task", n_tasks)
@@ -102,9 +111,9 @@ class Meetings:
         basket = np.repeat(np.arange(len(sizes)), from_parcels(parcels["anchor_counts"], np.int64))[by_item]
         self._basket_start, self._basket_size = (np.cumsum(sizes) - sizes)[basket], sizes[basket]
         self.anchors, self.partners = anchors.take(by_item), from_parcels(parcels["partners"], fields.partner)
-        self.anchor_items, self._anchor_code = _distinct_items(self.anchors)
-        self.partner_items, self._partner_code = _distinct_items(self.partners)
-        self._partner_bits = len(self.partner_items).bit_length()
+        self._anchor_items, self._anchor_code = _distinct_items(self.anchors)
+        self._partner_items, self._partner_code = _distinct_items(self.partners)
+        self._partner_bits = len(self._partner_items).bit_length()
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """All meetings as anchor position, partner position and `pair`, a few whole items at a time."""
@@ -113,16 +122,17 @@ class Meetings:
         for run in np.split(np.arange(len(self.anchors)), firsts[run_starts(meetings_before // _MEETINGS_PER_RUN)][1:]):
             anchor = np.repeat(run, self._basket_size[run])
             partner = ranges(self._basket_start[run], self._basket_size[run])
-            yield anchor, partner, self.pair_of(self._anchor_code[anchor], self._partner_code[partner])
+            yield anchor, partner, self._anchor_code[anchor] << self._partner_bits | self._partner_code[partner]
 
-    def pair_of(self, anchor_code: np.ndarray, partner_code: np.ndarray) -> np.ndarray:
-        """The `pair` of positions in `anchor_items` and `partner_items`."""
-        return anchor_code << self._partner_bits | partner_code
+    def pair_of(self, item_no: ArrowColumn, other_no: ArrowColumn) -> np.ndarray:
+        """The `pair` of an anchor's and a partner's item number; negative if this task lacks either."""
+        anchor_code = positions_in(item_no, pa.array(self._anchor_items["item_no"]))
+        return anchor_code << self._partner_bits | positions_in(other_no, pa.array(self._partner_items["item_no"]))
 
     def items_of(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The anchor's and the partner's item of each `pair`."""
         partner_code = pair & ((1 << self._partner_bits) - 1)
-        return self.anchor_items.take(pair >> self._partner_bits), self.partner_items.take(partner_code)
+        return self._anchor_items.take(pair >> self._partner_bits), self._partner_items.take(partner_code)
 
 
 def _distinct_items(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

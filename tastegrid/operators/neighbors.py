@@ -1,44 +1,23 @@
-"""Item-to-item collaborative filtering by shared raters (Jaccard similarity), exact for every user and item.
-
-A task owns some items, counts what they share with the other items in their raters' `baskets`, and returns
-only the best. Two things keep that work bounded:
-
-- An item with too many raters for one task is shared by several, which return counts for Spark to add.
-- The most active users, the *hubs*, are not counted pair by pair. Every item carries one bit per hub,
-  so the hubs that two items share are a bitwise and.
-"""
-
-from collections.abc import Callable
+"""Item-to-item collaborative filtering: neighbors by shared raters, and what they recommend and predict."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import (
-    best_per_run,
-    flat_values,
-    list_owners,
-    places_in_runs,
-    positions_in,
-    run_starts,
-    sorted_codes,
-)
-from tastegrid.operators import baskets
+from tastegrid.functions import arrays
 from tastegrid.operators.baskets import Fields, Meetings
-from tastegrid.operators.joins import lookup, truly_sized
-from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, number_rows, top_per_group
+from tastegrid.operators.co_ratings import ITEM_FIELDS, CoRatings, finish_lists, jaccard
+from tastegrid.operators.joins import lookup
+from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, top_per_group
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
-from tastegrid.sources.workspace import materialize, materialize_measured
+from tastegrid.sources.workspace import materialize
 
-MEETINGS_PER_TASK = 6_000_000
-MAX_HUBS = 63
+OFFERS_PER_TASK = 2_000_000
 
-_ITEM = [("item_no", np.int64), ("n_users", np.int64), ("hubs", np.int64)]
-_COUNTING = Fields(np.dtype([*_ITEM, ("is_counted", bool), ("is_shared", bool)], align=True), np.dtype(_ITEM))
 _PREDICTING = Fields(
-    np.dtype([*_ITEM, ("ask_no", np.int64), ("is_counted", bool), ("is_active", bool)], align=True),
-    np.dtype([*_ITEM, ("deviation", np.float64)]),
+    anchor=[*ITEM_FIELDS, ("ask_no", np.int64), ("is_counted", bool), ("is_active", bool)],
+    partner=[*ITEM_FIELDS, ("deviation", np.float64)],
 )
 
 
@@ -47,30 +26,37 @@ def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
 
     Returns `item_id`, `pos`, `other_id`, `n_shared` and `similarity`; ties go to the smaller id.
     """
-    matrix = _CoRatings(pairs)
-    named = lookup(_closest_items(matrix, k), {"item_no": matrix.ids, "other_no": matrix.other_ids})
+    matrix = CoRatings(pairs)
+    ids = matrix.items.select("item_no", "item_id")
+    named = lookup(matrix.closest_items(k), {"item_no": ids, "other_no": ids.toDF("other_no", "other_id")})
     return named.select("item_id", "pos", "other_id", "n_shared", "similarity")
 
 
 def recommend_from_neighbors(pairs: DataFrame, n_neighbors: int, k: int) -> DataFrame:
-    """Each user's `k` best new items, scored by their summed similarity as neighbors of the user's items."""
-    matrix = _CoRatings(pairs)
-    by_item = _closest_items(matrix, n_neighbors).groupBy("item_no")
-    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers")).join(matrix.ids, "item_no")
+    """Each user's `k` best new items, from stored distinct pairs.
+
+    Every item of a user offers its `n_neighbors` closest items, and a candidate's score is the sum of its offers.
+    """
+    matrix = CoRatings(pairs)
+    ids = matrix.items.select("item_no", "item_id")
+    by_item = matrix.closest_items(n_neighbors).groupBy("item_no")
+    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers")).join(ids, "item_no")
     offers = materialize(offers.select("item_id", "item_no", "offers.other_no", "offers.similarity"))
 
-    n_pieces = piece_count(pairs.sparkSession, 2 * n_neighbors * matrix.n_pairs, MEETINGS_PER_TASK)
-    piece = piece_of(n_pieces, "user_id", F.when(F.col("is_active"), F.col("item_no"))).alias("piece")
+    # All rows of an ordinary user meet in one task; those of an active user are spread by item.
+    n_pieces = piece_count(pairs.sparkSession, n_neighbors * matrix.n_pairs, OFFERS_PER_TASK)
+    piece = piece_of(n_pieces, "user_id", F.expr("if(is_active, item_no, null)")).alias("piece")
     offered = lookup(matrix.pairs, {"item_id": offers})
     offered = offered.select(piece, "user_id", "is_active", "item_no", "other_no", "similarity")
     schema = f"{pairs.select('user_id').schema.toDDL()}, pos int, item_no bigint, score double, is_seen boolean"
     candidates = by_piece(offered, "piece", n_pieces).applyInArrow(lambda rows: _sum_offers(rows, k), schema)
 
     def merge(parts: DataFrame) -> DataFrame:
-        added = parts.groupBy("user_id", "item_no").agg(F.expr("sum(score) score"), F.expr("bool_or(is_seen) is_seen"))
+        by_candidate = parts.groupBy("user_id", "item_no")
+        added = by_candidate.agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
         return top_per_group(added.where("not is_seen"), ["user_id"], [highest_first("score"), "item_no"], k)
 
-    return lookup(_finish(candidates, merge), {"item_no": matrix.ids}).select("user_id", "pos", "item_id", "score")
+    return lookup(finish_lists(candidates, merge), {"item_no": ids}).select("user_id", "pos", "item_id", "score")
 
 
 def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -79,14 +65,16 @@ def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataF
     A prediction is the item's mean plus the similarity-weighted mean of the user's deviations from the
     item means on the `k` most similar other items that the user rated.
     """
-    wanted = materialize(wanted.withColumn("ask_no", F.monotonically_increasing_id()))
-    matrix = _CoRatings(train, F.avg("rating").alias("item_mean"), also_active_in=wanted)
-    rated = matrix.links.selectExpr("*", "rating - item_mean as deviation", "-1L as ask_no", "true as is_partner")
-    asks = matrix.link(wanted).selectExpr("*", "0D as deviation", "false as is_partner", "true as is_anchor")
+    asks = materialize(wanted.withColumn("ask_no", F.monotonically_increasing_id()))
+    matrix = CoRatings(train, F.avg("rating").alias("item_mean"), asks=asks)
     # A task counts the raters of its own items itself; those of shared items are counted first and handed in.
-    counting = rated.withColumn("is_anchor", F.expr("is_counted and not is_shared"))
-    rows = counting.unionByName(asks.withColumn("is_counted", F.lit(False)), allowMissingColumns=True)
-    tasks = matrix.deliver(rows, _PREDICTING).cogroup(_counts_of_shared_items(matrix))
+    rated = matrix.links.selectExpr(
+        "*", "is_counted and not is_shared as is_anchor", "true as is_partner", "rating - item_mean as deviation"
+    )
+    asking = matrix.link(asks).drop("is_counted")
+    asking = asking.selectExpr("*", "true as is_anchor", "false as is_partner", "false as is_counted")
+    links = rated.unionByName(asking, allowMissingColumns=True).fillna(0, ["ask_no", "deviation"])
+    tasks = matrix.deliver(links, _PREDICTING).cogroup(matrix.counts_of_shared_items())
     closest = tasks.applyInArrow(
         lambda parcels, handed: _closest_rated(Meetings(parcels, _PREDICTING), handed, k),
         "ask_no bigint, other_no bigint, n_neighbors bigint, similarity double, shift double",
@@ -94,168 +82,59 @@ def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataF
 
     best = top_per_group(closest, ["ask_no"], [F.desc("similarity"), "other_no"], k).groupBy("ask_no")
     shifts = best.agg(F.expr("int(sum(n_neighbors)) as n_neighbors"), F.expr("sum(shift) / sum(similarity) as shift"))
-    known = lookup(wanted, {"item_id": matrix.items.select("item_id", "item_mean")})
+    known = lookup(asks, {"item_id": matrix.items.select("item_id", "item_mean")})
     predicted = known.join(shifts, "ask_no", "left").fillna(0, ["n_neighbors", "shift"])
-    return predicted.selectExpr(*wanted.drop("ask_no").columns, "n_neighbors", "item_mean + shift as prediction")
-
-
-class _CoRatings:
-    """Distinct pairs, with what their users and items need in order to meet in tasks of bounded work.
-
-    Items get an `item_no` in id order, `n_users`, the bits of their `hubs`, and `n_shares`, the tasks that
-    share them. A user `is_active` with more pairs than a basket holds, and has a `hub_bit` or 0.
-    """
-
-    def __init__(self, pairs: DataFrame, *item_figures: Column, also_active_in: DataFrame | None = None):
-        users = pairs.select("user_id")
-        users = users if also_active_in is None else users.union(also_active_in.select("user_id"))
-        activity, totals = materialize_measured(
-            users.groupBy("user_id").count(), n_pairs=F.sum("count"), n_meetings=F.expr("sum(power(count, 2))")
-        )
-        self._active = truly_sized(activity.where(f"count > {baskets.ITEMS_PER_BASKET}"))
-        hubs = dict(self._active.orderBy(F.desc("count"), "user_id").take(MAX_HUBS))
-        self._hubs = F.lit(list(hubs)).cast(f"array<{users.schema['user_id'].dataType.simpleString()}>")
-        self.n_pairs = totals["n_pairs"] or 0
-        n_meetings = totals["n_meetings"] or 0
-        if also_active_in is None:
-            n_meetings -= sum(count * (count - baskets.ITEMS_PER_BASKET) for count in hubs.values())
-        self.n_tasks = piece_count(pairs.sparkSession, n_meetings, MEETINGS_PER_TASK)
-
-        self.pairs = self._describe_users(pairs)
-        described = self.pairs.groupBy("item_id").agg(
-            F.count("*").alias("n_users"),
-            F.bit_or("hub_bit").alias("hubs"),
-            F.ceil(F.sum("most_partners") / MEETINGS_PER_TASK).alias("n_shares"),
-            *item_figures,
-        )
-        self.items = number_rows(described, ["item_id"], "item_no")
-        self.ids = self.items.select("item_no", "item_id")
-        self.other_ids = self.ids.toDF("other_no", "other_id")
-        self.links = self.link(pairs)
-
-    def link(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of known items, with the descriptions of both ends. A pair `is_counted` unless it is a hub's."""
-        linked = lookup(self._describe_users(pairs), {"item_id": self.items})
-        return linked.selectExpr("*", "hub_bit = 0 as is_counted", "n_shares > 1 as is_shared")
-
-    def task_of(self, share_no: Column) -> Column:
-        """The task that holds a share of an item."""
-        return piece_of(self.n_tasks, "item_no", share_no)
-
-    def deliver(self, rows: DataFrame, fields: Fields) -> GroupedData:
-        """Let linked rows with `is_anchor` and `is_partner` meet in the tasks of the anchors' items."""
-        ordinary, active = rows.where("not is_active"), materialize(rows.where("is_active"))
-        in_baskets = baskets.in_one_basket(ordinary).unionByName(baskets.in_basket_grid(active))
-        share_no = F.pmod(F.xxhash64("user_id", "basket_no"), F.col("n_shares"))
-        return baskets.deliver(in_baskets.withColumn("task", self.task_of(share_no)), fields, self.n_tasks)
-
-    def _describe_users(self, pairs: DataFrame) -> DataFrame:
-        rows = lookup(pairs, {"user_id": self._active}, "left").withColumn("is_active", F.col("count").isNotNull())
-        rows = rows.withColumn("hub_no", F.when(F.col("is_active"), F.array_position(self._hubs, F.col("user_id"))))
-        return rows.selectExpr(
-            *pairs.columns,
-            "is_active",
-            "if(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0) as hub_bit",
-            f"if(hub_no = 0, count, {baskets.ITEMS_PER_BASKET}) as most_partners",
-        )
-
+    return predicted.selectExpr(*wanted.columns, "n_neighbors", "item_mean + shift as prediction")
 
-def _closest_items(matrix: _CoRatings, k: int) -> DataFrame:
-    """`co_rated_neighbors` by `item_no` and `other_no`."""
-    # Take two items that share only hubs, and the last hub among these. Any item of that hub with the same
-    # earlier hubs and fewer raters is at least as close. So of a hub's items, only the k + 1 rarest of each
-    # such class need to be partners.
-    hub_class = ["hub_bit", F.expr("hubs & (hub_bit - 1)")]
-    of_hubs = matrix.links.where("is_active and not is_counted")
-    rarest = top_per_group(of_hubs, hub_class, ["n_users", "item_no"], k + 1).drop("pos")
-    rarest = rarest.withColumns({"is_active": F.lit(True), "is_anchor": F.lit(False), "is_partner": F.lit(True)})
-    rows = matrix.links.selectExpr("*", "true as is_anchor", "is_counted as is_partner").unionByName(rarest)
 
-    def merge(parts: DataFrame) -> DataFrame:
-        added = parts.groupBy("item_no", "other_no", "n_hubs", "n_both").agg(F.sum("n_direct").alias("n_direct"))
-        return top_per_group(added, ["item_no"], [similarity.desc(), "other_no"], k)
-
-    n_shared = F.col("n_direct") + F.col("n_hubs")
-    similarity = n_shared / (F.col("n_both") - n_shared)
-    return _finish(_count(matrix, rows, k), merge).withColumns({"n_shared": n_shared, "similarity": similarity})
-
-
-def _counts_of_shared_items(matrix: _CoRatings) -> GroupedData:
-    """By task, the complete `n_direct` between each shared item that it holds and every other item."""
-    shared = matrix.items.where("n_shares > 1").select("item_no", "n_shares")
-    links = matrix.links.limit(0) if shared.isEmpty() else matrix.links.where("is_counted")
-    parts = _count(matrix, links.selectExpr("*", "is_shared as is_anchor", "true as is_partner"), 1)
-    counts = materialize(parts.groupBy("item_no", "other_no").agg(F.sum("n_direct").alias("n_direct")))
-    copies = lookup(counts, {"item_no": shared}).selectExpr("*", "explode(sequence(0, n_shares - 1)) as share_no")
-    return by_piece(copies.withColumn("task", matrix.task_of(F.col("share_no"))), "task", matrix.n_tasks)
-
-
-def _count(matrix: _CoRatings, rows: DataFrame, k: int) -> DataFrame:
-    """For items that meet: shared raters who are not hubs (`n_direct`), shared hubs, and both items' raters added."""
-    return matrix.deliver(rows, _COUNTING).applyInArrow(
-        lambda parcels: _count_meetings(Meetings(parcels, _COUNTING), k),
-        "item_no bigint, pos int, other_no bigint, n_direct bigint, n_hubs bigint, n_both bigint",
-    )
-
-
-def _finish(found: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows with a `pos` from 1 are final. Those with 0 are parts of a group that several tasks shared."""
-    stored = materialize(found)
-    return stored.where("pos > 0").unionByName(merge(stored.where("pos = 0")))
-
-
-def _jaccard(item: np.ndarray, other: np.ndarray, n_direct: np.ndarray) -> np.ndarray:
-    """The similarity of items, or 0 for an item and itself."""
-    n_shared = (n_direct + np.bitwise_count(item["hubs"] & other["hubs"])) * (item["item_no"] != other["item_no"])
-    return n_shared / (item["n_users"] + other["n_users"] - n_shared)
+def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
+    """The `k` best new items of each user who is wholly in this task, and all sums of an active one."""
+    users, user_no = arrays.sorted_codes(rows["user_id"])
+    # A rated item joins its own user's offers without a similarity, which marks it as seen.
+    row = np.concatenate([arrays.list_owners(rows["other_no"]), np.arange(len(rows))])
+    item_no = np.concatenate([arrays.flat_values(rows["other_no"]), rows["item_no"]])
+    similarity = np.concatenate([arrays.flat_values(rows["similarity"]), np.zeros(len(rows))])
 
+    candidate = user_no[row] * (item_no.max() + 1) + item_no
+    order = np.argsort(candidate)
+    starts, similarity = arrays.run_starts(candidate[order]), similarity[order]
+    score, is_seen = np.add.reduceat(similarity, starts), np.minimum.reduceat(similarity, starts) == 0
+    row, item_no = row[order[starts]], item_no[order[starts]]
 
-def _count_meetings(meetings: Meetings, k: int) -> pa.Table:
-    """The `k` closest items of each item that is wholly in this task, and all counts of a shared one."""
-    found = []
-    for anchor, _, pair in meetings.runs():
-        # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
-        marked = np.sort(pair << 1 | meetings.anchors["is_counted"][anchor])
-        starts = run_starts(marked >> 1)
-        item, other = meetings.items_of(marked[starts] >> 1)
-        n_direct = np.add.reduceat(marked & 1, starts)
-        similarity = _jaccard(item, other, n_direct)
-        whole = np.flatnonzero(~item["is_shared"] & (similarity > 0))
-        best = whole[best_per_run(item["item_no"][whole], similarity[whole], whole, k)]
-        kept = np.concatenate([best, np.flatnonzero(item["is_shared"] & (similarity > 0))])
-        item, other = item[kept], other[kept]
-        columns = {
-            "item_no": item["item_no"],
-            "pos": np.where(item["is_shared"], 0, 1 + places_in_runs(item["item_no"])).astype(np.int32),
-            "other_no": other["item_no"],
-            "n_direct": n_direct[kept],
-            "n_hubs": np.bitwise_count(item["hubs"] & other["hubs"]).astype(np.int64),
-            "n_both": item["n_users"] + other["n_users"],
-        }
-        found.append(pa.table(columns))
-    return pa.concat_tables(found).combine_chunks()
+    user_no, is_active = user_no[row], np.asarray(rows["is_active"])[row]
+    new = np.flatnonzero(~is_active & ~is_seen)
+    best = new[arrays.best_per_run(user_no[new], score[new].round(TIE_DECIMALS), new, k)]
+    kept = np.concatenate([best, np.flatnonzero(is_active)])
+    columns = {
+        "user_id": users.take(user_no[kept]),
+        "pos": np.where(is_active[kept], 0, 1 + arrays.places_in_runs(user_no[kept])).astype(np.int32),
+        "item_no": item_no[kept],
+        "score": score[kept],
+        "is_seen": is_seen[kept],
+    }
+    return pa.table(columns)
 
 
 def _closest_rated(meetings: Meetings, handed: pa.Table, k: int) -> pa.Table:
     """For every ask, sums over its `k` closest partners; for an active user, whose baskets are many, a row each."""
-    anchor_code = positions_in(handed["item_no"], pa.array(meetings.anchor_items["item_no"]))
-    partner_code = positions_in(handed["other_no"], pa.array(meetings.partner_items["item_no"]))
-    handed_pairs = meetings.pair_of(anchor_code, partner_code)
+    handed_pairs = meetings.pair_of(handed["item_no"], handed["other_no"])
     order = np.argsort(handed_pairs)
     handed_pairs, handed_before = handed_pairs[order], np.append(0, np.cumsum(np.asarray(handed["n_direct"])[order]))
 
     found = []
     for anchor, partner, pair in meetings.runs():
-        is_counted = meetings.anchors["is_counted"][anchor]
-        counted, anchor, partner = np.sort(pair[is_counted]), anchor[~is_counted], partner[~is_counted]
-        asked, asked_no = np.unique_inverse(pair[~is_counted])
+        is_ask = ~meetings.anchors["is_counted"][anchor]
+        counted, anchor, partner = np.sort(pair[~is_ask]), anchor[is_ask], partner[is_ask]
+        asked, asked_no = np.unique_inverse(pair[is_ask])
+        # A pair's count is what was counted or handed in below the next pair number, less what lies below its own.
         bounds = np.stack([asked, asked + 1])
-        n_direct = np.diff(counted.searchsorted(bounds) + handed_before[handed_pairs.searchsorted(bounds)], axis=0)[0]
-        similarity = _jaccard(*meetings.items_of(asked), n_direct)[asked_no]
-        best = best_per_run(anchor, similarity, asked_no, k)
+        below, below_next = counted.searchsorted(bounds) + handed_before[handed_pairs.searchsorted(bounds)]
+        similarity = jaccard(*meetings.items_of(asked), below_next - below)[asked_no]
+
+        best = arrays.best_per_run(anchor, similarity, asked_no, k)
         best = best[similarity[best] > 0]
         ask, neighbor, similarity = meetings.anchors[anchor[best]], meetings.partners[partner[best]], similarity[best]
-        starts = np.flatnonzero(ask["is_active"] | (places_in_runs(anchor[best]) == 0))
+        starts = np.flatnonzero(ask["is_active"] | (arrays.places_in_runs(anchor[best]) == 0))
         columns = {
             "ask_no": ask["ask_no"][starts],
             "other_no": neighbor["item_no"][starts],
@@ -265,30 +144,3 @@ def _closest_rated(meetings: Meetings, handed: pa.Table, k: int) -> pa.Table:
         }
         found.append(pa.table(columns))
     return pa.concat_tables(found).combine_chunks()
-
-
-def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
-    """The `k` best new items of each user who is wholly in this task, and all sums of an active one."""
-    users, user_no = sorted_codes(rows["user_id"])
-    # A rated item joins its own user's offers without a similarity, which marks it as seen.
-    row = np.concatenate([list_owners(rows["other_no"]), np.arange(len(rows))])
-    item_no = np.concatenate([flat_values(rows["other_no"]), rows["item_no"]])
-    similarity = np.concatenate([flat_values(rows["similarity"]), np.zeros(len(rows))])
-    candidate = user_no[row] * (item_no.max() + 1) + item_no
-    order = np.argsort(candidate)
-    starts = run_starts(candidate[order])
-    score, is_seen = np.add.reduceat(similarity[order], starts), np.minimum.reduceat(similarity[order], starts) == 0
-    row, item_no = row[order[starts]], item_no[order[starts]]
-
-    user_no, is_active = user_no[row], np.asarray(rows["is_active"])[row]
-    new = np.flatnonzero(~is_active & ~is_seen)
-    best = new[best_per_run(user_no[new], score[new].round(TIE_DECIMALS), new, k)]
-    kept = np.concatenate([best, np.flatnonzero(is_active)])
-    columns = {
-        "user_id": users.take(user_no[kept]),
-        "pos": np.where(is_active[kept], 0, 1 + places_in_runs(user_no[kept])).astype(np.int32),
-        "item_no": item_no[kept],
-        "score": score[kept],
-        "is_seen": is_seen[kept],
-    }
-    return pa.table(columns)

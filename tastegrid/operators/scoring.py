@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 
 from tastegrid.functions.arrays import list_owners, places_in_runs, positions_in, to_lists, to_matrix
 
-_QUERIES_PER_RUN = 1024
+# Sizes that keep the working set in the processor's cache.
+_PLACES_PER_RUN = 3072
 _SCORES_PER_STEP = 1 << 18
 # Far more than rounding can move a dot product, relative to the vectors' lengths.
 ROUNDING_MARGIN = 1e-12
@@ -57,8 +58,9 @@ class Shard:
         bars = np.asarray(queries["bar"]).copy() if "bar" in queries.column_names else np.full(len(vectors), -np.inf)
         barred_query, barred_entry = self._exclusions(queries)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start in range(0, len(vectors), _QUERIES_PER_RUN):
-            run = slice(start, start + _QUERIES_PER_RUN)
+        run_length = max(1, _PLACES_PER_RUN // self._top.k)
+        for start in range(0, len(vectors), run_length):
+            run = slice(start, start + run_length)
             barred = slice(*np.searchsorted(barred_query, [run.start, run.stop]))
             exclusions = barred_query[barred] - start, barred_entry[barred]
             query, entry, score = self._search(vectors[run], bars[run], *exclusions)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import divided, norm
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.scoring import TopK
 from tastegrid.operators.search import merge_matches, search_shards, top_matches
@@ -32,18 +33,20 @@ def approximate_nearest(vectors: DataFrame, rank: int, k: int, n_probes: int = 8
     Up to sqrt(n) of the vectors become centers, every vector lives in the cell of its nearest center,
     and a search covers the `n_probes` nearest cells (an inverted-file index).
     """
-    units = materialize(unit_vectors(vectors, rank))
-    # Of many equal vectors only the smallest ids can ever be listed, so copies cannot swell a cell.
-    listable, n_listable = materialize_counted(top_per_group(units, ["features"], ["id"], k + 1, position="copy_no"))
+    # Equal vectors share one search, and only their smallest ids can ever be listed, so copies cannot swell a cell.
+    fingerprint = "concat(xxhash64(features), ':', hash(features)) as fingerprint"
+    units = materialize(unit_vectors(vectors, rank).selectExpr("*", fingerprint))
+    listable, n_listable = materialize_counted(top_per_group(units, ["fingerprint"], ["id"], k + 1, position="copy_no"))
     n_cells = 1 + min(math.isqrt(n_listable), n_listable // MIN_VECTORS_PER_CELL)
     centers = listable.where("copy_no = 1").orderBy(F.xxhash64("id"), "id").limit(n_cells).select("id", "features")
 
-    near_cells = top_matches(units, centers, TopK(max(n_probes, k + 1), rank))
-    routed = materialize(near_cells.selectExpr("query as id", "matches.id as cells").join(units, "id"))
-    entries = routed.join(listable, "id", "left_semi").selectExpr("id", "features", "cells[0] as shard")
-    probes = routed.selectExpr("id as query", "features", "explode(cells) as shard")
+    near_cells = top_matches(listable.select("id", "features"), centers, TopK(max(n_probes, k + 1), rank))
+    routed = materialize(near_cells.selectExpr("query as id", "matches.id as cells").join(listable, "id"))
+    entries = routed.selectExpr("id", "features", "cells[0] as shard")
+    probes = routed.where("copy_no = 1").selectExpr("fingerprint as query", "features", "explode(cells) as shard")
     top = TopK(k + 1, rank)
-    return _without_self(merge_matches(search_shards(probes, entries, top), top), k)
+    found = materialize(merge_matches(search_shards(probes, entries, top), top)).toDF("fingerprint", "matches")
+    return _without_self(lookup(units, {"fingerprint": found}).withColumnRenamed("id", "query"), k)
 
 
 def _without_self(found: DataFrame, k: int) -> DataFrame:

@@ -5,9 +5,9 @@ and by its transpose in turn and made orthonormal in between. Both bundles stay
 their small Gram matrices are collected. MLlib's `RowMatrix` would hold a row per item in one process.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.least_squares import gram_matrix
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import SIDES, Side
+from tastegrid.operators.sides import SIDES, USER
 from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
 from tastegrid.sources.workspace import materialize, materialize_measured
 
@@ -27,6 +27,7 @@ from tastegrid.sources.workspace import materialize, materialize_measured
 _VECTORS_PER_VALUE = 4
 # Squared singular values this far under the largest are rounding noise.
 _NOISE_FLOOR = 1e-13
+_MAX_CONDITION = 1e8
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,44 @@ class _Multiply(Rule):
         return sums @ self.basis
 
 
+@dataclass(frozen=True)
+class _Bundle:
+    """Vectors as the columns of a table's `features`, which are orthonormal once multiplied by `basis`."""
+
+    table: DataFrame
+    gram: np.ndarray
+    # The eigenvalues of `gram` above the noise floor, descending, and their eigenvectors as columns.
+    squares: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, gram: np.ndarray) -> "_Bundle":
+        squares, axes = np.linalg.eigh(gram)
+        kept = np.flatnonzero(squares > _NOISE_FLOOR * squares[-1])[::-1]
+        return cls(table, gram, squares[kept], axes[:, kept])
+
+    @property
+    def basis(self) -> np.ndarray:
+        return self.axes / np.sqrt(self.squares)
+
+    def multiplied(self, matrix: BlockedRatings, times: int = 1) -> "_Bundle":
+        """The orthonormal vectors, multiplied by the matrix and its transpose in turn."""
+        width = len(self.squares)
+        rules = [_Multiply(len(self.gram), self.basis), *[_Multiply(width, np.eye(width))] * (times - 1)]
+        product = materialize(matrix.sweep(self.table, *rules).drop("n_ratings"))
+        return _Bundle.of(product, gram_matrix(product, width))
+
+    def rotated(self, rotation: np.ndarray) -> DataFrame:
+        """The orthonormal vectors, multiplied by a small matrix."""
+        change = self.basis @ rotation
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.set_column(1, "features", to_vectors(to_matrix(batch["features"], len(change)) @ change))
+
+        return self.table.mapInArrow(multiply, self.table.schema)
+
+
 def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int = SEED) -> Decomposition:
     """The up to `rank` largest positive singular triplets of stored distinct pairs with a `rating` each.
 
@@ -64,23 +103,21 @@ def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int =
         return Decomposition([], FactorModel(*empty, 0), 0.0)
 
     width = _VECTORS_PER_VALUE * rank
-    bundle, basis, previous = _random_start(columns, width, seed), np.eye(width), None
     with BlockedRatings(rating_cells(pairs)) as matrix:
-        for side in cycle(SIDES):
-            product = materialize(matrix.sweep(bundle, _Multiply(len(basis), basis)))
-            gram = gram_matrix(product, basis.shape[1])
-            squares, rotation = _principal_axes(gram)
-            if previous is not None and _has_converged(np.diag(gram)[:rank], previous[:rank], tolerance):
+        # The start is not truly orthonormal, so only the second product tells anything about singular values.
+        latest = _Bundle.of(_random_start(columns, width, seed), np.eye(width)).multiplied(matrix).multiplied(matrix)
+        while True:
+            previous, latest = latest, latest.multiplied(matrix)
+            n_left = _products_left(previous, latest, rank, tolerance)
+            if not n_left:
                 break
-            bundle, basis, previous = product, rotation / np.sqrt(squares), squares
+            if (leap := min(n_left - 2, _safe_leap(latest))) > 1:
+                latest = latest.multiplied(matrix, leap).multiplied(matrix)
 
-    values, rotation = np.sqrt(squares[:rank]), rotation[:, :rank]
-    vectors = {
-        side: _in_basis(product, side, rotation / values),
-        side.other: _in_basis(bundle, side.other, basis @ rotation),
-    }
-    model = FactorModel(*(vectors[side] for side in SIDES), len(values))
-    return Decomposition(values.tolist(), model, figures["total_energy"])
+    values = np.sqrt(latest.squares[:rank])
+    tables = [latest.rotated(np.eye(len(latest.squares), len(values))), previous.rotated(latest.axes[:, :rank])]
+    users, items = tables if USER.id in latest.table.columns else reversed(tables)
+    return Decomposition(values.tolist(), FactorModel(users, items, len(values)), figures["total_energy"])
 
 
 def _random_start(columns: DataFrame, width: int, seed: int) -> DataFrame:
@@ -91,22 +128,16 @@ def _random_start(columns: DataFrame, width: int, seed: int) -> DataFrame:
     return columns.select("item_id", features.alias("features"))
 
 
-def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues above the noise floor, descending, and their eigenvectors as columns."""
-    squares, axes = np.linalg.eigh(gram)
-    kept = np.flatnonzero(squares > _NOISE_FLOOR * squares[-1])[::-1]
-    return squares[kept], axes[:, kept]
-
-
-def _has_converged(squares: np.ndarray, previous: np.ndarray, tolerance: float) -> bool:
-    """What a vector's product gained in squared length over its last squared value is its squared residual."""
-    return bool(np.all(squares - previous <= tolerance**2 * previous + _NOISE_FLOOR * previous[0]))
-
+def _products_left(previous: _Bundle, latest: _Bundle, rank: int, tolerance: float) -> int:
+    """0 if the leading vectors have converged, or else about how many more products that will take."""
+    # What a vector's product gained in squared length over its last squared value is its squared residual.
+    squares = previous.squares[:rank]
+    allowed = tolerance**2 * squares + _NOISE_FLOOR * squares[0]
+    excess = np.max((np.diag(latest.gram)[:rank] - squares) / allowed)
+    shrinkage = max(squares[-1] / previous.squares[-1], 1.01)
+    return math.ceil(math.log(excess, shrinkage)) if excess > 1 else 0
 
-def _in_basis(bundle: DataFrame, side: Side, basis: np.ndarray) -> DataFrame:
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.set_column(1, "features", to_vectors(to_matrix(batch["features"], len(basis)) @ basis))
 
-    rows = bundle.select(side.id, "features")
-    return rows.mapInArrow(multiply, rows.schema)
+def _safe_leap(bundle: _Bundle) -> int:
+    """How many products in a row leave the weakest vector enough digits to be made orthonormal again."""
+    return int(math.log(_MAX_CONDITION, max(bundle.squares[0] / bundle.squares[-1], 6)))

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from tastegrid.functions import arrays
+from tastegrid.operators import skew
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
 from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of
-from tastegrid.operators.skew import hot_values
 from tastegrid.sources.workspace import materialize, materialize_counted
 
 CELLS_PER_BLOCK = 1_000_000
@@ -89,8 +89,9 @@ class BlockedRatings:
     def __init__(self, cells: DataFrame, solving: Sequence[Side] = SIDES, precision: DTypeLike = np.float64):
         self._cells = cells
         self._precision = precision
-        self._n_blocks = piece_count(cells.sparkSession, cells.count(), CELLS_PER_BLOCK)
-        heated = _with_heat(cells)
+        n_cells = cells.count()
+        self._n_blocks = piece_count(cells.sparkSession, n_cells, CELLS_PER_BLOCK)
+        heated = _with_heat(cells, n_cells)
         self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
         self.blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
 
@@ -171,16 +172,17 @@ class BlockedRatings:
         return blocks.cogroup(by_piece(inbox, "to_block", self._n_blocks)).applyInArrow(run, from_arrow_schema(schema))
 
 
-def _with_heat(cells: DataFrame) -> DataFrame:
+def _with_heat(cells: DataFrame, n_cells: int) -> DataFrame:
     """Add `user_heat` and `item_heat`: about how many cells a hot id has, and 0 for any other."""
-    found = for_both_sides(cells.sparkSession, lambda side: materialize_counted(hot_values(cells, side.id)))
+    heated = cells.selectExpr("*", "0D as user_heat", "0D as item_heat")
+    if n_cells <= skew.HOT_ROWS:
+        return heated
+    found = for_both_sides(cells.sparkSession, lambda side: materialize_counted(skew.hot_values(cells, side.id)))
     for side, (hot, n_hot) in found.items():
         heat = f"{side.kind}_heat"
         if n_hot:
-            cells = lookup(cells, {side.id: hot.toDF(side.id, heat)}, "left").fillna(0, [heat])
-        else:
-            cells = cells.withColumn(heat, F.lit(0))
-    return cells
+            heated = lookup(heated.drop(heat), {side.id: hot.toDF(side.id, heat)}, "left").fillna(0, [heat])
+    return heated
 
 
 @dataclass(frozen=True)

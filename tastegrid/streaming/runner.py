@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.versioned import SEED_VERSION
@@ -18,8 +20,16 @@ _STATE_SETTINGS = {
 
 
 def each_event_once(feed: DataFrame) -> DataFrame:
-    """The stream without repeated deliveries, however far apart they come."""
-    return feed.dropDuplicates(["event_id"])
+    """The stream without repeated deliveries, however far apart they come.
+
+    On a stream, Spark would shuffle every copy of an event to one task, so copies are thinned out before.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
 def run_stream(

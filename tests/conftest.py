@@ -56,8 +56,8 @@ def as_if_huge(spark, monkeypatch):
         "sweeps.CELLS_PER_BLOCK": 60,
         "graph.EDGES_PER_PIECE": 100,
         "baskets.ITEMS_PER_BASKET": 8,
-        "neighbors.MEETINGS_PER_TASK": 150,
-        "neighbors.MAX_HUBS": 3,
+        "co_ratings.MEETINGS_PER_TASK": 150,
+        "co_ratings.MAX_HUBS": 3,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"tastegrid.operators.{name}", value)

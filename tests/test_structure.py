@@ -91,6 +91,12 @@ def test_singular_values_of_very_different_sizes_and_repeated_ones(spark, tmp_pa
     check_singular_triplets(spark, write_folder(tmp_path, cleaned_ratings=history), tmp_path, 4)
 
 
+def test_singular_values_that_lie_close_together(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    history = [(f"u{user}", f"i{item}", "4") for item in range(900) for user in rng.choice(300, 5, replace=False)]
+    check_singular_triplets(spark, write_folder(tmp_path, cleaned_ratings=history), tmp_path, 10)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "typical_dir"])
 class TestSketches:
     @pytest.fixture
