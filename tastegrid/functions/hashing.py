@@ -1,6 +1,8 @@
-"""Random-looking values that depend only on a row's content, so that a retried task draws the same."""
+"""Random-looking values that depend only on a row's content, so that a retried task draws the same.
+
+The draws take and return SQL text, which lets them nest and stand inside SQL lambdas.
+"""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,22 +17,22 @@ def pair_bucket(seed: int = SEED) -> Column:
     return F.expr(f"int(conv(left(md5(concat(user_id, ':', item_id, ':{seed}')), 4), 16, 10))")
 
 
-def md5_fraction(text: str) -> Column:
-    """A number from 0 to below 1 that never falls as the MD5 of a text column rises."""
-    return F.expr(f"double(conv(left(md5({text}), 8), 16, 10)) / {1 << 32}")
-
-
-def row_hash(columns: Sequence[str], seed: int = SEED) -> Column:
+def row_hash(columns: Sequence[str], seed: int = SEED) -> str:
     """A 64-bit hash of the columns that also tells in which of them a null stands."""
-    return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
+    parts = (f"`{name}`, isnull(`{name}`)" for name in columns)
+    return f"xxhash64({seed}, {', '.join(parts)})"
 
 
-def uniform(*parts: Column) -> Column:
+def uniform(*parts: str) -> str:
     """A uniform draw strictly between 0 and 1, fixed by `parts`."""
-    return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / float(1 << 52)
+    return f"((shiftrightunsigned(xxhash64({', '.join(parts)}), 12) + 0.5D) / {1 << 52})"
+
+
+def uniform_in_md5_order(text: str) -> str:
+    """A uniform draw from 0 to below 1 that never falls as the MD5 of the text rises."""
+    return f"(double(conv(left(md5({text}), 8), 16, 10)) / {1 << 32})"
 
 
-def standard_normal(*parts: Column) -> Column:
+def standard_normal(*parts: str) -> str:
     """A standard normal draw fixed by `parts` (Box-Muller transform)."""
-    radius = F.sqrt(-2 * F.log(uniform(*parts, F.lit("radius"))))
-    return radius * F.cos(2 * math.pi * uniform(*parts, F.lit("angle")))
+    return f"(sqrt(-2 * ln({uniform(*parts, '-1')})) * cos(2 * pi() * {uniform(*parts, '-2')}))"

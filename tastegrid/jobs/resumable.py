@@ -29,8 +29,8 @@ from tastegrid.sources.workspace import materialize
 
 def run_key(inputs: Sequence[DataFrame], settings: object) -> str:
     """A name for a run, from its inputs' content and its settings, so that only the same run is ever resumed."""
-    hashes = (rows.select(row_hash(rows.columns).cast("decimal(20,0)").alias("hash")) for rows in inputs)
-    sums = [tuple(table.agg(F.count("*"), F.sum("hash")).first()) for table in hashes]
+    checksums = (rows.selectExpr("count(*)", f"sum({row_hash(rows.columns)}::decimal(28))") for rows in inputs)
+    sums = [tuple(checksum.first()) for checksum in checksums]
     return hashlib.sha256(repr((sums, settings)).encode()).hexdigest()[:16]
 
 

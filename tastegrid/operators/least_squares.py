@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import to_matrix
+from tastegrid.functions.vectors import dot, norm, squared_distance
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import USER, Side
@@ -102,6 +103,18 @@ def fold_in(model: FactorModel, ratings: DataFrame, side: Side, regularization:
     return solve_side(of_new_ids, side, model.factors[side.other], model.rank, regularization)
 
 
+def taste_drift(model: FactorModel, ratings: DataFrame, regularization: float) -> DataFrame:
+    """For the model's users with ratings, the `distance` and cosine `similarity` of their vector to a fresh one."""
+    both = solve_side(ratings, USER, model.items, model.rank, regularization).join(model.vectors(USER), "user_id")
+    lengths = norm("features", model.rank) * norm("user_vector", model.rank)
+    return both.select(
+        "user_id",
+        "n_ratings",
+        F.sqrt(squared_distance("features", "user_vector", model.rank)).alias("distance"),
+        F.try_divide(dot("features", "user_vector", model.rank), lengths).alias("similarity"),
+    )
+
+
 def refresh_users(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:
     """The model with its users solved again from the ratings; users without any keep their vectors."""
     solved = solve_side(ratings, USER, model.items, model.rank, regularization)

@@ -37,6 +37,22 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_shifts(earlier: DataFrame, recent: DataFrame) -> DataFrame:
+    """Per item rated in both tables: each table's count and mean, and how far apart the means lie as a `z_score`.
+
+    The score counts standard errors, taking the spread of all earlier ratings as every item's own, since
+    most items have too few ratings to tell theirs.
+    """
+    spread = earlier.agg(_rating_spread()).first()[0]
+    before, after = (
+        ratings.groupBy("item_id").agg(F.count("*").alias(f"n_{period}"), F.avg("rating").alias(f"{period}_mean"))
+        for period, ratings in (("earlier", earlier), ("recent", recent))
+    )
+    standard_error = F.lit(spread) * F.expr("sqrt(1 / n_earlier + 1 / n_recent)")
+    z_score = F.try_divide(F.expr("recent_mean - earlier_mean"), standard_error)
+    return before.join(after, "item_id").withColumn("z_score", z_score)
+
+
 def audience_sizes(pairs: DataFrame) -> DataFrame:
     """Per item of the distinct pairs, `n_users`."""
     return pairs.groupBy("item_id").agg(F.count("*").alias("n_users"))

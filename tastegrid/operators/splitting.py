@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import PAIR_BUCKETS, SEED, pair_bucket, row_hash, standard_normal, uniform
-from tastegrid.operators.ranking import Columns, number_rows
-from tastegrid.sources.workspace import materialize_counted
+from tastegrid.operators.ranking import Columns, number_rows, top_per_group
+from tastegrid.operators.sizing import shuffle_partitions
+from tastegrid.sources.workspace import materialize_counted, materialize_measured
 
 # The most rows, or copies of one row, that a task draws, spells out or picks in one go.
 ROWS_PER_RUN = 1 << 16
@@ -39,8 +40,8 @@ def assign_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFram
 
 def split_stored_rows(table: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
     """Add `side` to a table read straight from Parquet, drawn by each row's place in its file. Needs no shuffle."""
-    place = F.expr("xxhash64(_metadata.file_name, _metadata.row_index)")
-    return table.withColumn("side", _side(uniform(place, row_hash(table.columns, seed)) < train_share))
+    draw = uniform("_metadata.file_name", "_metadata.row_index", row_hash(table.columns, seed))
+    return table.withColumn("side", _side(F.expr(draw) < train_share))
 
 
 def split_disjoint(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
@@ -51,10 +52,19 @@ def split_disjoint(rows: DataFrame, train_share: float, seed: int = SEED) -> Dat
 
 def split_sample_and_rest(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
     """Add `side`: a sample trains, and each distinct row that the sample lacks tests once."""
-    copies = repeat_rows(draw_copies(rows, train_share, seed), "n_copies").where("copy_no <= greatest(n_train, 1)")
+    drawn = draw_copies(rows, train_share, seed).selectExpr("*", "greatest(n_train, 1) as n_kept")
+    copies = repeat_rows(drawn, "n_kept")
     return copies.select(*rows.columns, _side(F.expr("n_train > 0")).alias("side"))
 
 
+def split_by_recency(pairs: DataFrame) -> DataFrame:
+    """Add `side` to stored `latest_events`: a user's most recent pair tests, unless it is their only one."""
+    last_two = top_per_group(pairs, ["user_id"], [F.desc("event_time"), F.desc("event_id")], 2)
+    last = last_two.groupBy("user_id").agg(F.expr("min_by(event_id, pos) as event_id"), F.expr("count(*) = 2 as tests"))
+    marked = pairs.join(last.drop("user_id"), "event_id", "left")
+    return marked.select(*pairs.columns, _side(F.expr("tests is not true")).alias("side"))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows with `n_copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
@@ -66,21 +76,26 @@ def draw_copies(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
     Copies are alike, so only the number drawn matters. For a row with very many copies that number
     comes straight from its (by then normal) distribution.
     """
-    key, copies = F.col("_key"), F.col("n_copies")
-    one_by_one = F.size(F.filter(F.sequence(F.lit(1), copies), lambda copy: uniform(key, copy) < share))
-    at_once = F.round(copies * share + standard_normal(key) * F.sqrt(copies * (share * (1 - share))))
-    n_train = F.when(copies <= ROWS_PER_RUN, one_by_one).otherwise(F.least(F.greatest(at_once, F.lit(0)), copies))
-    keyed = count_copies(rows).withColumn("_key", row_hash(rows.columns, seed))
-    return keyed.withColumn("n_train", n_train.cast("long")).drop("_key")
+    one_by_one = f"size(filter(sequence(1, n_copies), copy_no -> {uniform('_key', 'copy_no')} < {share}D))"
+    at_once = f"rint(n_copies * {share}D + {standard_normal('_key')} * sqrt(n_copies * {share * (1 - share)}D))"
+    n_train = f"bigint(if(n_copies <= {ROWS_PER_RUN}, {one_by_one}, least(greatest({at_once}, 0), n_copies)))"
+    keyed = count_copies(rows).withColumn("_key", F.expr(row_hash(rows.columns, seed)))
+    return keyed.withColumn("n_train", F.expr(n_train)).drop("_key")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as a positive column says, adding `copy_no` from 1. Huge repeats go to many tasks."""
-    few = rows.where(f"{times} <= {ROWS_PER_RUN}").selectExpr("*", "1L as _first")
-    many = rows.where(f"{times} > {ROWS_PER_RUN}")
-    runs = many.selectExpr("*", f"explode(sequence(1, {times}, {ROWS_PER_RUN})) as _first")
+    """Repeat each row as often as a positive column says, adding `copy_no` from 1.
+
+    The rows are stored first, so the result is cheap to read again. Huge repeats are spread over many tasks.
+    """
+    stored, figures = materialize_measured(rows, most=F.max(times))
+    runs = stored.selectExpr("*", "1L as _first")
+    if (figures["most"] or 0) > ROWS_PER_RUN:
+        further = f"explode(sequence({1 + ROWS_PER_RUN}, {times}, {ROWS_PER_RUN})) as _first"
+        more_runs = stored.where(f"{times} > {ROWS_PER_RUN}").selectExpr("*", further)
+        runs = runs.unionByName(more_runs.repartition(shuffle_partitions(rows.sparkSession), *more_runs.columns))
     copy_no = f"explode(sequence(_first, least(_first + {ROWS_PER_RUN - 1}, {times}))) as copy_no"
-    return few.unionByName(runs.repartition(*runs.columns)).selectExpr("*", copy_no).drop("_first")
+    return runs.selectExpr("*", copy_no).drop("_first")
 
 
 def first_rows(rows: DataFrame, n_rows: int, draw: Column, then_by: Columns) -> DataFrame:
@@ -104,7 +119,7 @@ def first_rows(rows: DataFrame, n_rows: int, draw: Column, then_by: Columns) ->
 
 def sample_exactly(rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
     """A random sample of `n_rows` rows, or all if there are fewer. Smaller samples nest in larger ones."""
-    return first_rows(rows, n_rows, uniform(row_hash(rows.columns, seed)), rows.columns)
+    return first_rows(rows, n_rows, F.expr(uniform(row_hash(rows.columns, seed))), rows.columns)
 
 
 def _side(trains: Column) -> Column:

@@ -10,13 +10,16 @@ from tastegrid.operators.events import CURRENT_RATINGS_SCHEMA, changes_to_curren
 from tastegrid.operators.sides import PAIR
 from tastegrid.operators.uploads import infer_column_types, parse_lines
 from tastegrid.session import map_concurrently
+from tastegrid.sources import csv_files
 from tastegrid.sources.commits import Commits
-from tastegrid.sources.tables import FEED, HISTORY, UPLOADED_LINES, load, with_asin
+from tastegrid.sources.tables import FEED, HISTORY, SHOP_RATINGS, UPLOADED_LINES, load, with_asin
 from tastegrid.sources.versioned import SEED_VERSION, AppendTable, KeyedTable
 from tastegrid.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+# The column names in the first line of an uploaded file.
+UPLOAD_HEADER = ("userId", "productId", "rating")
 UPLOADED_SCHEMA = "file_name string, line_no bigint, user_id bigint, product_id bigint, rating double"
 BAD_LINES_SCHEMA = "file_name string, line_no bigint, status string, line_text string"
 
@@ -46,6 +49,14 @@ def rating_files_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(load(spark, data_dir, UPLOADED_LINES))
 
 
+def ratings_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the shop's ratings to `<output>/ratings_csv` in the format of its uploads, and read them back typed."""
+    folder = output_folder(spark, output, "ratings_csv_export")
+    ratings = load(spark, data_dir, SHOP_RATINGS)
+    csv_files.write_headed(ratings.toDF(*UPLOAD_HEADER), folder, "ratings_csv")
+    return csv_files.read_headed(spark, f"{folder}/ratings_csv", SHOP_RATINGS.schema, multiLine=False)
+
+
 def ratings_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every history row with its rating as a number and a status that says whether a model can use it.
 

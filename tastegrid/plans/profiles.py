@@ -30,6 +30,12 @@ def item_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_asin(profiling.long_tail(rated_pairs(load(spark, data_dir, HISTORY))))
 
 
+def item_rating_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each item's ratings in the feed stray from its history: a sign of a changed product or of a campaign."""
+    events = usable_ratings(load(spark, data_dir, FEED)).select("event_id", "item_id", "rating").distinct()
+    return with_asin(profiling.rating_shifts(usable_ratings(load(spark, data_dir, HISTORY)), events))
+
+
 def approx_matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, items and pairs of the history, the feed and both: the size of the next model."""
     sources = {"history": load(spark, data_dir, HISTORY), "feed": load(spark, data_dir, FEED)}

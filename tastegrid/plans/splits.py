@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import usable_ratings
 from tastegrid.operators.evaluation import cold_start_counts
-from tastegrid.operators.splitting import draw_copies, split_by_pair, split_stored_rows
-from tastegrid.sources.tables import HISTORY, SHOP_RATINGS, load, with_asin, with_product_id
+from tastegrid.operators.events import latest_events
+from tastegrid.operators.splitting import draw_copies, split_by_pair, split_by_recency, split_stored_rows
+from tastegrid.sources.tables import FEED, HISTORY, SHOP_RATINGS, load, with_asin, with_product_id
+from tastegrid.sources.workspace import materialize
 
 
 def split_by_pair_hash(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
@@ -25,6 +27,12 @@ def split_random(spark: SparkSession, data_dir: str, train_share: float = 0.9) -
     return with_product_id(split_stored_rows(load(spark, data_dir, SHOP_RATINGS), train_share))
 
 
+def split_leave_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's current ratings with each user's latest held out, to test a model on what a user did next."""
+    current = latest_events(usable_ratings(load(spark, data_dir, FEED))).drop("n_events")
+    return with_asin(split_by_recency(materialize(current)))
+
+
 def split_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test rows of the history no model could predict when 80, 90 or 100% of the pairs train."""
     return cold_start_counts(usable_ratings(load(spark, data_dir, HISTORY)), [80, 90, 100])

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import md5_fraction
+from tastegrid.functions.hashing import uniform_in_md5_order
 from tastegrid.jobs.recipes import RANK_20
 from tastegrid.jobs.reporting import Stopwatch
 from tastegrid.operators import als
@@ -100,12 +100,12 @@ def als_data_size_sweep(
     Subsets take whole users, in the order of their ids' hashes. Sizes that come to the same rows share a run.
     """
     history, n_usable = materialize_counted(usable_ratings(load(spark, data_dir, HISTORY)))
-    order = [F.md5("user_id"), "item_id", "rating"]
+    draw, order = F.expr(uniform_in_md5_order("user_id")), [F.md5("user_id"), "item_id", "rating"]
 
     @cache
     def run(n_rows: int) -> dict:
         stopwatch = Stopwatch()
-        subset = history if n_rows == n_usable else first_rows(history, n_rows, md5_fraction("user_id"), order)
+        subset = history if n_rows == n_usable else first_rows(history, n_rows, draw, order)
         split = materialize(split_by_pair(subset))
         error = holdout_error(als.fit(split.where(is_train()), settings), split)
         return {"n_rows": n_rows, **asdict(error), "seconds": stopwatch.seconds}

@@ -10,7 +10,7 @@ from tastegrid.jobs.resumable import continue_training
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.cleaning import complete_ratings
-from tastegrid.operators.least_squares import fold_in, refresh_users
+from tastegrid.operators.least_squares import fold_in, refresh_users, taste_drift
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.ranking import TIE_DECIMALS
 from tastegrid.operators.recommend import list_changes, top_items
@@ -26,6 +26,12 @@ PROMOTION_SCHEMA = "n_train bigint, n_compared bigint, saved_rmse double, new_rm
 LISTS_SCHEMA = "user_id bigint, item_id bigint, pos int"
 
 
+def user_taste_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user's saved vector lies from the one that their current ratings give: whom to refresh first."""
+    model, ratings = load_saved_model(spark, data_dir), complete_ratings(load(spark, data_dir, SHOP_RATINGS))
+    return taste_drift(model, ratings, REGULARIZATION)
+
+
 def fold_in_new_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Vectors for the users and products that the model lacks, each from its ratings of known ones.
 

@@ -45,7 +45,7 @@ def test_a_salted_join_spreads_hot_keys_and_nulls(facts, dimension, as_if_huge,
     assert largest_task_share(lookup(facts, {"key": dimension}, "left")) < 1 / 4
 
 
-def test_many_copies_of_a_row_are_spelled_out_by_many_tasks(spark, as_if_huge, without_coalescing):
+def test_many_copies_of_a_row_are_spelled_out_by_many_tasks(spark, as_if_huge):
     copies = repeat_rows(spark.createDataFrame([("hot", 4999), ("cold", 2)], "name string, n bigint"), "n")
     expected = [("hot", 4999, number) for number in range(1, 5000)] + [("cold", 2, 1), ("cold", 2, 2)]
     assert_same_rows(copies, expected)

@@ -1,5 +1,6 @@
 """Computations without a random start, or with a known one, against the same steps in plain NumPy."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,17 @@ def test_folding_in_adds_new_ids_and_keeps_saved_vectors(spark, awkward_dir, sho
     assert_same_vectors(stored_products, products | new_products, tolerance=0)
 
 
+def test_drift_compares_saved_and_fresh_vectors(spark, awkward_dir, shop):
+    ratings, users, products = shop
+    usable = [row for row in ratings if row[0] in users and row[1] in products]
+    counts, expected = Counter(user for user, _, _ in usable), []
+    for user, fresh in solve_ridge(usable, products).items():
+        lengths = math.hypot(*fresh) * math.hypot(*users[user])
+        similarity = float(fresh @ users[user]) / lengths if lengths else None
+        expected.append((user, counts[user], math.dist(fresh, users[user]), similarity))
+    assert_same_rows(upkeep.user_taste_drift(spark, awkward_dir), expected)
+
+
 def test_changes_lead_from_the_old_lists_to_the_new_however_often_applied(spark, awkward_dir, shop, tmp_path):
     ratings, users, products = shop
     refreshed = users | solve_ridge([row for row in ratings if row[0] in users], products)

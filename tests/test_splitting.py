@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import md5_fraction
+from tastegrid.functions.hashing import uniform_in_md5_order
 from tastegrid.operators.splitting import first_rows, sample_exactly, split_disjoint, split_sample_and_rest
 from tastegrid.plans.splits import split_random, split_sample_except
 from tastegrid.sources.tables import HISTORY, SHOP_RATINGS, load
@@ -65,7 +65,7 @@ def test_exact_samples_nest(spark, awkward_dir, at_any_size):
 def test_first_rows_follow_the_order(spark, awkward_dir, as_if_huge, n_rows):
     history = usable_history(awkward_dir)
     table = spark.createDataFrame(history, "user_id string, item_id string, rating double")
-    taken = first_rows(table, n_rows, md5_fraction("user_id"), [F.md5("user_id"), "item_id", "rating"])
+    taken = first_rows(table, n_rows, F.expr(uniform_in_md5_order("user_id")), [F.md5("user_id"), "item_id", "rating"])
     assert_same_rows(taken, sorted(history, key=lambda row: (text_hash(row[0]), row))[:n_rows])
 
 
