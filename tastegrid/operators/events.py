@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import pair_means
+from tastegrid.operators.joins import narrowed_to
 from tastegrid.operators.sides import PAIR
 
 CURRENT_RATINGS_SCHEMA = (
@@ -36,7 +37,7 @@ def changes_to_current(current: DataFrame, events: DataFrame) -> DataFrame:
     """The rows that the events put into the current ratings; none for an event that is known or outdated."""
     recency = F.struct("event_time", "event_id")
     held = current.select(*PAIR, recency.alias("held"), F.col("outcome").alias("held_outcome"))
-    compared = latest_events(events).join(held, PAIR, "left")
+    compared = latest_events(events).join(narrowed_to(held, events.select(*PAIR)), PAIR, "left")
     outcome = F.when(F.col("held_outcome").isin("kept", "updated"), "updated").otherwise("inserted")
     newer = compared.where(F.isnull("held.event_id") | (recency > F.col("held")))
     return newer.select(*PAIR, "rating", "event_id", "event_time", outcome.alias("outcome"))

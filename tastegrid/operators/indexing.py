@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, narrowed_to
 from tastegrid.operators.ranking import number_rows
 from tastegrid.operators.sides import Side
 
@@ -29,7 +29,7 @@ def apply_mappings(ratings: DataFrame, mappings: Mappings, keep_unmapped: bool =
 def new_entries(rows: DataFrame, mapping: DataFrame, side: Side) -> DataFrame:
     """Entries for the ids that the mapping lacks, numbered in id order after its greatest number."""
     greatest = mapping.agg(F.coalesce(F.max(side.index), F.lit(-1))).first()[0]
-    unmapped = distinct_ids(rows, side).join(mapping, side.id, "left_anti")
+    unmapped = distinct_ids(rows, side).join(narrowed_to(mapping, rows.select(side.id)), side.id, "left_anti")
     return number_rows(unmapped, [side.id], side.index, first=greatest + 1)
 
 

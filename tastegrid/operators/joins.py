@@ -1,10 +1,10 @@
-"""Joining a large, skewed fact table to tables keyed by user or item."""
+"""Joining facts, whether many and skewed or only a few, to tables keyed by user or item."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tastegrid.operators.sizing import is_broadcastable
+from tastegrid.operators.sizing import input_bytes, is_broadcastable
 from tastegrid.operators.skew import Salt
 from tastegrid.sources.workspace import materialize
 
@@ -17,11 +17,24 @@ def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "in
     """
     joined = facts
     for key, dimension in dimensions.items():
-        salt = Salt(key) if is_broadcastable(dimension) else Salt.of(facts, key)
+        salt = Salt(key)
+        if not is_broadcastable(dimension):
+            salt = Salt.of(facts, key)
+            dimension = dimension if how == "inner" else narrowed_to(dimension, facts.select(key))
         joined = salt.spread(joined).join(salt.replicate(dimension), [key, *salt.columns], how).drop(*salt.columns)
     return joined
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table, cut down in its scan to the given keys if these are far fewer and can be broadcast.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table for a small batch.
+    """
+    if not is_broadcastable(table) and is_broadcastable(keys) and input_bytes(table) > 10 * input_bytes(keys):
+        return table.join(keys.distinct(), keys.columns, "left_semi")
+    return table
+
+
 def truly_sized(dimension: DataFrame) -> DataFrame:
     """A filtered or aggregated dimension, stored unless it is plainly small.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import norm
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.ranking import number_rows, rounded
 from tastegrid.operators.scoring import ROUNDING_MARGIN, Shard, TopK
 from tastegrid.operators.sizing import by_piece, compute_partitions, deal_out, piece_count, piece_of
@@ -129,11 +129,14 @@ def _search_by_length(queries: DataFrame, catalog: DataFrame, top: TopK, exclude
     head, rest = shards.where("shard = 0").select("id", "features"), shards.where("shard > 0")
 
     first = materialize(_broadcast_catalog(queries, head, top, excluded))
-    probes = _probes_within_reach(first.join(queries, "query"), rest, top)
+    probes = materialize(_probes_within_reach(first.join(queries, "query"), rest, top))
+    unsettled = truly_sized(probes.select("query").distinct())
     if excluded is not None:
-        by_shard = lookup(excluded, {"id": rest.select("id", "shard")}).groupBy("query", "shard")
-        probes = probes.join(by_shard.agg(F.collect_set("id").alias("excluded")), ["query", "shard"], "left")
-    return merge_matches(first.unionByName(search_shards(materialize(probes), rest.drop("length"), top)), top)
+        by_shard = lookup(excluded, {"query": unsettled, "id": rest.select("id", "shard")}).groupBy("query", "shard")
+        lists = by_shard.agg(F.collect_set("id").alias("excluded"))
+        probes = materialize(probes.join(lists, ["query", "shard"], "left"))
+    partial = first.join(unsettled, "query", "left_semi").unionByName(search_shards(probes, rest.drop("length"), top))
+    return first.join(unsettled, "query", "left_anti").unionByName(merge_matches(partial, top))
 
 
 def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import count_by_status, pair_means, rated_pairs, usable_ratings, validate
 from tastegrid.operators.events import CURRENT_RATINGS_SCHEMA, changes_to_current, current_from_history
+from tastegrid.operators.joins import narrowed_to
 from tastegrid.operators.sides import PAIR
 from tastegrid.operators.uploads import infer_column_types, parse_lines
 from tastegrid.session import map_concurrently
@@ -38,7 +39,8 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
     def add_new_lines(table: AppendTable) -> None:
         lines = parsed.where(F.col("status").isin(destinations[table]))
-        table.append(lines.join(table.read(), ["file_name", "line_no"], "left_anti"))
+        origins = lines.select("file_name", "line_no")
+        table.append(lines.join(narrowed_to(table.read(), origins), origins.columns, "left_anti"))
 
     map_concurrently(spark, add_new_lines, destinations)
     return parsed.drop("line_text")

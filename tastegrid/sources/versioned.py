@@ -3,6 +3,7 @@
 Writing a version that exists does nothing, which makes a replayed micro-batch harmless.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,9 +31,9 @@ class AppendTable:
         version = self.commits.next_version() if version is None else version
         self.commits.once(version, lambda folder: rows.to(self._schema).write.parquet(folder))
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all versions, or of those after a given one."""
-        commits = [self.commits.find(version) for version in self.commits.versions() if version > after]
+    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
+        """The rows of all versions, or of those strictly between two."""
+        commits = [self.commits.find(version) for version in self.commits.versions() if after < version < before]
         return _scan(self._spark, commits, self._schema)
 
 

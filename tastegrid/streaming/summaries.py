@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import usable_ratings
 from tastegrid.operators.events import event_time, latest_events
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.sides import PAIR
 from tastegrid.sources.versioned import SEED_VERSION, KeyedTable
@@ -31,7 +32,7 @@ def keep_item_averages(feed: DataFrame, history: DataFrame, output: str, every:
     table.upsert(from_history, SEED_VERSION)
 
     def upsert(changed: DataFrame, version: int) -> None:
-        both = changed.join(table.read(SEED_VERSION).drop("n_feed"), "item_id", "left").fillna(0)
+        both = lookup(changed, {"item_id": table.read(SEED_VERSION).drop("n_feed")}, "left").fillna(0)
         total = F.col("avg_rating") * F.col("n_history") + F.col("feed_total")
         table.upsert(both.withColumn("avg_rating", total / (F.col("n_history") + F.col("n_feed"))), version)
 

@@ -1,5 +1,7 @@
 """Hot keys must be spread over tasks without changing any result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tastegrid.operators.ranking import number_rows
 from tastegrid.operators.sides import SIDES
 from tastegrid.operators.splitting import repeat_rows
 from tastegrid.operators.sweeps import BlockedRatings, rating_cells
+from tastegrid.sources.workspace import materialize
 from tests.helpers import assert_same_rows
 
 
@@ -45,6 +48,15 @@ def test_a_salted_join_spreads_hot_keys_and_nulls(facts, dimension, as_if_huge,
     assert largest_task_share(lookup(facts, {"key": dimension}, "left")) < 1 / 4
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_thins_a_huge_dimension_before_the_shuffle(spark, capsys, how):
+    batch = materialize(spark.createDataFrame([(3,), (3,), (-1,), (None,)], "key bigint"))
+    joined = lookup(batch, {"key": spark.range(5_000_000).selectExpr("id as key", "-id as value")}, how)
+    joined.explain()
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    assert_same_rows(joined, [(3, -3), (3, -3), (-1, None), (None, None)] if how == "left" else [(-1,), (None,)])
+
+
 def test_many_copies_of_a_row_are_spelled_out_by_many_tasks(spark, as_if_huge):
     copies = repeat_rows(spark.createDataFrame([("hot", 4999), ("cold", 2)], "name string, n bigint"), "n")
     expected = [("hot", 4999, number) for number in range(1, 5000)] + [("cold", 2, 1), ("cold", 2, 2)]

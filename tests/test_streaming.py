@@ -1,13 +1,14 @@
 """Streams must end with the same tables however their input is cut into batches, and wherever they are stopped."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tastegrid.plans import equivalent_sql, streams
 from tastegrid.sources.versioned import KeyedTable
-from tastegrid.streaming import learning
+from tastegrid.streaming import training
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -84,15 +85,18 @@ def test_every_batch_publishes_a_model_that_has_learned_from_it(spark, awkward_d
     users, items = factors_by_kind(result)
     solved = solve_ridge(history + events, items)
     assert users.keys() == solved.keys() and items.keys() == {item for _, item, _ in history + events}
-    newest, _ = factors_by_kind(result.where("version = 3"))
+    counts = Counter(node for user, item, _ in history + events for node in (("user", user), ("item", item)))
+    assert {row[:2]: row.n_ratings + row.n_pending for row in result.collect()} == counts
+    assert result.where(f"n_pending >= {training.GROWTH_BEFORE_SOLVING} * n_ratings").isEmpty()
+    newest, _ = factors_by_kind(result.where("version = 3 and n_pending = 0"))
     assert newest
     assert_same_vectors(newest, {user: solved[user] for user in newest})
 
-    table = KeyedTable(spark, f"{tmp_path}/output/model", learning.FACTORS_SCHEMA, ["kind", "raw_id"])
+    table = KeyedTable(spark, f"{tmp_path}/output/model", training.FACTORS_SCHEMA, ["kind", "raw_id"])
     notes = [table.commits.find(version).notes for version in (1, 2, 3)]
     assert sum(note["n_events"] for note in notes) == len(events)
     assert all(note["rmse_after"] < note["rmse_before"] for note in notes)
-    first_users, first_items = factors_of(learning.model_at(table, 10, version=0))
+    first_users, first_items = factors_of(training.model_at(table, 10, version=0))
     assert_same_vectors(first_users, solve_ridge(history, first_items), tolerance=1e-4)
 
 
