@@ -14,7 +14,12 @@ PAIR_BUCKETS = 1 << 16
 
 def pair_bucket(seed: int = SEED) -> Column:
     """A number below `PAIR_BUCKETS` per user and item: four hex digits of an MD5, easy to redo anywhere."""
-    return F.expr(f"int(conv(left(md5(concat(user_id, ':', item_id, ':{seed}')), 4), 16, 10))")
+    return F.expr(f"int(conv(left({_pair_md5(seed)}, 4), 16, 10))")
+
+
+def pair_bucket_is_below(limit: int, seed: int = SEED) -> Column:
+    """Whether `pair_bucket` is below the limit, at half the cost of working it out."""
+    return F.expr(f"left({_pair_md5(seed)}, 4) < '{limit:04x}'" if limit < PAIR_BUCKETS else "true")
 
 
 def row_hash(columns: Sequence[str], seed: int = SEED) -> str:
@@ -36,3 +41,7 @@ def uniform_in_md5_order(text: str) -> str:
 def standard_normal(*parts: str) -> str:
     """A standard normal draw fixed by `parts` (Box-Muller transform)."""
     return f"(sqrt(-2 * ln({uniform(*parts, '-1')})) * cos(2 * pi() * {uniform(*parts, '-2')}))"
+
+
+def _pair_md5(seed: int) -> str:
+    return f"md5(concat(user_id, ':', item_id, ':{seed}'))"

@@ -1,7 +1,6 @@
 """Double-precision arithmetic on array columns.
 
-Formulas are spelled out element by element, which keeps them inside whole-stage code generation;
-`aggregate` and `zip_with` would be interpreted.
+Formulas are spelled out element by element, so that Spark compiles them; `zip_with` would be interpreted.
 """
 
 import math
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 
 def dot(left: str, right: str, rank: int) -> Column:
     """Dot product of two array columns of length `rank`."""
-    return F.expr(_sum_of([f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)]))
+    return _sum_of([f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)])
 
 
 def squared_distance(left: str, right: str, rank: int) -> Column:
     """Squared Euclidean distance of two array columns of length `rank`."""
-    return F.expr(_sum_of([f"power(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(rank)]))
+    return _sum_of([f"power(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(rank)])
 
 
 def norm(vector: str, rank: int) -> Column:
@@ -37,9 +36,13 @@ def random_vector(key: str, rank: int, seed: int, signed: bool = False) -> Colum
     return F.expr(f"array({', '.join(draw if signed else f'abs({draw})' for draw in draws)})")
 
 
-def _sum_of(terms: Sequence[str]) -> str:
-    """Add in halves, so that the expression stays shallow at any rank."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0D"
+def _sum_of(terms: Sequence[str]) -> Column:
+    # Whole-stage code generation would put all terms into one method, too long for the JVM to optimize from
+    # about thirty on. A zero that comes from a lambda opts out of it, and Spark generates short methods instead.
+    return F.expr(_added_in_halves([*terms, "aggregate(array(0D), 0D, (zero, unused) -> zero)"]))
+
+
+def _added_in_halves(terms: Sequence[str]) -> str:
+    """A sum that stays shallow at any rank."""
     middle = len(terms) // 2
-    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"
+    return f"({_added_in_halves(terms[:middle])} + {_added_in_halves(terms[middle:])})" if middle else terms[0]

@@ -61,7 +61,7 @@ def publish_recommendations(
 
     def write_lists(folder: str) -> dict:
         lists = top_items(read_model(spark, trained), list_length, seen=indexed)
-        by_index = lists.toDF("user_index", "pos", "item_index", "predicted_rating")
+        by_index = materialize(lists.toDF("user_index", "pos", "item_index", "predicted_rating"))
         named = lookup(by_index, {side.index: mapping for side, mapping in mappings.items()})
         train_rmse = F.lit(trained.notes["train_rmse"]).cast("double").alias("train_rmse")
         tables.with_asin(named).select("user_id", "pos", "asin", "predicted_rating", train_rmse).write.parquet(folder)

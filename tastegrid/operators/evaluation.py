@@ -1,23 +1,20 @@
-"""Measuring models: rating error on a split, and the quality and reach of recommendation lists."""
+"""Measuring predicted ratings: their error, and how many ratings a model can predict at all."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
-from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.errors import rmse, squared_error, where_scored
+from tastegrid.functions.errors import rmse, where_scored
 from tastegrid.functions.hashing import pair_bucket
-from tastegrid.functions.vectors import dot
 from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import PAIR, Side, for_both_sides
 from tastegrid.operators.splitting import is_train, train_buckets
-from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
+from tastegrid.sources.workspace import materialize, materialize_counted
 
 
 class Predictor(Protocol):
@@ -81,16 +78,12 @@ def holdout_predictions(predictor: Predictor, split: DataFrame) -> DataFrame:
     return predicted if n_predicted else predictor.predict(split.where(is_train()))
 
 
-def fit_quality(model: FactorModel, split: DataFrame, regularization: float) -> dict:
-    """Counts and errors of both sides of a split and the regularized training `objective`, in one pass."""
-    scored = model.with_vectors(split).withColumn("prediction", model.prediction())
+def errors_on_both_sides(predictor: Predictor, split: DataFrame) -> dict:
+    """The predictable rows and the error of the training side and of the test side, in one pass."""
     prediction = F.col("prediction")
-    lengths = dot("user_vector", "user_vector", model.rank) + dot("item_vector", "item_vector", model.rank)
-    loss = F.when(is_train(), squared_error(prediction) + regularization * lengths)
-    figures = scored.agg(
+    figures = predictor.predict(split).agg(
         F.count_if(is_train()).alias("n_train"),
         F.count_if(~is_train()).alias("n_scored"),
-        F.coalesce(F.sum(loss), F.lit(0.0)).alias("objective"),
         rmse(F.when(is_train(), prediction)).alias("train_rmse"),
         rmse(F.when(~is_train(), prediction)).alias("test_rmse"),
     )
@@ -145,38 +138,3 @@ def cold_start_counts(ratings: DataFrame, train_percents: Sequence[int]) -> Data
             "n_evaluated": F.when(has_warm, F.col("n_warm")).otherwise(F.col("n_train")),
         }
     )
-
-
-def ranking_metrics(lists: DataFrame, liked: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """Mean precision, recall, hit rate and NDCG of the lists at each cutoff `k`, against distinct liked pairs."""
-    placed = liked.join(lists.select(*PAIR, "pos"), PAIR, "left")
-    pos, n_liked = F.col("pos"), F.col("n_liked")
-    per_user = placed.groupBy("user_id").agg(
-        F.count("*").alias("n_liked"),
-        *(F.count_if(pos <= k).alias(f"hits_{k}") for k in cutoffs),
-        *(F.sum(F.when(pos <= k, 1 / F.log2(pos + 1)).otherwise(0.0)).alias(f"gain_{k}") for k in cutoffs),
-    )
-    ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(max(cutoffs)))))
-
-    def means(k: int) -> Column:
-        hits = F.col(f"hits_{k}")
-        ideal_gain = F.element_at(ideal_gains, F.least(n_liked, F.lit(k)).cast("int"))
-        return F.struct(
-            F.lit(k).alias("k"),
-            F.count("*").alias("n_users"),
-            F.avg(hits / k).alias("mean_precision"),
-            F.avg(hits / n_liked).alias("mean_recall"),
-            F.avg((hits > 0).cast("double")).alias("hit_rate"),
-            F.avg(F.col(f"gain_{k}") / ideal_gain).alias("mean_ndcg"),
-        )
-
-    return per_user.agg(F.array(*map(means, cutoffs)).alias("cutoffs")).select(F.inline("cutoffs"))
-
-
-def exposure(lists: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
-    """For every item: the lists that hold it and that it leads, its raters, and its share of all list places."""
-    by_item = lists.groupBy("item_id").agg(F.count("*").alias("n_lists"), F.expr("count_if(pos = 1) as n_first"))
-    listed, figures = materialize_measured(by_item, n_places=F.sum("n_lists"))
-    raters = seen.groupBy("item_id").agg(F.count("*").alias("n_raters"))
-    counted = items.select("item_id").join(listed, "item_id", "left").join(raters, "item_id", "left").fillna(0)
-    return counted.withColumn("exposure_share", F.try_divide("n_lists", F.lit(figures["n_places"] or 0)))

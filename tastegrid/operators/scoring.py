@@ -10,13 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.functions.arrays import list_owners, places_in_runs, positions_in, to_lists, to_matrix
+from tastegrid.functions.arrays import list_owners, positions_in, run_starts, to_lists, to_matrix
 
 # Sizes that keep the working set in the processor's cache.
 _PLACES_PER_RUN = 3072
 _SCORES_PER_STEP = 1 << 18
 # Far more than rounding can move a dot product, relative to the vectors' lengths.
 ROUNDING_MARGIN = 1e-12
+# A place in a list. `id_no` is the rank of an entry's id, so that the smaller number wins a tie.
+_PLACE = np.dtype([("id_no", np.int64), ("score", np.float64)])
+_UNFILLED = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -48,27 +51,28 @@ class Shard:
         vectors = to_matrix(entries["features"], top.rank)
         lengths = np.linalg.norm(vectors, axis=1)
         self._top = top
-        self._id_order = np.argsort(-lengths, kind="stable")
-        self._entries = entries.drop_columns("features").take(self._id_order)
-        self._vectors, self._lengths = vectors[self._id_order], lengths[self._id_order]
+        self._ids = entries["id"].combine_chunks()
+        self._id_no = np.argsort(-lengths, kind="stable")
+        self._entries = entries.drop_columns("features").take(self._id_no)
+        self._vectors, self._lengths = vectors[self._id_no], lengths[self._id_no]
 
     def answer(self, queries: pa.Table) -> pa.Table:
-        """The `matches` of every `query`. With a `bar`, a query leaves out entries that score clearly below it."""
+        """The `matches` of every `query`. With a `bar`, a query leaves out entries that rank below that score."""
         vectors = to_matrix(queries["features"], self._top.rank)
-        bars = np.asarray(queries["bar"]).copy() if "bar" in queries.column_names else np.full(len(vectors), -np.inf)
+        best = np.full((len(vectors), self._top.k), np.array((_UNFILLED, -np.inf), _PLACE))
+        if "bar" in queries.column_names:
+            best["score"] = np.asarray(queries["bar"])[:, None]
         barred_query, barred_entry = self._exclusions(queries)
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         run_length = max(1, _PLACES_PER_RUN // self._top.k)
         for start in range(0, len(vectors), run_length):
             run = slice(start, start + run_length)
             barred = slice(*np.searchsorted(barred_query, [run.start, run.stop]))
-            exclusions = barred_query[barred] - start, barred_entry[barred]
-            query, entry, score = self._search(vectors[run], bars[run], *exclusions)
-            found.append((query + start, entry, score))
-        query, entry, score = map(np.concatenate, zip(*found))
-        matches = pa.StructArray.from_arrays([self._entries["id"].combine_chunks().take(entry), score], ["id", "score"])
-        lists = to_lists(matches, np.bincount(query, minlength=len(vectors)))
-        return pa.table({"query": queries["query"], "matches": lists})
+            self._fill(best[run], vectors[run], barred_query[barred] - start, barred_entry[barred])
+
+        is_filled = best["id_no"] != _UNFILLED
+        columns = [self._ids.take(best["id_no"][is_filled]), best["score"][is_filled]]
+        matches = to_lists(pa.StructArray.from_arrays(columns, ["id", "score"]), is_filled.sum(axis=1))
+        return pa.table({"query": queries["query"], "matches": matches})
 
     def _exclusions(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The excluded pairs as query numbers, ascending, and entry numbers."""
@@ -80,45 +84,42 @@ class Shard:
             return query[order], entry[order]
         return np.empty(0, int), np.empty(0, int)
 
-    def _search(
-        self, vectors: np.ndarray, bars: np.ndarray, barred_query: np.ndarray, barred_entry: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The query numbers, entry numbers and scores of the best matches. `bars` rise as the lists fill."""
-        top, lengths = self._top, np.linalg.norm(vectors, axis=1)
-        best = np.empty(0, int), np.empty(0, int), np.empty(0)
-        stop = 0
+    def _fill(self, best: np.ndarray, vectors: np.ndarray, barred_query: np.ndarray, barred_entry: np.ndarray) -> None:
+        """Fill the lists of some queries, scoring a slice of the entries at a time against those still open."""
+        top, lengths, stop = self._top, np.linalg.norm(vectors, axis=1), 0
         while (start := stop) < len(self._vectors):
             reach = lengths * self._lengths[start]
             slack = top.tolerance + ROUNDING_MARGIN * reach
-            is_open = reach + slack >= bars
-            if not is_open.any():
-                break
+            is_open = reach + slack >= best["score"][:, -1]
             queries = np.flatnonzero(is_open)
+            if not len(queries):
+                return
             stop = start + max(_SCORES_PER_STEP // len(queries), top.k)
             rough = vectors[queries] @ self._vectors[start:stop].T
             here = (barred_entry >= start) & (barred_entry < stop) & is_open[barred_query]
             rough[np.searchsorted(queries, barred_query[here]), barred_entry[here] - start] = -np.inf
-            floor = bars[queries]
+
+            floor = best["score"][queries, -1]
             if start == 0 and rough.shape[1] > top.k:
                 floor = np.maximum(floor, np.partition(rough, -top.k, axis=1)[:, -top.k])
             floor = np.maximum(floor - slack[queries], np.finfo(float).min)
             row, column = np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
-            if len(row):
-                best = self._merge(best, vectors, queries[row], start + column, bars)
-        return best
+            self._admit(best, vectors, queries[row], start + column)
 
-    def _merge(
-        self, best: tuple[np.ndarray, ...], vectors: np.ndarray, query: np.ndarray, entry: np.ndarray, bars: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
+    def _admit(self, best: np.ndarray, vectors: np.ndarray, query: np.ndarray, entry: np.ndarray) -> None:
+        """Merge candidate entries, ordered by query, into those queries' lists."""
+        candidates = np.empty(len(query), _PLACE)
+        candidates["id_no"] = self._id_no[entry]
         # A matrix product may round equal vectors differently. Adding up in one fixed order makes them tie.
-        score = np.cumsum(vectors[query] * self._vectors[entry], axis=1)[:, -1] + 0.0
-        query, entry, score = map(np.concatenate, zip(best, (query, entry, score)))
-        compared = score if self._top.decimals is None else score.round(self._top.decimals)
-        order = np.lexsort((self._id_order[entry], -compared, query))
-        place = places_in_runs(query[order])
-        last, kept = order[place == self._top.k - 1], order[place < self._top.k]
-        bars[query[last]] = score[last]
-        return query[kept], entry[kept], score[kept]
+        candidates["score"] = sum((vectors.take(query, axis=0) * self._vectors.take(entry, axis=0)).T)
+
+        k, decimals, affected = self._top.k, self._top.decimals, query[run_starts(query)]
+        # A run has few queries, and 16-bit numbers sort fastest.
+        owner = np.concatenate([np.repeat(affected, k), query]).astype(np.int16)
+        places = np.concatenate([best.take(affected, axis=0).ravel(), candidates])
+        compared = places["score"] if decimals is None else places["score"].round(decimals)
+        order = np.lexsort((places["id_no"], -compared, owner))
+        best[affected] = places.take(order[run_starts(owner[order])[:, None] + np.arange(k)])
 
 
 def _listed_pairs(lists: pa.ChunkedArray, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ def nearest(vectors: DataFrame, rank: int, k: int) -> DataFrame:
     return _without_self(top_matches(units, units, TopK(k + 1, rank, decimals=9)), k)
 
 
-def approximate_nearest(vectors: DataFrame, rank: int, k: int, n_probes: int = 8) -> DataFrame:
+def approximate_nearest(vectors: DataFrame, rank: int, k: int, n_probes: int = 6) -> DataFrame:
     """About the `k` most similar other vectors of each, at a cost of n^1.5 rather than n^2.
 
     Up to sqrt(n) of the vectors become centers, every vector lives in the cell of its nearest center,

@@ -9,7 +9,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import PAIR_BUCKETS, SEED, pair_bucket, row_hash, standard_normal, uniform
+from tastegrid.functions.hashing import (
+    PAIR_BUCKETS,
+    SEED,
+    pair_bucket,
+    pair_bucket_is_below,
+    row_hash,
+    standard_normal,
+    uniform,
+)
 from tastegrid.operators.ranking import Columns, number_rows, top_per_group
 from tastegrid.operators.sizing import shuffle_partitions
 from tastegrid.sources.workspace import materialize_counted, materialize_measured
@@ -30,7 +38,7 @@ def train_buckets(train_share: float) -> int:
 
 def split_by_pair(ratings: DataFrame, train_share: float = 0.8, seed: int = SEED) -> DataFrame:
     """Add `side`, the same for all ratings of one user and item. Needs no shuffle."""
-    return ratings.withColumn("side", _side(pair_bucket(seed) < train_buckets(train_share)))
+    return ratings.withColumn("side", _side(pair_bucket_is_below(train_buckets(train_share), seed)))
 
 
 def assign_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:

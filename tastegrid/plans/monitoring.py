@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.errors import mae, where_scored
-from tastegrid.operators import evaluation
+from tastegrid.operators import evaluation, list_metrics
 from tastegrid.operators.cleaning import complete_ratings, likes, rated_pairs
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.recommend import LIST_LENGTH, top_items
@@ -45,10 +45,11 @@ def saved_model_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """How well the top 3 and top 10 match the products that the model's users went on to like."""
     model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
     liked = lookup(likes(ratings), {"user_id": model.users.select("user_id")}, "left_semi").distinct()
-    return evaluation.ranking_metrics(top_items(model, max(RANKING_CUTOFFS)), liked, RANKING_CUTOFFS)
+    return list_metrics.ranking_metrics(top_items(model, max(RANKING_CUTOFFS)), liked, RANKING_CUTOFFS)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """How often each product is recommended, if at all, beside how many users have rated it."""
     model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)
-    return with_product_id(evaluation.exposure(top_items(model, k, seen=ratings), model.items, rated_pairs(ratings)))
+    lists = top_items(model, k, seen=ratings)
+    return with_product_id(list_metrics.exposure(lists, model.items, rated_pairs(ratings)))

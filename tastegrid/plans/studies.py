@@ -16,7 +16,7 @@ from tastegrid.operators.als import AlsSettings, TrainingSet
 from tastegrid.operators.baselines import mean_rating
 from tastegrid.operators.cleaning import complete_ratings, usable_ratings
 from tastegrid.operators.convergence import trace_fit
-from tastegrid.operators.evaluation import error_against_mean, fit_quality, holdout_error
+from tastegrid.operators.evaluation import error_against_mean, errors_on_both_sides, holdout_error
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import PAIR
 from tastegrid.operators.splitting import assign_folds, first_rows, is_train, split_by_pair
@@ -57,7 +57,7 @@ def als_grid_search(
     def trial(settings: AlsSettings) -> tuple[FactorModel, dict]:
         stopwatch = Stopwatch()
         model = training.fit(settings)
-        figures = {**fit_quality(model, split, settings.regularization), "seconds": stopwatch.seconds}
+        figures = {**errors_on_both_sides(model, split), "seconds": stopwatch.seconds}
         log.info("%s: %s", settings, figures)
         return model, figures
 

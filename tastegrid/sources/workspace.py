@@ -69,11 +69,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(path, True)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **writer_options: str) -> DataFrame:
     """Compute the rows once, into a new Parquet table, and return that table."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**writer_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
-from tastegrid.operators.sides import PAIR
+from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.sides import PAIR, USER
 from tastegrid.plans import upkeep
 from tastegrid.plans.rivals import bias_baseline
 from tastegrid.plans.studies import als_convergence_trace
@@ -65,6 +66,12 @@ def test_folding_in_adds_new_ids_and_keeps_saved_vectors(spark, awkward_dir, sho
     assert_same_vectors(stored_products, products | new_products, tolerance=0)
 
 
+def test_ids_of_different_integer_types_meet(spark):
+    ratings = spark.createDataFrame([(1, item, 4) for item in range(20)], "user_id int, item_id int, rating int")
+    items = spark.range(20).selectExpr("id as item_id", "array(2D) as features")
+    assert_same_rows(solve_side(ratings, USER, items, rank=1, regularization=1.0), [(1, 20, [1.6])])
+
+
 def test_drift_compares_saved_and_fresh_vectors(spark, awkward_dir, shop):
     ratings, users, products = shop
     usable = [row for row in ratings if row[0] in users and row[1] in products]
