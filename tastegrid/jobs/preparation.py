@@ -29,7 +29,7 @@ def export_subset(
     and are returned as read back from there.
     """
     stopwatch = Stopwatch()
-    subset = sample_exactly(tables.read(spark, history, tables.HISTORY, csv_options), n_rows)
+    subset = sample_exactly(tables.read(spark, history, tables.HISTORY, csv_options, lazily=True), n_rows)
     name = f"{tables.HISTORY.name}_{n_rows}"
     written = csv_files.write_headerless(tables.with_asin(subset), output, name)
     return finish("subset", written, {"written_to": f"{output}/{name}", "seconds": stopwatch.seconds})

@@ -29,6 +29,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
 
 
+def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Make room for a new `<folder>/<name>`. Whatever lies there is kept under `<folder>/_replaced`."""
+    system, path = resolve(spark, f"{folder}/{name}")
+    if system.exists(path):
+        _, kept = resolve(spark, f"{folder}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(path, kept)):
+            raise OSError(f"could not move {folder}/{name} out of the way")
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     system, path = resolve(spark, location)

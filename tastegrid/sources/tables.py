@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.sources import csv_files, files
+from tastegrid.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,14 +54,20 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return _with_item_id(spark.read.schema(table.schema).parquet(table.path_in(data_dir)))
 
 
-def read(spark: SparkSession, location: str, table: Table, csv_options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a table from any location: as Parquet if it or its files are named so, else as CSV."""
+def read(
+    spark: SparkSession, location: str, table: Table, csv_options: Mapping[str, str] | None = None, lazily: bool = False
+) -> DataFrame:
+    """Read a table from any location: as Parquet if it or its files are named so, else as CSV.
+
+    Jobs scan their inputs several times, so CSV is parsed once into an intermediate table unless read `lazily`.
+    """
     schema = table.import_schema or table.schema
     if location.rstrip("/").endswith(".parquet") or files.matches_any(spark, f"{location}/*.parquet"):
         typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema))
         return _with_item_id(spark.read.parquet(location).select(*typed))
     read_csv = csv_files.read_headed if table.has_csv_header else csv_files.read_headerless
-    return _with_item_id(read_csv(spark, location, schema, **(csv_options or {})))
+    parsed = _with_item_id(read_csv(spark, location, schema, **(csv_options or {})))
+    return parsed if lazily else materialize(parsed)
 
 
 def read_stream(spark: SparkSession, location: str, table: Table, **options) -> DataFrame:

@@ -21,7 +21,7 @@ def test_headed_round_trip_keeps_every_text(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [True, False])
-def test_ordered_export_replaces_the_earlier_one_and_nothing_else(spark, tmp_path, single_file):
+def test_ordered_export_replaces_the_earlier_one_and_removes_nothing(spark, tmp_path, single_file):
     neighbor = tmp_path / "notes.txt"
     neighbor.write_text("keep me")
     csv_files.write_headed(spark.range(900, 999), str(tmp_path), "ids")
@@ -32,6 +32,7 @@ def test_ordered_export_replaces_the_earlier_one_and_nothing_else(spark, tmp_pat
     assert [int(line) for lines in parts for line in lines[1:]] == list(range(500))
     assert len(parts) == 1 or not single_file
     assert neighbor.read_text() == "keep me"
+    assert_same_rows(csv_files.read_headed(spark, str(*tmp_path.glob("_replaced/*")), "id long"), spark.range(900, 999))
 
 
 def test_headed_files_are_typed_by_column_name(spark, tmp_path):

@@ -1,14 +1,19 @@
 """Streams must end with the same tables however their input is cut into batches, and wherever they are stopped."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from tastegrid.operators.sides import PAIR
 from tastegrid.plans import equivalent_sql, streams
+from tastegrid.sources.tables import FEED, read_stream
 from tastegrid.sources.versioned import KeyedTable
-from tastegrid.streaming import training
+from tastegrid.streaming import summaries, training
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -100,6 +105,31 @@ def test_every_batch_publishes_a_model_that_has_learned_from_it(spark, awkward_d
     assert_same_vectors(first_users, solve_ridge(history, first_items), tolerance=1e-4)
 
 
+def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    arrivals = Path(write_folder(tmp_path), "rating_feed.parquet")
+    feed = read_stream(spark, str(arrivals), FEED)
+    table = KeyedTable(spark, f"{tmp_path}/latest_ratings", summaries.LATEST_SCHEMA, PAIR)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(summaries.keep_latest_ratings, feed, str(tmp_path), every="200 milliseconds")
+
+        def wait_for(version: int) -> None:
+            deadline = time.monotonic() + 120
+            while table.commits.find(version) is None:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.1)
+
+        try:
+            wait_for(1)
+            write_table(tmp_path / "new.parquet", "rating_feed", [(7, "a", "x", "4", None, datetime(2024, 3, 4))])
+            (tmp_path / "new.parquet").rename(arrivals / "new.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(running.result().read(), [("a", "x", 4.0, 7, 1)])
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     settings = spark.conf.getAll
     streams.stream_latest_ratings(spark, awkward_dir)
