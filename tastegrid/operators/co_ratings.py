@@ -100,8 +100,10 @@ class CoRatings:
         links = self.links.limit(0) if shared.isEmpty() else self.links.where("is_counted")
         parts = self._count(links.selectExpr("*", "is_shared as is_anchor", "true as is_partner"), k=1)
         counts = materialize(parts.groupBy("item_no", "other_no").agg(F.sum("n_direct").alias("n_direct")))
-        copies = lookup(counts, {"item_no": shared}).selectExpr("*", "explode(sequence(0, n_shares - 1)) as share_no")
-        return by_piece(self._with_task(copies), "task", self._n_tasks)
+        shares = shared.selectExpr("item_no", "explode(sequence(0, n_shares - 1)) as share_no")
+        # Several shares of an item may fall to one task, which must get the item's counts only once.
+        tasks = self._with_task(shares).select("item_no", "task").distinct()
+        return by_piece(lookup(counts, {"item_no": truly_sized(tasks)}), "task", self._n_tasks)
 
     def _describe_users(self, pairs: DataFrame) -> DataFrame:
         """Add `is_active` (too many pairs for one basket), `hub_bit` or 0, and the `most_partners` of an anchor."""

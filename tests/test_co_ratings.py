@@ -1,15 +1,22 @@
-"""Counting the most active users by bit masks must not change any neighbor, whoever is left to count one by one."""
+"""The special ways of counting very active users and very popular items must not change any result."""
 
 import random
 
 import pytest
 
-from tastegrid.operators import baskets
+from tastegrid.operators import baskets, co_ratings
 from tastegrid.plans import equivalent_sql, rivals
 from tests.helpers import assert_matches_sql
 from tests.samples import write_folder
 
 
+def check_against_sql(spark, folder, query, pairs: list[tuple]) -> None:
+    history = [(str(user), str(item), None) for user, item in pairs]
+    ratings = [(*pair, 1 + hash(pair) % 5) for pair in pairs]
+    data_dir = write_folder(folder, cleaned_ratings=history, ratings=ratings)
+    assert_matches_sql(query(spark, data_dir), equivalent_sql(query.__name__), data_dir)
+
+
 @pytest.mark.parametrize("query", [rivals.co_rated_items, rivals.item_neighbor_predictions])
 def test_more_active_users_than_bits(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(baskets, "ITEMS_PER_BASKET", 5)
@@ -17,6 +24,12 @@ def test_more_active_users_than_bits(spark, tmp_path, monkeypatch, query):
     pairs = [(user, item) for user in range(120) for item in rng.sample(range(60), rng.randint(1, 20))]
     # Most items of these three users have no other rater.
     pairs += [(-user, item) for user in (1, 2, 3) for item in rng.sample(range(300), 200)]
-    history = [(str(user), str(item), None) for user, item in pairs]
-    data_dir = write_folder(tmp_path, cleaned_ratings=history, ratings=[(*pair, rng.randint(1, 5)) for pair in pairs])
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query.__name__), data_dir)
+    check_against_sql(spark, tmp_path, query, pairs)
+
+
+@pytest.mark.parametrize("query", [rivals.co_rated_items, rivals.item_neighbor_predictions])
+def test_an_item_with_more_shares_than_there_are_tasks(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(co_ratings, "MEETINGS_PER_TASK", 2000)
+    rng = random.Random(4)
+    pairs = [(user, item) for user in range(300) for item in (0, *rng.sample(range(1, 150), 3))]
+    check_against_sql(spark, tmp_path, query, pairs)
