@@ -26,7 +26,7 @@ def components(pairs: DataFrame) -> dict[Side, DataFrame]:
     A component is named by its smallest item id.
     """
     edges = pairs.selectExpr("concat('u', user_id) as source", "concat('i', item_id) as target")
-    nodes = materialize(_roots(edges, edges.count()))
+    nodes = materialize(connected_roots(edges, edges.count()))
 
     def members(side: Side) -> DataFrame:
         own_id = F.expr("substring(node, 2)").cast(pairs.schema[side.id].dataType)
@@ -42,8 +42,8 @@ def components(pairs: DataFrame) -> dict[Side, DataFrame]:
     }
 
 
-def _roots(edges: DataFrame, n_edges: int, depth: int = 0) -> DataFrame:
-    """A `root` for every `node` of the edges; two nodes share it exactly if a path joins them.
+def connected_roots(edges: DataFrame, n_edges: int, depth: int = 0) -> DataFrame:
+    """A `root` for every `node` that is a `source` or `target`; two nodes share it exactly if a path joins them.
 
     Bounded pieces of the edges are contracted inside tasks, and the far smaller graph that remains is
     solved the same way. Roots are chosen by a fresh hash each time, so even a chain shrinks by a steady share.
@@ -52,7 +52,8 @@ def _roots(edges: DataFrame, n_edges: int, depth: int = 0) -> DataFrame:
     salt = Salt.of(edges, "source")
     draws = {f"{end}_draw": F.xxhash64(F.lit(depth), end) for end in ("source", "target")}
     pieces = salt.spread(edges).withColumns({**draws, "piece": piece_of(n_pieces, "source", *salt.columns)})
-    stars = by_piece(pieces, "piece", n_pieces).applyInArrow(_contract, "node string, root string")
+    schema = edges.selectExpr("source as node", "target as root").schema.toNullable()
+    stars = by_piece(pieces, "piece", n_pieces).applyInArrow(_contract, schema)
     if n_pieces == 1:
         return stars
 
@@ -60,7 +61,7 @@ def _roots(edges: DataFrame, n_edges: int, depth: int = 0) -> DataFrame:
     parents = materialize(top_per_group(stars, ["node"], [F.xxhash64(F.lit(depth), "root"), "root"], 1).drop("pos"))
     links = lookup(stars, {"node": parents.toDF("node", "source"), "root": parents.toDF("root", "target")})
     remaining = materialize_counted(links.where("source != target").select("source", "target").distinct())
-    further = materialize(_roots(*remaining, depth + 1)).toDF("root", "final_root")
+    further = materialize(connected_roots(*remaining, depth + 1)).toDF("root", "final_root")
     return lookup(parents, {"root": further}, "left").selectExpr("node", "coalesce(final_root, root) as root")
 
 
