@@ -4,9 +4,9 @@ A document gets a small collection of *half keys*, and every pair of them is the
 of 4 minhashes give 276 tables from 96 minhashes instead of 2,208. Documents that meet in a bucket are candidates, and
 only a comparison of their full shingle sets links them.
 
-Pairs within a bucket are never listed. Equal sets are merged first. Each member of a bucket is then compared with the
-bucket's leader, which settles nearly everything. Only members left outside the leader's class are held against the
-others, in tiles of bounded size, where an exact bound discards hopeless pairs on the spot.
+Pairs within a bucket are never listed. Equal sets are merged first. Each set is then compared with the leaders of its
+buckets, which settles nearly everything. A set that still shares a bucket with another class is a *stray* there. A class
+and its strays meet in tiles of bounded size, which report only the links that join two classes.
 """
 
 from dataclasses import dataclass
@@ -17,19 +17,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import flat_values, ranges, run_starts, to_vectors
+from tastegrid.functions.arrays import ranges, run_starts, to_vectors
 from tastegrid.functions.hashing import uniform
-from tastegrid.llm.rows import KEY, attach, key_columns, keyed, per_text, slices, with_fields
+from tastegrid.llm.rows import KEY, attach, key_columns, keyed, per_text, text_chunks, with_fields
 from tastegrid.llm.words import LOWER_CASED, Words, mix, run_hashes, shortened, tally
 from tastegrid.operators.graph import connected_roots
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.operators.sizing import by_piece, piece_count, piece_of, shuffle_partitions
-from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
+from tastegrid.sources.workspace import materialize, materialize_counted
 
-TILE_SIDE = 512
-TILE_ROWS_PER_PIECE = 100_000
-_PAIRS_PER_STEP = 1 << 15
+# Each side of a tile holds about this many shingles, a text counting for at least `_LEAST_WEIGHT`.
+TILE_SIDE = 1 << 17
+_LEAST_WEIGHT = 128
 _PARITY_BITS = 2048
 
 
@@ -59,6 +58,19 @@ class Similarity:
         hashes = run_hashes(words.hashes(), ranges(words.firsts[:-1], n_runs), lengths[owners])
         return tally(shortened(hashes), owners)[:2]
 
+    def half_keys(self, owners: np.ndarray, shingles: np.ndarray, n_texts: int) -> np.ndarray:
+        """One row of half keys per text, from the result of `shingles`; zeros for a text without any."""
+        starts, values = run_starts(owners), shingles.astype(np.uint32)
+        n_hashes = self.n_half_keys * self.hashes_per_half_key
+        multipliers = mix(np.arange(1, 1 + n_hashes, dtype=np.uint64)).astype(np.uint32) | 1
+        keys = np.zeros((n_texts, self.n_half_keys), np.uint64)
+        for number, own_multipliers in enumerate(multipliers.reshape(self.n_half_keys, -1)):
+            key = np.full(len(starts), number << 32, np.uint64)
+            for multiplier in own_multipliers:
+                key = mix(key + np.minimum.reduceat(values * multiplier, starts))
+            keys[owners[starts], number] = key
+        return keys.view(np.int64)
+
     def reached(self, n_shared: np.ndarray, n_union: np.ndarray) -> np.ndarray:
         """Whether an intersection and a union of these sizes make a link."""
         return 100 * n_shared >= self.min_percent * n_union
@@ -89,13 +101,14 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = with_fields(keyed(docs, "doc_id"), per_text(lambda texts: _sign(texts, similarity), fields, "text"))
     signatures = materialize(signed.drop("text"))
 
+    example = F.struct(*KEY, "n_shingles", "half_keys")
     merged = signatures.where("n_shingles > 0").groupBy("set_digest")
-    merged = merged.agg(F.min("doc_id").alias("first_id"), F.min(F.struct(*KEY, "half_keys")).alias("example"))
-    sets = materialize(merged.select("set_digest", "first_id", "example.*", F.monotonically_increasing_id().alias("node")))
+    merged = merged.agg(F.min("doc_id").alias("first_id"), F.min(example).alias("example"))
+    sets = materialize(merged.selectExpr("set_digest", "first_id", "example.*", "monotonically_increasing_id() node"))
 
     rooted = sets.join(_roots(docs, sets, similarity), "node", "left")
     rooted = materialize(rooted.selectExpr("set_digest", "first_id", "coalesce(root, node) as root"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = lookup(rooted, {"root": names}).select("set_digest", "component_id")
     classes = lookup(signatures.drop("half_keys"), {"set_digest": named}, "left")
     classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -105,69 +118,51 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _sign(texts: pa.Array, similarity: Similarity) -> dict:
     owners, shingles = similarity.shingles(texts)
     sizes = np.bincount(owners, minlength=len(texts))
-    starts, values = run_starts(owners), shingles.astype(np.uint32)
-    shape = (similarity.n_half_keys, similarity.hashes_per_half_key)
-    multipliers = mix(np.arange(1, 1 + np.prod(shape), dtype=np.uint64)).astype(np.uint32).reshape(shape) | 1
-
-    half_keys = np.zeros((len(texts), similarity.n_half_keys), np.uint64)
-    for number, own_multipliers in enumerate(multipliers):
-        key = np.full(len(starts), number << 32, np.uint64)
-        for multiplier in own_multipliers:
-            key = mix(key + np.minimum.reduceat(values * multiplier, starts))
-        half_keys[sizes > 0, number] = key
+    half_keys = similarity.half_keys(owners, shingles, len(texts))
     digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
-    return {"n_shingles": sizes, "set_digest": digests, "half_keys": to_vectors(half_keys.view(np.int64))}
+    return {"n_shingles": sizes, "set_digest": digests, "half_keys": to_vectors(half_keys)}
 
 
 def _roots(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A `root` for each `node` that has a link; nodes share it exactly if verified links join them."""
-    followers = materialize(_followers(sets))
-    involved = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    examples = sets.join(involved, "node", "left_semi").select("node", *KEY)
+    sharing = materialize(_sharing(sets))
+    examples = sets.join(sharing, "node", "left_semi").select("node", *KEY)
     texts = materialize(keyed(docs).join(examples, KEY).select("node", "text").dropDuplicates(["node"]))
 
-    def linked_roots(pairs: DataFrame) -> DataFrame:
-        return materialize(connected_roots(*materialize_counted(_verified(materialize(pairs), texts, similarity))))
+    links = _verified(materialize(_pairs_with_leaders(sharing)), texts, similarity)
+    roots = materialize(connected_roots(*materialize_counted(links)))
 
-    stars = followers.selectExpr("node", "leader as other", "node as source", "leader as target").distinct()
-    roots = linked_roots(stars)
-    remaining = _unsettled_pairs(followers, roots, texts, similarity)
-    if remaining is None:
-        return roots
-    further = linked_roots(remaining)
+    tiles = lookup(materialize(_tiles(materialize(_contests(sharing, roots)))), {"node": texts})
+    bridges = tiles.groupBy("tile").applyInArrow(lambda tile: _bridges(tile, similarity), "source long, target long")
+    further = materialize(connected_roots(*materialize_counted(bridges)))
     moved = lookup(roots, {"root": further.toDF("root", "final_root")}, "left")
     newly_linked = further.join(roots, "node", "left_anti")
     return moved.selectExpr("node", "coalesce(final_root, root) as root").unionByName(newly_linked)
 
 
-def _followers(sets: DataFrame) -> DataFrame:
-    """Every `node` that shares a `bucket`, but for its `leader`, with the bucket's `n_members`.
+def _sharing(sets: DataFrame) -> DataFrame:
+    """Each `node` that can share a bucket, with its `halves` that others have too and a `centrality` without ties.
 
-    Half keys that no other set has are left out before pairing. The leader is the member whose half keys are shared
-    most: in a family of edited copies, that is the one nearest to the original. Of equal buckets one is kept.
+    A node is the more central the more often its half keys are shared. In a family of edited copies, the most central
+    is the one nearest to the original.
     """
-    halves = sets.select("node", F.explode("half_keys").alias("half"))
-    shared = lookup(halves, {"half": halves.groupBy("half").count().where("count > 1")})
-    sharing = shared.groupBy("node").agg(
-        F.sort_array(F.collect_list("half")).alias("halves"), F.expr(f"sum(count) + {uniform('node')} as centrality")
-    )
-    sharing = materialize(sharing.where("size(halves) > 1"))
-    entries = (
-        sharing.selectExpr("*", "posexplode(halves) as (position, first_half)")
-        .selectExpr("node", "centrality", "first_half", "explode(slice(halves, 1, position)) as second_half")
-        .selectExpr("node", "centrality", "xxhash64(first_half, second_half) as bucket")
-    )
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("n_members"),
-        F.max_by("node", "centrality").alias("leader"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-    )
-    buckets = buckets.where("n_members > 1").dropDuplicates(["leader", "n_members", "roster"]).drop("roster")
-    return lookup(entries.drop("centrality"), {"bucket": materialize(buckets)}).where("node != leader")
+    halves = sets.select("node", "n_shingles", F.explode("half_keys").alias("half"))
+    shared = lookup(halves, {"half": materialize(halves.groupBy("half").count().where("count > 1"))})
+    centrality = F.expr(f"sum(count) + {uniform('node')} as centrality")
+    gathered = shared.groupBy("node", "n_shingles").agg(F.collect_list("half").alias("halves"), centrality)
+    return gathered.where("size(halves) > 1")
+
+
+def _pairs_with_leaders(sharing: DataFrame) -> DataFrame:
+    """Each node with every `other` that is the most central holder of two of its half keys, and so of their bucket."""
+    held = sharing.selectExpr("node", "centrality", "explode(halves) as half")
+    leaders = materialize(held.groupBy("half").agg(F.max_by("node", "centrality").alias("other")))
+    met = lookup(held, {"half": leaders}).where("node != other").groupBy("node", "other").count()
+    return met.where("count > 1").select("node", "other")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `source` and `target` of the pairs whose `node` and `other` are near duplicates by their full sets."""
+    """As `source` and `target`, the pairs whose `node` and `other` are near duplicates by their full sets."""
 
     def compare(own: pa.Array, other: pa.Array) -> dict:
         owners, shingles = map(np.concatenate, zip(similarity.shingles(own), similarity.shingles(other)))
@@ -177,70 +172,73 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     both = lookup(pairs, {"node": texts, "other": texts.toDF("other", "other_text")})
     judged = with_fields(both, per_text(compare, "is_link boolean", "text", "other_text"))
-    return judged.where("is_link").select("source", "target")
+    return judged.where("is_link").selectExpr("node as source", "other as target")
 
 
-def _unsettled_pairs(followers: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Pairs of one bucket that may yet join two classes, `source` and `target`; None if no bucket has any.
+def _contests(sharing: DataFrame, roots: DataFrame) -> DataFrame:
+    """Under each `main_root`, the strays of the buckets whose most central member has it, and the nodes of that class.
 
-    One end of such a pair must be a *stray*, a member outside the class of the bucket's leader.
+    Any two nodes that share a bucket but not a class are thus in one contest, and at least one of them is a stray.
+    Half keys that only one class holds are left out before they are paired into buckets.
     """
-    rooted = lookup(followers.where("n_members > 2"), {"node": roots, "leader": roots.toDF("leader", "led")}, "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    members, figures = materialize_measured(
-        rooted.selectExpr("bucket", "n_members", "node", "root", "root != coalesce(led, leader) as is_stray"),
-        n_strays=F.count_if("is_stray"),
-    )
-    if not figures["n_strays"]:
-        return None
-    contested = lookup(members, {"bucket": members.where("is_stray").groupBy("bucket").agg(F.expr("count(*) n_strays"))})
+    about = ["node", "root", "n_shingles", "centrality"]
+    rooted = materialize(sharing.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    held = rooted.selectExpr(*about, "explode(halves) as half")
+    is_mixed = F.expr("min(root) != max(root) as is_mixed")
+    mixed_halves = materialize(held.groupBy("half").agg(is_mixed).where("is_mixed").select("half"))
+    exposed = lookup(held, {"half": mixed_halves}).groupBy(*about).agg(F.expr("sort_array(collect_list(half)) halves"))
+    exposed = materialize(exposed.where("size(halves) > 1"))
 
-    def own_strip(total: str) -> str:
-        return f"pmod(xxhash64(node), ceil({total} / {TILE_SIDE}))"
+    entries = (
+        exposed.selectExpr("*", "posexplode(halves) as (position, first_half)")
+        .selectExpr(*about, "first_half", "explode(slice(halves, 1, position)) as second_half")
+        .selectExpr(*about, "xxhash64(first_half, second_half) as bucket")
+    )
+    buckets = entries.groupBy("bucket").agg(is_mixed, F.max_by("root", "centrality").alias("main_root"))
+    strays = lookup(entries, {"bucket": materialize(buckets.where("is_mixed"))}).where("root != main_root")
+    return strays.select(*about, "main_root").distinct().union(exposed.select(*about, "root"))
 
-    def all_strips(total: str) -> str:
-        return f"explode(sequence(0L, ceil({total} / {TILE_SIDE}) - 1))"
 
-    common = ["bucket", "node", "root"]
-    across = contested.where("is_stray").selectExpr(*common, "true", own_strip("n_strays"), all_strips("n_members"))
-    down = contested.selectExpr(*common, "false", all_strips("n_strays"), own_strip("n_members"))
-    tiled = across.union(down).toDF(*common, "is_across", "row", "column")
-    tiled, n_rows = materialize_counted(tiled.selectExpr("xxhash64(bucket, row, column) tile", "node", "root", "is_across"))
-
-    fields = "size bigint, parity array<bigint>"
-    outlines = with_fields(texts, per_text(lambda chunk: _outline(chunk, similarity), fields, "text")).drop("text")
-    n_pieces = max(piece_count(texts.sparkSession, n_rows, TILE_ROWS_PER_PIECE), shuffle_partitions(texts.sparkSession))
-    pieces = lookup(tiled, {"node": outlines}).withColumn("piece", piece_of(n_pieces, "tile"))
-    plausible = by_piece(pieces, "piece", n_pieces).applyInArrow(
-        lambda tiles: _plausible_pairs(tiles, similarity), "node bigint, other bigint, source bigint, target bigint"
+def _tiles(contests: DataFrame) -> DataFrame:
+    """Cut each contest's square of strays (across) and all its nodes (down) into tiles."""
+    weight, is_stray = f"greatest(n_shingles, {_LEAST_WEIGHT})", "root != main_root"
+    sides = contests.groupBy("main_root").agg(
+        F.expr(f"ceil(sum(if({is_stray}, {weight}, 0)) / {TILE_SIDE}) as n_rows"),
+        F.expr(f"ceil(sum({weight}) / {TILE_SIDE}) as n_columns"),
     )
-    return plausible.distinct()
+    nodes = lookup(contests, {"main_root": materialize(sides.where("n_rows > 0"))})
+    common, own, every = ["main_root", "node", "root"], "pmod(xxhash64(node), {})", "explode(sequence(0L, {} - 1))"
+    across = nodes.where(is_stray).selectExpr(*common, "true", own.format("n_rows"), every.format("n_columns"))
+    down = nodes.selectExpr(*common, "false", every.format("n_rows"), own.format("n_columns"))
+    tiled = across.union(down).toDF(*common, "is_across", "row", "column")
+    return tiled.selectExpr("xxhash64(main_root, row, column) as tile", "node", "root", "is_across")
 
 
-def _outline(texts: pa.Array, similarity: Similarity) -> dict:
-    """Each set's size, and whether it has an odd number of shingles in each of some hash bins."""
-    owners, shingles = similarity.shingles(texts)
-    counts = np.bincount(owners * _PARITY_BITS + shingles % _PARITY_BITS, minlength=len(texts) * _PARITY_BITS)
-    parity = np.packbits(counts & 1).view(np.int64).reshape(len(texts), -1)
-    return {"size": np.bincount(owners, minlength=len(texts)), "parity": to_vectors(parity)}
-
-
-def _plausible_pairs(tiles: pa.Table, similarity: Similarity) -> pa.Table:
-    """Two sets differ in at least as many shingles as their sizes do, or their parity bits (Sandes et al. 2020)."""
-    tiles = tiles.sort_by("tile")
-    tile, node, root, size, is_across = (np.asarray(tiles[name]) for name in ("tile", "node", "root", "size", "is_across"))
-    parity = flat_values(tiles["parity"]).view(np.uint64).reshape(len(tiles), -1)
-    across, down = np.flatnonzero(is_across), np.flatnonzero(~is_across)
-    firsts = np.searchsorted(tile[down], tile[across])
-    n_partners = np.searchsorted(tile[down], tile[across], "right") - firsts
-
-    found = [np.empty((2, 0), np.int64)]
-    for step in slices(n_partners, _PAIRS_PER_STEP):
-        pairs = np.stack([np.repeat(across[step], n_partners[step]), down[ranges(firsts[step], n_partners[step])]])
-        own, other = pairs = pairs[:, root[pairs[0]] != root[pairs[1]]]
-        n_flipped = np.bitwise_count(parity[own] ^ parity[other]).sum(axis=1, dtype=np.int64)
-        n_different, n_both = np.maximum(n_flipped, abs(size[own] - size[other])), size[own] + size[other]
-        found.append(pairs[:, similarity.reached(n_both - n_different, n_both + n_different)])
-    pairs = np.concatenate(found, axis=1)
-    own, other = np.where(node[pairs[0]] < node[pairs[1]], pairs, pairs[::-1])
-    return pa.table({"node": node[own], "other": node[other], "source": root[own], "target": root[other]})
+def _bridges(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Verified links between the roots of a tile, but none between roots that earlier ones have joined.
+
+    Two sets differ in at least as many shingles as their sizes do, or their parity bits (Sandes et al. 2020). That
+    exact bound spares most candidates the comparison of their sets.
+    """
+    sets, half_keys, parities = [], [], []
+    for chunk in text_chunks(tile.to_batches()):
+        owners, shingles = similarity.shingles(chunk["text"])
+        sets += np.split(shingles, run_starts(owners)[1:])
+        half_keys.append(similarity.half_keys(owners, shingles, len(chunk)))
+        binned = np.bincount(owners * _PARITY_BITS + shingles % _PARITY_BITS, minlength=len(chunk) * _PARITY_BITS)
+        parities.append(np.packbits(binned & 1).view(np.uint64).reshape(len(chunk), -1))
+    half_keys, parities, sizes = np.concatenate(half_keys), np.concatenate(parities), np.array(list(map(len, sets)))
+    roots, is_across, links = np.asarray(tile["root"]).copy(), np.asarray(tile["is_across"]), []
+
+    for own in np.flatnonzero(is_across):
+        others = np.flatnonzero(~is_across & (roots != roots[own]) & ((half_keys == half_keys[own]).sum(axis=1) > 1))
+        n_flipped = np.bitwise_count(parities[others] ^ parities[own]).sum(axis=1, dtype=np.int64)
+        n_different, n_both = np.maximum(n_flipped, abs(sizes[others] - sizes[own])), sizes[others] + sizes[own]
+        for other in others[similarity.reached(n_both - n_different, n_both + n_different)]:
+            if roots[other] == roots[own]:
+                continue
+            n_shared = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
+            if similarity.reached(n_shared, sizes[own] + sizes[other] - n_shared):
+                links.append((roots[own], roots[other]))
+                roots[roots == roots[own]] = roots[other]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])

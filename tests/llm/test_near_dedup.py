@@ -5,7 +5,6 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tastegrid.functions.arrays import flat_values
 from tastegrid.llm import near_dedup
 from tastegrid.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
 from tests.llm.corpora import documents, odd_rows, pairs, prose, words_of
@@ -35,7 +34,7 @@ def classes_by_brute_force(rows, length):
     return {row: (len(sets[row]), min(ids[row], default=None)) for row in sets}
 
 
-@pytest.mark.parametrize(("length", "tile_side"), [(2, 7), (5, 512)])
+@pytest.mark.parametrize(("length", "tile_side"), [(2, 2000), (5, 1 << 17)])
 def test_classes_equal_those_of_brute_force(spark, monkeypatch, length, tile_side):
     monkeypatch.setattr(near_dedup, "TILE_SIDE", tile_side)
     draw, original, stretch = random.Random(length), prose("original", 200), prose("chain", 600).split()
@@ -57,19 +56,17 @@ def test_classes_equal_those_of_brute_force(spark, monkeypatch, length, tile_sid
 
 
 def test_a_link_between_two_members_is_found_when_neither_is_like_the_leader(spark, monkeypatch):
-    """With equal half keys for all, every text lies in one bucket."""
-    sign = near_dedup._sign
-    monkeypatch.setattr(near_dedup, "_sign", lambda texts, own: sign(texts, own) | {"half_keys": [[1, 2]] * len(texts)})
-    monkeypatch.setattr(near_dedup, "TILE_SIDE", 3)
+    """Half keys made of no minhash are equal for all texts, which puts them into one bucket."""
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 400)
     rows = [(2 * n + twin, prose(n, 100 + twin)) for n in range(10) for twin in (0, 1)]
-    result = mark_near_duplicates(documents(spark, rows)).collect()
+    result = mark_near_duplicates(documents(spark, rows), Similarity(n_half_keys=2, hashes_per_half_key=0)).collect()
     assert {row.doc_id: row.component_id for row in result} == {n: n - n % 2 for n in range(20)}
 
 
 def test_pairs_at_the_threshold_are_missed_as_rarely_as_predicted():
     weak = Similarity(shingle_words=1, n_half_keys=8)
     texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(500) for size in (100, 80)]
-    keys = flat_values(near_dedup._sign(pa.array(texts), weak)["half_keys"]).reshape(500, 2, -1)
+    keys = weak.half_keys(*weak.shingles(pa.array(texts)), len(texts)).reshape(500, 2, -1)
     missed = (keys[:, 0] == keys[:, 1]).sum(axis=1) < 2
     assert missed.mean() == pytest.approx(weak.miss_probability(0.8), abs=0.04)
     assert Similarity().miss_probability(0.8) < 1e-4
