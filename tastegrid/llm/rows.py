@@ -33,9 +33,10 @@ def keyed(docs: DataFrame, *others: str, content: Sequence[str] = ("text",)) ->
 def attach(docs: DataFrame, results: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     """Add the columns of `results`, which has at most one row per `KEY`; they are null for rows that it lacks."""
     added = [name for name in results.columns if name not in KEY]
-    same_key = [own == F.col(f"results.{name}") for own, name in zip(key_columns(content), KEY)]
-    joined = docs.drop(*added).alias("docs").join(results.alias("results"), same_key, "left")
-    return joined.select("docs.*", *(f"results.{name}" for name in added))
+    # As columns, and not as a join condition, the keys let Spark leave texts that nobody reads out of the shuffle.
+    spare_names = [name + "_" * max(map(len, docs.columns)) for name in KEY]
+    rows = docs.drop(*added).withColumns(dict(zip(spare_names, key_columns(content))))
+    return rows.join(results.withColumnsRenamed(dict(zip(KEY, spare_names))), spare_names, "left").drop(*spare_names)
 
 
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
