@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import ranges, to_lists
 from tastegrid.llm import spans
-from tastegrid.llm.rows import KEY, KEY_SCHEMA, attach, keyed, keys_at, map_chunks, per_text, with_fields
+from tastegrid.llm.rows import KEY, KEY_SCHEMA, attach, keyed, keys_at, map_chunks, per_text, text_chunks, with_fields
 from tastegrid.llm.sieve import Sieve
 from tastegrid.llm.words import ALPHANUMERIC, Words, mix, shortened, tally
 from tastegrid.operators.joins import lookup
@@ -39,6 +39,8 @@ _PATTERNS = {
 _SPAN = "struct<kind: string, start: int, end: int, replacement: string>"
 _MENTION = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 _STEM_LENGTH = 2
+# A task adds up term counts until it has this many terms.
+_TERMS_HELD = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -159,15 +161,7 @@ def _disclosing_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) ->
     together = materialize(together.where(F.col("n_together") >= policy.min_support))
     entities = mentioning.selectExpr("explode(array_distinct(entities)) as entity")
     sieve = Sieve.of(together, "term")
-
-    def count_terms(chunk: pa.RecordBatch) -> dict:
-        words = Words.of(chunk["text"], ALPHANUMERIC)
-        terms = np.append(shortened(words.hashes()), policy.generalised(words.strings())[1])
-        wanted = sieve.passes(terms)
-        terms, counts = np.unique(tally(terms[wanted], np.tile(words.owners, 2)[wanted])[1], return_counts=True)
-        return {"term": terms, "n": counts}
-
-    terms = map_chunks(docs.select("text"), count_terms, "term bigint, n bigint")
+    terms = docs.select("text").mapInArrow(lambda texts: _count_terms(texts, sieve, policy), "term bigint, n bigint")
     counts = {
         "entity": entities.groupBy("entity").agg(F.expr("count(*) as n_entity")),
         "term": terms.groupBy("term").agg(F.expr("sum(n) as n_term")),
@@ -179,6 +173,22 @@ def _disclosing_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) ->
     return lookup(together, counts).where(tells_too_much).select("term").distinct()
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch], wanted: Sieve, policy: Policy) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each wanted term or broader form stands."""
+    held, counts = np.empty((2, 0), np.int64)
+    for chunk in text_chunks(batches):
+        words = Words.of(chunk["text"], ALPHANUMERIC)
+        terms = np.append(shortened(words.hashes()), policy.generalised(words.strings())[1])
+        passed = wanted.passes(terms)
+        _, terms, _ = tally(terms[passed], np.tile(words.owners, 2)[passed])
+        held, places = np.unique(np.append(held, terms), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones_like(terms))).astype(np.int64)
+        if len(held) > _TERMS_HELD:
+            yield pa.record_batch({"term": held, "n": counts})
+            held, counts = np.empty((2, 0), np.int64)
+    yield pa.record_batch({"term": held, "n": counts})
+
+
 def _suspect_words(chunk: pa.RecordBatch, disclosing: Sieve, policy: Policy) -> dict:
     """The words outside mentions that may be disclosing terms."""
     words = Words.of(chunk["text"], ALPHANUMERIC)
