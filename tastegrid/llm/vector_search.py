@@ -19,7 +19,7 @@ from tastegrid.functions.arrays import flat_values, list_owners, places_in_runs,
 from tastegrid.llm.centroids import CentroidGraph, unit_rows
 from tastegrid.llm.words import mix, shortened
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.operators.sizing import deal_out, shuffle_partitions
+from tastegrid.operators.sizing import deal_out, piece_count
 from tastegrid.sources.workspace import materialize, materialize_counted, summary_table
 
 # A task holds the postings of one shard, of about this size, while the queries for it stream past.
@@ -110,8 +110,7 @@ class VectorIndex:
         counted = self.postings.selectExpr("explode(lists) as list").groupBy("list").count().toArrow()
         sizes = np.zeros(len(self.graph.centroids), np.int64)
         sizes[np.asarray(counted["list"])] = counted["count"]
-        n_shards = math.ceil(sizes.sum() * self.width * 8 / SHARD_BYTES)
-        n_shards = max(n_shards, shuffle_partitions(self.postings.sparkSession))
+        n_shards = piece_count(self.postings.sparkSession, sizes.sum() * self.width * 8, SHARD_BYTES)
         return _Layout(np.cumsum(sizes) - sizes, sizes, n_shards, math.ceil(sizes.sum() / n_shards))
 
 
