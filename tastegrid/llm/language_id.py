@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import flat_values, list_owners, sorted_codes, to_lists
 from tastegrid.llm.rows import per_text, with_fields
-from tastegrid.llm.samples import with_texts
+from tastegrid.llm.samples import sample_texts
 from tastegrid.llm.words import LETTERS, SPACE, text_bytes
-from tastegrid.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 # Families of closely related languages, by ISO 639-1 code.
@@ -107,8 +106,7 @@ def fit(labelled: DataFrame, sample_size: int = 3000, family_of: Mapping[str, st
     Rows with a null id, a null language or no letter teach nothing. Languages that `family_of` lacks form one family.
     """
     known = labelled.where(f"doc_id is not null and lang is not null and {_HAS_LETTER}")
-    ids = known.selectExpr("doc_id", "string(lang) as label")
-    sample = with_texts(top_per_group(ids, ["label"], [F.xxhash64("doc_id")], sample_size, "turn"), known, sample_size)
+    sample = sample_texts(known.selectExpr("doc_id", "string(lang) as label"), known, sample_size, evenly=True)
     sample = with_fields(sample, per_text(_sparse_features, "cells array<smallint>, values array<float>", "text"))
     sample = sample.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
 

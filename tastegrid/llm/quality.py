@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.arrays import to_matrix, to_vectors
 from tastegrid.llm import text_features
 from tastegrid.llm.rows import per_text, with_fields
-from tastegrid.llm.samples import with_texts
+from tastegrid.llm.samples import sample_texts
 
 _N_BINS = 64
 # A pair's table has one cell for this many bins of each feature.
@@ -82,11 +82,12 @@ def fit(docs: DataFrame, labels: DataFrame, boosting: Boosting = Boosting()) ->
 
     Null ids and other labels are left out. Without any example, every text scores 0.5.
     """
-    known = labels.where("doc_id is not null and quality in (0, 1)").selectExpr("doc_id", "int(quality) label", "0 turn")
-    sample = with_texts(known.join(docs.select("doc_id"), "doc_id", "left_semi"), docs, boosting.sample_size)
-    measured = per_text(lambda texts: {"values": to_vectors(text_features.measure(texts))}, "values array<double>", "text")
-    sample = with_fields(sample, measured).drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    return QualityModel.learn(to_matrix(sample["values"], len(text_features.NAMES)), np.asarray(sample["label"]), boosting)
+    known = labels.where("quality in (0, 1)").selectExpr("doc_id", "int(quality) as label")
+    sample = sample_texts(known.join(docs.select("doc_id"), "doc_id", "left_semi"), docs, boosting.sample_size)
+    measured = with_fields(sample, per_text(_feature_lists, "values array<double>", "text")).drop("text")
+    examples = measured.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    features = to_matrix(examples["values"], len(text_features.NAMES))
+    return QualityModel.learn(features, np.asarray(examples["label"]), boosting)
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -99,6 +100,10 @@ def score(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataF
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _feature_lists(texts: pa.Array) -> dict:
+    return {"values": to_vectors(text_features.measure(texts))}
+
+
 def _between_values(column: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Bin edges near the quantiles, each halfway between two observed values."""
     distinct = np.unique(column)

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.hashing import uniform
+from tastegrid.operators.joins import lookup
+from tastegrid.sources.workspace import materialize
 
-def with_texts(chosen: DataFrame, docs: DataFrame, sample_size: int) -> DataFrame:
-    """The `label` and `text` of at most `sample_size` of the `chosen` ids, those first that have the lowest `turn`.
 
-    Only ids and labels are sorted, and only that many are broadcast. Of several texts under one id the first counts.
+def sample_texts(labels: DataFrame, docs: DataFrame, sample_size: int, evenly: bool = False) -> DataFrame:
+    """At most `sample_size` rows of `labels` (`doc_id`, `label`), drawn by hash, with their `text`.
+
+    `evenly` gives all labels about equal shares, as far as their rows reach. Only the ids drawn are sorted and
+    broadcast. Of several texts under one id the first counts.
     """
-    ids = chosen.orderBy("turn", F.xxhash64("doc_id"), "label").limit(sample_size).select("doc_id", "label")
+    strata = materialize(labels.withColumn("stratum", F.col("label") if evenly else F.lit(0)))
+    sized = lookup(strata, {"stratum": materialize(strata.groupBy("stratum").count())})
+    # A row's turn is about its rank within its stratum, which no task has to sort for that.
+    drawn = sized.withColumn("turn", F.expr(f"{uniform('doc_id')} * count")).where(F.col("turn") <= sample_size)
+    ids = drawn.orderBy("turn", "label").limit(sample_size).select("doc_id", "label")
     found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
