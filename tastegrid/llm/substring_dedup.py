@@ -107,17 +107,20 @@ class _Cutter:
         return words.phrases(firsts[heads], stops), mix(minimisers[heads]) % self.n_buckets, owners[heads], firsts[heads]
 
     def _minimisers(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Hot grams are passed over, and a window with no other gram goes by its own hash."""
-        gram = min(GRAM_WORDS, self.window)
+        """Hot grams are passed over. A window with no other gram goes by grams three quarters as long as itself."""
+        least = self._least_gram(hashes, min(GRAM_WORDS, self.window), skip_hot=True)[firsts]
+        if (all_hot := least == _LAST).any():
+            least[all_hot] = self._least_gram(hashes, self.window - self.window // 4, skip_hot=False)[firsts[all_hot]]
+        return least
+
+    def _least_gram(self, hashes: np.ndarray, gram: int, skip_hot: bool) -> np.ndarray:
         least = run_hashes(hashes, np.arange(len(hashes) - gram + 1), gram)
-        least[self.hot.passes(least)] = _LAST
+        if skip_hot:
+            least[self.hot.passes(least)] = _LAST
         reach, n_grams = 1, self.window - gram + 1
         while reach < n_grams:
             step = min(reach, n_grams - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        least = least[firsts]
-        if (all_hot := least == _LAST).any():
-            least[all_hot] = run_hashes(hashes, firsts[all_hot], self.window)
         return least
 
     def ship(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
