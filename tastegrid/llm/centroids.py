@@ -38,8 +38,8 @@ class CentroidGraph:
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
         """The lists that each vector joins, one row each, padded with -1.
 
-        A vector near a boundary joins several. It skips a centroid that is nearer to one already chosen than to the
-        vector, since queries tend to probe those two together.
+        A vector near a boundary joins several. It skips a centroid that is much nearer to one already chosen than to
+        the vector, since queries tend to probe those two together.
         """
         return np.concatenate([self._replicas(block) for block in _blocks(vectors)])
 
@@ -48,7 +48,8 @@ class CentroidGraph:
         between = 1 - self.centroids[lists] @ self.centroids[lists].transpose(0, 2, 1)
         joins = distances <= _CLOSURE_RATIO * distances[:, :1]
         for place in range(1, lists.shape[1]):
-            joins[:, place] &= ~(joins[:, :place] & (between[:, place, :place] < distances[:, place, None] / 2)).any(axis=1)
+            is_shadowed = joins[:, :place] & (between[:, place, :place] < distances[:, place, None] / 2)
+            joins[:, place] &= ~is_shadowed.any(axis=1)
         return np.where(joins, lists, -1)
 
     def probes(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

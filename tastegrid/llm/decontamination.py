@@ -66,7 +66,8 @@ def _covered(matches: Column) -> Column:
 
     def add(so_far: Column, match: Column) -> Column:
         reach = F.greatest(so_far["reach"], match["start"] + match["length"])
-        return F.struct((so_far["n"] + reach - F.greatest(so_far["reach"], match["start"])).alias("n"), reach.alias("reach"))
+        n_new = reach - F.greatest(so_far["reach"], match["start"])
+        return F.struct((so_far["n"] + n_new).alias("n"), reach.alias("reach"))
 
     return F.aggregate(matches, F.expr("struct(0L as n, 0 as reach)"), add)["n"]
 
@@ -76,7 +77,7 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator["_Block"]:
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(n_bytes / BLOCK_BYTES))
     for number in range(n_blocks):
-        own = items.where((piece_of(n_blocks, "item_id", "text") == number) & (F.col("text") != "")).distinct().toArrow()
+        own = items.where(piece_of(n_blocks, "item_id", "text") == number).where("text != ''").distinct().toArrow()
         yield _Block.of(own["item_id"].combine_chunks(), own["text"].combine_chunks(), window)
 
 
@@ -118,7 +119,8 @@ class _Block:
         items = _Tokens.of(words, vocabulary, window)
         lengths = np.minimum(words.counts, window)
         n_probes = words.counts - np.maximum(lengths - 1, 0)
-        return cls(item_ids, vocabulary, items, ranges(items.firsts[:-1], n_probes), np.repeat(lengths, n_probes), window)
+        probes = ranges(items.firsts[:-1], n_probes)
+        return cls(item_ids, vocabulary, items, probes, np.repeat(lengths, n_probes), window)
 
     def search(self, texts: pa.Array) -> dict:
         """The matches `found` in each text of a shard, and its `n_words`."""

@@ -48,7 +48,7 @@ _SHARPNESS = 4.0
 
 @dataclass(frozen=True)
 class Vote:
-    """One-versus-one machines: machine `m` prefers candidate `pairs[m, 0]` to `pairs[m, 1]` if its margin is positive."""
+    """One-versus-one machines: a positive margin of machine `m` favors candidate `pairs[m, 0]` over `pairs[m, 1]`."""
 
     candidates: np.ndarray
     pairs: np.ndarray

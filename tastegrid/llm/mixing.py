@@ -34,8 +34,9 @@ _ROUNDING = 1e-9
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """Weights by source name."""
-    by_name = F.create_map(*(F.lit(part) for name, weight in weights.items() if name is not None for part in (name, weight)))
-    weight = F.when(F.isnull("source"), weights.get(None)).otherwise(by_name.cast("map<string,double>")[F.col("source")])
+    entries = (F.lit(part) for name, weight in weights.items() if name is not None for part in (name, weight))
+    by_name = F.create_map(*entries).cast("map<string,double>")
+    weight = F.when(F.isnull("source"), weights.get(None)).otherwise(by_name[F.col("source")])
     return lambda sources: sources.withColumn("weight", F.coalesce(weight, F.lit(float(default))))
 
 
@@ -49,7 +50,9 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: int = 3, seed: int = SEED) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: int = 3, seed: int = SEED
+) -> DataFrame:
     """Add `size`, `source_size`, `target` (of the source) and `taken` (words, repeats counted) to every row.
 
     A size counts the runs of anything but ASCII whitespace. The sources divide `share` of all words by weight; no
@@ -62,7 +65,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repe
     """
     sized = with_fields(keyed(docs, content=_CONTENT), per_text(_sizes, "size bigint", "text"))
     sized = sized.withColumn("stratum", F.xxhash64("source", F.isnull("source")))
-    units, n_units = materialize_counted(sized.groupBy(*KEY, "source", "stratum", "size").agg(F.expr("count(*) n_rows")))
+    units = sized.groupBy(*KEY, "source", "stratum", "size").agg(F.count("*").alias("n_rows"))
+    units, n_units = materialize_counted(units)
     sources = materialize(units.groupBy("source", "stratum").agg(F.expr("sum(size * n_rows) as source_size")))
     targets = materialize(_with_targets(materialize(weighting(sources)), share, max_repeats))
 

@@ -5,8 +5,8 @@ of 4 minhashes give 276 tables from 96 minhashes instead of 2,208. Documents tha
 only a comparison of their full shingle sets links them.
 
 Pairs within a bucket are never listed. Equal sets are merged first. Each set is then compared with the leaders of its
-buckets, which settles nearly everything. A set that still shares a bucket with another class is a *stray* there. A class
-and its strays meet in tiles of bounded size, which report only the links that join two classes.
+buckets, which settles nearly everything. A set that still shares a bucket with another class is a *stray* there.
+A class and its strays meet in tiles of bounded size, which report only the links that join two classes.
 """
 
 from dataclasses import dataclass

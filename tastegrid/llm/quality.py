@@ -131,7 +131,8 @@ def _cells(term: tuple[int, ...], bins: np.ndarray) -> np.ndarray:
 
 def _histogram(term: tuple[int, ...], cells: np.ndarray, labels: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Per cell of a term's table, the sums of the residuals and of the curvatures of the log loss."""
-    sums = [np.bincount(cells, amounts, np.prod(_shape(term))) for amounts in (labels - chances, chances * (1 - chances))]
+    residuals, curvatures = labels - chances, chances * (1 - chances)
+    sums = [np.bincount(cells, amounts, np.prod(_shape(term))) for amounts in (residuals, curvatures)]
     return np.reshape(sums, (2, *_shape(term)))
 
 

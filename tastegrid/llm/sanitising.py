@@ -89,7 +89,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     characters masked. Repeated rows each count as a document. Null ids and other columns pass through; an empty table
     stays empty.
     """
-    schema = f"{KEY_SCHEMA}, spans array<{_SPAN}>, entities array<bigint>, near array<struct<entity:bigint,term:bigint>>"
+    near = "near array<struct<entity: bigint, term: bigint>>"
+    schema = f"{KEY_SCHEMA}, spans array<{_SPAN}>, entities array<bigint>, {near}"
     mentioning = materialize(map_chunks(keyed(docs), lambda chunk: _mentions_in_context(chunk, policy), schema))
     disclosing = materialize(_disclosing_terms(docs, mentioning, policy))
 
@@ -127,11 +128,12 @@ def _chunk_mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, str,
     has_cue = pc.match_substring_regex(texts, "" if policy.protected else "[@0-9]").fill_null(False)
     for row in np.flatnonzero(has_cue).tolist():
         text = texts[row].as_py()
-        yield from ((row, kind, start, end, _entity(kind, text[start:end])) for kind, start, end in policy.mentions(text))
+        for kind, start, end in policy.mentions(text):
+            yield row, kind, start, end, _entity(kind, text[start:end])
 
 
 def _mentions_in_context(chunk: pa.RecordBatch, policy: Policy) -> dict:
-    """For each text with mentions: their spans, its entities, and the distinct pairs of an entity and a term near it."""
+    """For each text with mentions: their spans, its entities, and the distinct pairs of an entity and a nearby term."""
     found = list(_chunk_mentions(chunk["text"], policy))
     rows, starts, ends, entities = np.array([(row, *rest) for row, _, *rest in found], np.int64).reshape(-1, 4).T
     rows, owners, n_mentions = np.unique(rows, return_inverse=True, return_counts=True)
@@ -197,7 +199,8 @@ def _suspect_words(chunk: pa.RecordBatch, disclosing: Sieve, policy: Policy) ->
     owners = words.owners[found]
     starts, ends = words.code_points(np.stack([words.starts[found], words.ends[found]]), owners)
 
-    mentions = [(row << 32 | start, row << 32 | end) for row, _, start, end, _ in _chunk_mentions(chunk["text"], policy)]
+    mentioned = _chunk_mentions(chunk["text"], policy)
+    mentions = [(row << 32 | start, row << 32 | end) for row, _, start, end, _ in mentioned]
     opened, closed = np.array(sorted([(-1, -1), *mentions])).T
     masked_up_to = np.maximum.accumulate(closed)[np.searchsorted(opened, owners << 32 | starts, "right") - 1]
     outside = owners << 32 | ends > masked_up_to

@@ -90,7 +90,8 @@ def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
 def _unseen(paths: DataFrame, ledger: DataFrame, versions: Sequence[str]) -> DataFrame:
     """One row of each blob that some rules have yet to see, with those `rule_versions`."""
     seen = ledger.selectExpr("blob", "explode(rule_versions) as version").groupBy("blob")
-    blobs = top_per_group(paths, ["blob"], KEY, 1).join(seen.agg(F.collect_set("version").alias("seen")), "blob", "left")
+    seen = seen.agg(F.collect_set("version").alias("seen"))
+    blobs = top_per_group(paths, ["blob"], KEY, 1).join(seen, "blob", "left")
     missing = F.array_except(F.lit(list(versions)), F.coalesce("seen", F.array()))
     return blobs.select(*KEY, "blob", missing.alias("rule_versions")).where("size(rule_versions) > 0")
 

@@ -26,4 +26,5 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listing(spans: Column) -> Column:
     """The spans as text: `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")

@@ -104,7 +104,8 @@ class _Cutter:
         # In periodic text the minimiser never changes; cut into equal strands, such text is sent only once.
         heads = np.flatnonzero(places_in_runs(np.cumsum(is_new)) % (2 * self.window) == 0)
         stops = firsts[heads] + np.diff(heads, append=len(firsts)) + self.window - 1
-        return words.phrases(firsts[heads], stops), mix(minimisers[heads]) % self.n_buckets, owners[heads], firsts[heads]
+        buckets = mix(minimisers[heads]) % self.n_buckets
+        return words.phrases(firsts[heads], stops), buckets, owners[heads], firsts[heads]
 
     def _minimisers(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Hot grams are passed over. A window with no other gram goes by grams three quarters as long as itself."""

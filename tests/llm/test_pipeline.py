@@ -27,7 +27,7 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypat
         assert stage.dtypes == docs.dtypes
         kept = {row.doc_id: row for row in stage.collect()}
         ids, lost[name] = set(kept), ids - set(kept)
-    assert lost == {"language_id": {20, 9001, 9002, 9003}, "line_dedup": set(), "near_dedup": {21}, "decontamination": {22}}
+    assert list(lost.values()) == [{20, 9001, 9002, 9003}, set(), {21}, {22}]
     assert [n for n in range(10) if FOOTER in kept[n].text] == [9] and kept[0].n_chars == len(prose(0, 80))
     assert {row.taken / row.size for row in mixed if row.source == "web"} == {3}
 
@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypat
 
 
 @pytest.mark.parametrize(
-    ("name", "n_kept"), [("language_id", 5), ("line_dedup", 9), ("near_dedup", 8), ("decontamination", 9), ("source_mix", 5)]
+    ("name", "n_kept"),
+    [("language_id", 5), ("line_dedup", 9), ("near_dedup", 8), ("decontamination", 9), ("source_mix", 5)],
 )
 def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, n_kept):
     docs = documents(spark, odd_rows()[:9])

@@ -26,7 +26,7 @@ PLAIN_RULES = {
 
 def test_mentions_equal_those_of_the_plain_patterns():
     draw, kinds = random.Random(5), set()
-    parts = ["a@b.c", "_", "@", ".", "1.2", "0003.", "256", "4111 1111-1111 1111", "+1 (555) 010-", "0", " ", "é", "x", "-"]
+    parts = ["a@b.c", "1.2", "0003.", "256", "4111 1111-1111 1111", "+1 (555) 010-", *"_@.0 éx-"]
     for _ in range(4000):
         text = "".join(draw.choices(parts, k=8))
         expected = [
@@ -65,7 +65,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_any
     def texts(policy):
         return {row.doc_id: row.sanitised_text for row in sanitise(documents(spark, rows), policy).collect()}
 
-    strict, lenient = texts(Policy(max_disclosure=0.9, broader={"harpist": "musician", "harbour": "musician"})), texts(Policy())
+    strict = texts(Policy(max_disclosure=0.9, broader={"harpist": "musician", "harbour": "musician"}))
+    lenient = texts(Policy())
     # Four of the five texts with "harpist" have the address: 3.72 of its 4.04 bits. Nothing else starts with "zy".
     assert lenient[100] == "thé the Harpist of  at [email] note0" and lenient[200] == "thé of the harpist"
     assert strict[100] == "th* the musician   at [email] note0" and strict[200] == "th*  the musician"
@@ -73,6 +74,6 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_any
 
 
 def test_listed_entities_are_protected_like_found_ones(spark):
-    rows = [(1, "takes zorbamil for Blue Fever"), (2, "blue fever needs zorbamil"), (3, "blue sky, fever, zoo, takes for")]
+    rows = [(1, "takes zorbamil for Blue Fever"), (2, "blue fever needs zorbamil"), (3, "blue zoo fever takes for")]
     result = sanitise(documents(spark, rows), Policy(protected=["blue fever"])).orderBy("doc_id").collect()
     assert [row.sanitised_text for row in result] == ["takes zo* for [name]", "[name] needs zo*", rows[2][1]]
