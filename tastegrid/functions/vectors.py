@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole-stage code generation puts a sum into one method, which the JVM no longer optimizes if it has many more terms.
+_MAX_FUSED_TERMS = 16
+
 
 def dot(left: str, right: str, rank: int) -> Column:
     """Dot product of two array columns of length `rank`."""
@@ -37,9 +40,10 @@ def random_vector(key: str, rank: int, seed: int, signed: bool = False) -> Colum
 
 
 def _sum_of(terms: Sequence[str]) -> Column:
-    # Whole-stage code generation would put all terms into one method, too long for the JVM to optimize from
-    # about thirty on. A zero that comes from a lambda opts out of it, and Spark generates short methods instead.
-    return F.expr(_added_in_halves([*terms, "aggregate(array(0D), 0D, (zero, unused) -> zero)"]))
+    if len(terms) > _MAX_FUSED_TERMS:
+        # A zero that comes from a lambda opts out of whole-stage code generation; Spark then generates short methods.
+        terms = [*terms, "aggregate(array(0D), 0D, (zero, unused) -> zero)"]
+    return F.expr(_added_in_halves(terms))
 
 
 def _added_in_halves(terms: Sequence[str]) -> str:

@@ -1,34 +1,21 @@
 """Fitting a factor model by alternating least squares, under the ratings' own text or 64-bit ids.
 
-MLlib does the fit wherever it can. It keeps all ratings of an id in one task and takes only 32-bit ids,
-so ratings with a hot id, or with too many ids, are fitted by `sweeps` instead. Both minimize the same loss.
+The fit runs as `sweeps` from a start that depends only on the ids and the seed, so its result does not depend on the
+size or layout of the ratings. MLlib minimizes the same loss, but keeps all ratings of an id in one task.
 """
 
-import logging
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
-from tastegrid.operators import skew
-from tastegrid.operators.joins import lookup
 from tastegrid.operators.least_squares import ExplicitRatings, ImplicitFeedback, gram_matrix
 from tastegrid.operators.model import DEFAULT_RANK, FactorModel
-from tastegrid.operators.sides import ITEM, PAIR, USER, Side, for_both_sides
+from tastegrid.operators.sides import ITEM, SIDES, USER, Side
 from tastegrid.operators.sweeps import BlockedRatings, rating_cells
-from tastegrid.sources.workspace import materialize, materialize_measured
-
-log = logging.getLogger(__name__)
-
-_MLLIB_RATINGS_PER_BLOCK = 2_000_000
-# MLlib sends a message between every two blocks, needed or not. Up to here its ids also fit 32 bits.
-_MLLIB_MAX_RATINGS = 2_000_000_000
-_NUMBERING_BUCKETS = 10_007
+from tastegrid.sources.workspace import Relay
 
 
 @dataclass(frozen=True)
@@ -53,8 +40,9 @@ STANDARD = AlsSettings()
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = STANDARD) -> FactorModel:
-    """Fit one model to ratings without nulls."""
-    return TrainingSet(ratings).fit(settings)
+    """Fit one model to ratings without nulls. They are read a few times and should be stored."""
+    with TrainingSet(ratings) as training:
+        return training.fit(settings)
 
 
 def random_start(users: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -62,75 +50,29 @@ def random_start(users: DataFrame, settings: AlsSettings) -> DataFrame:
     return users.select("user_id", random_vector("user_id", settings.rank, settings.seed).alias("features"))
 
 
-class TrainingSet:
-    """Ratings without nulls, prepared once for any number of fits. They are read several times."""
+class TrainingSet(BlockedRatings):
+    """Ratings without nulls, laid out once for any number of fits inside a `with` statement."""
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings.select(*PAIR, "rating")
-        numbered = for_both_sides(ratings.sparkSession, lambda side: _number_ids(ratings, side))
-        self._ids = {side: table for side, (table, _) in numbered.items()}
-        self.n_ratings = numbered[USER][1]["n_ratings"] or 0
-        most_ratings = max(figures["most_ratings"] or 0 for _, figures in numbered.values())
-        self.suits_mllib = self.n_ratings <= _MLLIB_MAX_RATINGS and most_ratings <= skew.HOT_ROWS
+        super().__init__(rating_cells(ratings), precision=np.float32)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit and store a model with single-precision vectors, solving users last."""
-        if not self.n_ratings:
-            factors = {side: ids.withColumn("features", F.lit(None)) for side, ids in self._ids.items()}
-        elif self.suits_mllib:
-            factors = self._fit_with_mllib(settings)
+        start = random_start(self.cells.select("user_id").distinct(), settings)
+        if not self.n_cells:
+            factors = {side: self.cells.selectExpr(side.id, "0L as n_ratings", "null as features") for side in SIDES}
+        elif settings.implicit:
+            factors = self._fit_implicit(start, settings)
         else:
-            log.info("fitting %d ratings by sweeps: too many, or too skewed, for MLlib's blocks", self.n_ratings)
-            factors = self._fit_by_sweeps(settings)
+            rule = ExplicitRatings(settings.rank, settings.regularization)
+            factors = self.alternate(start, rule, settings.iterations)
         columns = ["n_ratings", "cast(features as array<float>) as features"]
-        return FactorModel(*(factors[side].selectExpr(side.id, *columns) for side in (USER, ITEM)), settings.rank)
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> dict[Side, DataFrame]:
-        n_blocks = _mllib_blocks(self.n_ratings)
-        estimator = ALS(
-            userCol=USER.index,
-            itemCol=ITEM.index,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-        )
-        numbers = {side.id: ids.select(side.id, side.index) for side, ids in self._ids.items()}
-        fitted = estimator.fit(lookup(self._ratings, numbers))
-        vectors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
-        return for_both_sides(
-            self._ratings.sparkSession,
-            lambda side: materialize(self._ids[side].join(vectors[side].toDF(side.index, "features"), side.index)),
-        )
-
-    def _fit_by_sweeps(self, settings: AlsSettings) -> dict[Side, DataFrame]:
-        rank, regularization = settings.rank, settings.regularization
-        factors = {USER: random_start(self._ids[USER], settings)}
-        with BlockedRatings(rating_cells(self._ratings), precision=np.float32) as matrix:
-            if not settings.implicit:
-                return matrix.alternate(factors[USER], ExplicitRatings(rank, regularization), settings.iterations)
-            for side in (ITEM, USER) * settings.iterations:
-                rule = ImplicitFeedback(rank, regularization, gram_matrix(factors[side.other], rank))
-                factors[side] = materialize(matrix.sweep(factors[side.other], rule))
-            return factors
-
-
-def _number_ids(ratings: DataFrame, side: Side) -> tuple[DataFrame, dict]:
-    """The stored ids of one side with their rating counts and small numbers, and the sum and maximum of the counts."""
-    # Interleaving hash buckets gives unique, repeatable and nearly dense numbers without a global sort.
-    bucket = F.pmod(F.xxhash64(side.id), _NUMBERING_BUCKETS)
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(side.id)).cast("long")
-    counted = ratings.groupBy(side.id).agg(F.count("*").alias("n_ratings"))
-    numbered = counted.withColumn(side.index, place * _NUMBERING_BUCKETS + bucket)
-    return materialize_measured(numbered, n_ratings=F.sum("n_ratings"), most_ratings=F.max("n_ratings"))
-
-
-def _mllib_blocks(n_ratings: int) -> int:
-    """A block count that follows the data alone, so that the random start is the same on any cluster.
-
-    Small inputs get a block per 5,000 ratings, up to eight; beyond that, blocks are added eight at a time.
-    """
-    return min(math.ceil(n_ratings / 5000), 8 * math.ceil(n_ratings / _MLLIB_RATINGS_PER_BLOCK / 8))
+        return FactorModel(*(factors[side].selectExpr(side.id, *columns) for side in SIDES), settings.rank)
+
+    def _fit_implicit(self, start: DataFrame, settings: AlsSettings) -> dict[Side, DataFrame]:
+        factors, relay = {USER: start}, Relay(keep=2)
+        for side in (ITEM, USER) * settings.iterations:
+            others = factors[side.other]
+            rule = ImplicitFeedback(settings.rank, settings.regularization, gram_matrix(others, settings.rank))
+            factors[side] = relay.store(self.sweep(others, rule))
+        return factors

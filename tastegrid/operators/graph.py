@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import sorted_codes
-from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.sides import PAIR, SIDES, Side, for_both_sides
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.operators.skew import Salt
-from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
+from tastegrid.sources.workspace import Relay, materialize, materialize_counted
 
 EDGES_PER_PIECE = 1_000_000
 # A core that still shrinks after this many steps is losing long chains, which are then followed inside tasks.
@@ -90,32 +90,35 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     degrees = for_both_sides(
         pairs.sparkSession, lambda side: materialize(pairs.groupBy(side.id).agg(F.count("*").alias("degree")))
     )
-    is_weak = F.col("degree") < min_degree
+    is_weak, peeled, relays = F.col("degree") < min_degree, Relay(), {side: Relay() for side in SIDES}
     for step, side in enumerate(cycle(SIDES)):
         weak, degrees[side] = degrees[side].where(is_weak).select(side.id), degrees[side].where(~is_weak)
-        lost = lookup(pairs, {side.id: truly_sized(weak)}, "left_semi").groupBy(side.other.id).count()
+        lost = lookup(pairs, {side.id: peeled.store(weak)}, "left_semi").groupBy(side.other.id).count()
         lowered = degrees[side.other].join(lost, side.other.id, "left")
         lowered = lowered.selectExpr(side.other.id, "degree - coalesce(count, 0) as degree")
-        degrees[side.other], figures = materialize_measured(lowered, n_weak=F.count_if(is_weak))
+        degrees[side.other], figures = relays[side.other].store_measured(lowered, n_weak=F.count_if(is_weak))
         if not figures["n_weak"]:
             break
         if step >= _STEPS_BEFORE_CHAINS:
-            degrees[side.other] = _mark_doomed(pairs, degrees, side.other, min_degree, seed=step)
+            marked = _mark_doomed(pairs, degrees, side.other, min_degree, step, peeled)
+            degrees[side.other] = relays[side.other].store(marked)
     return lookup(pairs, {side.id: table.toDF(side.id, f"{side.kind}_degree") for side, table in degrees.items()})
 
 
-def _mark_doomed(pairs: DataFrame, degrees: dict[Side, DataFrame], side: Side, min_degree: int, seed: int) -> DataFrame:
+def _mark_doomed(
+    pairs: DataFrame, degrees: dict[Side, DataFrame], side: Side, min_degree: int, seed: int, relay: Relay
+) -> DataFrame:
     """The degrees of a side, with 0 for ids bound to fall later, as peeling the pairs between frail ids shows."""
     frail = {
         end.id: table.where(f"degree < {3 * min_degree}").selectExpr(end.id, f"degree - {min_degree} {end.kind}_spare")
         for end, table in degrees.items()
     }
-    edges, n_edges = materialize_counted(lookup(pairs.select(*PAIR), frail))
-    n_pieces = 1 + n_edges // EDGES_PER_PIECE
+    edges, figures = relay.store_measured(lookup(pairs.select(*PAIR), frail), n_edges=F.count("*"))
+    n_pieces = 1 + figures["n_edges"] // EDGES_PER_PIECE
     pieces = by_piece(edges.withColumn("piece", piece_of(n_pieces, F.lit(seed), side.other.id)), "piece", n_pieces)
     doomed = pieces.applyInArrow(lambda piece: _peel(piece, side), edges.select(side.id).schema)
     marked = degrees[side].join(doomed.distinct().withColumn("is_doomed", F.lit(True)), side.id, "left")
-    return materialize(marked.selectExpr(side.id, "if(is_doomed, 0, degree) as degree"))
+    return marked.selectExpr(side.id, "if(is_doomed, 0, degree) as degree")
 
 
 def _peel(edges: pa.Table, side: Side) -> pa.Table:

@@ -35,6 +35,11 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table
 
 
+def matching(table: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose key the facts have. If those keys are few, the table is only scanned."""
+    return table.join(truly_sized(facts.select(key).distinct()), key, "left_semi")
+
+
 def truly_sized(dimension: DataFrame) -> DataFrame:
     """A filtered or aggregated dimension, stored unless it is plainly small.
 

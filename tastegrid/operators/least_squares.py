@@ -1,7 +1,6 @@
 """Solving one side of a factor model while the other stays fixed.
 
-MLlib only offers a whole fit from a random start. These single steps serve what it cannot: vectors for
-new ids, refreshed users, and fits that continue from a saved model, are watched as they go, or have hot ids.
+A whole fit repeats this step. On its own it gives vectors to new ids and refreshes those of known ones.
 """
 
 from collections.abc import Iterator
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import to_matrix
 from tastegrid.functions.vectors import dot, norm, squared_distance
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, matching
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import USER, Side
 from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
@@ -92,14 +91,16 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
 
 def solve_side(ratings: DataFrame, side: Side, others: DataFrame, rank: int, regularization: float) -> DataFrame:
     """The best `features` for every id of `side`, over its `n_ratings` ratings of ids with a vector in `others`."""
-    usable = lookup(ratings, {side.other.id: others.select(side.other.id)}, "left_semi")
+    # A sweep shuffles every vector that it is given, into as many blocks as the ratings need.
+    needed = materialize(matching(others.select(side.other.id, "features"), ratings, side.other.id))
+    usable = lookup(ratings, {side.other.id: needed.select(side.other.id)}, "left_semi")
     matrix = BlockedRatings(materialize(rating_cells(usable)), solving=[side])
-    return matrix.sweep(others, ExplicitRatings(rank, regularization))
+    return matrix.sweep(needed, ExplicitRatings(rank, regularization))
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, side: Side, regularization: float) -> DataFrame:
     """Vectors for the ids of `side` that the model lacks, from their ratings of ids that it has."""
-    of_new_ids = lookup(ratings, {side.id: model.factors[side].select(side.id)}, "left_anti")
+    of_new_ids = materialize(lookup(ratings, {side.id: model.factors[side].select(side.id)}, "left_anti"))
     return solve_side(of_new_ids, side, model.factors[side.other], model.rank, regularization)
 
 

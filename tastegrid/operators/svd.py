@@ -21,7 +21,7 @@ from tastegrid.operators.least_squares import gram_matrix
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.sides import SIDES, USER
 from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
-from tastegrid.sources.workspace import materialize, materialize_measured
+from tastegrid.sources.workspace import Relay, materialize_measured
 
 # Extra vectors in the bundle speed up convergence when neighboring singular values are close.
 _VECTORS_PER_VALUE = 4
@@ -72,11 +72,11 @@ class _Bundle:
     def basis(self) -> np.ndarray:
         return self.axes / np.sqrt(self.squares)
 
-    def multiplied(self, matrix: BlockedRatings, times: int = 1) -> "_Bundle":
+    def multiplied(self, matrix: BlockedRatings, relay: Relay, times: int = 1) -> "_Bundle":
         """The orthonormal vectors, multiplied by the matrix and its transpose in turn."""
         width = len(self.squares)
         rules = [_Multiply(len(self.gram), self.basis), *[_Multiply(width, np.eye(width))] * (times - 1)]
-        product = materialize(matrix.sweep(self.table, *rules).drop("n_ratings"))
+        product = relay.store(matrix.sweep(self.table, *rules).drop("n_ratings"))
         return _Bundle.of(product, gram_matrix(product, width))
 
     def rotated(self, rotation: np.ndarray) -> DataFrame:
@@ -102,17 +102,18 @@ def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int =
         empty = (pairs.selectExpr(side.id, "cast(array() as array<double>) as features").distinct() for side in SIDES)
         return Decomposition([], FactorModel(*empty, 0), 0.0)
 
-    width = _VECTORS_PER_VALUE * rank
+    width, relay = _VECTORS_PER_VALUE * rank, Relay(keep=2)
     with BlockedRatings(rating_cells(pairs)) as matrix:
         # The start is not truly orthonormal, so only the second product tells anything about singular values.
-        latest = _Bundle.of(_random_start(columns, width, seed), np.eye(width)).multiplied(matrix).multiplied(matrix)
+        latest = _Bundle.of(_random_start(columns, width, seed), np.eye(width))
+        latest = latest.multiplied(matrix, relay).multiplied(matrix, relay)
         while True:
-            previous, latest = latest, latest.multiplied(matrix)
+            previous, latest = latest, latest.multiplied(matrix, relay)
             n_left = _products_left(previous, latest, rank, tolerance)
             if not n_left:
                 break
             if (leap := min(n_left - 2, _safe_leap(latest))) > 1:
-                latest = latest.multiplied(matrix, leap).multiplied(matrix)
+                latest = latest.multiplied(matrix, relay, leap).multiplied(matrix, relay)
 
     values = np.sqrt(latest.squares[:rank])
     tables = [latest.rotated(np.eye(len(latest.squares), len(values))), previous.rotated(latest.axes[:, :rank])]

@@ -25,7 +25,7 @@ from tastegrid.operators.blocks import MAIL_SCHEMA, Block, Rule
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
 from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of
-from tastegrid.sources.workspace import materialize, materialize_counted
+from tastegrid.sources.workspace import Relay, materialize, materialize_counted
 
 CELLS_PER_BLOCK = 1_000_000
 # Vectors are stored this often, which bounds both a query plan and the work that a lost executor costs.
@@ -42,10 +42,6 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr(*PAIR, "1D as n_ratings", "double(rating) as total")
 
 
-def _store(name: str, rows: DataFrame) -> DataFrame:
-    return materialize(rows)
-
-
 class BlockedRatings:
     """Matrix cells laid out for sweeps. Inside a `with` statement, the blocks are stored and cached.
 
@@ -55,16 +51,16 @@ class BlockedRatings:
     """
 
     def __init__(self, cells: DataFrame, solving: Sequence[Side] = SIDES, precision: DTypeLike = np.float64):
-        self._cells = cells
+        self.cells = cells
         self._precision = precision
-        n_cells = cells.count()
-        self._n_blocks = piece_count(cells.sparkSession, n_cells, CELLS_PER_BLOCK)
-        heated = _with_heat(cells, n_cells)
+        self.n_cells = cells.count()
+        self._n_blocks = piece_count(cells.sparkSession, self.n_cells, CELLS_PER_BLOCK)
+        heated = _with_heat(cells, self.n_cells)
         self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
         self.blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
 
-    def __enter__(self) -> "BlockedRatings":
-        spark = self._cells.sparkSession
+    def __enter__(self):
+        spark = self.cells.sparkSession
         stored = for_both_sides(spark, lambda side: materialize(self._unplaced[side], **_LARGE_ROWS))
         self.blocks = {side: self._place(blocks).persist() for side, blocks in stored.items()}
         return self
@@ -80,16 +76,19 @@ class BlockedRatings:
         """
         side = USER if USER.id in vectors.columns else ITEM
         # An int and a bigint hash to different blocks, so the ids take the type that the cells have.
-        key = F.col(side.id).cast(self._cells.schema[side.id].dataType)
+        key = F.col(side.id).cast(self.cells.schema[side.id].dataType)
         rows = vectors.select(piece_of(self._n_blocks, key), key, "features").toDF("to_block", "id", "features")
         for rule, next_rule in pairwise((None, *rules, None)):
             rows = self._step(rows, side, rule, next_rule)
             side = side.other
         return rows
 
-    def alternate(self, users: DataFrame, rule: Rule, iterations: int, store: Store = _store) -> dict[Side, DataFrame]:
+    def alternate(
+        self, users: DataFrame, rule: Rule, iterations: int, store: Store | None = None
+    ) -> dict[Side, DataFrame]:
         """Compute all items and then all users, `iterations` times over; `store` keeps what must not be redone."""
-        done = 0
+        relay, done = Relay(keep=2), 0
+        store = store or (lambda _, rows: relay.store(rows))
         while iterations - done > ITERATIONS_PER_CHECKPOINT:
             done += ITERATIONS_PER_CHECKPOINT
             users = store(f"users-{done}", self.sweep(users, *[rule] * (2 * ITERATIONS_PER_CHECKPOINT)))
@@ -102,7 +101,7 @@ class BlockedRatings:
         An id keeps its cells with ids at least as hot, which for a hot id are at most the square root of all
         cells. Of the rest it learns only which blocks hold them.
         """
-        amounts = [name for name in self._cells.columns if name not in PAIR]
+        amounts = [name for name in self.cells.columns if name not in PAIR]
         heat, other_heat = f"{side.kind}_heat", f"{side.other.kind}_heat"
         is_kept = f"{heat} {'<=' if is_solved else '<'} {other_heat}"
         keys = {
@@ -126,7 +125,7 @@ class BlockedRatings:
     def _step(self, inbox: DataFrame, side: Side, rule: Rule | None, next_rule: Rule | None) -> DataFrame:
         """Every block takes its vectors as given or computes them by `rule`, then mails them on or returns them."""
         precision = self._precision
-        id_type = to_arrow_type(self._cells.schema[side.id].dataType)
+        id_type = to_arrow_type(self.cells.schema[side.id].dataType)
         vectors_schema = pa.schema({side.id: id_type, "n_ratings": pa.int64(), "features": pa.list_(pa.float64())})
         schema = MAIL_SCHEMA if next_rule else vectors_schema
 

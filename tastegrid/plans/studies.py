@@ -52,7 +52,6 @@ def als_grid_search(
     Several fits run at a time, so the seconds logged for one include its waits for the others.
     """
     split = materialize(split_by_pair(complete_ratings(load(spark, data_dir, SHOP_RATINGS))))
-    training = TrainingSet(split.where(is_train()))
 
     def trial(settings: AlsSettings) -> tuple[FactorModel, dict]:
         stopwatch = Stopwatch()
@@ -61,7 +60,8 @@ def als_grid_search(
         log.info("%s: %s", settings, figures)
         return model, figures
 
-    models, figures = zip(*map_concurrently(spark, trial, grid))
+    with TrainingSet(split.where(is_train())) as training:
+        models, figures = zip(*map_concurrently(spark, trial, grid))
     measured = [place for place in range(len(grid)) if figures[place]["test_rmse"] is not None]
     best = min(measured, key=lambda place: figures[place]["test_rmse"], default=None)
     if best is not None:
@@ -84,10 +84,10 @@ def als_cross_validation(
 
     def validate(fold: int) -> dict:
         train, test = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
-        training = TrainingSet(train)
-        predicted = training.fit(settings).predict(test, keep_unknown=True)
+        with TrainingSet(train) as training:
+            predicted = training.fit(settings).predict(test, keep_unknown=True)
         figures = predicted.agg(F.count("*").alias("n_test"), *error_against_mean(mean_rating(train))).first()
-        return {"fold": fold, "n_train": training.n_ratings, **figures.asDict()}
+        return {"fold": fold, "n_train": training.n_cells, **figures.asDict()}
 
     return summary_table(spark, map_concurrently(spark, validate, range(n_folds), threads=5), FOLDS_SCHEMA)
 

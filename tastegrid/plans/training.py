@@ -50,7 +50,10 @@ def biased_mf_predictions(spark: SparkSession, data_dir: str, settings: AlsSetti
 
 
 def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """What the shop's users are likely to pick next, taking any rating as interest; `is_hit` marks held-out picks."""
+    """What the shop's users are likely to pick next, taking any rating as interest; `is_hit` marks held-out picks.
+
+    As in the other fits, the regularization of 0.1 is multiplied by each id's number of training pairs.
+    """
     picks = load(spark, data_dir, SHOP_RATINGS).where(has_both_ids()).groupBy(*PAIR).agg(F.count("*").alias("rating"))
     split = materialize(split_by_pair(picks))
     train, held_out = split.where(is_train()), split.where(~is_train()).select(*PAIR, F.lit(True).alias("is_hit"))

@@ -76,8 +76,8 @@ def retrain_and_promote(
     Both are stored in the registry `<output>/models` with their errors, and the better becomes current.
     """
     split = materialize(split_by_pair(complete_ratings(load(spark, data_dir, SHOP_RATINGS))))
-    training = als.TrainingSet(split.where(is_train()))
-    saved, new = load_saved_model(spark, data_dir), training.fit(settings)
+    with als.TrainingSet(split.where(is_train())) as training:
+        saved, new = load_saved_model(spark, data_dir), training.fit(settings)
     by_saved = saved.predict(split.where(~is_train())).withColumnRenamed("prediction", "saved_prediction")
     compared = new.predict(materialize(by_saved))
     errors = compared.agg(F.count("*"), rmse(F.col("saved_prediction")), rmse(F.col("prediction")))
@@ -89,4 +89,4 @@ def retrain_and_promote(
     new_version = registry.publish(new, {"n_compared": n_compared, "rmse": new_rmse, "settings": asdict(settings)})
     registry.promote(new_version if promoted else saved_version)
     verdict = {"n_compared": n_compared, "saved_rmse": saved_rmse, "new_rmse": new_rmse, "promoted": promoted}
-    return summary_table(spark, [{"n_train": training.n_ratings, **verdict}], PROMOTION_SCHEMA)
+    return summary_table(spark, [{"n_train": training.n_cells, **verdict}], PROMOTION_SCHEMA)

@@ -77,11 +77,13 @@ def materialize(rows: DataFrame, path: str | None = None, **writer_options: str)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, writer_options: Mapping[str, str] | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """`materialize`, with the values of some aggregates over the rows, taken while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, path, **(writer_options or {})), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -90,6 +92,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["n_rows"]
 
 
+class Relay:
+    """Intermediate tables for the steps of a loop, of which only the latest `keep` remain."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._paths: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows, which may be computed from the table that they displace."""
+        return self.store_measured(rows, n_rows=F.count("*"))[0]
+
+    def store_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """`store`, with the values of some aggregates over the rows."""
+        self._paths.append(scratch_path(rows.sparkSession))
+        stored = materialize_measured(rows, self._paths[-1], **aggregates)
+        if len(self._paths) > self._keep:
+            system, path = files.resolve(rows.sparkSession, self._paths.pop(0))
+            system.delete(path, True)
+        return stored
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """A few already computed figures as a DataFrame; keys that the schema lacks are left out."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -8,8 +8,9 @@ import pytest
 
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
-from tastegrid.operators.least_squares import solve_side
-from tastegrid.operators.sides import PAIR, USER
+from tastegrid.operators.least_squares import fold_in, solve_side
+from tastegrid.operators.model import FactorModel
+from tastegrid.operators.sides import ITEM, PAIR, USER
 from tastegrid.plans import upkeep
 from tastegrid.plans.rivals import bias_baseline
 from tastegrid.plans.studies import als_convergence_trace
@@ -131,3 +132,11 @@ def test_a_trace_describes_the_model_after_each_iteration(spark, awkward_dir, sh
         objective = float(len(train) * errors[0] ** 2 + penalty)
         expected.append((iteration, len(train), len(warm_rows(test, train)), objective, *errors))
     assert_same_rows(als_convergence_trace(spark, awkward_dir, settings), expected)
+
+
+def test_folding_in_moves_only_the_vectors_of_the_raters(spark, swept_vectors):
+    users = spark.range(500_000).selectExpr("id as user_id", "array(1F, float(id % 7)) as features")
+    items = spark.range(1).selectExpr("id as item_id", "array(1F, 1F) as features")
+    ratings = spark.range(10).selectExpr("id * 1000 as user_id", "5L as item_id", "4 as rating")
+    assert fold_in(FactorModel(users, items, 2), ratings, ITEM, 0.1).first().n_ratings == 10
+    assert swept_vectors == [10]

@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 from dataclasses import asdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
 
-from tastegrid.operators import als, skew
+from tastegrid.operators import als, skew, sweeps
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.evaluation import Fallback, holdout_error, holdout_predictions
 from tastegrid.operators.model import FactorModel
@@ -16,6 +18,7 @@ from tastegrid.operators.splitting import is_train, split_by_pair
 from tastegrid.plans import training
 from tastegrid.plans.upkeep import retrain_and_promote
 from tastegrid.sources.models import ModelRegistry
+from tastegrid.sources.workspace import scratch_path, scratch_scope
 from tests.helpers import (
     assert_same_rows,
     assert_same_vectors,
@@ -37,12 +40,6 @@ from tests.samples import read_table, write_folder
 RATINGS = "user_id bigint, item_id bigint, rating double"
 
 
-@pytest.fixture(params=["mllib", "sweeps"])
-def either_solver(request, monkeypatch):
-    if request.param == "sweeps":
-        monkeypatch.setattr(skew, "HOT_ROWS", 50)
-
-
 def split_pair_means(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     ratings = grouped(((user, item), rating) for user, item, rating in usable_history(data_dir))
     return split_pairs([(*pair, float(np.mean(values))) for pair, values in ratings.items()])
@@ -53,7 +50,7 @@ def test_settings_are_checked():
         AlsSettings(rank=0)
 
 
-def test_users_solve_their_equations_and_reruns_agree(spark, awkward_dir, tmp_path, either_solver):
+def test_users_solve_their_equations_and_reruns_agree(spark, awkward_dir, tmp_path, at_any_size):
     history = usable_history(awkward_dir)
     result = training.als_factors(spark, awkward_dir, str(tmp_path))
     users, items = factors_by_kind(result)
@@ -66,7 +63,38 @@ def test_users_solve_their_equations_and_reruns_agree(spark, awkward_dir, tmp_pa
     assert_same_vectors(factors_of(als.fit(reordered))[1], items, tolerance=1e-4)
 
 
-def test_a_planted_low_rank_matrix_is_recovered(spark, either_solver):
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_fit_is_the_same_however_its_ratings_are_cut_up(spark, awkward_dir, monkeypatch, implicit):
+    rows = [(user, item, 1.0 + stars) for user, item, stars in complete_shop_ratings(awkward_dir)]
+    ratings, settings = spark.createDataFrame(rows, RATINGS), AlsSettings(iterations=3, implicit=implicit)
+    whole = factors_of(als.fit(ratings, settings))
+    monkeypatch.setattr(skew, "HOT_ROWS", 12)
+    monkeypatch.setattr(sweeps, "CELLS_PER_BLOCK", 30)
+    for cut_up, expected in zip(factors_of(als.fit(ratings, settings)), whole):
+        assert_same_vectors(cut_up, expected, tolerance=1e-4)
+
+
+def test_a_fit_predicts_as_well_as_that_of_mllib(spark, typical_dir):
+    rows = [(*row[:2], float(row[2])) for row in complete_shop_ratings(typical_dir) if max(map(abs, row)) < 2**31]
+    train, test = (spark.createDataFrame(side, RATINGS) for side in split_pairs(rows))
+    by_mllib = ALS(userCol="user_id", itemCol="item_id", coldStartStrategy="drop", seed=1).fit(train).transform(test)
+    error = RegressionEvaluator(labelCol="rating").evaluate
+    assert error(als.fit(train).predict(test)) < 1.03 * error(by_mllib)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_more_iterations_leave_no_more_intermediate_tables(spark, monkeypatch, implicit):
+    monkeypatch.setattr(sweeps, "ITERATIONS_PER_CHECKPOINT", 1)
+
+    def tables_left(iterations: int) -> int:
+        with scratch_scope(spark):
+            als.fit(spark.createDataFrame([(1, 1, 4.0)], RATINGS), AlsSettings(2, iterations, implicit=implicit))
+            return len(list(Path(scratch_path(spark)).parent.iterdir()))
+
+    assert tables_left(1) == tables_left(3)
+
+
+def test_a_planted_low_rank_matrix_is_recovered(spark):
     rng = np.random.default_rng(0)
     matrix = rng.uniform(0.5, 1.5, (200, 2)) @ rng.uniform(0.5, 1.5, (2, 100))
     rated = np.argwhere(rng.random(matrix.shape) < 0.4).tolist()
@@ -112,12 +140,12 @@ def test_when_evaluation_falls_back_to_the_training_side(spark, test_rows, fallb
         assert [row.side for row in holdout_predictions(model, split).collect()] == [expected[0]] * expected[1]
 
 
-def test_a_fit_of_the_whole_history_explains_it(spark, typical_dir, either_solver):
+def test_a_fit_of_the_whole_history_explains_it(spark, typical_dir):
     history = usable_history(typical_dir)
     assert model_error(history, *factors_by_kind(training.als_factors(spark, typical_dir))) < 0.6 * spread(history)
 
 
-def test_held_out_predictions_beat_the_item_mean(spark, typical_dir, either_solver):
+def test_held_out_predictions_beat_the_item_mean(spark, typical_dir):
     train, test = split_pair_means(typical_dir)
     rows = training.als_holdout_predictions(spark, typical_dir).collect()
     assert_same_rows([(row.user_id, row.asin, row.rating) for row in rows], warm_rows(test, train))
