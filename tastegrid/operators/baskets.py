@@ -1,143 +1,22 @@
-"""Bringing together the items that one user rated, without shuffling a row for every two of them.
+"""Setting rows against all items of their user, in pieces that do not grow with that user.
 
-A user's rows play two roles. Each *anchor* row belongs to a task, and is set there against all *partner*
-rows of the same user. The partners travel as one packed *basket* per user and task. The rows of a very
-active user are cut into a grid of baskets, so that no basket and no task grows with that user.
+A user's items are packed into *baskets* of bounded size. Every basket is a join key of its own, so the work for a very
+active user is spread over many tasks.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import (
-    ArrowColumn,
-    from_parcels,
-    positions_in,
-    ranges,
-    run_starts,
-    sorted_codes,
-    to_parcels,
-    to_records,
-)
-from tastegrid.operators.joins import lookup
-from tastegrid.operators.sizing import by_piece, piece_of
-
 ITEMS_PER_BASKET = 256
-_MEETINGS_PER_RUN = 1 << 17
-_PARCELS_SCHEMA = "task int, anchors binary, anchor_counts binary, partners binary, partner_counts binary"
-
-
-@dataclass(frozen=True)
-class Fields:
-    """The names and NumPy types of the columns that travel with an anchor and with a partner, `item_no` among them."""
-
-    anchor: list[tuple[str, type]]
-    partner: list[tuple[str, type]]
-
 
-def in_one_basket(rows: DataFrame) -> DataFrame:
-    """Add `basket_no` to the rows of users with at most `ITEMS_PER_BASKET` of each role."""
-    return rows.withColumn("basket_no", F.lit(0).cast("long"))
 
+def beside_baskets(rows: DataFrame, items: DataFrame, *fields: str) -> DataFrame:
+    """Each row once per `basket` of its user, a list of the named fields of `items`, the first of which is their id.
 
-def in_basket_grid(rows: DataFrame) -> DataFrame:
-    """Copy stored rows of very active users, adding `basket_no`, so that an anchor and a partner share exactly one."""
-    grids = rows.groupBy("user_id").agg(
-        F.expr(f"ceil(count_if(is_anchor) / {ITEMS_PER_BASKET}) as height"),
-        F.expr(f"ceil(count_if(is_partner) / {ITEMS_PER_BASKET}) as width"),
-    )
-    placed = lookup(rows, {"user_id": grids.where("height > 0 and width > 0")})
-    along_row = "transform(sequence(0, width - 1), x -> pmod(xxhash64(item_no), height) * width + x)"
-    along_column = "transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(item_no), width))"
-    anchors = placed.where("is_anchor").withColumn("basket_no", F.explode(F.expr(along_row)))
-    partners = placed.where("is_partner").withColumn("basket_no", F.explode(F.expr(along_column)))
-    copies = anchors.withColumn("is_partner", F.lit(False)).unionByName(partners.withColumn("is_anchor", F.lit(False)))
-    return copies.drop("height", "width")
-
-
-def deliver(rows: DataFrame, fields: Fields, n_tasks: int) -> GroupedData:
-    """Pack the baskets and send them to the `task` of each of their anchors, where `Meetings` unpacks them.
-
-    The rows have `user_id`, `basket_no`, `is_anchor`, `is_partner`, `task` and the fields.
+    Both tables have `user_id` and `n_items`, the number of rows that the user has in `items`.
     """
-    columns = {"user_id", "basket_no", "is_anchor", "is_partner", "task", *dict(fields.anchor), *dict(fields.partner)}
-    pieces = rows.select(*sorted(columns), piece_of(n_tasks, "user_id", "basket_no").alias("piece"))
-    parcels = by_piece(pieces, "piece", n_tasks).applyInArrow(lambda piece: _pack(piece, fields), _PARCELS_SCHEMA)
-    return by_piece(parcels, "task", n_tasks)
-
-
-def _pack(rows: pa.Table, fields: Fields) -> pa.Table:
-    """One row per task, with its anchors and one copy of each basket that they are in."""
-    user_no, basket_no = sorted_codes(rows["user_id"])[1], sorted_codes(rows["basket_no"])[1]
-    basket = np.unique_inverse(user_no * len(rows) + basket_no).inverse_indices
-    partners = np.flatnonzero(rows["is_partner"])
-    partners = partners[np.argsort(basket[partners])]
-    sizes = np.bincount(basket[partners], minlength=len(rows))
-
-    visit = np.asarray(rows["task"], dtype=np.int64) * len(rows) + basket
-    anchors = np.flatnonzero(np.asarray(rows["is_anchor"]) & (sizes[basket] > 0))
-    anchors = anchors[np.argsort(visit[anchors])]
-    visit_starts = run_starts(visit[anchors])
-    task, visited = np.divmod(visit[anchors[visit_starts]], len(rows))
-    copies = partners[ranges((np.cumsum(sizes) - sizes)[visited], sizes[visited])]
-
-    first_visits = run_starts(task)
-    first_copies = (np.cumsum(sizes[visited]) - sizes[visited])[first_visits]
-    return pa.table(
-        {
-            "task": task[first_visits].astype(np.int32),
-            "anchors": to_parcels(to_records(rows, fields.anchor).take(anchors), visit_starts[first_visits]),
-            "anchor_counts": to_parcels(np.diff(visit_starts, append=len(anchors)), first_visits),
-            "partners": to_parcels(to_records(rows, fields.partner).take(copies), first_copies),
-            "partner_counts": to_parcels(sizes[visited], first_visits),
-        }
-    )
-
-
-class Meetings:
-    """Inside a task: its anchors, ordered by item, and the partners that they meet.
-
-    Two items go by one `pair` number, which orders pairs by the anchor's item and then by the partner's.
-    """
-
-    def __init__(self, parcels: pa.Table, fields: Fields):
-        anchors = from_parcels(parcels["anchors"], fields.anchor)
-        sizes = from_parcels(parcels["partner_counts"], np.int64)
-        by_item = np.argsort(anchors["item_no"])
-        basket = np.repeat(np.arange(len(sizes)), from_parcels(parcels["anchor_counts"], np.int64))[by_item]
-        self._basket_start, self._basket_size = (np.cumsum(sizes) - sizes)[basket], sizes[basket]
-        self.anchors, self.partners = anchors.take(by_item), from_parcels(parcels["partners"], fields.partner)
-        self._anchor_items, self._anchor_code = _distinct_items(self.anchors)
-        self._partner_items, self._partner_code = _distinct_items(self.partners)
-        self._partner_bits = len(self._partner_items).bit_length()
-
-    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All meetings as anchor position, partner position and `pair`, a few whole items at a time."""
-        firsts = run_starts(self._anchor_code)
-        meetings_before = (np.cumsum(self._basket_size) - self._basket_size)[firsts]
-        for run in np.split(np.arange(len(self.anchors)), firsts[run_starts(meetings_before // _MEETINGS_PER_RUN)][1:]):
-            anchor = np.repeat(run, self._basket_size[run])
-            partner = ranges(self._basket_start[run], self._basket_size[run])
-            yield anchor, partner, self._anchor_code[anchor] << self._partner_bits | self._partner_code[partner]
-
-    def pair_of(self, item_no: ArrowColumn, other_no: ArrowColumn) -> np.ndarray:
-        """The `pair` of an anchor's and a partner's item number; negative if this task lacks either."""
-        anchor_code = positions_in(item_no, pa.array(self._anchor_items["item_no"]))
-        return anchor_code << self._partner_bits | positions_in(other_no, pa.array(self._partner_items["item_no"]))
-
-    def items_of(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The anchor's and the partner's item of each `pair`."""
-        partner_code = pair & ((1 << self._partner_bits) - 1)
-        return self._anchor_items.take(pair >> self._partner_bits), self._partner_items.take(partner_code)
-
-
-def _distinct_items(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per item, by number, and the position of every record's item among them."""
-    numbers, code = sorted_codes(pa.array(records["item_no"]))
-    sample = np.empty(len(numbers), dtype=np.int64)
-    sample[code] = np.arange(len(code))
-    return records.take(sample), code
+    n_baskets = f"ceil(n_items / {ITEMS_PER_BASKET})"
+    numbered = items.selectExpr("*", f"pmod(xxhash64({fields[0]}), {n_baskets}) as basket_no")
+    baskets = numbered.groupBy("user_id", "basket_no").agg(F.collect_list(F.struct(*fields)).alias("basket"))
+    visits = rows.selectExpr("*", f"explode(sequence(0L, {n_baskets} - 1)) as basket_no")
+    return visits.join(baskets.hint("merge"), ["user_id", "basket_no"]).drop("basket_no")

@@ -1,166 +1,162 @@
-"""How similar two items are by their shared raters (Jaccard similarity), exactly, however skewed the ratings.
+"""Each item's closest items by shared raters (Jaccard similarity), exactly, however skewed the ratings.
 
-A task owns some items, counts what they share with the other items in their raters' `baskets`, and returns
-only the best. Two things keep that work bounded:
+A task owns some items, its *anchors*. It gets one copy of the items of each of their raters, counts what the anchors
+share with these *partners*, and returns only the contenders. Two things keep that work bounded:
 
 - An item with too many raters for one task is *shared* by several, which return counts for Spark to add.
-- The most active users, the *hubs*, are not counted pair by pair. Every item carries one bit per hub,
-  so the hubs that two items share are a bitwise and. Any further active users are counted like all others.
+- A very active user need not bring all their items. Take two items that share only such users, and the least active of
+  them. Any item of that user with the same more active raters, and fewer raters in all, is at least as close. So the
+  rarest few items of each such class can stand in for the rest. Every user for whom that saves most of the work is a
+  *hub*, and the hubs that two contenders share are looked up instead of being counted.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import best_per_run, places_in_runs, run_starts
-from tastegrid.operators import baskets
-from tastegrid.operators.baskets import Fields, Meetings
-from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.functions.arrays import best_per_run, list_owners, places_in_runs, ranges, run_starts, to_records
+from tastegrid.operators.baskets import beside_baskets
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import number_rows, top_per_group
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.sources.workspace import materialize, materialize_measured
 
-MEETINGS_PER_TASK = 6_000_000
-# The bits of a signed 64-bit number.
-MAX_HUBS = 63
+# A task holds this many partners at once, and sets an anchor against a partner this often.
+PARTNERS_PER_TASK = 2_000_000
+MEETINGS_PER_TASK = 300_000_000
+# A hub's stand-ins are at most this share of their items.
+HUB_SHARE = 0.25
+_MEETINGS_PER_RUN = 1 << 17
 
-ITEM_FIELDS = [("item_no", np.int64), ("n_users", np.int64), ("hubs", np.int64)]
-_COUNTING = Fields(anchor=[*ITEM_FIELDS, ("is_counted", bool), ("is_shared", bool)], partner=ITEM_FIELDS)
+_ITEM = {"item_no": np.int64, "n_users": np.int64, "n_hubs": np.int64, "hubs_hash": np.int64, "is_shared": bool}
 
 
 class CoRatings:
-    """Stored distinct pairs, with what their users and items need in order to meet in tasks of bounded work.
+    """Stored distinct pairs as `links`, with each user's `n_items` and each item's `n_users` and `item_no`.
 
-    `items` has an `item_no` in id order, `n_users`, the bits of the item's `hubs`, the `n_shares` of its work
-    and any `item_figures`. `asks` are further pairs that will be set against all items of their users.
+    `items` maps these numbers, which follow id order, to the ids.
     """
 
-    def __init__(self, pairs: DataFrame, *item_figures: Column, asks: DataFrame | None = None):
-        users = pairs.select("user_id") if asks is None else pairs.select("user_id").union(asks.select("user_id"))
-        activity, totals = materialize_measured(
-            users.groupBy("user_id").count(),
-            n_pairs=F.expr("coalesce(sum(count), 0)"),
-            n_meetings=F.expr("coalesce(sum(power(count, 2)), 0)"),
+    def __init__(self, pairs: DataFrame):
+        users, totals = materialize_measured(
+            pairs.groupBy("user_id").agg(F.count("*").alias("n_items")), n_pairs=F.expr("coalesce(sum(n_items), 0)")
         )
-        self._active_users = truly_sized(activity.where(f"count > {baskets.ITEMS_PER_BASKET}"))
-        hubs = dict(self._active_users.orderBy(F.desc("count"), "user_id").take(MAX_HUBS))
-        self._hubs = F.lit(list(hubs)).cast(f"array<{users.schema['user_id'].dataType.simpleString()}>")
-        spared = sum(count * (count - baskets.ITEMS_PER_BASKET) for count in hubs.values()) if asks is None else 0
-        self._n_tasks = piece_count(pairs.sparkSession, totals["n_meetings"] - spared, MEETINGS_PER_TASK)
-
+        items = number_rows(pairs.groupBy("item_id").agg(F.count("*").alias("n_users")), ["item_id"], "item_no")
         self.n_pairs = totals["n_pairs"]
-        self.pairs = self._describe_users(pairs)
-        described = self.pairs.groupBy("item_id").agg(
-            F.count("*").alias("n_users"),
-            F.bit_or("hub_bit").alias("hubs"),
-            F.ceil(F.sum("most_partners") / MEETINGS_PER_TASK).alias("n_shares"),
-            *item_figures,
-        )
-        self.items = number_rows(described, ["item_id"], "item_no")
-        self.links = self.link(pairs)
-
-    def link(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of known items, with the descriptions of both ends. A pair `is_counted` unless it is a hub's."""
-        linked = lookup(self._describe_users(pairs), {"item_id": self.items})
-        return linked.selectExpr("*", "hub_bit = 0 as is_counted", "n_shares > 1 as is_shared")
-
-    def deliver(self, links: DataFrame, fields: Fields) -> GroupedData:
-        """Let links with `is_anchor` and `is_partner` meet in the tasks that own the anchors' items."""
-        ordinary, active = links.where("not is_active"), materialize(links.where("is_active"))
-        in_baskets = baskets.in_one_basket(ordinary).unionByName(baskets.in_basket_grid(active))
-        shared_out = in_baskets.selectExpr("*", "pmod(xxhash64(user_id, basket_no), n_shares) as share_no")
-        return baskets.deliver(self._with_task(shared_out), fields, self._n_tasks)
+        self.items = items.select("item_no", "item_id")
+        self.links = materialize(lookup(pairs, {"user_id": users, "item_id": items}).drop("item_id"))
 
     def closest_items(self, k: int) -> DataFrame:
         """For each `item_no`, the `k` most similar `other_no` with `pos`, `n_shared` and `similarity`."""
-        # Take two items that share only hubs, and the last hub among these. Any item of that hub with the same
-        # earlier hubs and fewer raters is at least as close. So of a hub's items, only the k + 1 rarest of each
-        # such class need to be partners.
-        of_hubs = self.links.where("is_active and not is_counted")
-        hub_class = ["hub_bit", F.expr("hubs & (hub_bit - 1)")]
-        rarest = top_per_group(of_hubs, hub_class, ["n_users", "item_no"], k + 1).drop("pos", "is_active")
-        partners = rarest.selectExpr("*", "true as is_active", "false as is_anchor", "true as is_partner")
-        links = self.links.selectExpr("*", "true as is_anchor", "is_counted as is_partner").unionByName(partners)
-
-        n_shared = F.expr("n_direct + n_hubs")
-        similarity = n_shared / (F.col("n_both") - n_shared)
-
-        def merge(parts: DataFrame) -> DataFrame:
-            added = parts.groupBy("item_no", "other_no", "n_hubs", "n_both").agg(F.sum("n_direct").alias("n_direct"))
-            return top_per_group(added, ["item_no"], [similarity.desc(), "other_no"], k)
-
-        return finish_lists(self._count(links, k), merge).withColumns({"n_shared": n_shared, "similarity": similarity})
-
-    def counts_of_shared_items(self) -> GroupedData:
-        """By task as in `deliver`: the complete `n_direct` between each shared `item_no` there and every `other_no`."""
-        shared = self.items.where("n_shares > 1").select("item_no", "n_shares")
-        links = self.links.limit(0) if shared.isEmpty() else self.links.where("is_counted")
-        parts = self._count(links.selectExpr("*", "is_shared as is_anchor", "true as is_partner"), k=1)
-        counts = materialize(parts.groupBy("item_no", "other_no").agg(F.sum("n_direct").alias("n_direct")))
-        shares = shared.selectExpr("item_no", "explode(sequence(0, n_shares - 1)) as share_no")
-        # Several shares of an item may fall to one task, which must get the item's counts only once.
-        tasks = self._with_task(shares).select("item_no", "task").distinct()
-        return by_piece(lookup(counts, {"item_no": truly_sized(tasks)}), "task", self._n_tasks)
-
-    def _describe_users(self, pairs: DataFrame) -> DataFrame:
-        """Add `is_active` (too many pairs for one basket), `hub_bit` or 0, and the `most_partners` of an anchor."""
-        rows = lookup(pairs, {"user_id": self._active_users}, "left").selectExpr("*", "count is not null as is_active")
-        rows = rows.withColumn("hub_no", F.when(F.col("is_active"), F.array_position(self._hubs, F.col("user_id"))))
-        return rows.selectExpr(
-            *pairs.columns,
-            "is_active",
-            "if(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0) as hub_bit",
-            f"if(hub_no = 0, count, {baskets.ITEMS_PER_BASKET}) as most_partners",
+        hubs, stand_ins = self._hubs(k)
+        links = lookup(self.links, {"user_id": hubs}, "left").selectExpr(
+            "*", "n_stand_ins is not null as is_hub", "coalesce(n_stand_ins, n_items) as n_partners"
         )
-
-    def _with_task(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("task", piece_of(self._n_tasks, "item_no", "share_no"))
-
-    def _count(self, links: DataFrame, k: int) -> DataFrame:
-        """For items that meet: shared raters who are not hubs (`n_direct`), shared hubs, and the raters of both."""
-        return self.deliver(links, _COUNTING).applyInArrow(
-            lambda parcels: _count_meetings(Meetings(parcels, _COUNTING), k),
-            "item_no bigint, pos int, other_no bigint, n_direct bigint, n_hubs bigint, n_both bigint",
+        by_item = links.groupBy("item_no").agg(
+            F.expr("sort_array(collect_list(if(is_hub, user_id, null))) as hubs"),
+            F.ceil(4 * F.sum("n_partners") / PARTNERS_PER_TASK).alias("n_shares"),
         )
-
-
-def finish_lists(found: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows with a `pos` from 1 are final; `merge` ranks those with 0, the parts of groups that tasks shared."""
-    stored = materialize(found)
-    return stored.where("pos > 0").unionByName(merge(stored.where("pos = 0")))
-
-
-def jaccard(item: np.ndarray, other: np.ndarray, n_direct: np.ndarray) -> np.ndarray:
-    """Inside a task: the similarity of items given as records of `ITEM_FIELDS`, or 0 for an item and itself."""
-    n_shared = (n_direct + np.bitwise_count(item["hubs"] & other["hubs"])) * (item["item_no"] != other["item_no"])
-    return n_shared / (item["n_users"] + other["n_users"] - n_shared)
-
-
-def _count_meetings(meetings: Meetings, k: int) -> pa.Table:
-    """The `k` closest items of each item that is wholly in this task, and all counts of a shared one."""
-    found = []
-    for anchor, _, pair in meetings.runs():
-        # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
-        marked = np.sort(pair << 1 | meetings.anchors["is_counted"][anchor])
-        starts = run_starts(marked >> 1)
-        item, other = meetings.items_of(marked[starts] >> 1)
-        n_direct = np.add.reduceat(marked & 1, starts)
-        similarity = jaccard(item, other, n_direct)
-
-        whole = np.flatnonzero(~item["is_shared"] & (similarity > 0))
-        best = whole[best_per_run(item["item_no"][whole], similarity[whole], whole, k)]
-        kept = np.concatenate([best, np.flatnonzero(item["is_shared"] & (similarity > 0))])
-        item, other = item[kept], other[kept]
-        columns = {
-            "item_no": item["item_no"],
-            "pos": np.where(item["is_shared"], 0, 1 + places_in_runs(item["item_no"])).astype(np.int32),
-            "other_no": other["item_no"],
-            "n_direct": n_direct[kept],
-            "n_hubs": np.bitwise_count(item["hubs"] & other["hubs"]).astype(np.int64),
-            "n_both": item["n_users"] + other["n_users"],
-        }
-        found.append(pa.table(columns))
-    return pa.concat_tables(found).combine_chunks()
+        by_item = materialize(by_item)
+        traits = ["item_no", "n_shares", "n_shares > 1 is_shared", "size(hubs) n_hubs", "xxhash64(hubs) hubs_hash"]
+        counted = _count(lookup(links, {"item_no": by_item.selectExpr(*traits)}), stand_ins, _task_count(links), k)
+
+        pair = ["item_no", "other_no", "n_both", "is_shared"]
+        added = counted.where("is_shared").groupBy(*pair).agg(F.sum("n_direct").alias("n_direct"))
+        listed = by_item.where("size(hubs) > 0").select("item_no", "hubs")
+        hub_lists = {"item_no": listed, "other_no": listed.toDF("other_no", "other_hubs")}
+        contenders = lookup(counted.where("not is_shared").unionByName(added), hub_lists, "left")
+        n_shared = F.expr("n_direct + coalesce(array_size(array_intersect(hubs, other_hubs)), 0)").alias("n_shared")
+        similarity = (n_shared / (F.col("n_both") - n_shared)).alias("similarity")
+        scored = contenders.select("item_no", "other_no", n_shared, similarity)
+        return materialize(top_per_group(scored, ["item_no"], [F.desc("similarity"), "other_no"], k))
+
+    def _hubs(self, k: int) -> tuple[DataFrame, DataFrame]:
+        """The hubs with their `n_stand_ins`, and the links of very active users that can stand in for the others.
+
+        Very active means more items than the square root of all pairs, which also bounds the number of such users.
+        """
+        active = self.links.where(F.col("n_items") > math.isqrt(self.n_pairs))
+        more_active = Window.partitionBy("item_no").orderBy(F.desc("n_items"), "user_id")
+        classed = active.withColumn("raters_hash", F.bit_xor(F.xxhash64("user_id")).over(more_active))
+        # One more than a list holds, since an item cannot stand in its own list.
+        stand_ins = materialize(top_per_group(classed, ["user_id", "raters_hash"], ["n_users", "item_no"], k + 1))
+        counted = stand_ins.groupBy("user_id", "n_items").agg(F.count("*").alias("n_stand_ins"))
+        hubs = counted.where(F.col("n_stand_ins") <= HUB_SHARE * F.col("n_items")).drop("n_items")
+        return materialize(hubs), stand_ins.select("user_id", "item_no")
+
+
+def _task_count(links: DataFrame) -> int:
+    """The fewest tasks within both limits. A user's partners are copied once per task with an item of theirs."""
+    spark = links.sparkSession
+    choices = [spark.sparkContext.defaultParallelism << doublings for doublings in range(20)]
+    held = (f"coalesce(sum(n_partners / greatest(n_items, {n_tasks})), 0)" for n_tasks in choices)
+    n_meetings, *per_task = links.selectExpr("coalesce(sum(double(n_partners)), 0)", *held).first()
+    enough = next((n_tasks for n_tasks, own in zip(choices, per_task) if own <= PARTNERS_PER_TASK), choices[-1])
+    return max(enough, piece_count(spark, n_meetings, MEETINGS_PER_TASK))
+
+
+def _count(links: DataFrame, stand_ins: DataFrame, n_tasks: int, k: int) -> DataFrame:
+    """For contending pairs, the shared raters who are not hubs (`n_direct`) and the sum of both rater counts."""
+    links = links.withColumn("n_items", F.col("n_partners"))
+    of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
+    task = piece_of(n_tasks, "item_no", F.expr("pmod(xxhash64(user_id), n_shares)")).alias("task")
+    anchors = links.groupBy(task, "user_id", "n_items", "is_hub").agg(F.collect_list(F.struct(*_ITEM)).alias("anchors"))
+    visits = beside_baskets(anchors, links.where("not is_hub").unionByName(of_hubs), *_ITEM)
+    counted = by_piece(visits.select("task", "is_hub", "anchors", "basket"), "task", n_tasks).applyInArrow(
+        lambda own: pa.concat_tables(_contenders(*run, k) for run in _meetings(own)).combine_chunks(),
+        "item_no bigint, other_no bigint, n_both bigint, is_shared boolean, n_direct bigint",
+    )
+    return materialize(counted)
+
+
+def _distinct_items(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """One record per listed item, by number, and the position of every entry's item among them."""
+    entries = pa.Table.from_struct_array(pc.list_flatten(lists))
+    _, examples, codes = np.unique(entries["item_no"], return_index=True, return_inverse=True)
+    return to_records(entries.take(examples), list(_ITEM.items())), codes
+
+
+def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The anchors and partners that meet, in order, with their `n_direct`; a few whole anchors at a time."""
+    (items, anchor_codes), (others, partner_codes) = map(_distinct_items, (visits["anchors"], visits["basket"]))
+    by_item = np.argsort(anchor_codes)
+    anchor_codes, visit = anchor_codes[by_item], list_owners(visits["anchors"])[by_item]
+    sizes = np.asarray(pc.list_value_length(visits["basket"]), np.int64)
+    # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
+    marked_partners = partner_codes << 1 | ~np.repeat(np.asarray(visits["is_hub"]), sizes)
+    starts, sizes = (np.cumsum(sizes) - sizes)[visit], sizes[visit]
+
+    firsts = run_starts(anchor_codes)
+    cuts = firsts[run_starts((np.cumsum(sizes) - sizes)[firsts] // _MEETINGS_PER_RUN)]
+    for run in np.split(np.arange(len(visit)), cuts[1:]):
+        anchors = np.repeat(2 * len(others) * anchor_codes[run], sizes[run])
+        marked = np.sort(anchors + marked_partners[ranges(starts[run], sizes[run])])
+        pair_starts = run_starts(marked >> 1)
+        item, other = np.divmod(marked[pair_starts] >> 1, len(others))
+        yield items.take(item), others.take(other), np.add.reduceat(marked & 1, pair_starts)
+
+
+def _contenders(item: np.ndarray, other: np.ndarray, n_direct: np.ndarray, k: int) -> pa.Table:
+    """The pairs that can make an anchor's list, whichever hubs they share, and all pairs of a shared anchor."""
+    n_both = item["n_users"] + other["n_users"]
+    fewest = n_direct + item["n_hubs"] * (item["hubs_hash"] == other["hubs_hash"])
+    most = n_direct + np.minimum(item["n_hubs"], other["n_hubs"])
+    is_other = item["item_no"] != other["item_no"]
+    at_least, at_most = is_other * fewest / (n_both - fewest), most / (n_both - most)
+
+    anchor = np.cumsum(np.diff(item["item_no"], prepend=item["item_no"][0]) != 0)
+    best = best_per_run(anchor, at_least, other["item_no"], k)
+    last = best[places_in_runs(anchor[best]) == k - 1]
+    bar, bar_holder = np.full(anchor[-1] + 1, -1.0), np.zeros(anchor[-1] + 1, np.int64)
+    bar[anchor[last]], bar_holder[anchor[last]] = at_least[last], other["item_no"][last]
+    can_win = (at_most > bar[anchor]) | (at_most == bar[anchor]) & (other["item_no"] <= bar_holder[anchor])
+
+    kept = is_other & (can_win | item["is_shared"])
+    columns = {"item_no": item["item_no"], "other_no": other["item_no"], "n_both": n_both}
+    columns |= {"is_shared": item["is_shared"], "n_direct": n_direct}
+    return pa.table({name: values[kept] for name, values in columns.items()})

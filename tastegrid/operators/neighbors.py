@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions import arrays
-from tastegrid.operators.baskets import Fields, Meetings
-from tastegrid.operators.co_ratings import ITEM_FIELDS, CoRatings, finish_lists, jaccard
+from tastegrid.operators import baskets
+from tastegrid.operators.baskets import beside_baskets
+from tastegrid.operators.co_ratings import CoRatings
 from tastegrid.operators.joins import lookup
-from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, top_per_group
+from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, number_rows, top_per_group
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.sources.workspace import materialize
 
 OFFERS_PER_TASK = 2_000_000
 
-_PREDICTING = Fields(
-    anchor=[*ITEM_FIELDS, ("ask_no", np.int64), ("is_counted", bool), ("is_active", bool)],
-    partner=[*ITEM_FIELDS, ("deviation", np.float64)],
-)
-
 
 def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
     """Each item's `k` most similar items that share a rater with it, from stored distinct pairs.
@@ -27,7 +23,7 @@ def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
     Returns `item_id`, `pos`, `other_id`, `n_shared` and `similarity`; ties go to the smaller id.
     """
     matrix = CoRatings(pairs)
-    ids = matrix.items.select("item_no", "item_id")
+    ids = matrix.items
     named = lookup(matrix.closest_items(k), {"item_no": ids, "other_no": ids.toDF("other_no", "other_id")})
     return named.select("item_id", "pos", "other_id", "n_shared", "similarity")
 
@@ -38,53 +34,56 @@ def recommend_from_neighbors(pairs: DataFrame, n_neighbors: int, k: int) -> Data
     Every item of a user offers its `n_neighbors` closest items, and a candidate's score is the sum of its offers.
     """
     matrix = CoRatings(pairs)
-    ids = matrix.items.select("item_no", "item_id")
+    ids = matrix.items
     by_item = matrix.closest_items(n_neighbors).groupBy("item_no")
-    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers")).join(ids, "item_no")
-    offers = materialize(offers.select("item_id", "item_no", "offers.other_no", "offers.similarity"))
+    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers"))
+    offers = materialize(offers.select("item_no", "offers.other_no", "offers.similarity"))
 
     # All rows of an ordinary user meet in one task; those of an active user are spread by item.
     n_pieces = piece_count(pairs.sparkSession, n_neighbors * matrix.n_pairs, OFFERS_PER_TASK)
     piece = piece_of(n_pieces, "user_id", F.expr("if(is_active, item_no, null)")).alias("piece")
-    offered = lookup(matrix.pairs, {"item_id": offers})
+    links = matrix.links.withColumn("is_active", F.col("n_items") > baskets.ITEMS_PER_BASKET)
+    offered = lookup(links, {"item_no": offers})
     offered = offered.select(piece, "user_id", "is_active", "item_no", "other_no", "similarity")
     schema = f"{pairs.select('user_id').schema.toDDL()}, pos int, item_no bigint, score double, is_seen boolean"
-    candidates = by_piece(offered, "piece", n_pieces).applyInArrow(lambda rows: _sum_offers(rows, k), schema)
-
-    def merge(parts: DataFrame) -> DataFrame:
-        by_candidate = parts.groupBy("user_id", "item_no")
-        added = by_candidate.agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
-        return top_per_group(added.where("not is_seen"), ["user_id"], [highest_first("score"), "item_no"], k)
+    summed = materialize(by_piece(offered, "piece", n_pieces).applyInArrow(lambda rows: _sum_offers(rows, k), schema))
 
-    return lookup(finish_lists(candidates, merge), {"item_no": ids}).select("user_id", "pos", "item_id", "score")
+    parts = summed.where("pos = 0").groupBy("user_id", "item_no")
+    added = parts.agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen")).where("not is_seen")
+    of_active_users = top_per_group(added, ["user_id"], [highest_first("score"), "item_no"], k)
+    lists = summed.where("pos > 0").unionByName(of_active_users)
+    return lookup(lists, {"item_no": ids}).select("user_id", "pos", "item_id", "score")
 
 
 def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     """Add `n_neighbors` and `prediction` to the wanted pairs whose item trains. Both tables hold distinct pairs.
 
     A prediction is the item's mean plus the similarity-weighted mean of the user's deviations from the
-    item means on the `k` most similar other items that the user rated.
+    item means on the `k` most similar other items that the user rated. The item-by-item counts are built once, added
+    up where each user's items lie, which suits a catalog that is small beside its ratings.
     """
-    asks = materialize(wanted.withColumn("ask_no", F.monotonically_increasing_id()))
-    matrix = CoRatings(train, F.avg("rating").alias("item_mean"), asks=asks)
-    # A task counts the raters of its own items itself; those of shared items are counted first and handed in.
-    rated = matrix.links.selectExpr(
-        "*", "is_counted and not is_shared as is_anchor", "true as is_partner", "rating - item_mean as deviation"
-    )
-    asking = matrix.link(asks).drop("is_counted")
-    asking = asking.selectExpr("*", "true as is_anchor", "false as is_partner", "false as is_counted")
-    links = rated.unionByName(asking, allowMissingColumns=True).fillna(0, ["ask_no", "deviation"])
-    tasks = matrix.deliver(links, _PREDICTING).cogroup(matrix.counts_of_shared_items())
-    closest = tasks.applyInArrow(
-        lambda parcels, handed: _closest_rated(Meetings(parcels, _PREDICTING), handed, k),
-        "ask_no bigint, other_no bigint, n_neighbors bigint, similarity double, shift double",
+    by_item = train.groupBy("item_id").agg(F.count("*").alias("n_users"), F.avg("rating").alias("item_mean"))
+    items = number_rows(by_item, ["item_id"], "item_no")
+    users = materialize(train.groupBy("user_id").agg(F.count("*").alias("n_items")))
+    ends = {"item_id": items, "user_id": users}
+    rated = materialize(lookup(train, ends).selectExpr("*", "rating - item_mean as deviation"))
+
+    def with_rated_items(rows: DataFrame, *fields: str) -> DataFrame:
+        met = beside_baskets(rows, rated, "item_no", *fields).selectExpr(*rows.columns, "explode(basket) as other")
+        pair = "shiftleft(least(item_no, other.item_no), 32) + greatest(item_no, other.item_no) as pair"
+        return met.selectExpr("*", pair)
+
+    shared = materialize(with_rated_items(rated).where("item_no < other.item_no").groupBy("pair").count())
+    rivals = lookup(with_rated_items(materialize(lookup(wanted, ends)), "n_users", "deviation"), {"pair": shared})
+    similarity = "count / (n_users + other.n_users - count) as similarity"
+    rivals = rivals.selectExpr("user_id", "item_no", "other.item_no as other_no", "other.deviation", similarity)
+    closest = top_per_group(rivals, ["user_id", "item_no"], [F.desc("similarity"), "other_no"], k)
+    shifts = closest.groupBy("user_id", "item_no").agg(
+        F.expr("int(count(*)) as n_neighbors"), F.expr("sum(similarity * deviation) / sum(similarity) as shift")
     )
-
-    best = top_per_group(closest, ["ask_no"], [F.desc("similarity"), "other_no"], k).groupBy("ask_no")
-    shifts = best.agg(F.expr("int(sum(n_neighbors)) as n_neighbors"), F.expr("sum(shift) / sum(similarity) as shift"))
-    known = lookup(asks, {"item_id": matrix.items.select("item_id", "item_mean")})
-    predicted = known.join(shifts, "ask_no", "left").fillna(0, ["n_neighbors", "shift"])
-    return predicted.selectExpr(*wanted.columns, "n_neighbors", "item_mean + shift as prediction")
+    predicted = lookup(wanted, {"item_id": items}).join(shifts, ["user_id", "item_no"], "left")
+    filled = predicted.fillna(0, ["n_neighbors", "shift"])
+    return filled.selectExpr(*wanted.columns, "n_neighbors", "item_mean + shift as prediction")
 
 
 def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
@@ -113,34 +112,3 @@ def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
         "is_seen": is_seen[kept],
     }
     return pa.table(columns)
-
-
-def _closest_rated(meetings: Meetings, handed: pa.Table, k: int) -> pa.Table:
-    """For every ask, sums over its `k` closest partners; for an active user, whose baskets are many, a row each."""
-    handed_pairs = meetings.pair_of(handed["item_no"], handed["other_no"])
-    order = np.argsort(handed_pairs)
-    handed_pairs, handed_before = handed_pairs[order], np.append(0, np.cumsum(np.asarray(handed["n_direct"])[order]))
-
-    found = []
-    for anchor, partner, pair in meetings.runs():
-        is_ask = ~meetings.anchors["is_counted"][anchor]
-        counted, anchor, partner = np.sort(pair[~is_ask]), anchor[is_ask], partner[is_ask]
-        asked, asked_no = np.unique_inverse(pair[is_ask])
-        # A pair's count is what was counted or handed in below the next pair number, less what lies below its own.
-        bounds = np.stack([asked, asked + 1])
-        below, below_next = counted.searchsorted(bounds) + handed_before[handed_pairs.searchsorted(bounds)]
-        similarity = jaccard(*meetings.items_of(asked), below_next - below)[asked_no]
-
-        best = arrays.best_per_run(anchor, similarity, asked_no, k)
-        best = best[similarity[best] > 0]
-        ask, neighbor, similarity = meetings.anchors[anchor[best]], meetings.partners[partner[best]], similarity[best]
-        starts = np.flatnonzero(ask["is_active"] | (arrays.places_in_runs(anchor[best]) == 0))
-        columns = {
-            "ask_no": ask["ask_no"][starts],
-            "other_no": neighbor["item_no"][starts],
-            "n_neighbors": np.diff(starts, append=len(best)),
-            "similarity": np.add.reduceat(similarity, starts),
-            "shift": np.add.reduceat(similarity * neighbor["deviation"], starts),
-        }
-        found.append(pa.table(columns))
-    return pa.concat_tables(found).combine_chunks()

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from tastegrid.operators.sweeps import BlockedRatings
 from tastegrid.session import build_session
 from tastegrid.sources import files
 from tests.samples import write_awkward_folder, write_folder
@@ -26,14 +27,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def typical_dir():
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def typical_dir(data_root):
     """Enough ratings for a model to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,8 +65,8 @@ def as_if_huge(spark, monkeypatch):
         "sweeps.CELLS_PER_BLOCK": 60,
         "graph.EDGES_PER_PIECE": 100,
         "baskets.ITEMS_PER_BASKET": 8,
-        "co_ratings.MEETINGS_PER_TASK": 150,
-        "co_ratings.MAX_HUBS": 3,
+        "co_ratings.PARTNERS_PER_TASK": 300,
+        "co_ratings.HUB_SHARE": 1,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"tastegrid.operators.{name}", value)
@@ -74,6 +82,19 @@ def at_any_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def swept_vectors(monkeypatch):
+    """How many vectors each sweep that the test causes is given to shuffle."""
+    counts, sweep = [], BlockedRatings.sweep
+
+    def count_and_sweep(matrix, vectors, *rules):
+        counts.append(vectors.count())
+        return sweep(matrix, vectors, *rules)
+
+    monkeypatch.setattr(BlockedRatings, "sweep", count_and_sweep)
+    return counts
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Inside the returned context, a job is cut off just before it marks the named output as finished."""

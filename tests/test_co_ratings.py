@@ -5,10 +5,13 @@ import random
 import pytest
 
 from tastegrid.operators import baskets, co_ratings
+from tastegrid.operators.neighbors import co_rated_neighbors
 from tastegrid.plans import equivalent_sql, rivals
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, grouped
 from tests.samples import write_folder
 
+PAIRS = "user_id bigint, item_id bigint"
+
 
 def check_against_sql(spark, folder, query, pairs: list[tuple]) -> None:
     history = [(str(user), str(item), None) for user, item in pairs]
@@ -17,8 +20,17 @@ def check_against_sql(spark, folder, query, pairs: list[tuple]) -> None:
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query.__name__), data_dir)
 
 
+def neighbors_by_brute_force(pairs: set[tuple], k: int) -> list[tuple]:
+    raters, rows = {item: set(users) for item, users in grouped(pair[::-1] for pair in pairs).items()}, []
+    for item, own in raters.items():
+        found = [(other, len(own & users), len(own & users) / len(own | users)) for other, users in raters.items()]
+        best = sorted((row for row in found if row[1] and row[0] != item), key=lambda row: (-row[2], row[0]))[:k]
+        rows += [(item, pos, *row) for pos, row in enumerate(best, start=1)]
+    return rows
+
+
 @pytest.mark.parametrize("query", [rivals.co_rated_items, rivals.item_neighbor_predictions])
-def test_more_active_users_than_bits(spark, tmp_path, monkeypatch, query):
+def test_users_with_many_baskets(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(baskets, "ITEMS_PER_BASKET", 5)
     rng = random.Random(3)
     pairs = [(user, item) for user in range(120) for item in rng.sample(range(60), rng.randint(1, 20))]
@@ -28,8 +40,27 @@ def test_more_active_users_than_bits(spark, tmp_path, monkeypatch, query):
 
 
 @pytest.mark.parametrize("query", [rivals.co_rated_items, rivals.item_neighbor_predictions])
-def test_an_item_with_more_shares_than_there_are_tasks(spark, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(co_ratings, "MEETINGS_PER_TASK", 2000)
+def test_an_item_that_several_tasks_share(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(co_ratings, "PARTNERS_PER_TASK", 400)
     rng = random.Random(4)
     pairs = [(user, item) for user in range(300) for item in (0, *rng.sample(range(1, 150), 3))]
     check_against_sql(spark, tmp_path, query, pairs)
+
+
+@pytest.mark.parametrize("hub_share, fewest_hubs", [(0, 0), (0.25, 70), (1, 80)])
+def test_any_number_of_hubs_gives_the_lists_of_brute_force(spark, monkeypatch, hub_share, fewest_hubs):
+    monkeypatch.setattr(co_ratings, "HUB_SHARE", hub_share)
+    rng = random.Random(5)
+    pairs = {(user, item) for user in range(70) for item in range(user % 3 * 80, user % 3 * 80 + 200)}
+    pairs |= {(user, item) for user in range(70, 80) for item in rng.sample(range(500), 160)}
+    pairs |= {(user, item) for user in range(100, 400) for item in rng.sample(range(600), rng.randint(1, 6))}
+    table = spark.createDataFrame(sorted(pairs), PAIRS)
+    assert co_ratings.CoRatings(table)._hubs(3)[0].count() >= fewest_hubs
+    assert_same_rows(co_rated_neighbors(table, 3), neighbors_by_brute_force(pairs, 3))
+
+
+def test_users_who_rated_everything_cost_no_more_than_their_rows(spark):
+    """Counted pair by pair, these two users would take 180 billion steps."""
+    pairs = spark.range(600_000).selectExpr("id % 2 as user_id", "id div 2 as item_id")
+    closest = co_rated_neighbors(pairs, 1).groupBy("other_id", "n_shared", "similarity").count()
+    assert_same_rows(closest, [(0, 2, 1.0, 299_999), (1, 2, 1.0, 1)])
