@@ -26,11 +26,10 @@ def apply_mappings(ratings: DataFrame, mappings: Mappings, keep_unmapped: bool =
     return lookup(ratings, dimensions, "left" if keep_unmapped else "inner")
 
 
-def new_entries(rows: DataFrame, mapping: DataFrame, side: Side) -> DataFrame:
-    """Entries for the ids that the mapping lacks, numbered in id order after its greatest number."""
-    greatest = mapping.agg(F.coalesce(F.max(side.index), F.lit(-1))).first()[0]
+def new_entries(rows: DataFrame, mapping: DataFrame, side: Side, first: int) -> DataFrame:
+    """Entries for the ids that the mapping lacks, numbered in id order from `first`."""
     unmapped = distinct_ids(rows, side).join(narrowed_to(mapping, rows.select(side.id)), side.id, "left_anti")
-    return number_rows(unmapped, [side.id], side.index, first=greatest + 1)
+    return number_rows(unmapped, [side.id], side.index, first)
 
 
 def audit_mapping(rows: DataFrame, mapping: DataFrame, side: Side) -> DataFrame:

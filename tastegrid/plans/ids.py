@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.parsing import rating_number
 from tastegrid.operators.cleaning import usable_ratings
-from tastegrid.operators.indexing import apply_mappings, audit_mapping, build_mapping, new_entries
+from tastegrid.operators.indexing import apply_mappings, audit_mapping, build_mapping
 from tastegrid.operators.sides import PAIR, Side, for_both_sides, stack_sides
-from tastegrid.sources.mappings import load_mappings, stored_mapping
+from tastegrid.sources.mappings import StoredMapping, load_mappings
 from tastegrid.sources.tables import FEED, HISTORY, load
 from tastegrid.sources.versioned import SEED_VERSION
 from tastegrid.sources.workspace import output_folder
@@ -48,8 +48,8 @@ def mapping_extend(spark: SparkSession, data_dir: str, output: str | None = None
     rated = load(spark, data_dir, HISTORY).select(*PAIR).unionByName(load(spark, data_dir, FEED).select(*PAIR))
 
     def extend(side: Side) -> DataFrame:
-        table = stored_mapping(mappings[side], side, folder)
-        table.append(new_entries(rated, table.read(), side))
+        table = StoredMapping(mappings[side], side, folder)
+        table.extend(rated)
         added = table.read(after=SEED_VERSION).withColumn("is_new", F.lit(True))
         return mappings[side].withColumn("is_new", F.lit(False)).unionByName(added)
 

@@ -1,102 +1,152 @@
 """Parquet tables that change by whole, numbered versions.
 
-Writing a version that exists does nothing, which makes a replayed micro-batch harmless.
+Writing a version that exists does nothing, which makes a replayed micro-batch harmless. A version is a layer of rows
+on top of earlier layers. Once there are `MAX_LAYERS`, the next version absorbs the small recent ones, so a read lists
+few folders, and a large layer is rewritten only after about as many rows have arrived.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tastegrid.sources.commits import Commit, Commits
-from tastegrid.sources.workspace import summary_table
+from tastegrid.sources.workspace import materialize_measured, summary_table
 
 # The version that holds what a table starts with.
 SEED_VERSION = 0
-VERSIONS_PER_SNAPSHOT = 16
+MAX_LAYERS = 16
+N_BUCKETS = 1 << 17
+# Parquet skips pages by ranges of values, not by a list of them. A read asks for at most this many ranges.
+_MAX_RANGES = 128
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
-class AppendTable:
-    """A table to which every version adds rows."""
+class _LayeredTable:
+    """With `clustered_by`, rows are stored by a hash bucket of that column, and a few values can be read cheaply."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, clustered_by: str | None = None):
         self._spark = spark
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(f"{schema}, version bigint, bucket int")
+        self._clustered_by = clustered_by
         self.commits = Commits(spark, root)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add the rows as the given version, by default the next."""
+    def layers(self, as_of: int | None = None) -> list[Commit]:
+        """The commits that together hold a version, by default the latest; oldest first."""
+        versions = [version for version in self.commits.versions() if as_of is None or version <= as_of]
+        layers, version = [], max(versions, default=None)
+        while version is not None:
+            layers.insert(0, self.commits.find(version))
+            version = layers[0].notes["rests_on"]
+        return layers
+
+    def _add_layer(self, rows: DataFrame, version: int | None, notes: dict, aggregates: dict[str, Column]) -> None:
         version = self.commits.next_version() if version is None else version
-        self.commits.once(version, lambda folder: rows.to(self._schema).write.parquet(folder))
 
-    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
-        """The rows of all versions, or of those strictly between two."""
-        commits = [self.commits.find(version) for version in self.commits.versions() if after < version < before]
-        return _scan(self._spark, commits, self._schema)
+        def write(folder: str) -> dict:
+            layers = self.layers(version)
+            n_kept = _layers_to_keep([layer.notes["n_rows"] for layer in layers])
+            bucket = self._bucket() if self._clustered_by else F.lit(0)
+            stored = rows.withColumns({"version": F.lit(version), "bucket": bucket}).to(self._schema)
+            if layers[n_kept:]:
+                stored = self._settled(stored.unionByName(self._scan(layers[n_kept:])))
+            stored, options = (stored.orderBy("bucket"), _SMALL_PAGES) if self._clustered_by else (stored, {})
+            _, figures = materialize_measured(stored, folder, options, n_rows=F.count("*"), **aggregates)
+            rests_on = layers[n_kept - 1].notes["version"] if n_kept else None
+            return {**notes, **figures, "version": version, "rests_on": rests_on}
+
+        self.commits.once(version, write)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """The rows of several layers as one."""
+        return rows
 
+    def _bucket(self) -> Column:
+        value = F.col(self._clustered_by).cast(self._schema[self._clustered_by].dataType)
+        return F.pmod(F.xxhash64(value), N_BUCKETS).cast("int")
+
+    def _in_buckets_of(self, near: DataFrame | None) -> str:
+        """A condition that Parquet can skip pages by, and that all rows meet whose value `near` has."""
+        if near is None:
+            return "true"
+        buckets = np.sort(near.select(self._bucket()).distinct().toArrow().column(0))
+        widest_gaps = np.sort(np.argsort(-np.diff(buckets))[: _MAX_RANGES - 1])
+        return _within_any(np.split(buckets, widest_gaps + 1)) if len(buckets) else "false"
+
+    def _scan(self, layers: Sequence[Commit]) -> DataFrame:
+        if not layers:
+            return summary_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(layer.folder for layer in layers))
+
+
+class AppendTable(_LayeredTable):
+    """A table to which every version adds rows."""
 
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    def append(self, rows: DataFrame, version: int | None = None, **aggregates: Column) -> None:
+        """Add the rows as the given version, by default the next. The aggregates over its layer become notes."""
+        self._add_layer(rows, version, {}, aggregates)
 
-    A version stores only the changed rows, so an upsert costs what it changes. Every
-    `VERSIONS_PER_SNAPSHOT` versions the whole table is written, so a read merges only a few of them.
-    Upserting a row that meets the SQL condition `deleted_when` deletes its key.
+    def read(self, after: int = -1, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the versions after the given one. With `near`, those that match it and only a few others."""
+        rows = self._scan(self.layers()).where(f"version > {after} and {self._in_buckets_of(near)}")
+        return rows.drop("version", "bucket")
+
+
+class KeyedTable(_LayeredTable):
+    """A table with one row per key, changed by upserts that cost what they change.
+
+    Upserting a row that meets the SQL condition `deleted_when` deletes its key. `clustered_by` must be a key column.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], deleted_when: str = "false"):
-        self._spark = spark
-        self._schema = StructType([*StructType.fromDDL(schema), StructField("version", LongType())])
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        deleted_when: str = "false",
+        clustered_by: str | None = None,
+    ):
+        super().__init__(spark, root, schema, clustered_by)
         self._keys = list(keys)
         self._is_live = f"not ({deleted_when})"
-        self.commits = Commits(spark, root)
 
     def upsert(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
         """Insert or replace the rows, whose keys must be unique and not null, as the given or the next version."""
-        version = self.commits.next_version() if version is None else version
-
-        def write(folder: str) -> dict:
-            stored = rows.withColumn("version", F.lit(version)).to(self._schema)
-            chain = self._chain(version)
-            is_snapshot = not 0 < len(chain) < VERSIONS_PER_SNAPSHOT
-            if chain and is_snapshot:
-                stored = self._overlay(self.read_with_versions(version), stored)
-            stored.write.parquet(folder)
-            return {**(notes or {}), "is_snapshot": is_snapshot}
-
-        self.commits.once(version, write)
+        self._add_layer(rows, version, notes or {}, {})
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after version `as_of`."""
-        return self.read_with_versions(as_of).drop("version")
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after version `as_of`. With `near`, those that match it and only a few others."""
+        return self.read_with_versions(as_of, near).drop("version")
 
-    def read_with_versions(self, as_of: int | None = None) -> DataFrame:
+    def read_with_versions(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Like `read`, with the `version` that last wrote each row."""
-        chain = self._chain(as_of)
-        snapshot = _scan(self._spark, chain[:1], self._schema)
-        if len(chain) <= 1:
-            return snapshot.where(self._is_live)
-        changes = _scan(self._spark, chain[1:], self._schema)
-        if len(chain) > 2:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
-            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return self._overlay(snapshot, changes).where(self._is_live)
-
-    def _chain(self, as_of: int | None) -> list[Commit]:
-        """The latest snapshot and the versions after it, oldest first."""
-        chain = []
-        for version in reversed([version for version in self.commits.versions() if as_of is None or version <= as_of]):
-            chain.insert(0, self.commits.find(version))
-            if chain[0].notes["is_snapshot"]:
-                break
-        return chain
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(*self._keys), self._keys, "left_anti"))
-
-
-def _scan(spark: SparkSession, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-    if not commits:
-        return summary_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        layers, is_wanted = self.layers(as_of), self._in_buckets_of(near)
+        rows = self._scan(layers[:1]).where(is_wanted)
+        if len(layers) > 1:
+            changes = self._scan(layers[1:]).where(is_wanted)
+            unchanged = rows.join(changes.select(*self._keys), self._keys, "left_anti")
+            rows = (self._settled(changes) if len(layers) > 2 else changes).unionByName(unchanged)
+        return rows.where(self._is_live).drop("bucket")
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _layers_to_keep(sizes: Sequence[int]) -> int:
+    """How many of the oldest layers stay as they are: up to the last one that outweighs all those above it."""
+    if len(sizes) < MAX_LAYERS:
+        return len(sizes)
+    outweighing = [place for place in range(1, len(sizes) // 2 + 1) if sizes[place - 1] > sum(sizes[place:])]
+    return max(outweighing, default=0)
+
+
+def _within_any(stretches: Sequence[np.ndarray]) -> str:
+    """Whether `bucket` lies within one of the ascending stretches, as a condition that stays shallow."""
+    middle = len(stretches) // 2
+    if middle:
+        return f"({_within_any(stretches[:middle])} or {_within_any(stretches[middle:])})"
+    return f"(bucket >= {stretches[0][0]} and bucket <= {stretches[0][-1]})"

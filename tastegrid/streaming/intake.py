@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.cleaning import validate
-from tastegrid.operators.indexing import Mappings, apply_mappings, new_entries
+from tastegrid.operators.indexing import Mappings, apply_mappings
 from tastegrid.operators.sides import Side, for_both_sides
-from tastegrid.sources.mappings import stored_mapping
+from tastegrid.sources.mappings import StoredMapping
 from tastegrid.sources.versioned import AppendTable
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import each_event_once, run_stream
@@ -45,10 +45,10 @@ def number_new_ids(
 ) -> dict[Side, AppendTable]:
     """Keep stored copies of both mappings complete: a new id gets the next free number and keeps it."""
     spark = feed.sparkSession
-    stored = for_both_sides(spark, lambda side: stored_mapping(mappings[side], side, output))
+    stored = for_both_sides(spark, lambda side: StoredMapping(mappings[side], side, output))
 
     def append(events: DataFrame, version: int) -> None:
-        for_both_sides(spark, lambda side: stored[side].append(new_entries(events, stored[side].read(), side), version))
+        for_both_sides(spark, lambda side: stored[side].extend(events, version))
 
     run_stream(feed.select("user_id", "item_id"), output, append, every)
     return stored

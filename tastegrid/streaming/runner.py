@@ -3,13 +3,12 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.versioned import SEED_VERSION
 from tastegrid.sources.workspace import scratch_path, scratch_scope
 
+MIN_STATE_PARTITIONS = 200
 # No event is too late to count, so state never expires. It must not live on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,16 +19,18 @@ _STATE_SETTINGS = {
 
 
 def each_event_once(feed: DataFrame) -> DataFrame:
-    """The stream without repeated deliveries, however far apart they come.
+    """The stream without repeated deliveries, however far apart they come."""
+    return feed.dropDuplicates(["event_id"])
 
-    On a stream, Spark would shuffle every copy of an event to one task, so copies are thinned out before.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+def default_state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new stream's state gets unless `spark.sql.shuffle.partitions` is set.
 
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+    The checkpoint fixes the number for good, so on a cluster it must not follow the few executors present at the start.
+    """
+    context = spark.sparkContext
+    is_single_machine = context.master.split("[")[0] == "local"
+    return context.defaultParallelism if is_single_machine else max(context.defaultParallelism, MIN_STATE_PARTITIONS)
 
 
 def run_stream(
@@ -52,8 +53,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # State partitions are never coalesced, so their number should follow the cluster rather than Spark's default.
-    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": default_state_partitions(spark)}):
         query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()

@@ -1,19 +1,22 @@
 """The shop's factor model on a stream of ratings: watching its error, and keeping users' lists fresh."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.arrays import to_matrix, to_vectors
 from tastegrid.functions.errors import squared_error
 from tastegrid.operators import als
 from tastegrid.operators.als import AlsSettings
-from tastegrid.operators.cleaning import complete_ratings, has_both_ids
-from tastegrid.operators.joins import lookup, narrowed_to, truly_sized
-from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.cleaning import complete_ratings, has_both_ids, is_complete
+from tastegrid.operators.joins import narrowed_to
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.ranking import TIE_DECIMALS
 from tastegrid.operators.recommend import LIST_LENGTH, top_items_nested
-from tastegrid.operators.sides import USER
-from tastegrid.sources.versioned import AppendTable, KeyedTable
+from tastegrid.sources.versioned import KeyedTable
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import run_stream
 
@@ -46,19 +49,43 @@ def keep_unseen_recommendations(
     k: int = LIST_LENGTH,
     every: str | None = None,
 ) -> KeyedTable:
-    """Whenever users rate, solve their vectors against fixed item vectors and replace their lists."""
-    spark = ratings.sparkSession
-    received = AppendTable(spark, f"{output}/ratings", "user_id bigint, item_id bigint, rating double")
-    table = KeyedTable(spark, f"{output}/recommendations", LISTS_SCHEMA, ["user_id"])
+    """Whenever users rate, solve their vectors against fixed item vectors and replace their lists.
 
-    def upsert(arrived: DataFrame, version: int) -> None:
-        received.append(arrived, version)
-        touched = truly_sized(arrived.select("user_id").distinct())
-        earlier = lookup(received.read(before=version), {"user_id": touched}, "left_semi")
-        rated = arrived.unionByName(materialize(earlier))
-        users = materialize(solve_side(complete_ratings(rated), USER, items, settings.rank, settings.regularization))
-        lists = top_items_nested(FactorModel(users, items, settings.rank), k, seen=rated, decimals=TIE_DECIMALS)
+    Spark's state holds each user's normal equations and seen items, which the catalog bounds. So a micro-batch costs
+    what it holds, and no rating is stored or read again.
+    """
+    table = KeyedTable(ratings.sparkSession, f"{output}/recommendations", LISTS_SCHEMA, ["user_id"])
+    rank = settings.rank
+
+    def upsert(changed: DataFrame, version: int) -> None:
+        solved = _solution(settings)("n_ratings", "products", "targets").alias("features")
+        users = materialize(changed.where("n_ratings > 0").select("user_id", solved))
+        seen = changed.select("user_id", F.explode("seen").alias("item_id"))
+        lists = top_items_nested(FactorModel(users, items, rank), k, seen, decimals=TIE_DECIMALS)
         table.upsert(lists.join(users, "user_id"), version)
 
-    run_stream(ratings.where(has_both_ids()), output, upsert, every)
+    known = ratings.where(has_both_ids()).join(items, "item_id")
+    counted = known.withColumn("vector", F.when(is_complete(), F.col("features").cast("array<double>")))
+    products = (f"sum(vector[{row}] * vector[{column}])" for row, column in zip(*np.triu_indices(rank)))
+    by_user = counted.groupBy("user_id").agg(
+        F.count("vector").alias("n_ratings"),
+        F.array(*map(F.expr, products)).alias("products"),
+        F.array(*(F.expr(f"sum(rating * vector[{row}])") for row in range(rank))).alias("targets"),
+        F.collect_set("item_id").alias("seen"),
+    )
+    run_stream(by_user, output, upsert, every)
     return table
+
+
+def _solution(settings: AlsSettings) -> Callable[..., Column]:
+    """A function from a count, the upper triangle of the sum of v v' and the sum of rating * v to the best vector."""
+    rank, (rows, columns) = settings.rank, np.triu_indices(settings.rank)
+
+    @F.arrow_udf("array<double>")
+    def solve(n_ratings: pa.Array, products: pa.Array, targets: pa.Array) -> pa.Array:
+        systems = np.empty((len(n_ratings), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(products, len(rows))
+        systems += settings.regularization * np.asarray(n_ratings)[:, None, None] * np.eye(rank)
+        return to_vectors(np.linalg.solve(systems, to_matrix(targets, rank)[:, :, None])[:, :, 0])
+
+    return solve

@@ -52,7 +52,7 @@ def test_an_unfinished_append_is_invisible_and_a_replay_adds_nothing(spark, tmp_
 
 
 def test_every_version_of_a_keyed_table_stays_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "VERSIONS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], deleted_when="value is null")
     changes = [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {1: None, 4: "e"}, {2: "f"}]
     for change in changes:
@@ -64,6 +64,26 @@ def test_every_version_of_a_keyed_table_stays_readable(spark, tmp_path, monkeypa
         assert_same_rows(table.read(version), [row for row in expected.items() if row[1] is not None])
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 4)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1000))
+    for version in range(1, 10):
+        table.append(spark.range(999 + version, 1000 + version))
+        assert len(table.layers()) <= 4 and table.layers()[0].notes["version"] == 0
+    assert_same_rows(table.read(), spark.range(1009))
+    assert_same_rows(table.read(after=2), spark.range(1002, 1009))
+
+
+def test_reading_a_few_keys_skips_most_of_a_clustered_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], clustered_by="key")
+    table.upsert(spark.range(3_000_000).selectExpr("id as key", "'old' as value"))
+    nearby = table.read(near=spark.range(20).toDF("key"))
+    assert set(range(20)) <= {row.key for row in nearby.collect()}
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
+
+
 def test_a_partly_written_model_never_becomes_current(spark, awkward_dir, tmp_path, stop_before_commit):
     model, registry = load_saved_model(spark, awkward_dir), ModelRegistry(spark, str(tmp_path))
     with pytest.raises(LookupError):

@@ -6,6 +6,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,6 +15,7 @@ from tastegrid.plans import equivalent_sql, streams
 from tastegrid.sources.tables import FEED, read_stream
 from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming import summaries, training
+from tastegrid.streaming.runner import default_state_partitions
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -91,11 +93,7 @@ def test_every_batch_publishes_a_model_that_has_learned_from_it(spark, awkward_d
     solved = solve_ridge(history + events, items)
     assert users.keys() == solved.keys() and items.keys() == {item for _, item, _ in history + events}
     counts = Counter(node for user, item, _ in history + events for node in (("user", user), ("item", item)))
-    assert {row[:2]: row.n_ratings + row.n_pending for row in result.collect()} == counts
-    assert result.where(f"n_pending >= {training.GROWTH_BEFORE_SOLVING} * n_ratings").isEmpty()
-    newest, _ = factors_by_kind(result.where("version = 3 and n_pending = 0"))
-    assert newest
-    assert_same_vectors(newest, {user: solved[user] for user in newest})
+    assert {row[:2]: row.n_ratings for row in result.collect()} == counts
 
     table = KeyedTable(spark, f"{tmp_path}/output/model", training.FACTORS_SCHEMA, ["kind", "raw_id"])
     notes = [table.commits.find(version).notes for version in (1, 2, 3)]
@@ -105,6 +103,30 @@ def test_every_batch_publishes_a_model_that_has_learned_from_it(spark, awkward_d
     assert_same_vectors(first_users, solve_ridge(history, first_items), tolerance=1e-4)
 
 
+def test_one_rating_moves_a_busy_user_and_costs_only_its_own_vectors(spark, tmp_path, swept_vectors):
+    history = [(user, f"item{n}", str(1 + n % 5)) for n in range(400) for user in ("busy", f"user{n % 90}")]
+    data_dir, output = write_folder(tmp_path, cleaned_ratings=history), f"{tmp_path}/output"
+    users, items = factors_by_kind(streams.stream_model_retraining(spark, data_dir, output))
+    swept_vectors.clear()
+
+    event = (1, "busy", "item0", "5", None, datetime(2024, 3, 4))
+    write_table(tmp_path / "rating_feed.parquet" / "new.parquet", "rating_feed", [event])
+    new_users, new_items = factors_by_kind(streams.stream_model_retraining(spark, data_dir, output))
+    assert swept_vectors == [1, 1, 1]
+    assert [user for user in users if (users[user] != new_users[user]).any()] == ["busy"]
+    # Earlier ratings count with the vectors that their items had then, the new one with its item's new vector.
+    expected = solve_ridge([*usable_history(data_dir), ("busy", "now", 5.0)], {**items, "now": new_items["item0"]})
+    assert_same_vectors({"busy": new_users["busy"]}, {"busy": expected["busy"]})
+
+
+def test_state_is_not_sized_by_the_executors_that_a_cluster_starts_with():
+    def partitions(master: str) -> int:
+        context = SimpleNamespace(master=master, defaultParallelism=2)
+        return default_state_partitions(SimpleNamespace(sparkContext=context))
+
+    assert (partitions("yarn"), partitions("local[2]")) == (200, 2)
+
+
 def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     arrivals = Path(write_folder(tmp_path), "rating_feed.parquet")
     feed = read_stream(spark, str(arrivals), FEED)
