@@ -9,31 +9,39 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tastegrid.jobs.marketplace import recommend_by_index, run_experiment
-from tastegrid.jobs.preparation import SUBSET_ROWS, build_id_mappings, export_subset
+from tastegrid.jobs.feed import refresh_recommendations, score_likes
+from tastegrid.jobs.marketplace import recommend_by_index, run_experiment, score_ratings
+from tastegrid.jobs.preparation import SUBSET_ROWS, build_id_mappings, export_subset, load_csv
 from tastegrid.jobs.recipes import RECIPES, Split
 from tastegrid.jobs.reporting import JobResult
 from tastegrid.jobs.resumable import publish_recommendations
 from tastegrid.jobs.shop import export_named_recommendations
 from tastegrid.operators import als
 from tastegrid.operators.evaluation import Fallback
-from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.plans import all_queries
 from tastegrid.session import build_session
 
 JOBS = {
+    "load-csv": load_csv,
     "subset": export_subset,
     "map-ids": build_id_mappings,
     "recommend-named": export_named_recommendations,
     "recommend-indexed": recommend_by_index,
     "experiment": run_experiment,
     "publish": publish_recommendations,
+    "score-ratings": score_ratings,
+    "refresh": refresh_recommendations,
+    "score-likes": score_likes,
 }
 
 LOCATIONS = {
     "history": "marketplace ratings (user id, item id, rating): Parquet, or CSV without a header",
+    "feed": "marketplace events (id, user id, item id, rating, rated at, received at): Parquet, or CSV as above",
     "user_mapping": "user ids and their indexes: Parquet, or CSV without a header",
     "item_mapping": "item ids and their indexes: Parquet, or CSV without a header",
+    "user_factors": "saved marketplace vectors by user index: Parquet",
+    "item_factors": "saved marketplace vectors by item index: Parquet",
+    "source": "a CSV file or folder with any header",
     "ratings": "shop ratings: Parquet, or CSV with the header userId,productId,rating",
     "products": "shop catalog: Parquet, or CSV with the header productId,productName",
     "output": "folder for the job's outputs",
@@ -91,8 +99,9 @@ def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
     _add_pairs_option(parser, "--csv-option", "an option for Spark's CSV reader")
     if "n_rows" in parameters:
         parser.add_argument("--rows", dest="n_rows", type=int, default=SUBSET_ROWS, help="default: %(default)s")
-    if "list_length" in parameters:
-        parser.add_argument("--list-length", type=int, default=LIST_LENGTH, help="default: %(default)s")
+    for name in sorted(parameters.keys() & {"list_length", "test_days", "train_share"}):
+        default, flag = parameters[name].default, f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     if "single_file" in parameters:
         parser.add_argument("--many-files", dest="single_file", action="store_false", help="write parts in parallel")
     if "recipe" in parameters:

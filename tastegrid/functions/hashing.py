@@ -38,10 +38,5 @@ def uniform_in_md5_order(text: str) -> str:
     return f"(double(conv(left(md5({text}), 8), 16, 10)) / {1 << 32})"
 
 
-def standard_normal(*parts: str) -> str:
-    """A standard normal draw fixed by `parts` (Box-Muller transform)."""
-    return f"(sqrt(-2 * ln({uniform(*parts, '-1')})) * cos(2 * pi() * {uniform(*parts, '-2')}))"
-
-
 def _pair_md5(seed: int) -> str:
     return f"md5(concat(user_id, ':', item_id, ':{seed}'))"

@@ -1,4 +1,4 @@
-"""Jobs that prepare the marketplace's history for training. The history is Parquet or headerless CSV."""
+"""Jobs that prepare data for training. The marketplace's history is Parquet or headerless CSV."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.parsing import rating_number
 from tastegrid.jobs.reporting import JobResult, Stopwatch, finish
+from tastegrid.operators.column_types import describe_columns, with_types
 from tastegrid.operators.indexing import apply_mappings, build_mapping
 from tastegrid.operators.profiling import item_averages
 from tastegrid.operators.sides import ITEM, for_both_sides
@@ -54,3 +55,15 @@ def build_id_mappings(
     numeric = apply_mappings(raw.withColumn("rating", rating_number(F.col("rating"))), mappings, keep_unmapped=True)
     rows = tables.with_asin(numeric).select("user_id", "asin", "user_index", "item_index", "rating", "item_avg_rating")
     return finish("id mappings", rows, {"written_to": output, "seconds": stopwatch.seconds})
+
+
+def load_csv(spark: SparkSession, source: str, csv_options: Mapping[str, str] | None = None) -> JobResult:
+    """Load any headed CSV file or folder under the narrowest types that hold all its values.
+
+    Ids that are text stay text. The report describes each column, with how many of its fields are empty or no number.
+    """
+    stopwatch = Stopwatch()
+    text = csv_files.read_as_text(spark, source, **(csv_options or {}))
+    columns = [row.asDict() for row in describe_columns(text).collect()]
+    typed = with_types(text, [column["inferred_type"] for column in columns])
+    return finish("CSV load", typed, {"columns": columns, "seconds": stopwatch.seconds})

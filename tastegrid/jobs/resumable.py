@@ -24,7 +24,7 @@ from tastegrid.operators.sweeps import BlockedRatings, rating_cells
 from tastegrid.sources import tables
 from tastegrid.sources.commits import Commits
 from tastegrid.sources.models import ModelRegistry, read_model, write_model
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import materialize, scratch_scope
 
 
 def run_key(inputs: Sequence[DataFrame], settings: object) -> str:
@@ -83,10 +83,7 @@ def publish_recommendations(
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The lists that `publish_recommendations` last published in full."""
-    latest = Commits(spark, f"{output}/recommendations").latest()
-    if latest is None:
-        raise LookupError(f"nothing has been published in {output}")
-    return spark.read.parquet(latest.folder)
+    return spark.read.parquet(Commits(spark, f"{output}/recommendations").current().folder)
 
 
 def _quarantine(checked: DataFrame, folder: str) -> dict:
@@ -106,9 +103,10 @@ def _index_ratings(checked: DataFrame, mappings: Mappings, folder: str) -> None:
 
 
 def _train(ratings: DataFrame, settings: AlsSettings, folder: str) -> dict:
-    model = als.fit(ratings, settings)
-    _, train_rmse = rating_error(model, ratings)
-    return {**write_model(model, folder), "settings": asdict(settings), "train_rmse": train_rmse}
+    with scratch_scope(ratings.sparkSession):
+        model = als.fit(ratings, settings)
+        _, train_rmse = rating_error(model, ratings)
+        return {**write_model(model, folder), "settings": asdict(settings), "train_rmse": train_rmse}
 
 
 def continue_training(

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.jobs.recipes import SAMPLED, Recipe, train_and_measure
+from tastegrid.jobs.recipes import SAMPLED, Recipe, draw_split, train_and_measure
 from tastegrid.jobs.reporting import JobResult, Stopwatch, finish
-from tastegrid.operators.cleaning import complete_ratings, is_complete
+from tastegrid.operators.cleaning import is_complete
 from tastegrid.operators.recommend import LIST_LENGTH, keep_positive, top_items, with_product_names
 from tastegrid.sources import csv_files, tables
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import materialize, scratch_path, scratch_scope
 
 PREVIEW_ROWS = 20
 
@@ -31,21 +31,15 @@ def export_named_recommendations(
     at or below zero are left out. The rows go to `<output>/recommendations` as headed CSV, in place of
     an earlier run's, and are returned with the model's `rmse`.
     """
-    stopwatch = Stopwatch()
-    raw = tables.read(spark, ratings, tables.SHOP_RATINGS, csv_options)
-    catalog = tables.read(spark, products, tables.PRODUCTS, csv_options)
-    counts = raw.agg(F.count("*").alias("n_rows"), F.count_if(~is_complete()).alias("n_with_nulls")).first()
-    model, figures = train_and_measure(complete_ratings(raw), recipe)
-
-    named = with_product_names(keep_positive(top_items(model, list_length)), catalog)
-    columns = ["user_id", "item_id as product_id", "score as predicted_rating", "product_name"]
-    rows = materialize(named.selectExpr(*columns))
+    stopwatch, result_path = Stopwatch(), scratch_path(spark)
+    with scratch_scope(spark):
+        raw = tables.read(spark, ratings, tables.SHOP_RATINGS, csv_options, lazily=True, with_place=True)
+        catalog = tables.read(spark, products, tables.PRODUCTS, csv_options)
+        model, figures = train_and_measure(draw_split(raw, recipe, n_with_nulls=~is_complete()), recipe)
+        named = with_product_names(keep_positive(top_items(model, list_length)), catalog)
+        columns = ["user_id", "item_id as product_id", "score as predicted_rating", "product_name"]
+        rows = materialize(named.selectExpr(*columns), result_path)
     csv_files.write_headed(rows, output, "recommendations", single_file=single_file)
     preview = rows.orderBy(F.desc("user_id"), F.desc("predicted_rating"), "product_id").take(PREVIEW_ROWS)
-    report = {
-        **counts.asDict(),
-        **figures,
-        "seconds": stopwatch.seconds,
-        "preview": [row.asDict() for row in preview],
-    }
+    report = {**figures, "seconds": stopwatch.seconds, "preview": [row.asDict() for row in preview]}
     return finish("named recommendations", rows.withColumn("rmse", F.lit(figures["rmse"]).cast("double")), report)

@@ -1,8 +1,5 @@
 """From a factor model, or a plain ranking of items, to recommendation lists."""
 
-import logging
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +10,10 @@ from tastegrid.operators.ranking import Columns, highest_first, number_rows, top
 from tastegrid.operators.scoring import TopK
 from tastegrid.operators.search import flatten_matches, top_matches
 from tastegrid.operators.sides import ITEM, PAIR, USER, Side
-from tastegrid.sources.workspace import materialize, materialize_measured
-
-log = logging.getLogger(__name__)
+from tastegrid.sources.workspace import materialize
 
 LIST_LENGTH = 3
-PANEL_SIZE = 5000
+SEARCH_SLACK = 0.05
 
 
 def top_items(
@@ -52,23 +47,13 @@ def _best_partners(model: FactorModel, side: Side, k: int, seen: DataFrame | Non
     return top_matches(queries, catalog, TopK(k, model.rank, decimals), excluded)
 
 
-def top_items_from_shortlist(model: FactorModel, k: int = LIST_LENGTH, max_miss_rate: float = 0.03) -> DataFrame:
-    """Nearly `top_items` for every user, scoring only the items that the exact, longer lists of a panel hold.
+def nearly_top_items(model: FactorModel, k: int = LIST_LENGTH, slack: float = SEARCH_SLACK) -> DataFrame:
+    """`top_items` at less cost: an item that is left out beats the list's last score by at most the share `slack`.
 
-    The share of the panel's top-k places that would be lost without their own user's list estimates
-    the miss rate for everyone else. Should it exceed `max_miss_rate`, the whole catalog is searched.
+    Items are tried from the longest vector down. Few point exactly a user's way, so the slack rarely costs one.
     """
-    panel = model.users.orderBy(F.xxhash64("user_id"), "user_id").limit(PANEL_SIZE)
-    listings = top_items(replace(model, users=panel), 2 * k).groupBy("item_id")
-    shortlist, places = materialize_measured(
-        listings.agg(F.count("*").alias("n_lists"), F.count_if(F.col("pos") <= k).alias("n_top")),
-        lone=F.expr("count_if(n_lists = 1 and n_top = 1)"),
-        total=F.expr("coalesce(sum(n_top), 0)"),
-    )
-    if places["lone"] > max_miss_rate * places["total"]:
-        log.info("a shortlist would miss about %(lone)d in %(total)d places; searching all items", places)
-        return top_items(model, k)
-    return top_items(replace(model, items=model.items.join(shortlist, "item_id", "left_semi")), k)
+    users, items = (model.factors[side].select(side.id, "features") for side in (USER, ITEM))
+    return flatten_matches(top_matches(users, items, TopK(k, model.rank, slack=slack)), "user_id", "item_id")
 
 
 def keep_positive(lists: DataFrame) -> DataFrame:

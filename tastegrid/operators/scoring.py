@@ -15,6 +15,8 @@ from tastegrid.functions.arrays import list_owners, positions_in, run_starts, to
 # Sizes that keep the working set in the processor's cache.
 _PLACES_PER_RUN = 3072
 _SCORES_PER_STEP = 1 << 18
+# With slack, where a search ends affects its list, so it must not depend on the other queries of a batch.
+_ENTRIES_PER_SLACK_STEP = 128
 # Far more than rounding can move a dot product, relative to the vectors' lengths.
 ROUNDING_MARGIN = 1e-12
 # A place in a list. `id_no` is the rank of an entry's id, so that the smaller number wins a tie.
@@ -24,11 +26,15 @@ _UNFILLED = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class TopK:
-    """Keep the `k` best entries by score, rounded to `decimals` if given; ties go to the smaller id."""
+    """Keep the `k` best entries by score, rounded to `decimals` if given; ties go to the smaller id.
+
+    With `slack`, a search ends once no remaining entry could beat the list's last score by more than that share.
+    """
 
     k: int
     rank: int
     decimals: int | None = None
+    slack: float = 0.0
 
     def __post_init__(self):
         if self.k < 1:
@@ -89,12 +95,12 @@ class Shard:
         top, lengths, stop = self._top, np.linalg.norm(vectors, axis=1), 0
         while (start := stop) < len(self._vectors):
             reach = lengths * self._lengths[start]
-            slack = top.tolerance + ROUNDING_MARGIN * reach
-            is_open = reach + slack >= best["score"][:, -1]
+            margin = top.tolerance + ROUNDING_MARGIN * reach
+            is_open = reach / (1 + top.slack) + margin >= best["score"][:, -1]
             queries = np.flatnonzero(is_open)
             if not len(queries):
                 return
-            stop = start + max(_SCORES_PER_STEP // len(queries), top.k)
+            stop = start + max(_ENTRIES_PER_SLACK_STEP if top.slack else _SCORES_PER_STEP // len(queries), top.k)
             rough = vectors[queries] @ self._vectors[start:stop].T
             here = (barred_entry >= start) & (barred_entry < stop) & is_open[barred_query]
             rough[np.searchsorted(queries, barred_query[here]), barred_entry[here] - start] = -np.inf
@@ -102,7 +108,7 @@ class Shard:
             floor = best["score"][queries, -1]
             if start == 0 and rough.shape[1] > top.k:
                 floor = np.maximum(floor, np.partition(rough, -top.k, axis=1)[:, -top.k])
-            floor = np.maximum(floor - slack[queries], np.finfo(float).min)
+            floor = np.maximum(floor - margin[queries], np.finfo(float).min)
             row, column = np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
             self._admit(best, vectors, queries[row], start + column)
 

@@ -9,15 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import (
-    PAIR_BUCKETS,
-    SEED,
-    pair_bucket,
-    pair_bucket_is_below,
-    row_hash,
-    standard_normal,
-    uniform,
-)
+from tastegrid.functions.hashing import PAIR_BUCKETS, SEED, pair_bucket, pair_bucket_is_below, row_hash, uniform
 from tastegrid.operators.ranking import Columns, number_rows, top_per_group
 from tastegrid.operators.sizing import shuffle_partitions
 from tastegrid.sources.workspace import materialize_counted, materialize_measured
@@ -54,15 +46,13 @@ def split_stored_rows(table: DataFrame, train_share: float, seed: int = SEED) ->
 
 def split_disjoint(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
     """Add `side`, drawn for each row on its own, with the same outcome however the rows are stored."""
-    copies = repeat_rows(draw_copies(rows, train_share, seed), "n_copies")
-    return copies.select(*rows.columns, _side(F.expr("copy_no <= n_train")).alias("side"))
+    return with_side(repeat_rows(draw_copies(rows, train_share, seed), "n_copies")).select(*rows.columns, "side")
 
 
 def split_sample_and_rest(rows: DataFrame, train_share: float, seed: int = SEED) -> DataFrame:
     """Add `side`: a sample trains, and each distinct row that the sample lacks tests once."""
     drawn = draw_copies(rows, train_share, seed).selectExpr("*", "greatest(n_train, 1) as n_kept")
-    copies = repeat_rows(drawn, "n_kept")
-    return copies.select(*rows.columns, _side(F.expr("n_train > 0")).alias("side"))
+    return with_side(repeat_rows(drawn, "n_kept")).select(*rows.columns, "side")
 
 
 def split_by_recency(pairs: DataFrame) -> DataFrame:
@@ -81,14 +71,21 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def draw_copies(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
     """Draw every copy of every row with probability `share`: the distinct rows with `n_copies` and `n_train`.
 
-    Copies are alike, so only the number drawn matters. For a row with very many copies that number
-    comes straight from its (by then normal) distribution.
+    A copy's draw depends on the row and the copy's number. A row with very many copies has them drawn by many tasks.
     """
-    one_by_one = f"size(filter(sequence(1, n_copies), copy_no -> {uniform('_key', 'copy_no')} < {share}D))"
-    at_once = f"rint(n_copies * {share}D + {standard_normal('_key')} * sqrt(n_copies * {share * (1 - share)}D))"
-    n_train = f"bigint(if(n_copies <= {ROWS_PER_RUN}, {one_by_one}, least(greatest({at_once}, 0), n_copies)))"
     keyed = count_copies(rows).withColumn("_key", F.expr(row_hash(rows.columns, seed)))
-    return keyed.withColumn("n_train", F.expr(n_train)).drop("_key")
+    is_drawn = f"copy_no -> {uniform('_key', 'copy_no')} < {share}D"
+    n_drawn = F.expr(f"bigint(size(filter({_copy_numbers('n_copies')}, {is_drawn})))")
+    fits_one_run = F.col("n_copies") <= ROWS_PER_RUN
+    few = keyed.where(fits_one_run).selectExpr("*", "1L as _first").select(*keyed.columns, n_drawn.alias("n_train"))
+    many = _spread_runs(keyed.where(~fits_one_run), "n_copies").groupBy(*keyed.columns).agg(F.sum(n_drawn))
+    return few.union(many).drop("_key")
+
+
+def draw_by_place(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
+    """Like `draw_copies` without a shuffle, for rows whose copies differ in their `place`; each stays a row."""
+    is_drawn = f"{uniform(row_hash(rows.columns, seed))} < {share}D"
+    return rows.selectExpr("*", "1L as n_copies", f"bigint({is_drawn}) as n_train").drop("place")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -97,13 +94,30 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     The rows are stored first, so the result is cheap to read again. Huge repeats are spread over many tasks.
     """
     stored, figures = materialize_measured(rows, most=F.max(times))
-    runs = stored.selectExpr("*", "1L as _first")
-    if (figures["most"] or 0) > ROWS_PER_RUN:
-        further = f"explode(sequence({1 + ROWS_PER_RUN}, {times}, {ROWS_PER_RUN})) as _first"
-        more_runs = stored.where(f"{times} > {ROWS_PER_RUN}").selectExpr("*", further)
-        runs = runs.unionByName(more_runs.repartition(shuffle_partitions(rows.sparkSession), *more_runs.columns))
-    copy_no = f"explode(sequence(_first, least(_first + {ROWS_PER_RUN - 1}, {times}))) as copy_no"
-    return runs.selectExpr("*", copy_no).drop("_first")
+    return repeat_stored_rows(stored, times, figures["most"] or 0)
+
+
+def repeat_stored_rows(stored: DataFrame, times: str, most: int) -> DataFrame:
+    """`repeat_rows` for stored rows of which none is repeated more than `most` times."""
+    runs = stored.where(f"{times} <= {ROWS_PER_RUN}").selectExpr("*", "1L as _first")
+    if most > ROWS_PER_RUN:
+        runs = runs.unionByName(_spread_runs(stored.where(f"{times} > {ROWS_PER_RUN}"), times))
+    return runs.selectExpr("*", f"explode({_copy_numbers(times)}) as copy_no").drop("_first")
+
+
+def with_side(copies: DataFrame) -> DataFrame:
+    """Add `side` to the repeated rows of a draw: the first `n_train` copies train."""
+    return copies.withColumn("side", _side(F.expr("copy_no <= n_train")))
+
+
+def _spread_runs(rows: DataFrame, times: str) -> DataFrame:
+    """Each row once per run of its copies, with the number of the run's `_first` copy, dealt over the tasks."""
+    runs = rows.selectExpr("*", f"explode(sequence(1L, {times}, {ROWS_PER_RUN})) as _first")
+    return runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+
+
+def _copy_numbers(times: str) -> str:
+    return f"sequence(_first, least(_first + {ROWS_PER_RUN - 1}, {times}))"
 
 
 def first_rows(rows: DataFrame, n_rows: int, draw: Column, then_by: Columns) -> DataFrame:

@@ -4,15 +4,15 @@ Lines are parsed one by one, so an open quote spoils one line rather than the re
 huge file is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.parsing import DECIMAL, INTEGER, fully_matches, unquoted, without_carriage_return
+from tastegrid.functions.parsing import DECIMAL, fully_matches, unquoted, without_carriage_return
+from tastegrid.operators.column_types import type_width, widest_type
 
 # Up to 18 digits always fit 64 bits.
 _ID = "-?[0-9]{1,18}"
 _FIELDS = {"user_id": (_ID, "bigint"), "product_id": (_ID, "bigint"), "rating": (DECIMAL, "double")}
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -44,19 +44,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return records.select("file_name", "line_no", "status", *numbers, "line_text")
 
 
-def _narrowest_type(field: Column) -> Column:
-    """The position in `_TYPES_BY_WIDTH` of the first type that holds the field; null if it is empty."""
-    integer = F.when(field.try_cast("int").isNotNull(), 0).when(field.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return F.when(fully_matches(field, INTEGER), integer).when(fully_matches(field, DECIMAL), 2).when(field != "", 3)
-
-
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and column, the narrowest type that holds all its values, and how many are empty."""
-    type_names = F.lit(list(_TYPES_BY_WIDTH))
     columns = (
         F.struct(
             F.lit(column_no).alias("column_no"),
-            F.coalesce(F.get(type_names, F.max(_narrowest_type(F.col(name)))), F.lit("string")).alias("inferred_type"),
+            widest_type(type_width(F.col(name))),
             F.count_if(F.col(name) != "").alias("n_values"),
             F.count_if(F.col(name) == "").alias("n_empty"),
         )

@@ -1,10 +1,12 @@
 """Getting ratings into typed tables: uploaded files, the history's text, and the feed."""
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.jobs.preparation import load_csv
 from tastegrid.operators.cleaning import count_by_status, pair_means, rated_pairs, usable_ratings, validate
 from tastegrid.operators.events import CURRENT_RATINGS_SCHEMA, changes_to_current, current_from_history
 from tastegrid.operators.joins import narrowed_to
@@ -13,9 +15,9 @@ from tastegrid.operators.uploads import infer_column_types, parse_lines
 from tastegrid.session import map_concurrently
 from tastegrid.sources import csv_files
 from tastegrid.sources.commits import Commits
-from tastegrid.sources.tables import FEED, HISTORY, SHOP_RATINGS, UPLOADED_LINES, load, with_asin
+from tastegrid.sources.tables import FEED, HISTORY, PRODUCTS, SHOP_RATINGS, UPLOADED_LINES, Table, load, with_asin
 from tastegrid.sources.versioned import SEED_VERSION, AppendTable, KeyedTable
-from tastegrid.sources.workspace import materialize, output_folder
+from tastegrid.sources.workspace import materialize, output_folder, summary_table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,10 @@ log = logging.getLogger(__name__)
 UPLOAD_HEADER = ("userId", "productId", "rating")
 UPLOADED_SCHEMA = "file_name string, line_no bigint, user_id bigint, product_id bigint, rating double"
 BAD_LINES_SCHEMA = "file_name string, line_no bigint, status string, line_text string"
+COLUMNS_SCHEMA = (
+    "source string, column_no int, column_name string, inferred_type string, "
+    "n_values bigint, n_empty bigint, n_text bigint"
+)
 
 
 def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +62,19 @@ def ratings_csv_export(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "ratings_csv_export")
     ratings = load(spark, data_dir, SHOP_RATINGS)
     csv_files.write_headed(ratings.toDF(*UPLOAD_HEADER), folder, "ratings_csv")
-    return csv_files.read_headed(spark, f"{folder}/ratings_csv", SHOP_RATINGS.schema, multiLine=False)
+    return csv_files.read_headed(spark, f"{folder}/ratings_csv", SHOP_RATINGS.schema)
+
+
+def csv_type_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export ratings, catalog and history as headed CSV, and describe the columns that a reader would find there."""
+    folder = output_folder(spark, output, "csv_type_inference")
+
+    def describe(table: Table) -> list[dict]:
+        location = csv_files.export(spark.read.parquet(table.path_in(data_dir)), folder, table.name, header=True)
+        return [{"source": table.name, **column} for column in load_csv(spark, location).report["columns"]]
+
+    described = map_concurrently(spark, describe, (SHOP_RATINGS, PRODUCTS, HISTORY))
+    return summary_table(spark, chain.from_iterable(described), COLUMNS_SCHEMA)
 
 
 def ratings_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

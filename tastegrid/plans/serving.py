@@ -1,20 +1,35 @@
-"""Predictions and recommendations from the shop's saved model, without training it again."""
+"""Predictions and recommendations from a saved model, the shop's unless said otherwise, without training it again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators import recommend, similarity
 from tastegrid.operators.cleaning import likes, rated_pairs
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.indexing import apply_mappings
+from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.operators.model import FactorModel
 from tastegrid.operators.profiling import audience_sizes
 from tastegrid.operators.ranking import number_rows
 from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.operators.scoring import TopK
 from tastegrid.operators.search import flatten_matches, top_matches
 from tastegrid.operators.segments import segment_users
+from tastegrid.operators.sides import ITEM, PAIR, USER
 from tastegrid.sources import csv_files
+from tastegrid.sources.mappings import load_mappings
 from tastegrid.sources.models import load_saved_model, vector_length
-from tastegrid.sources.tables import PRODUCT_FACTORS, PRODUCTS, SHOP_RATINGS, USER_FACTORS, load, with_product_id
+from tastegrid.sources.tables import (
+    HISTORY,
+    MARKET_ITEM_FACTORS,
+    MARKET_USER_FACTORS,
+    PRODUCT_FACTORS,
+    PRODUCTS,
+    SHOP_RATINGS,
+    USER_FACTORS,
+    load,
+    with_asin,
+    with_product_id,
+)
 from tastegrid.sources.workspace import materialize, output_folder
 
 
@@ -35,8 +50,8 @@ def top_products_flat(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Nearly each user's best products, from a shortlist of those that a panel of users is recommended."""
-    return with_product_id(recommend.top_items_from_shortlist(load_saved_model(spark, data_dir), k))
+    """Nearly each user's best products, by a search that stops once no product could be over 5% better."""
+    return with_product_id(recommend.nearly_top_items(load_saved_model(spark, data_dir), k))
 
 
 def named_recommendations_export(
@@ -51,7 +66,7 @@ def named_recommendations_export(
     rows = named.select("user_id", "product_id", "score", "product_name")
     numbered = number_rows(rows, [F.desc("user_id"), F.desc("score"), "product_id"], "row_no")
     folder = output_folder(spark, output, "named_recommendations_export")
-    return csv_files.write_headed(numbered, folder, "recommendations", ["row_no"], single_file)
+    return csv_files.write_headed(numbered, folder, "recommendations", "row_no", single_file)
 
 
 def top_then_drop_seen(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -66,6 +81,19 @@ def top_unseen_products(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
     return with_product_id(recommend.top_items(model, k, seen=ratings))
 
 
+def marketplace_top_unseen_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Exactly the best unrated items of every marketplace user, from its saved model; ties go to the smaller index."""
+    mappings = load_mappings(spark, data_dir)
+    saved = {USER: load(spark, data_dir, MARKET_USER_FACTORS), ITEM: load(spark, data_dir, MARKET_ITEM_FACTORS)}
+    in_mapping = {side: table.join(mappings[side], side.index, "left_semi") for side, table in saved.items()}
+    mapped = (table.toDF(side.id, "features") for side, table in in_mapping.items())
+    model = FactorModel(*map(truly_sized, mapped), vector_length(*saved.values()))
+    seen = truly_sized(apply_mappings(load(spark, data_dir, HISTORY), mappings).select("user_index", "item_index"))
+    lists = recommend.top_items(model, k, seen.toDF(*PAIR)).toDF("user_index", "pos", "item_index", "score")
+    named = lookup(materialize(lists), {side.index: mapping for side, mapping in mappings.items()})
+    return with_asin(named.select("user_id", "pos", "item_id", "score"))
+
+
 def recommendations_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Unseen products for every user: from the `model` where it knows them, else the most `popular` ones."""
     model, ratings = load_saved_model(spark, data_dir), load(spark, data_dir, SHOP_RATINGS)

@@ -50,6 +50,13 @@ class Commits:
         versions = self.versions()
         return self.find(versions[-1]) if versions else None
 
+    def current(self) -> Commit:
+        """Like `latest`, where it is an error that nothing has been finished."""
+        latest = self.latest()
+        if latest is None:
+            raise LookupError(f"nothing has been published in {self._root}")
+        return latest
+
     def next_version(self) -> int:
         """The number after the last finished one."""
         return max(self.versions(), default=-1) + 1

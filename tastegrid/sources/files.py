@@ -1,6 +1,7 @@
 """Small-file operations on whatever Hadoop file system a path belongs to (HDFS, S3, local, ...)."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +30,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
 
 
-def set_aside(spark: SparkSession, folder: str, name: str) -> None:
-    """Make room for a new `<folder>/<name>`. Whatever lies there is kept under `<folder>/_replaced`."""
+def replace_folder(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder, then make that `<folder>/<name>`. What lay there is kept under `_replaced`."""
+    unique_name = f"{name}-{uuid.uuid4().hex[:12]}"
+    write(f"{folder}/_drafts/{unique_name}")
     system, path = resolve(spark, f"{folder}/{name}")
-    if system.exists(path):
-        _, kept = resolve(spark, f"{folder}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
-        if not (system.mkdirs(kept.getParent()) and system.rename(path, kept)):
-            raise OSError(f"could not move {folder}/{name} out of the way")
+    draft, kept = (resolve(spark, f"{folder}/{place}/{unique_name}")[1] for place in ("_drafts", "_replaced"))
+    if system.exists(path) and not (system.mkdirs(kept.getParent()) and system.rename(path, kept)):
+        raise OSError(f"could not move {folder}/{name} out of the way")
+    if not system.rename(draft, path):
+        raise OSError(f"could not move {folder}/_drafts/{unique_name} into place")
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.operators.indexing import Mappings
 from tastegrid.operators.model import DEFAULT_RANK, FactorModel
 from tastegrid.operators.sides import SIDES, for_both_sides
 from tastegrid.sources import tables
@@ -14,6 +15,14 @@ def load_saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel(users, items, vector_length(items, users))
 
 
+def read_indexed_model(spark: SparkSession, user_factors: str, item_factors: str, mappings: Mappings) -> FactorModel:
+    """The marketplace's saved model under the original ids. Vectors whose index no id has are left out."""
+    users = tables.read(spark, user_factors, tables.MARKET_USER_FACTORS)
+    items = tables.read(spark, item_factors, tables.MARKET_ITEM_FACTORS)
+    named = (mappings[side].join(table, side.index).drop(side.index) for side, table in zip(SIDES, (users, items)))
+    return FactorModel(*named, vector_length(items, users))
+
+
 def vector_length(*factor_tables: DataFrame) -> int:
     """The length of the vectors in the first of the tables that has any; the default rank if none has."""
     for table in factor_tables:

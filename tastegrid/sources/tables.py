@@ -36,6 +36,8 @@ FEED = Table(
     "rating_feed",
     "event_id bigint, user_id string, asin string, rating string, rated_at timestamp_ntz, received_at timestamp_ntz",
 )
+MARKET_USER_FACTORS = Table("market_user_factors", "user_index bigint, features array<float>")
+MARKET_ITEM_FACTORS = Table("market_item_factors", "item_index bigint, features array<float>")
 
 SHOP_RATINGS = Table(
     "ratings",
@@ -55,18 +57,27 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read(
-    spark: SparkSession, location: str, table: Table, csv_options: Mapping[str, str] | None = None, lazily: bool = False
+    spark: SparkSession,
+    location: str,
+    table: Table,
+    csv_options: Mapping[str, str] | None = None,
+    lazily: bool = False,
+    with_place: bool = False,
 ) -> DataFrame:
     """Read a table from any location: as Parquet if it or its files are named so, else as CSV.
 
     Jobs scan their inputs several times, so CSV is parsed once into an intermediate table unless read `lazily`.
+    `with_place` adds `place`, a number that tells copies of a row apart by where they stand in the files. For CSV it
+    also depends on how Spark splits these.
     """
     schema = table.import_schema or table.schema
+    left_out = [] if with_place else ["place"]
     if location.rstrip("/").endswith(".parquet") or files.matches_any(spark, f"{location}/*.parquet"):
         typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema))
-        return _with_item_id(spark.read.parquet(location).select(*typed))
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place")
+        return _with_item_id(spark.read.parquet(location).select(*typed, place).drop(*left_out))
     read_csv = csv_files.read_headed if table.has_csv_header else csv_files.read_headerless
-    parsed = _with_item_id(read_csv(spark, location, schema, **(csv_options or {})))
+    parsed = _with_item_id(read_csv(spark, location, schema, with_place, **(csv_options or {})))
     return parsed if lazily else materialize(parsed)
 
 

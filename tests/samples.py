@@ -25,6 +25,8 @@ SCHEMAS = {
     "products": {"product_id": LONG, "product_name": TEXT},
     "user_factors": {"user_id": LONG, "features": VECTOR},
     "product_factors": {"product_id": LONG, "features": VECTOR},
+    "market_user_factors": {"user_index": LONG, "features": VECTOR},
+    "market_item_factors": {"item_index": LONG, "features": VECTOR},
 }
 
 AWKWARD_TEXTS = [
@@ -64,7 +66,17 @@ def read_table(data_dir: str, name: str) -> list[tuple]:
 def write_awkward_folder(folder: Path) -> str:
     """A data folder with nulls, copies, ties, hot keys, islands and texts that break careless code."""
     rng = random.Random(7)
-    return write_folder(folder, **_marketplace(rng), **_shop(rng))
+    tables = {**_marketplace(rng), **_shop(rng)}
+    for kind in ("user", "item"):
+        tables[f"market_{kind}_factors"] = _indexed_vectors(rng, tables[f"{kind}_mapping"])
+    return write_folder(folder, **tables)
+
+
+def _indexed_vectors(rng: random.Random, mapping: list[tuple]) -> list[tuple]:
+    """Vectors for most indexes of a mapping and for one that it lacks; some are zero, negative or equal."""
+    indexes = [2**40, *(index for _, index in mapping[3:])]
+    drawn = [[rng.randint(-12, 20) / 16 for _ in range(10)] for _ in indexes]
+    return list(zip(indexes, [[2.0] * 10, *drawn[5:], [0.0] * 10, [-1.0] * 10, [1.25] * 10, [1.25] * 10], strict=True))
 
 
 def _marketplace(rng: random.Random) -> dict[str, list[tuple]]:

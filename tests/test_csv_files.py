@@ -1,11 +1,14 @@
+import csv
 from pathlib import Path
 
 import pytest
 
+from tastegrid.jobs.preparation import load_csv
 from tastegrid.sources import csv_files, tables
 from tests.helpers import assert_same_rows
 from tests.samples import AWKWARD_TEXTS
 
+BROKEN_TEXTS = ['"\n"', "a\r\nb", 'looks,like\n"a",record\n' * 200, "\r", "x"]
 TEXT_ROWS = [(text, other) for text in [*AWKWARD_TEXTS, None] for other in (text, None, "x" * 5000)]
 
 
@@ -25,16 +28,56 @@ def test_ordered_export_replaces_the_earlier_one_and_removes_nothing(spark, tmp_
     neighbor = tmp_path / "notes.txt"
     neighbor.write_text("keep me")
     csv_files.write_headed(spark.range(900, 999), str(tmp_path), "ids")
-    csv_files.write_headed(spark.range(500).repartition(7), str(tmp_path), "ids", ["id"], single_file)
+    csv_files.write_headed(spark.range(5000).repartition(7), str(tmp_path), "ids", "id", single_file)
 
     parts = [path.read_text().splitlines() for path in sorted((tmp_path / "ids").glob("*.csv"))]
     assert {lines[0] for lines in parts} == {"id"}
-    assert [int(line) for lines in parts for line in lines[1:]] == list(range(500))
+    assert [int(line) for lines in parts for line in lines[1:]] == list(range(5000))
     assert len(parts) == 1 or not single_file
     assert neighbor.read_text() == "keep me"
     assert_same_rows(csv_files.read_headed(spark, str(*tmp_path.glob("_replaced/*")), "id long"), spark.range(900, 999))
 
 
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    csv_files.write_headed(spark.range(3), str(tmp_path), "ids")
+    with pytest.raises(Exception, match="stopped by the test"):
+        failing = spark.range(3).where("assert_true(id < 2, 'stopped by the test') is null")
+        csv_files.write_headed(failing, str(tmp_path), "ids")
+    assert_same_rows(csv_files.read_headed(spark, f"{tmp_path}/ids", "id long"), spark.range(3))
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("texts", [["plain", 'a "b", c'], BROKEN_TEXTS])
+def test_one_file_is_read_in_splits_whatever_its_fields_hold(spark, tmp_path, tiny_splits, texts):
+    rows = [(str(number), texts[number % len(texts)] if number % 97 < 3 else "filler") for number in range(700)]
+    with (tmp_path / "one.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("number", "text"), *rows])
+        file.write('700,a 5" disk\r\n701,"last"')
+    result = csv_files.read_as_text(spark, str(tmp_path))
+    assert result.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_same_rows(result, [*rows, ("700", 'a 5" disk'), ("701", "last")])
+
+
+def test_a_file_with_another_header_is_an_error(spark, tmp_path):
+    Path(tmp_path, "a.csv").write_text('left,right\n1,"two\nlines"\n')
+    Path(tmp_path, "b.csv").write_text("right,left\n1,2\n")
+    with pytest.raises(Exception, match="expected the header"):
+        csv_files.read_as_text(spark, str(tmp_path)).collect()
+
+
+def test_inferred_types_lose_no_value(spark, tmp_path):
+    Path(tmp_path, "any.csv").write_text('a.b,`c`,stars,big,none\n007,1,4,3000000000,\nB7,"",4.5,-1,\n')
+    rows = load_csv(spark, str(tmp_path)).rows
+    assert dict(rows.dtypes) == {"a.b": "string", "`c`": "int", "stars": "double", "big": "bigint", "none": "string"}
+    assert sorted(rows.collect()) == [("007", 1, 4.0, 3_000_000_000, None), ("B7", None, 4.5, -1, None)]
+
+
 def test_headed_files_are_typed_by_column_name(spark, tmp_path):
     path = Path(tmp_path, "ratings.csv")
     path.write_bytes(b"rating,note,userId,productId\r\n4.5,a,1,3000000000\r\nfive,b,2,7\r\n3,,,8")

@@ -8,12 +8,23 @@ from pathlib import Path
 import pytest
 
 from tastegrid import cli
+from tastegrid.jobs.marketplace import read_scored
 from tastegrid.jobs.resumable import publish_recommendations, read_published
 from tastegrid.operators import als
 from tastegrid.plans import end_to_end, ids, loading
 from tastegrid.sources.commits import Commits
 from tastegrid.sources.versioned import AppendTable
-from tests.helpers import assert_same_rows, best_lists, factors_of, grouped, model_error, number, usable_history
+from tests.helpers import (
+    assert_same_rows,
+    best_lists,
+    complete_shop_ratings,
+    factors_of,
+    grouped,
+    model_error,
+    number,
+    spread,
+    usable_history,
+)
 from tests.samples import read_table, write_folder, write_table
 
 
@@ -94,6 +105,38 @@ def test_recommendations_by_index(spark, awkward_dir, fits, job, rest):
     assert_same_rows(result, [(user, pos, *row, error) for user in kept for pos, row in enumerate(kept[user], 1)])
 
 
+def test_predictions_explain_their_error_and_outlast_a_failed_run(spark, awkward_dir, tmp_path, stop_before_commit):
+    rows = end_to_end.csv_to_scored_predictions(spark, awkward_dir, str(tmp_path)).collect()
+    user_index, item_index = (dict(read_table(awkward_dir, f"{kind}_mapping")) for kind in ("user", "item"))
+    history = usable_history(awkward_dir)
+    indexed = [(user_index.get(user), item_index.get(item), rating) for user, item, rating in history]
+    assert {row[:3]: row.n_copies for row in rows} == Counter(row for row in indexed if None not in row)
+
+    with stop_before_commit("scored/_commits/1"):
+        end_to_end.csv_to_scored_predictions(spark, write_folder(tmp_path / "empty"), str(tmp_path))
+    model, stored = read_scored(spark, str(tmp_path))
+    users, items = factors_of(model)
+    assert users.keys() == {row.user_index for row in rows if row.n_train}
+    error = model_error([row[:3] for row in rows if not row.n_train], users, items)
+    scores = [float(users[row[0]] @ items[row[1]]) if row[0] in users and row[1] in items else None for row in rows]
+    assert_same_rows(stored, [(*row[:5], score, "test", error) for row, score in zip(rows, scores)])
+    assert_same_rows(end_to_end.csv_to_scored_predictions(spark, awkward_dir, str(tmp_path)), rows, tolerance=1e-5)
+
+
+@pytest.mark.parametrize(
+    "job, ratings",
+    [
+        (end_to_end.als_named_recommendations, complete_shop_ratings),
+        (end_to_end.mf_named_recommendations, complete_shop_ratings),
+        (end_to_end.als_mapped_recommendations, usable_history),
+        (end_to_end.mf_mapped_recommendations, usable_history),
+        (end_to_end.csv_to_scored_predictions, usable_history),
+    ],
+)
+def test_whole_jobs_predict_better_than_the_mean(spark, typical_dir, job, ratings):
+    assert job(spark, typical_dir).first().rmse < 0.9 * spread(ratings(typical_dir))
+
+
 def test_publishing_resumes_after_a_stop_and_is_whole_or_absent(spark, awkward_dir, tmp_path, fits, stop_before_commit):
     output = str(tmp_path)
     with stop_before_commit("recommendations/_commits/0"):

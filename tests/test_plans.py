@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tastegrid.jobs import recipes
 from tastegrid.plans import all_queries
+from tastegrid.sources import tables
 
 
 @pytest.fixture
@@ -26,7 +28,6 @@ def plan_of(spark, small_dir, capsys):
         ("item_average_rating", 1),
         ("pair_mean_ratings", 1),
         ("rating_files_schema", 1),
-        ("split_sample_except", 1),
         ("saved_model_rmse", 1),
     ],
 )
@@ -36,6 +37,32 @@ def test_relational_queries_stay_in_the_jvm_and_shuffle_little(plan_of, name, n_
     assert not [operator for operator in operators if re.search("Python|Arrow|Pandas", operator)]
 
 
+def test_a_sample_scans_and_shuffles_its_table_once(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr("tastegrid.operators.splitting.ROWS_PER_RUN", 50)
+    drawn = all_queries()["split_sample_except"](spark, awkward_dir)
+    drawn.collect()
+    drawn.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert executed.count("FileScan") == executed.count("ReusedExchange") == 1
+    assert not re.search("Python|Arrow|Pandas", executed)
+
+
+def test_a_disjoint_recipe_splits_and_counts_in_one_pass_without_a_shuffle(spark, small_dir, monkeypatch, capsys):
+    store = recipes.materialize_measured
+    monkeypatch.setattr(recipes, "materialize_measured", lambda rows, **sums: rows.explain() or store(rows, **sums))
+    ratings = tables.read(spark, tables.SHOP_RATINGS.path_in(small_dir), tables.SHOP_RATINGS, with_place=True)
+    draw = recipes.draw_split(ratings, recipes.DISJOINT)
+    draw.split.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "Exchange" not in plans
+    sides = dict(draw.split.groupBy("side").count().collect())
+    assert draw.counts == {"n_rows": ratings.count(), "n_train": sides["train"], "n_test": sides["test"]}
+
+
+def test_short_dot_products_are_compiled_with_their_stage(plan_of):
+    assert "lambdafunction" not in plan_of("predict_ratings")
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "ReadSchema: struct<asin:string,rating:string>" in plan_of("item_average_rating")
     unseen = plan_of("top_unseen_products")

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastegrid.operators import recommend, search, similarity
+from tastegrid.operators import search, similarity
 from tastegrid.operators.scoring import Shard, TopK
 from tastegrid.plans.serving import approx_similar_users, approx_top_products, user_taste_segments
 from tests.helpers import assert_same_rows, best_lists, grouped, vectors
@@ -69,14 +69,20 @@ def share_as_good_as_exact(rows: list, queries: dict, entries: dict, k: int, ski
     return n_good / len(rows)
 
 
-@pytest.mark.parametrize("panel_size", [3, 400])
-def test_a_shortlist_misses_few_products_or_is_not_used(spark, typical_dir, monkeypatch, panel_size):
-    monkeypatch.setattr(recommend, "PANEL_SIZE", panel_size)
+def test_a_search_with_slack_misses_few_products(spark, typical_dir):
     users, products = vectors(typical_dir, "user_factors"), vectors(typical_dir, "product_factors")
     assert share_as_good_as_exact(approx_top_products(spark, typical_dir).collect(), users, products, 3) >= 0.95
 
 
-def test_a_shortlist_serves_zero_and_tied_vectors(spark, awkward_dir):
+def test_a_search_with_slack_finds_the_niche_product_of_a_few_users(spark, tmp_path):
+    rng, niche = np.random.default_rng(1), [0.0] * 9 + [1.0]
+    users = [(key, [*rng.uniform(0, 1, 9), 0.0]) for key in range(6000)] + [(-1, niche), (-2, niche)]
+    products = [(key, [*rng.uniform(1, 2, 9), 0.5]) for key in range(600)] + [(9999, niche)]
+    lists = approx_top_products(spark, write_folder(tmp_path, user_factors=users, product_factors=products))
+    assert_same_rows(lists.where("product_id = 9999"), [(-1, 1, 9999, 1.0), (-2, 1, 9999, 1.0)])
+
+
+def test_a_search_with_slack_serves_zero_and_tied_vectors(spark, awkward_dir):
     users, products = vectors(awkward_dir, "user_factors"), vectors(awkward_dir, "product_factors")
     assert_same_rows(approx_top_products(spark, awkward_dir), best_lists(users, products))
 

@@ -38,6 +38,12 @@ def test_a_sample_leaves_out_exactly_the_rows_that_test(spark, awkward_dir, at_a
     assert_near_share(most_copied.n_train, most_copied.n_copies, 0.8)
 
 
+def test_a_draw_does_not_depend_on_how_copies_are_cut_into_runs(spark, awkward_dir, monkeypatch):
+    whole = split_sample_except(spark, awkward_dir).collect()
+    monkeypatch.setattr("tastegrid.operators.splitting.ROWS_PER_RUN", 7)
+    assert_same_rows(split_sample_except(spark, awkward_dir), whole)
+
+
 def test_the_rest_of_a_sample_is_a_set_difference(spark, awkward_dir):
     ratings = load(spark, awkward_dir, SHOP_RATINGS)
     split = split_sample_and_rest(ratings, 0.8)
