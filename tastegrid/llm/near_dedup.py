@@ -132,12 +132,24 @@ def _roots(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
     links = _verified(materialize(_pairs_with_leaders(sharing)), texts, similarity)
     roots = materialize(connected_roots(*materialize_counted(links)))
 
-    tiles = lookup(materialize(_tiles(materialize(_contests(sharing, roots)))), {"node": texts})
-    bridges = tiles.groupBy("tile").applyInArrow(lambda tile: _bridges(tile, similarity), "source long, target long")
-    further = materialize(connected_roots(*materialize_counted(bridges)))
-    moved = lookup(roots, {"root": further.toDF("root", "final_root")}, "left")
-    newly_linked = further.join(roots, "node", "left_anti")
-    return moved.selectExpr("node", "coalesce(final_root, root) as root").unionByName(newly_linked)
+    contests = materialize(_contests(sharing, roots))
+    # In a dense family nearly every stray finds a link on the diagonal, at linear cost, and needs no further tiles.
+    for tiling in (_diagonal_tiles, _all_tiles):
+        tiles, n_rows = materialize_counted(tiling(_with_grid(contests)))
+        if not n_rows:
+            break
+        by_tile = lookup(tiles, {"node": texts}).groupBy("tile")
+        bridges = by_tile.applyInArrow(lambda tile: _bridges(tile, similarity), "source bigint, target bigint")
+        merged = materialize(connected_roots(*materialize_counted(bridges)))
+        roots = materialize(_renamed(roots, merged, "root").unionByName(merged.join(roots, "node", "left_anti")))
+        contests = _renamed(contests, merged, "root", "main_root")
+    return roots
+
+
+def _renamed(rows: DataFrame, merged: DataFrame, *columns: str) -> DataFrame:
+    """The rows with the roots in some columns replaced by those of the classes that they were merged into."""
+    found = lookup(rows, {name: merged.toDF(name, f"new_{name}") for name in columns}, "left")
+    return found.withColumns({name: F.coalesce(f"new_{name}", name) for name in columns}).select(*rows.columns)
 
 
 def _sharing(sets: DataFrame) -> DataFrame:
@@ -196,22 +208,34 @@ def _contests(sharing: DataFrame, roots: DataFrame) -> DataFrame:
     )
     buckets = entries.groupBy("bucket").agg(is_mixed, F.max_by("root", "centrality").alias("main_root"))
     strays = lookup(entries, {"bucket": materialize(buckets.where("is_mixed"))}).where("root != main_root")
-    return strays.select(*about, "main_root").distinct().union(exposed.select(*about, "root"))
+    members = strays.select(*about, "main_root").distinct().union(exposed.select(*about, "root"))
+    return members.withColumn("contest", F.col("main_root"))
 
 
-def _tiles(contests: DataFrame) -> DataFrame:
-    """Cut each contest's square of strays (across) and all its nodes (down) into tiles."""
-    weight, is_stray = f"greatest(n_shingles, {_LEAST_WEIGHT})", "root != main_root"
-    sides = contests.groupBy("main_root").agg(
-        F.expr(f"ceil(sum(if({is_stray}, {weight}, 0)) / {TILE_SIDE}) as n_rows"),
+def _with_grid(contests: DataFrame) -> DataFrame:
+    """The nodes of the contests that have strays, with the `n_rows` of tiles for these and `n_columns` for all."""
+    nodes, weight = contests.selectExpr("*", "root != main_root as is_stray"), f"greatest(n_shingles, {_LEAST_WEIGHT})"
+    grids = nodes.groupBy("contest").agg(
+        F.expr(f"ceil(sum(if(is_stray, {weight}, 0)) / {TILE_SIDE}) as n_rows"),
         F.expr(f"ceil(sum({weight}) / {TILE_SIDE}) as n_columns"),
     )
-    nodes = lookup(contests, {"main_root": materialize(sides.where("n_rows > 0"))})
-    common, own, every = ["main_root", "node", "root"], "pmod(xxhash64(node), {})", "explode(sequence(0L, {} - 1))"
-    across = nodes.where(is_stray).selectExpr(*common, "true", own.format("n_rows"), every.format("n_columns"))
-    down = nodes.selectExpr(*common, "false", every.format("n_rows"), own.format("n_columns"))
+    return lookup(nodes, {"contest": materialize(grids.where("n_rows > 0"))})
+
+
+def _diagonal_tiles(nodes: DataFrame) -> DataFrame:
+    """Tiles in which a stray (across) meets the nodes (down) of its own column: all of them, in a small contest."""
+    tile = "xxhash64(contest, pmod(xxhash64(node), n_columns)) as tile"
+    return nodes.selectExpr(tile, "node", "root", "is_stray as is_across", "true as is_down")
+
+
+def _all_tiles(nodes: DataFrame) -> DataFrame:
+    """Tiles in which the strays of the large contests meet all their nodes."""
+    common, own, every = ["contest", "node", "root"], "pmod(xxhash64(node), {})", "explode(sequence(0L, {} - 1))"
+    large = nodes.where("n_columns > 1")
+    across = large.where("is_stray").selectExpr(*common, "true", own.format("n_rows"), every.format("n_columns"))
+    down = large.selectExpr(*common, "false", every.format("n_rows"), own.format("n_columns"))
     tiled = across.union(down).toDF(*common, "is_across", "row", "column")
-    return tiled.selectExpr("xxhash64(main_root, row, column) as tile", "node", "root", "is_across")
+    return tiled.selectExpr("xxhash64(contest, row, column) tile", "node", "root", "is_across", "not is_across is_down")
 
 
 def _bridges(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -228,10 +252,10 @@ def _bridges(tile: pa.Table, similarity: Similarity) -> pa.Table:
         binned = np.bincount(owners * _PARITY_BITS + shingles % _PARITY_BITS, minlength=len(chunk) * _PARITY_BITS)
         parities.append(np.packbits(binned & 1).view(np.uint64).reshape(len(chunk), -1))
     half_keys, parities, sizes = np.concatenate(half_keys), np.concatenate(parities), np.array(list(map(len, sets)))
-    roots, is_across, links = np.asarray(tile["root"]).copy(), np.asarray(tile["is_across"]), []
+    roots, is_down, links = np.asarray(tile["root"]).copy(), np.asarray(tile["is_down"]), []
 
-    for own in np.flatnonzero(is_across):
-        others = np.flatnonzero(~is_across & (roots != roots[own]) & ((half_keys == half_keys[own]).sum(axis=1) > 1))
+    for own in np.flatnonzero(tile["is_across"]):
+        others = np.flatnonzero(is_down & (roots != roots[own]) & ((half_keys == half_keys[own]).sum(axis=1) > 1))
         n_flipped = np.bitwise_count(parities[others] ^ parities[own]).sum(axis=1, dtype=np.int64)
         n_different, n_both = np.maximum(n_flipped, abs(sizes[others] - sizes[own])), sizes[others] + sizes[own]
         for other in others[similarity.reached(n_both - n_different, n_both + n_different)]:
