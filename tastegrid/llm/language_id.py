@@ -40,7 +40,8 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 _HAS_LETTER = r"text rlike r'\p{L}'"
 _FEATURE_BITS = 12
 _GRAM_BYTES = (2, 4)
-_COST = 10.0
+_SNIPPET_WORDS = 6
+_COST = 1.0
 _MAX_EPOCHS = 30
 # How fast confidence rises with the margin: a text on the margin of 1 gets 0.98.
 _SHARPNESS = 4.0
@@ -100,15 +101,19 @@ class LanguageModel:
         return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(chosen), "score": scores.round(9)}
 
 
-def fit(labelled: DataFrame, sample_size: int = 3000, family_of: Mapping[str, str] = FAMILY_OF) -> LanguageModel:
+def fit(labelled: DataFrame, sample_size: int = 2000, family_of: Mapping[str, str] = FAMILY_OF) -> LanguageModel:
     """Learn from `text` and `lang` of at most `sample_size` documents, chosen by hash and evenly over the languages.
 
+    Each is an example as a whole, and a few words from its middle are another, which teaches the machines short texts.
     Rows with a null id, a null language or no letter teach nothing. Languages that `family_of` lacks form one family.
     """
     known = labelled.where(f"doc_id is not null and lang is not null and {_HAS_LETTER}")
     sample = sample_texts(known.selectExpr("doc_id", "string(lang) as label"), known, sample_size, evenly=True)
+    snippet = f"array_join(slice(words, 1 + size(words) div 2, {_SNIPPET_WORDS}), ' ')"
+    sample = sample.selectExpr("*", r"split(text, r'\s+') as words")
+    sample = sample.selectExpr("doc_id", "label", f"posexplode(array(text, {snippet})) as (part, text)")
     sample = with_fields(sample, per_text(_sparse_features, "cells array<smallint>, values array<float>", "text"))
-    sample = sample.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    sample = sample.drop("text").toArrow().sort_by([(name, "ascending") for name in ("doc_id", "label", "part")])
 
     features = np.zeros((len(sample), 1 << _FEATURE_BITS), np.float32)
     features[list_owners(sample["cells"]), flat_values(sample["cells"])] = flat_values(sample["values"])
