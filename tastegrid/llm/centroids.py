@@ -52,9 +52,14 @@ class CentroidGraph:
             joins[:, place] &= ~is_shadowed.any(axis=1)
         return np.where(joins, lists, -1)
 
-    def probes(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs (query, list) to search: lists at most `probe_ratio` times as far as the query's nearest."""
-        return np.nonzero(np.concatenate([self._ratios(block) < self.probe_ratio for block in _blocks(queries)]))
+    def probes(self, queries: np.ndarray, is_long: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (query, list) to search: lists at most `probe_ratio` times as far as the query's nearest.
+
+        A query always reaches as far as the nearest list that `is_long` enough to fill its result.
+        """
+        ratios = np.concatenate([self._ratios(block) for block in _blocks(queries)])
+        reach = np.maximum(np.where(is_long, ratios, np.inf).min(axis=1, keepdims=True), self.probe_ratio)
+        return np.nonzero(ratios <= reach)
 
     def _ratios(self, queries: np.ndarray) -> np.ndarray:
         """Each centroid's distance over that of the nearest; infinite for those that the walk does not reach.

@@ -7,7 +7,7 @@ centroids are nearly as close as the closest, so an easy query reads few lists a
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import flat_values, list_owners, places_in_runs, ranges, run_starts, to_lists, to_matrix
+from tastegrid.functions.hashing import uniform
 from tastegrid.llm.centroids import CentroidGraph, unit_rows
 from tastegrid.llm.words import mix, shortened
 from tastegrid.operators.ranking import top_per_group
@@ -66,7 +67,8 @@ class VectorIndex:
         width = commonest.width
         rows, n_rows = materialize_counted(_distinct(vectors, width))
 
-        sampled = rows.orderBy(F.xxhash64("vec_id")).limit(max(1, settings.sample_bytes // (4 * width))).toArrow()
+        n_sampled, turn = max(1, settings.sample_bytes // (4 * width)), F.expr(uniform("vec_id")) * n_rows
+        sampled = rows.where(turn < 2 * n_sampled + 100).orderBy(turn).limit(n_sampled).toArrow()
         sample = unit_rows(to_matrix(sampled["embedding"], width)).astype(np.float32)
         n_lists = max(1, min(n_rows // settings.list_size, len(sample) // _MIN_SAMPLED_PER_LIST))
         graph = CentroidGraph.fit(sample, n_lists, settings.max_replicas).calibrated(sample, 10, settings.target_recall)
@@ -87,11 +89,10 @@ class VectorIndex:
         graph, width = self.graph, self.width
         if graph is None:
             return _ranked(summary_table(queries.sparkSession, [], _FOUND), k)
-        layout = self._layout()
+        layout, graph = self._layout(), replace(graph, probe_ratio=np.inf) if exhaustive else graph
 
         def probe(part: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
-            everywhere = np.ones((len(units), len(graph.centroids)), dtype=bool)
-            return layout.place_queries(part, *(np.nonzero(everywhere) if exhaustive else graph.probes(units)))
+            return layout.place_queries(part, *graph.probes(units, is_long=layout.sizes > k))
 
         placed = "shard int, lists array<int>"
         postings = _map_vectors(self.postings, width, lambda part, _: layout.place_postings(part), placed)

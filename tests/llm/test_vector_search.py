@@ -64,6 +64,13 @@ def test_lists_are_balanced_and_few_are_probed_where_vectors_cluster():
     assert np.mean([lists[-500 + row, 0] in probed[rows == row] for row in range(500)]) > 0.99
 
 
+def test_a_query_among_short_lists_reaches_on_to_a_long_one():
+    centroids = unit_rows(np.array([[1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [-1.0, 0.0]]))
+    graph = CentroidGraph(centroids, np.tile(np.arange(4), (4, 1)), max_replicas=1, probe_ratio=1.1)
+    assert graph.probes(centroids[:1])[1].tolist() == [0]
+    assert graph.probes(centroids[:1], is_long=np.array([False, False, True, True]))[1].tolist() == [0, 1, 2]
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_with_few_candidates_all_are_returned(spark, n_rows):
     embeddings = table(spark, [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 2.0])][:n_rows], EMBEDDINGS)
