@@ -1,9 +1,12 @@
 """What holds for all operators: empty tables, clashing column names, and agreement with SQL."""
 
+from hashlib import sha256
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.llm import __main__ as command_line
 from tastegrid.llm import (
     decontamination,
     language_id,
@@ -68,3 +71,22 @@ def test_queries_equal_their_sql(spark, typical_dir, name):
         result = getattr(queries, name)(spark, typical_dir)
         assert result.columns == expected.columns
         assert sorted(map(tuple, result.collect())) == sorted(expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    ("name", "counts", "counted", "added"),
+    [
+        ("personal_data", (1, 1, 0, 0), "ip:2:11,email:12:27", ""),
+        ("leaked_secrets", (1, 0, 1), "assign:28:66,hex:34:66", ",url_password:70:80"),
+    ],
+)
+def test_span_reports_from_the_command_line(spark, tmp_path, monkeypatch, name, counts, counted, added):
+    # The address and the credentials are made up for the test.
+    text = f"é 192.0.2.1 ann@example.org token={'ab' * 16} ftp://me:pwd@host"
+    documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main([name, "--data", str(tmp_path), "--save", f"{tmp_path}/report"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/report").collect()) == [
+        (1, *counts, sha256(counted.encode()).hexdigest(), counted + added),
+        (2, *[0] * len(counts), sha256(b"").hexdigest(), ""),
+    ]
