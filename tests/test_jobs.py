@@ -123,6 +123,15 @@ def test_predictions_explain_their_error_and_outlast_a_failed_run(spark, awkward
     assert_same_rows(end_to_end.csv_to_scored_predictions(spark, awkward_dir, str(tmp_path)), rows, tolerance=1e-5)
 
 
+def test_ratings_of_ids_that_never_trained_stay_without_a_prediction(spark, tmp_path):
+    mapping = [(str(number), number) for number in range(40)]
+    history = [(key, key, "4") for key, _ in mapping]
+    data_dir = write_folder(tmp_path, cleaned_ratings=history, user_mapping=mapping, item_mapping=mapping)
+    rows = end_to_end.csv_to_scored_predictions(spark, data_dir).collect()
+    outcomes = {(row.n_train, row.prediction is None, row.evaluated_on) for row in rows}
+    assert len(rows) == 40 and outcomes == {(0, True, "train"), (1, False, "train")}
+
+
 @pytest.mark.parametrize(
     "job, ratings",
     [
