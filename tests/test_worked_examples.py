@@ -5,7 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tastegrid.plans import loading, rivals, serving
+from tastegrid.plans import loading, monitoring, rivals, serving
 from tests.helpers import assert_same_rows, pair_hash
 from tests.samples import write_folder
 
@@ -35,10 +35,21 @@ def test_item_neighbor_predictions(spark, tmp_path):
     assert_same_rows(result, [(asker, 0, 3.0, 2, 3 + 2 * 2 / 3 - 1 / 3)])
 
 
-def test_recommendation_reasons(spark, tmp_path):
-    def padded(rows):
-        return [(key, [*vector, *[0.0] * 8]) for key, vector in rows.items()]
+def padded(vectors: dict) -> list[tuple]:
+    return [(key, [*vector, *[0.0] * 8]) for key, vector in vectors.items()]
+
+
+def test_saved_model_ranking_metrics(spark, tmp_path):
+    users, products = padded({1: (1.0, 0.0), 2: (1.0, 0.0), 3: (1.0, 0.0)}), padded({n: (-n, 0.0) for n in range(1, 6)})
+    # Everyone's list is 1, 2, 3, 4, 5. User 1 likes its second product and an unknown one, user 2 its fourth.
+    ratings = [(1, 2, 5), (1, 2, 4), (1, 99, 4), (2, 4, 4), (3, 1, 3), (8, 1, 5)]
+    data_dir = write_folder(tmp_path, ratings=ratings, user_factors=users, product_factors=products)
+    first, second = 1 / math.log2(3) / (1 + 1 / math.log2(3)), 1 / math.log2(5)
+    expected = [(3, 2, 1 / 6, 1 / 4, 1 / 2, first / 2), (10, 2, 1 / 10, 3 / 4, 1.0, (first + second) / 2)]
+    assert_same_rows(monitoring.saved_model_ranking_metrics(spark, data_dir), expected)
 
+
+def test_recommendation_reasons(spark, tmp_path):
     products = padded({1: (2.0, 0.0), 2: (1.0, 1.0), 3: (0.0, 1.0), 4: (5.0, 0.0)})
     ratings = [(7, 2, 4), (7, 3, 5), (7, 4, 3)]
     data_dir = write_folder(tmp_path, ratings=ratings, user_factors=padded({7: (1.0, 0.0)}), product_factors=products)
