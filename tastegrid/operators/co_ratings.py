@@ -26,7 +26,7 @@ from tastegrid.operators.ranking import number_rows, top_per_group
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.sources.workspace import materialize, materialize_measured
 
-# A task holds this many partners at once, and sets an anchor against a partner this often.
+# A task holds this many partners and anchors at once, and sets an anchor against a partner this often.
 PARTNERS_PER_TASK = 2_000_000
 MEETINGS_PER_TASK = 300_000_000
 # A hub's stand-ins are at most this share of their items.
@@ -94,7 +94,7 @@ def _task_count(links: DataFrame) -> int:
     """The fewest tasks within both limits. A user's partners are copied once per task with an item of theirs."""
     spark = links.sparkSession
     choices = [spark.sparkContext.defaultParallelism << doublings for doublings in range(20)]
-    held = (f"coalesce(sum(n_partners / greatest(n_items, {n_tasks})), 0)" for n_tasks in choices)
+    held = (f"coalesce(sum(n_partners / greatest(n_items, {n_tasks}) + 1 / {n_tasks}), 0)" for n_tasks in choices)
     n_meetings, *per_task = links.selectExpr("coalesce(sum(double(n_partners)), 0)", *held).first()
     enough = next((n_tasks for n_tasks, own in zip(choices, per_task) if own <= PARTNERS_PER_TASK), choices[-1])
     return max(enough, piece_count(spark, n_meetings, MEETINGS_PER_TASK))

@@ -25,14 +25,16 @@ def keep_latest_ratings(feed: DataFrame, output: str, every: str | None = None)
 
 def keep_item_averages(feed: DataFrame, history: DataFrame, output: str, every: str | None = None) -> KeyedTable:
     """Keep every item's average over its usable history rows and feed events. The history is read only once."""
-    table = KeyedTable(feed.sparkSession, f"{output}/item_averages", AVERAGES_SCHEMA, ["item_id"])
+    root = f"{output}/item_averages"
+    table = KeyedTable(feed.sparkSession, root, AVERAGES_SCHEMA, ["item_id"], clustered_by="item_id")
     from_history = usable_ratings(history).groupBy("item_id").agg(
         F.count("*").alias("n_history"), F.lit(0).alias("n_feed"), F.avg("rating").alias("avg_rating")
     )
     table.upsert(from_history, SEED_VERSION)
 
     def upsert(changed: DataFrame, version: int) -> None:
-        both = lookup(changed, {"item_id": table.read(SEED_VERSION).drop("n_feed")}, "left").fillna(0)
+        seeded = table.read(SEED_VERSION, near=changed).drop("n_feed")
+        both = lookup(changed, {"item_id": seeded}, "left").fillna(0)
         total = F.col("avg_rating") * F.col("n_history") + F.col("feed_total")
         table.upsert(both.withColumn("avg_rating", total / (F.col("n_history") + F.col("n_feed"))), version)
 
