@@ -1,8 +1,10 @@
 """Each item's closest items by shared raters (Jaccard similarity), exactly, however skewed the ratings.
 
 A task owns some items, its *anchors*. It gets one copy of the items of each of their raters, counts what the anchors
-share with these *partners*, and returns only the contenders. Two things keep that work bounded:
+share with these *partners*, and returns only the contenders. Three things keep that work bounded:
 
+- A similarity is at most the smaller number of raters over the larger. The rarest items of any of an anchor's raters
+  already reach some similarity, so partners that are too popular to match it are not sent.
 - An item with too many raters for one task is *shared* by several, which return counts for Spark to add.
 - A very active user need not bring all their items. Take two items that share only such users, and the least active of
   them. Any item of that user with the same more active raters, and fewer raters in all, is at least as close. So the
@@ -54,16 +56,20 @@ class CoRatings:
     def closest_items(self, k: int) -> DataFrame:
         """For each `item_no`, the `k` most similar `other_no` with `pos`, `n_shared` and `similarity`."""
         hubs, stand_ins = self._hubs(k)
-        links = lookup(self.links, {"user_id": hubs}, "left").selectExpr(
+        rarest = top_per_group(self.links.where(f"n_items > {k}"), ["user_id"], ["n_users"], k + 1)
+        users = rarest.where(f"pos > {k}").selectExpr("user_id", "n_users as n_rare").join(hubs, "user_id", "full")
+        links = lookup(self.links, {"user_id": materialize(users)}, "left").selectExpr(
             "*", "n_stand_ins is not null as is_hub", "coalesce(n_stand_ins, n_items) as n_partners"
         )
         by_item = links.groupBy("item_no").agg(
             F.expr("sort_array(collect_list(if(is_hub, user_id, null))) as hubs"),
             F.ceil(4 * F.sum("n_partners") / PARTNERS_PER_TASK).alias("n_shares"),
+            F.expr("coalesce(min(double(n_users) * (n_users + n_rare - 1)), double('inf')) as most_raters"),
         )
         by_item = materialize(by_item)
         traits = ["item_no", "n_shares", "n_shares > 1 is_shared", "size(hubs) n_hubs", "xxhash64(hubs) hubs_hash"]
-        counted = _count(lookup(links, {"item_no": by_item.selectExpr(*traits)}), stand_ins, _task_count(links), k)
+        described = lookup(links, {"item_no": by_item.selectExpr(*traits, "most_raters")})
+        counted = _count(described, stand_ins, _task_count(links), k)
 
         pair = ["item_no", "other_no", "n_both", "is_shared"]
         added = counted.where("is_shared").groupBy(*pair).agg(F.sum("n_direct").alias("n_direct"))
@@ -105,9 +111,12 @@ def _count(links: DataFrame, stand_ins: DataFrame, n_tasks: int, k: int) -> Data
     links = links.withColumn("n_items", F.col("n_partners"))
     of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
     task = piece_of(n_tasks, "item_no", F.expr("pmod(xxhash64(user_id), n_shares)")).alias("task")
-    anchors = links.groupBy(task, "user_id", "n_items", "is_hub").agg(F.collect_list(F.struct(*_ITEM)).alias("anchors"))
+    anchors = links.groupBy(task, "user_id", "n_items", "is_hub").agg(
+        F.collect_list(F.struct(*_ITEM)).alias("anchors"), F.max("most_raters").alias("most_raters")
+    )
     visits = beside_baskets(anchors, links.where("not is_hub").unionByName(of_hubs), *_ITEM)
-    counted = by_piece(visits.select("task", "is_hub", "anchors", "basket"), "task", n_tasks).applyInArrow(
+    visits = visits.selectExpr("task", "is_hub", "anchors", "filter(basket, x -> x.n_users <= most_raters) as basket")
+    counted = by_piece(visits.where("size(basket) > 0"), "task", n_tasks).applyInArrow(
         lambda own: pa.concat_tables(_contenders(*run, k) for run in _meetings(own)).combine_chunks(),
         "item_no bigint, other_no bigint, n_both bigint, is_shared boolean, n_direct bigint",
     )

@@ -59,6 +59,14 @@ def test_any_number_of_hubs_gives_the_lists_of_brute_force(spark, monkeypatch, h
     assert_same_rows(co_rated_neighbors(table, 3), neighbors_by_brute_force(pairs, 3))
 
 
+def test_partners_left_behind_as_too_popular_are_never_missed(spark, monkeypatch):
+    monkeypatch.setattr(co_ratings, "PARTNERS_PER_TASK", 100)
+    rng = random.Random(6)
+    pairs = {(user, int(2000 ** rng.random())) for user in range(200) for _ in range(rng.randint(1, 15))}
+    found = co_rated_neighbors(spark.createDataFrame(sorted(pairs), PAIRS), 3)
+    assert_same_rows(found, neighbors_by_brute_force(pairs, 3))
+
+
 def test_users_who_rated_everything_cost_no_more_than_their_rows(spark):
     """Counted pair by pair, these two users would take 180 billion steps."""
     pairs = spark.range(600_000).selectExpr("id % 2 as user_id", "id div 2 as item_id")
