@@ -6,20 +6,22 @@ only a comparison of their full shingle sets links them.
 
 Pairs within a bucket are never listed. Equal sets are merged first. Each set is then compared with the leaders of its
 buckets, which settles nearly everything. A set that still shares a bucket with another class is a *stray* there.
-A class and its strays meet in tiles of bounded size, which report only the links that join two classes.
+A class and its strays, a *contest*, meet in tiles of bounded size, which report only the links that join two classes.
+In a large contest, the shingles that no other class holds rule most meetings out beforehand, and lose no link.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import ranges, run_starts, to_vectors
+from tastegrid.functions.arrays import ranges, run_starts, to_lists, to_vectors
 from tastegrid.functions.hashing import uniform
-from tastegrid.llm.rows import KEY, attach, key_columns, keyed, per_text, text_chunks, with_fields
+from tastegrid.llm.rows import KEY, attach, key_columns, keyed, map_chunks, per_text, text_chunks, with_fields
 from tastegrid.llm.words import LOWER_CASED, Words, mix, run_hashes, shortened, tally
 from tastegrid.operators.graph import connected_roots
 from tastegrid.operators.joins import lookup
@@ -44,6 +46,10 @@ class Similarity:
     n_half_keys: int = 24
     hashes_per_half_key: int = 4
 
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError(f"a shingle needs a word, and a link between 1 and 100 percent: {self}")
+
     def miss_probability(self, jaccard: float) -> float:
         """The chance that two sets of this similarity agree in fewer than two half keys, and so share no bucket."""
         agree, n_keys = jaccard**self.hashes_per_half_key, self.n_half_keys
@@ -134,8 +140,8 @@ def _roots(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
 
     contests = materialize(_contests(sharing, roots))
     # In a dense family nearly every stray finds a link on the diagonal, at linear cost, and needs no further tiles.
-    for tiling in (_diagonal_tiles, _all_tiles):
-        tiles, n_rows = materialize_counted(tiling(_with_grid(contests)))
+    for tiling in (_diagonal_tiles, partial(_remaining_tiles, texts=texts, similarity=similarity)):
+        tiles, n_rows = materialize_counted(tiling(_unsettled(contests)))
         if not n_rows:
             break
         by_tile = lookup(tiles, {"node": texts}).groupBy("tile")
@@ -212,14 +218,12 @@ def _contests(sharing: DataFrame, roots: DataFrame) -> DataFrame:
     return members.withColumn("contest", F.col("main_root"))
 
 
-def _with_grid(contests: DataFrame) -> DataFrame:
-    """The nodes of the contests that have strays, with the `n_rows` of tiles for these and `n_columns` for all."""
-    nodes, weight = contests.selectExpr("*", "root != main_root as is_stray"), f"greatest(n_shingles, {_LEAST_WEIGHT})"
-    grids = nodes.groupBy("contest").agg(
-        F.expr(f"ceil(sum(if(is_stray, {weight}, 0)) / {TILE_SIDE}) as n_rows"),
-        F.expr(f"ceil(sum({weight}) / {TILE_SIDE}) as n_columns"),
-    )
-    return lookup(nodes, {"contest": materialize(grids.where("n_rows > 0"))})
+def _unsettled(contests: DataFrame) -> DataFrame:
+    """The nodes of the contests that have strays, with their `weight` and the `n_columns` of tiles that they fill."""
+    weight = f"greatest(n_shingles, {_LEAST_WEIGHT}) as weight"
+    nodes = contests.selectExpr("contest", "node", "root", "n_shingles", "root != main_root as is_stray", weight)
+    widths = nodes.groupBy("contest").agg(F.expr(f"if(any(is_stray), ceil(sum(weight) / {TILE_SIDE}), 0) as n_columns"))
+    return lookup(nodes, {"contest": materialize(widths.where("n_columns > 0"))})
 
 
 def _diagonal_tiles(nodes: DataFrame) -> DataFrame:
@@ -228,14 +232,68 @@ def _diagonal_tiles(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr(tile, "node", "root", "is_stray as is_across", "true as is_down")
 
 
-def _all_tiles(nodes: DataFrame) -> DataFrame:
-    """Tiles in which the strays of the large contests meet all their nodes."""
-    common, own, every = ["contest", "node", "root"], "pmod(xxhash64(node), {})", "explode(sequence(0L, {} - 1))"
-    large = nodes.where("n_columns > 1")
-    across = large.where("is_stray").selectExpr(*common, "true", own.format("n_rows"), every.format("n_columns"))
-    down = large.selectExpr(*common, "false", every.format("n_rows"), own.format("n_columns"))
-    tiled = across.union(down).toDF(*common, "is_across", "row", "column")
-    return tiled.selectExpr("xxhash64(contest, row, column) tile", "node", "root", "is_across", "not is_across is_down")
+def _remaining_tiles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles for every link that the diagonal of a large contest may have missed; no rows if there is no such contest.
+
+    The smaller set of a link goes across and the larger down. One of them is a stray, so a contest has two grids: its
+    strays against all nodes, and its other nodes against its strays.
+    """
+    large, n_nodes = materialize_counted(nodes.where("n_columns > 1"))
+    if not n_nodes:
+        return large
+    hopeful, common = materialize(_with_reach(large, texts, similarity)), ["node", "root", "weight"]
+    of_strays, of_others = "xxhash64(contest, true)", "xxhash64(contest, false)"
+    own_grid = f"if(is_stray, {of_strays}, {of_others})"
+    rival_grids = f"explode(if(is_stray, array({of_strays}, {of_others}), array({of_strays})))"
+    across = hopeful.where("reach >= n_shingles").selectExpr(*common, "true", "n_shingles", own_grid)
+    down = hopeful.selectExpr(*common, "false", "least(n_shingles, reach)", rival_grids)
+    return _cut_into_tiles(_strips(across.union(down).toDF(*common, "is_across", "size", "grid")))
+
+
+def _with_reach(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that may have a link in their contest, with their `reach`: the size that the other set cannot exceed.
+
+    A node shares with another class at most those of its shingles that several classes of the contest hold. Pages
+    that fill one template with different words thus drop out, or reach only sets smaller than any of them.
+    """
+
+    def list_shingles(chunk: pa.RecordBatch) -> dict:
+        owners, shingles = similarity.shingles(chunk["text"])
+        return {"node": chunk["node"], "shingles": to_lists(pa.array(shingles), np.bincount(owners))}
+
+    own_texts = texts.join(nodes, "node", "left_semi")
+    sets = materialize(map_chunks(own_texts, list_shingles, "node bigint, shingles array<bigint>"))
+    held = sets.join(nodes, "node").selectExpr("contest", "node", "root", "explode(shingles) as shingle")
+    held = held.withColumn("shingle", F.xxhash64("contest", "shingle"))
+    mixed = held.groupBy("shingle").agg(F.expr("min(root) != max(root) as is_mixed")).where("is_mixed")
+    counted = lookup(held, {"shingle": materialize(mixed.select("shingle"))}).groupBy("contest", "node").count()
+    percent = similarity.min_percent
+    hopeful = nodes.join(counted, ["contest", "node"]).where(f"100 * count >= {percent} * n_shingles")
+    return hopeful.withColumn("reach", F.expr(f"{100 + percent} * count div {percent} - n_shingles"))
+
+
+def _strips(sides: DataFrame) -> DataFrame:
+    """Each node across in one `strip` of bounded weight, and each node down in all that hold a `size` up to its own.
+
+    The nodes across are laid end to end by size. Only the distinct sizes of a grid are sorted for that.
+    """
+    sides = sides.withColumn("step", F.xxhash64("grid", "size"))
+    steps = sides.groupBy("step", "grid", "size").agg(F.expr("sum(if(is_across, weight, 0)) as length"))
+    up_to_here = Window.partitionBy("grid").orderBy("size")
+    steps = steps.select("step", "length", F.sum("length").over(up_to_here).alias("stop"))
+    own = f"array((stop - 1 - pmod(xxhash64(node), length)) div {TILE_SIDE})"
+    numbers = F.expr(f"explode(if(is_across, {own}, sequence(0L, (stop - 1) div {TILE_SIDE})))")
+    numbered = lookup(sides, {"step": materialize(steps.where("stop > 0"))}).withColumn("number", numbers)
+    return materialize(numbered.selectExpr("xxhash64(grid, number) as strip", "node", "root", "weight", "is_across"))
+
+
+def _cut_into_tiles(strips: DataFrame) -> DataFrame:
+    """Tiles in which all nodes across a strip meet a bounded part of its nodes down."""
+    n_columns = F.expr(f"if(any(is_across), ceil(sum(if(is_across, 0, weight)) / {TILE_SIDE}), 0) as n_columns")
+    widths = materialize(strips.groupBy("strip").agg(n_columns).where("n_columns > 0"))
+    columns = F.expr("explode(if(is_across, sequence(0L, n_columns - 1), array(pmod(xxhash64(node), n_columns))))")
+    tiled = lookup(strips, {"strip": widths}).withColumn("column", columns)
+    return tiled.selectExpr("xxhash64(strip, column) as tile", "node", "root", "is_across", "not is_across as is_down")
 
 
 def _bridges(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -63,6 +63,40 @@ def test_a_link_between_two_members_is_found_when_neither_is_like_the_leader(spa
     assert {row.doc_id: row.component_id for row in result} == {n: n - n % 2 for n in range(20)}
 
 
+def test_no_link_is_lost_between_sets_of_any_sizes_in_a_large_contest(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 300)
+    # Words in common, words of the first text alone and of the second: exactly at the threshold, and just below it.
+    overlaps = [(40, 0, 10), (40, 5, 5), (40, 3, 7), (8, 1, 1), (400, 50, 50), (40, 0, 11), (40, 5, 6), (400, 51, 50)]
+    texts = [
+        " ".join([f"{pair}-{n}" for n in range(n_common)] + [f"{pair}-{side}-{n}" for n in range(n_own)])
+        for pair, (n_common, *own_counts) in enumerate(overlaps * 3)
+        for side, n_own in enumerate(own_counts)
+    ]
+    draw, pool = random.Random(0), prose("pool", 30).split()
+    texts += [" ".join(draw.sample(pool, draw.randint(20, 28))) + f" {prose(n, n % 4)}" for n in range(60)]
+    rows = list(enumerate(texts))
+
+    result = mark_near_duplicates(documents(spark, rows), Similarity(1, n_half_keys=2, hashes_per_half_key=0)).collect()
+    assert {row[:2]: (row.n_shingles, row.component_id) for row in result} == classes_by_brute_force(rows, 1)
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 2000)
+    n_tiled, cut_into_tiles = [], near_dedup._cut_into_tiles
+
+    def cut_and_count(strips):
+        tiles = cut_into_tiles(strips)
+        n_tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_cut_into_tiles", cut_and_count)
+    pages = [f"{prose('template', 170)} {prose(n, 30)}" for n in range(300)]
+    rows = list(enumerate(pages + [f"{page} more" for page in pages[:50]]))
+    result = mark_near_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in result} == {n: n % 300 for n in range(350)}
+    assert n_tiled == [0]
+
+
 def test_pairs_at_the_threshold_are_missed_as_rarely_as_predicted():
     weak = Similarity(shingle_words=1, n_half_keys=8)
     texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(500) for size in (100, 80)]
