@@ -1,6 +1,5 @@
 """Inside a task: one block of a sweep, and the `Rule` that it applies. See `sweeps` for how blocks work together."""
 
-import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -18,6 +17,11 @@ _CELLS_PER_STACK = 4096
 
 # Ids with equally many cells, which one array operation handles: the ids, the vector of each cell, the cells.
 _Stack = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The columns of a stored block that hold whole numbers, and those that hold stacks.
+_NUMBER_COLUMNS = ("n_ratings", "vector_slots", "vector_addresses", "sum_addresses", "awaited_slots")
+_STACK_COLUMNS = ("ordinary_cells", "hot_cells", "cells_of_others")
+# Stacks are stored end to end: each one's number of ids and of cells per id, then the ids and the cells' vectors.
+_STACK_FIELDS = ("heights", "widths", "targets", "sources")
 
 
 @dataclass(frozen=True)
@@ -97,14 +101,29 @@ class Block:
             awaited_slots,
         )
 
-    def to_row(self) -> pa.Table:
+    @staticmethod
+    def row_schema(id_type: pa.DataType, amounts: Sequence[str]) -> pa.Schema:
+        """The columns of a table of blocks with such ids and cells."""
+        stacks = dict.fromkeys(_STACK_FIELDS, pa.list_(pa.int32())) | dict.fromkeys(amounts, pa.list_(pa.float64()))
+        return pa.schema(
+            {"block_no": pa.int32(), "ids": pa.list_(id_type)}
+            | dict.fromkeys(_NUMBER_COLUMNS, pa.list_(pa.int64()))
+            | dict.fromkeys(_STACK_COLUMNS, pa.struct(stacks))
+        )
+
+    def to_row(self, amounts: Sequence[str]) -> pa.Table:
         """The block as one row of a table."""
-        return pa.table({"block_no": pa.array([self.block_no], pa.int32()), "content": [pickle.dumps(vars(self))]})
+        columns = {"block_no": [self.block_no], "ids": arrays.to_lists(self.ids, [len(self.ids)])}
+        columns |= {name: _one_list([getattr(self, name)]) for name in _NUMBER_COLUMNS}
+        columns |= {name: _joined_stacks(getattr(self, name), amounts) for name in _STACK_COLUMNS}
+        return pa.table(columns).cast(self.row_schema(self.ids.type, amounts))
 
     @classmethod
     def from_row(cls, row: pa.Table) -> "Block":
         """The block that `to_row` stored."""
-        return cls(**pickle.loads(row["content"][0].as_buffer()))
+        numbers = {name: arrays.flat_values(row[name]) for name in _NUMBER_COLUMNS}
+        stacks = {name: _split_stacks(row[name][0]) for name in _STACK_COLUMNS}
+        return cls(row["block_no"][0].as_py(), row["ids"][0].values, **numbers, **stacks)
 
     def adopt(self, given: pa.Table, rank: int) -> np.ndarray:
         """The given vectors by slot."""
@@ -152,6 +171,29 @@ def _stacks(target: np.ndarray, source: np.ndarray, cells: np.ndarray, is_wanted
     return stacks
 
 
+def _one_list(parts: Iterable) -> pa.ListArray:
+    values = np.concatenate([np.empty(0, np.int32), *map(np.ravel, parts)])
+    return arrays.to_lists(pa.array(values), [len(values)])
+
+
+def _joined_stacks(stacks: list[_Stack], amounts: Sequence[str]) -> pa.StructArray:
+    names = [*_STACK_FIELDS, *amounts]
+    rows = [(*cells.shape, targets, sources, *(cells[name] for name in amounts)) for targets, sources, cells in stacks]
+    return pa.StructArray.from_arrays([_one_list(row[place] for row in rows) for place in range(len(names))], names)
+
+
+def _split_stacks(joined: pa.StructScalar) -> list[_Stack]:
+    fields = {name: np.asarray(values.values) for name, values in joined.items()}
+    heights, widths, targets, sources = (fields.pop(name) for name in _STACK_FIELDS)
+    cells = arrays.to_records(pa.table(fields), [(name, np.float64) for name in fields])
+    stacks, first_id, first_cell = [], 0, 0
+    for height, width in zip(heights.tolist(), widths.tolist()):
+        ids, own = slice(first_id, first_id + height), slice(first_cell, first_cell + height * width)
+        stacks.append((targets[ids], sources[own].reshape(height, width), cells[own].reshape(height, width)))
+        first_id, first_cell = ids.stop, own.stop
+    return stacks
+
+
 def _apply(method: Callable, stacks: list[_Stack], vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [
         (targets, method(vectors.take(sources, axis=0).astype(np.float64, copy=False), cells))

@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_gigabytes(settings: SparkConf) -> int:
+    """A task's share of its executor's memory in whole gigabytes; 1 if that is less, or the cores are left open."""
+    cores = settings.get("spark.executor.cores")
+    if cores is None:
+        return 1
+    n_tasks = int(cores) // int(settings.get("spark.task.cpus", "1"))
+    amount = settings.get("spark.executor.memory", "1g").strip().lower()
+    number = amount.rstrip("kmgtb")
+    unit = (amount[len(number) :] or "m")[0]
+    return max(1, int(number) * 1024 ** "bkmgt".index(unit) // n_tasks >> 30)
+
+
 def piece_count(spark: SparkSession, work: float, work_per_piece: int) -> int:
     """How many pieces to cut some work into: none above `work_per_piece`, and a whole number per core."""
     cores = spark.sparkContext.defaultParallelism

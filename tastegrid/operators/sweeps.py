@@ -24,10 +24,13 @@ from tastegrid.operators import skew
 from tastegrid.operators.blocks import MAIL_SCHEMA, Block, Rule
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
-from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of
+from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of, task_gigabytes
 from tastegrid.sources.workspace import Relay, materialize, materialize_counted
 
+# For each gigabyte that a task has. Fewer and larger blocks need each vector in fewer places.
 CELLS_PER_BLOCK = 1_000_000
+# A block is one row, which must stay well below Spark's limit of 2 GB.
+_MAX_GIGABYTES = 8
 # Vectors are stored this often, which bounds both a query plan and the work that a lost executor costs.
 ITERATIONS_PER_CHECKPOINT = 5
 # A block is one row of many megabytes, so Parquet must check its page size after every row, not every hundredth.
@@ -54,7 +57,8 @@ class BlockedRatings:
         self.cells = cells
         self._precision = precision
         self.n_cells = cells.count()
-        self._n_blocks = piece_count(cells.sparkSession, self.n_cells, CELLS_PER_BLOCK)
+        gigabytes = min(task_gigabytes(cells.sparkSession.sparkContext.getConf()), _MAX_GIGABYTES)
+        self._n_blocks = piece_count(cells.sparkSession, self.n_cells, CELLS_PER_BLOCK * gigabytes)
         heated = _with_heat(cells, self.n_cells)
         self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
         self.blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
@@ -114,8 +118,9 @@ class BlockedRatings:
         keyed, stays_as_is = heated.withColumns(keys), f"{is_kept} and {heat} = 0"
         folded = keyed.where(f"not ({stays_as_is})").groupBy(*keys).sum(*amounts)
         cells = keyed.where(stays_as_is).select(*keys, *amounts).union(folded)
+        schema = Block.row_schema(to_arrow_type(self.cells.schema[side.id].dataType), amounts)
         return by_piece(cells, "block_no", self._n_blocks).applyInArrow(
-            lambda table: Block.of(table, amounts).to_row(), "block_no int, content binary"
+            lambda table: Block.of(table, amounts).to_row(amounts), from_arrow_schema(schema)
         )
 
     def _place(self, blocks: DataFrame) -> DataFrame:
