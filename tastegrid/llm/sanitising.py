@@ -92,9 +92,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     near = "near array<struct<entity: bigint, term: bigint>>"
     schema = f"{KEY_SCHEMA}, spans array<{_SPAN}>, entities array<bigint>, {near}"
     mentioning = materialize(map_chunks(keyed(docs), lambda chunk: _mentions_in_context(chunk, policy), schema))
-    disclosing = materialize(_disclosing_terms(docs, mentioning, policy))
+    together = materialize(_supported_pairs(mentioning, policy))
+    counted = materialize(_term_counts(docs, Sieve.of(together, "term"), policy))
+    disclosing = materialize(_disclosing_terms(together, mentioning, counted, docs.count(), policy))
 
-    sieve = Sieve.of(disclosing, "term")
+    sieve = Sieve.of(disclosing, "term").without(counted.join(disclosing, "term", "left_anti"), "term", "n_term")
     schema = f"{KEY_SCHEMA}, term bigint, broader bigint, start int, end int, broader_text string"
     suspects = materialize(map_chunks(keyed(docs), lambda chunk: _suspect_words(chunk, sieve, policy), schema))
     too_narrow = disclosing.selectExpr("term as broader", "'' as removal")
@@ -157,19 +159,25 @@ def _mentions_in_context(chunk: pa.RecordBatch, policy: Policy) -> dict:
     }
 
 
-def _disclosing_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """The hashes of the terms, and of the broader forms, that tell too much about some entity."""
+def _supported_pairs(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` and `term` that enough documents, `n_together`, have near each other."""
     together = mentioning.selectExpr("inline(near)").groupBy("entity", "term").agg(F.expr("count(*) as n_together"))
-    together = materialize(together.where(F.col("n_together") >= policy.min_support))
+    return together.where(F.col("n_together") >= policy.min_support)
+
+
+def _term_counts(docs: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
+    """Each wanted `term` with `n_term`, the number of documents that hold it."""
+    terms = docs.select("text").mapInArrow(lambda texts: _count_terms(texts, wanted, policy), "term bigint, n bigint")
+    return terms.groupBy("term").agg(F.expr("sum(n) as n_term"))
+
+
+def _disclosing_terms(
+    together: DataFrame, mentioning: DataFrame, term_counts: DataFrame, n_documents: int, policy: Policy
+) -> DataFrame:
+    """The hashes of the terms, and of the broader forms, that tell too much about some entity."""
     entities = mentioning.selectExpr("explode(array_distinct(entities)) as entity")
-    sieve = Sieve.of(together, "term")
-    terms = docs.select("text").mapInArrow(lambda texts: _count_terms(texts, sieve, policy), "term bigint, n bigint")
-    counts = {
-        "entity": entities.groupBy("entity").agg(F.expr("count(*) as n_entity")),
-        "term": terms.groupBy("term").agg(F.expr("sum(n) as n_term")),
-    }
-    n_documents = float(docs.count())
-    entity_bits = F.log2(n_documents / F.col("n_entity"))
+    counts = {"entity": entities.groupBy("entity").agg(F.expr("count(*) as n_entity")), "term": term_counts}
+    entity_bits = F.log2(float(n_documents) / F.col("n_entity"))
     told_bits = entity_bits + F.log2(F.col("n_together") / F.col("n_term"))
     tells_too_much = (told_bits > 0) & (told_bits >= policy.max_disclosure * entity_bits)
     return lookup(together, counts).where(tells_too_much).select("term").distinct()

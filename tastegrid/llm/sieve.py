@@ -1,6 +1,6 @@
 """A Bloom filter of bounded size, for discarding hopeless rows inside a task before they are shuffled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Cells have 64 bits, so a sieve takes 2 MB however many hashes it is given.
 N_CELLS = 1 << 18
+# So many hashes, another 2 MB, can be held back by name.
+N_EXCEPTIONS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -15,6 +17,7 @@ class Sieve:
     """Lets every hash that it was built from pass, and more of the others the fuller it is."""
 
     cells: np.ndarray
+    exceptions: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Sieve":
@@ -26,8 +29,20 @@ class Sieve:
         cells[np.asarray(filled["cell"])] = filled["bits"]
         return cls(cells)
 
+    def without(self, others: DataFrame, column: str, frequency: str) -> "Sieve":
+        """The sieve that also holds back the most frequent of some hashes that it was not built from.
+
+        A few words make up most of any text, so even a full sieve then stops most of a corpus.
+        """
+        frequent = np.asarray(others.orderBy(F.desc(frequency), column).limit(N_EXCEPTIONS).toArrow()[column])
+        return replace(self, exceptions=np.union1d(self.exceptions, frequent[self.passes(frequent)]))
+
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the 64-bit hashes may be among those that the sieve was built from."""
         hashes = hashes.view(np.int64)
         cells = self.cells[hashes >> 12 & len(self.cells) - 1]
-        return (cells >> (hashes & 63) & cells >> (hashes >> 6 & 63) & 1).astype(bool)
+        passed = (cells >> (hashes & 63) & cells >> (hashes >> 6 & 63) & 1).astype(bool)
+        if len(self.exceptions):
+            places = np.searchsorted(self.exceptions, hashes[passed])
+            passed[np.flatnonzero(passed)] = self.exceptions.take(places, mode="clip") != hashes[passed]
+        return passed

@@ -3,7 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from tastegrid.llm.sanitising import PATTERN_KINDS, Policy, sanitise
+from tastegrid.llm.sieve import Sieve
 from tests.llm.corpora import documents, odd_rows, pairs, prose
 
 
@@ -73,6 +76,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_any
     assert strict[201] == "lone [email]" and all(strict[doc_id] == text for doc_id, text in rows[:60])
 
 
+def test_a_full_sieve_changes_no_result(spark, monkeypatch):
+    rows = [(n, f"the harbour {prose(n, 30)} at example org, and") for n in range(20)]
+    docs = documents(spark, rows + [(100 + n, f"the Zyxtown harbour at ann@example.org note{n}") for n in range(4)])
+    monkeypatch.setattr(Sieve, "of", staticmethod(lambda *_: Sieve(np.full(1, -1))))
+    texts = {row.doc_id: row.sanitised_text for row in sanitise(docs).collect()}
+    assert texts == dict(rows) | {100 + n: f"the  harbour at [email] note{n}" for n in range(4)}
+
+
 def test_listed_entities_are_protected_like_found_ones(spark):
     rows = [(1, "takes zorbamil for Blue Fever"), (2, "blue fever needs zorbamil"), (3, "blue zoo fever takes for")]
     result = sanitise(documents(spark, rows), Policy(protected=["blue fever"])).orderBy("doc_id").collect()

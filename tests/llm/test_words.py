@@ -47,3 +47,12 @@ def test_a_sieve_passes_all_its_hashes_and_few_others(spark):
     hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) as hash")
     passes = Sieve.of(hashes.where("id < 10000"), "hash").passes(np.asarray(hashes.toArrow()["hash"]))
     assert passes[:10_000].all() and passes[10_000:].mean() < 0.01
+
+
+def test_a_full_sieve_still_holds_back_the_most_frequent_other_hashes(spark, monkeypatch):
+    monkeypatch.setattr("tastegrid.llm.sieve.N_CELLS", 1)
+    monkeypatch.setattr("tastegrid.llm.sieve.N_EXCEPTIONS", 300)
+    hashes = spark.range(2000).selectExpr("id as frequency", "xxhash64(id) as hash")
+    full = Sieve.of(hashes.where("frequency < 1000"), "hash")
+    sieve = full.without(hashes.where("frequency >= 1000"), "hash", "frequency")
+    assert sieve.passes(np.asarray(hashes.toArrow()["hash"])).tolist() == [True] * 1700 + [False] * 300
