@@ -1,12 +1,15 @@
 """Finding benchmark text in a training corpus with suffix arrays (Manber and Myers 1993; Lee et al. 2022).
 
 Each task cuts its part of the corpus into shards and sorts every shard's word suffixes. Every suffix of every benchmark
-item is then looked up by binary search, and the occurrences are joined into longest verbatim matches. The corpus is
+item is then looked up by binary search, and the occurrences are extended to longest verbatim matches. The corpus is
 never shuffled: the benchmark travels to it, in blocks of bounded size.
+
+Thousands of items may share one instruction, and a text may repeat it thousands of times. The two are never paired:
+a text has at most one match per word, and lists an item once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,50 +18,71 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import positions_in, ranges, to_lists
+from tastegrid.functions.arrays import list_owners, positions_in, ranges, run_starts, to_lists
 from tastegrid.llm.rows import per_text, slices, with_fields
+from tastegrid.llm.suffix_arrays import BREAK, bisect, longest_matches, outermost, suffix_array
 from tastegrid.llm.words import ALPHANUMERIC, Words
 from tastegrid.operators.sizing import piece_of
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import Relay
 
 SHARD_BYTES = 4 << 20
 # A benchmark with more text than this is searched in several passes.
 BLOCK_BYTES = 8 << 20
-_OCCURRENCES_PER_STEP = 1 << 20
-# The token of the end of a text, and of every word that the benchmark lacks. No match includes it.
-_BREAK = 0
+# Items are listed for so many pairs of a text and an item at a time.
+PAIRS_PER_STEP = 1 << 20
+_MATCH = "struct<start: int, length: int, item_id: string, item_start: int>"
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Add `matches`, `n_words`, `n_hit` (words inside a match) and `item_ids` (distinct, as sorted text) to every row.
 
-    A match is a run of words, as long as it can be, that a document shares with an item (`item_id`, `text`): at least
-    `window` words, or the whole of a shorter item. It has `start` and `length` in the document, `item_id` and
-    `item_start`; positions count words from 0. Words are runs of ASCII letters and digits and of non-ASCII characters,
-    with A-Z lower-cased.
+    A document overlaps an item (`item_id`, `text`) where it repeats at least `window` of its words in a row, or the
+    whole of a shorter item. `item_ids` lists all such items. The `matches` are the overlaps that lie inside no longer
+    one. Each has `start` and `length` in the document, and `item_id` and `item_start` of its first place in the
+    benchmark, by id as text; positions count words from 0. Words are runs of ASCII letters and digits and of non-ASCII
+    characters, with A-Z lower-cased.
 
-    Null and empty texts have no words, on either side. Repeated items count once; one with a null id causes hits but
-    is not listed. Repeated rows get the same result. Null ids and other columns pass through; an empty corpus stays
-    empty, and an empty benchmark matches nothing.
+    Null and empty texts have no words, on either side. Repeated items count once; one with a null id causes hits, comes
+    last and is not listed. Repeated rows get the same result. Null ids and other columns pass through; an empty corpus
+    stays empty, and an empty benchmark matches nothing.
     """
+    fields = f"matches array<{_MATCH}>, found_ids array<string>, n_words bigint"
+
+    def search(rows: DataFrame, block: _Block) -> DataFrame:
+        rows = with_fields(rows, _per_shard(block.search, fields, "original.text", "matches"))
+        return rows.withColumn("item_ids", F.array_union("item_ids", "found_ids")).drop("found_ids")
+
+    nothing = [f"cast(array() as array<{_MATCH}>) as matches", "cast(array() as array<string>) as item_ids"]
+    packed = docs.drop("matches", "n_words", "n_hit", "item_ids").selectExpr("struct(*) as original", *nothing)
+    n_hit, item_ids = _covered(F.col("matches")), F.sort_array(F.array_compact("item_ids"))
+    searched = _in_passes(packed, benchmark, window, search)
+    return searched.select("original.*", "matches", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows, with their own columns, in which `find_overlaps` finds no match. Nothing is listed to decide that."""
+
+    def keep_clean(rows: DataFrame, block: _Block) -> DataFrame:
+        judged = with_fields(rows, _per_shard(block.judge, "is_clean boolean", "original.text"))
+        return judged.where("is_clean").select("original")
+
+    return _in_passes(docs.selectExpr("struct(*) as original"), benchmark, window, keep_clean).select("original.*")
+
+
+def _in_passes(
+    rows: DataFrame, benchmark: DataFrame, window: int, one_pass: Callable[[DataFrame, "_Block"], DataFrame]
+) -> DataFrame:
+    """The rows after one pass for each block. Storing them between passes keeps a task from holding several blocks."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    fields = "found array<struct<start: int, length: int, item_id: string, item_start: int>>, n_words bigint"
-    searched = docs.drop("matches", "n_words").select(F.struct("*").alias("original"), F.array().alias("matches"))
+    relay = Relay()
     for number, block in enumerate(_blocks(benchmark, window)):
-        search = per_text(block.search, fields, "original.text", chunk_bytes=SHARD_BYTES, chunk_rows=None)
-        # Storing the rows between passes keeps a task from holding several blocks.
-        searched = with_fields(materialize(searched) if number else searched, search)
-        searched = searched.select("original", F.array_union("matches", "found").alias("matches"), "n_words")
-    searched = searched.select("original.*", F.sort_array("matches").alias("matches"), "n_words")
-    item_ids = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
-    return searched.withColumns({"n_hit": _covered(F.col("matches")), "item_ids": item_ids})
+        rows = one_pass(relay.store(rows) if number else rows, block)
+    return rows
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, with their own columns, in which `find_overlaps` finds no match."""
-    searched = find_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
-    return searched.where("size(matches) = 0").select("row.*")
+def _per_shard(function: Callable[..., dict], fields: str, *columns: str) -> Column:
+    return per_text(function, fields, *columns, chunk_bytes=SHARD_BYTES, chunk_rows=None)
 
 
 def _covered(matches: Column) -> Column:
@@ -78,6 +102,7 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator["_Block"]:
     n_blocks = max(1, math.ceil(n_bytes / BLOCK_BYTES))
     for number in range(n_blocks):
         own = items.where(piece_of(n_blocks, "item_id", "text") == number).where("text != ''").distinct().toArrow()
+        own = own.sort_by([("item_id", "ascending"), ("text", "ascending")])
         yield _Block.of(own["item_id"].combine_chunks(), own["text"].combine_chunks(), window)
 
 
@@ -91,7 +116,7 @@ class _Tokens:
     @classmethod
     def of(cls, words: Words, vocabulary: pa.Array, padding: int) -> "_Tokens":
         firsts = words.firsts + np.arange(1, len(words.firsts) + 1)
-        values = np.full(firsts[-1] + padding, _BREAK, np.int32)
+        values = np.full(firsts[-1] + padding, BREAK, np.int32)
         values[np.arange(len(words)) + words.owners + 1] = positions_in(words.strings(), vocabulary) + 1
         return cls(values, firsts)
 
@@ -101,6 +126,21 @@ class _Tokens:
         return texts, positions - self.firsts[texts]
 
 
+@dataclass(frozen=True)
+class _Hits:
+    """The distinct windows that a shard has in common with a block, numbered from 0.
+
+    The shard has window `windows[i]` at `places[i]`, and probe `probes[j]` begins with window `probe_windows[j]`.
+    The probes come by window, and then in the order of the block.
+    """
+
+    shard: _Tokens
+    places: np.ndarray
+    windows: np.ndarray
+    probes: np.ndarray
+    probe_windows: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Block:
     """Part of a benchmark. The suffix at `probes[i]` of its tokens matches from `lengths[i]` shared words on."""
@@ -122,16 +162,35 @@ class _Block:
         probes = ranges(items.firsts[:-1], n_probes)
         return cls(item_ids, vocabulary, items, probes, np.repeat(lengths, n_probes), window)
 
-    def search(self, texts: pa.Array) -> dict:
-        """The matches `found` in each text of a shard, and its `n_words`."""
-        words = Words.of(texts, ALPHANUMERIC)
-        shard = _Tokens.of(words, self.vocabulary, self.window)
+    def search(self, texts: pa.Array, earlier: pa.Array) -> dict:
+        """For each text of a shard: its `matches` with this and the earlier blocks, the `found_ids` and `n_words`."""
+        hits = self._hits(texts)
+        owners, items = _texts_and_items(
+            (hits.shard.locate(hits.places)[0], hits.windows),
+            (hits.probe_windows, self.items.locate(self.probes[hits.probes])[0]),
+        )
+        return {
+            "matches": self._matches(hits, earlier),
+            "found_ids": to_lists(self.item_ids.take(items), np.bincount(owners, minlength=len(texts))),
+            "n_words": np.diff(hits.shard.firsts) - 1,
+        }
+
+    def judge(self, texts: pa.Array) -> dict:
+        """Whether each text of a shard `is_clean` of this block."""
+        hits = self._hits(texts)
+        return {"is_clean": np.bincount(hits.shard.locate(hits.places)[0], minlength=len(texts)) == 0}
+
+    def _hits(self, texts: pa.Array) -> _Hits:
+        """Probes with equal windows match the same stretch of the suffix array, which is read only once."""
+        shard = _Tokens.of(Words.of(texts, ALPHANUMERIC), self.vocabulary, self.window)
         suffixes = suffix_array(shard.values, self.window)
-        in_shard, in_items, lengths = self._longest(shard.values, suffixes, *self._intervals(shard.values, suffixes))
-        (owners, starts), (items, item_starts) = shard.locate(in_shard), self.items.locate(in_items)
-        fields = {"start": starts, "length": lengths, "item_id": self.item_ids.take(items), "item_start": item_starts}
-        matches = pa.record_batch(fields).take(np.argsort(owners)).to_struct_array()
-        return {"found": to_lists(matches, np.bincount(owners, minlength=len(texts))), "n_words": words.counts}
+        lows, counts = self._intervals(shard.values, suffixes)
+        names, found = lows * (self.window + 1) + self.lengths, np.flatnonzero(counts)
+        found = found[np.argsort(names[found], kind="stable")]
+        _, firsts, probe_windows = np.unique(names[found], return_index=True, return_inverse=True)
+        lows, counts = lows[found[firsts]], counts[found[firsts]]
+        windows = np.repeat(np.arange(len(firsts)), counts)
+        return _Hits(shard, suffixes[ranges(lows, counts)], windows, found, probe_windows)
 
     def _intervals(self, shard: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every probe the stretch of the suffix array that it matches, narrowed by binary search word by word."""
@@ -139,58 +198,57 @@ class _Block:
         for depth in range(self.window):
             alive = np.flatnonzero((lows < highs) & (self.lengths > depth))
             wanted = self.items.values[self.probes[alive] + depth]
-            lows[alive] = _bisect(shard[depth:], suffixes, lows[alive], highs[alive], wanted)
-            highs[alive] = _bisect(shard[depth:], suffixes, lows[alive], highs[alive], wanted + 1)
+            lows[alive] = bisect(shard[depth:], suffixes, lows[alive], highs[alive], wanted)
+            highs[alive] = bisect(shard[depth:], suffixes, lows[alive], highs[alive], wanted + 1)
         return lows, highs - lows
 
-    def _longest(self, shard: np.ndarray, suffixes: np.ndarray, lows: np.ndarray, counts: np.ndarray):
-        """The start in the shard, the start in the items and the length of every match.
-
-        An occurrence opens a match unless the words before it agree too, and closes one unless the words after it do.
-        At a fixed offset between shard and items, openings and closings alternate.
-        """
-
-        def differing(places: np.ndarray) -> np.ndarray:
-            return places[:, (shard[places[0]] != self.items.values[places[1]]) | (shard[places[0]] == _BREAK)]
-
-        def by_offset(parts: list[np.ndarray]) -> np.ndarray:
-            places = np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1)
-            return places[:, np.lexsort((places[0], places[0] - places[1]))]
-
-        openings, closings = [], []
-        for step in slices(counts, _OCCURRENCES_PER_STEP):
-            places = np.stack([suffixes[ranges(lows[step], counts[step])], np.repeat(self.probes[step], counts[step])])
-            openings.append(differing(places - 1) + 1)
-            closings.append(differing(places + np.repeat(self.lengths[step], counts[step])))
-        in_shard, in_items = by_offset(openings)
-        return in_shard, in_items, by_offset(closings)[0] - in_shard
-
-
-def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
-    """The positions that hold no break, sorted by the `depth` tokens from there on; `depth` breaks must end the array.
-
-    Each pass packs as many further tokens as fit into one number, and sorts only the suffixes that are still tied.
+    def _matches(self, hits: _Hits, earlier: pa.Array) -> pa.Array:
+        """The outermost of each text's earlier matches, its occurrences of short items, and its extended windows."""
+        probes = self.probes[hits.probes][self.lengths[hits.probes] == self.window]
+        first_probes = hits.probes[run_starts(hits.probe_windows)][hits.windows]
+        plain = np.stack([hits.places, self.lengths[first_probes], self.probes[first_probes]])
+        is_short = plain[1] < self.window
+        extended = longest_matches(hits.shard.values, hits.places[~is_short], self.items.values, probes, self.window)
+        in_shard, lengths, in_items = np.hstack([plain[:, is_short], extended])
+
+        (owners, starts), (items, item_starts) = hits.shard.locate(in_shard), self.items.locate(in_items)
+        old = pa.Table.from_struct_array(earlier.flatten())
+        new = pa.table([starts, lengths, self.item_ids.take(items), item_starts], old.column_names).cast(old.schema)
+        both = pa.concat_tables([old, new]).append_column("owner", pa.array(np.append(list_owners(earlier), owners)))
+        names = ("owner", "start", "length", "item_id", "item_start")
+        both = both.sort_by([(name, "descending" if name == "length" else "ascending") for name in names])
+        owners, starts, lengths = (np.asarray(both[name], np.int64) for name in names[:3])
+        kept = outermost(owners << 32 | starts, lengths)
+        fields = [column.combine_chunks() for column in both.drop_columns("owner").filter(kept).columns]
+        counts = np.bincount(owners[kept], minlength=len(earlier))
+        return to_lists(pa.StructArray.from_arrays(fields, old.column_names), counts)
+
+
+def _texts_and_items(
+    texts_and_windows: tuple[np.ndarray, np.ndarray], windows_and_items: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and an item that have a window in common, in order.
+
+    All windows that the same items have, as those of a template do, stand for one.
     """
-    suffixes = np.flatnonzero(tokens != _BREAK)
-    token_bits = max(1, int(tokens.max(initial=0)).bit_length())
-    tied, keys, done = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64), 0
-    while done < depth and len(tied):
-        positions = suffixes[tied]
-        n_tokens = min((63 - int(keys[-1]).bit_length()) // token_bits, depth - done)
-        for offset in range(done, done + n_tokens):
-            keys = keys << token_bits | tokens[offset:][positions]
-        order = np.argsort(keys)
-        suffixes[tied], done = positions[order], done + n_tokens
-        is_new = np.append(np.diff(keys[order], prepend=-1) != 0, True)
-        is_tied = ~(is_new[:-1] & is_new[1:])
-        tied, keys = tied[is_tied], np.cumsum(is_new[:-1][is_tied])
-    return suffixes
-
-
-def _bisect(tokens: np.ndarray, suffixes: np.ndarray, lows: np.ndarray, highs: np.ndarray, wanted: np.ndarray):
-    """In each stretch of the suffix array, the first place whose token is at least the wanted one."""
-    while len(open_ := np.flatnonzero(lows < highs)):
-        middles = (lows[open_] + highs[open_]) >> 1
-        is_below = tokens[suffixes[middles]] < wanted[open_]
-        lows[open_[is_below]], highs[open_[~is_below]] = middles[is_below] + 1, middles[~is_below]
-    return lows
+    windows, items = _distinct_pairs(*windows_and_items)
+    firsts, sizes, alike = run_starts(windows), np.bincount(windows), {}
+    holders = (items[first : first + size].tobytes() for first, size in zip(firsts, sizes))
+    stand_ins = np.array([alike.setdefault(own, window) for window, own in enumerate(holders)], np.int64)
+    texts, windows = _distinct_pairs(texts_and_windows[0], stand_ins[texts_and_windows[1]])
+
+    finished, pending = [], np.empty((2, 0), np.int64)
+    for step in slices(sizes[windows], PAIRS_PER_STEP):
+        own = windows[step]
+        met = np.stack([np.repeat(texts[step], sizes[own]), items[ranges(firsts[own], sizes[own])]])
+        pairs = np.stack(_distinct_pairs(*np.hstack([pending, met])))
+        # The last text of a step may meet the same items again in the next.
+        is_pending = pairs[0] == pairs[0, -1]
+        finished.append(pairs[:, ~is_pending])
+        pending = pairs[:, is_pending]
+    return tuple(np.hstack([*finished, pending]))
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(firsts << 32 | seconds)
+    return np.divmod(packed[run_starts(packed)], 1 << 32)

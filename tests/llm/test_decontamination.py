@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tastegrid.llm import decontamination
@@ -24,6 +25,15 @@ def longest_matches(words, item_id, item):
                 yield start, length, None if item_id is None else str(item_id), item_start
 
 
+def outermost(overlaps):
+    """Of the overlaps that lie inside no longer one, the first in the benchmark."""
+    kept = []
+    for overlap in sorted(overlaps, key=lambda own: (own[0], -own[1], own[2] is None, own[2], own[3])):
+        if not any(start <= overlap[0] and sum(overlap[:2]) <= start + length for start, length, _, _ in kept):
+            kept.append(overlap)
+    return kept
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
 def test_matches_equal_those_of_brute_force(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
@@ -34,17 +44,39 @@ def test_matches_equal_those_of_brute_force(spark, monkeypatch, block_bytes):
     rows = [(n, f"{prose(n, 5)} {'; '.join(question[n : n + 8 + n])}") for n in range(12)]
     rows += [(20, "who\nme"), (21, "who"), (22, "me"), (23, "LA " * 30), (24, prose("unnamed", 12))]
     rows += [(25, " ".join(draw.choices("01", k=400))), (26, " ".join(question * 2)), *odd_rows()]
+    items += [(100 + n, " ".join(draw.choices("ab", k=4 + 2 * n))) for n in range(20)]
+    rows += [(100 + n, " ".join(draw.choices("ab", k=10 * n))) for n in range(20)]
 
-    result = decontamination.find_overlaps(documents(spark, rows), table(spark, items, BENCHMARK)).collect()
+    docs, benchmark = documents(spark, rows), table(spark, items, BENCHMARK)
+    result = decontamination.find_overlaps(docs, benchmark).collect()
     assert pairs(result) == pairs(rows)
     for row in result:
         words = tokens_of(row.text)
         expected = {match for item_id, text in items for match in longest_matches(words, item_id, tokens_of(text))}
-        assert sorted(map(tuple, row.matches), key=repr) == sorted(expected, key=repr)
+        assert list(map(tuple, row.matches)) == outermost(expected)
         assert row.n_words == len(words)
         assert row.n_hit == len({start + step for start, length, _, _ in expected for step in range(length)})
         assert row.item_ids == sorted({item_id for _, _, item_id, _ in expected} - {None})
     assert ["10", "9"] in [row.item_ids for row in result]
+    clean = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert pairs(clean) == pairs(row for row in result if not row.matches)
+
+
+def test_a_template_of_many_items_that_a_text_repeats_often_gives_one_match_per_occurrence(spark):
+    template = prose("template", 14)
+    items = [(n, f"{template} {prose(n, 12)}") for n in range(5000)]
+    text = " ".join([*(f"{template} {n}" for n in range(20_000)), items[77][1]])
+    [row] = decontamination.find_overlaps(documents(spark, [(1, text)]), table(spark, items, BENCHMARK)).collect()
+    assert list(map(tuple, row.matches)) == [*((15 * n, 14, "0", 0) for n in range(20_000)), (300_000, 26, "77", 0)]
+    assert row.item_ids == sorted(map(str, range(5000))) and row.n_hit == 20_000 * 14 + 26
+
+
+def test_a_text_lists_each_item_once_however_small_the_steps(monkeypatch):
+    monkeypatch.setattr(decontamination, "PAIRS_PER_STEP", 5)
+    texts, windows, items = np.random.default_rng(0).integers(12, size=(3, 60))
+    item_windows = np.arange(60) % 12
+    expected = {(text, item) for text, window in zip(texts, windows) for item in items[item_windows == window]}
+    assert list(zip(*decontamination._texts_and_items((texts, windows), (item_windows, items)))) == sorted(expected)
 
 
 @pytest.mark.parametrize(("items", "kept"), [([], [1, 2, 3]), ([(1, "b c")], [2, 3])])

@@ -3,9 +3,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.llm.decontamination import suffix_array
 from tastegrid.llm.rows import slices
 from tastegrid.llm.sieve import Sieve
+from tastegrid.llm.suffix_arrays import suffix_array
 from tastegrid.llm.words import VERBATIM, Words, run_hashes
 from tests.llm.corpora import words_of
 
