@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import flat_values, list_owners, sorted_codes, to_lists
-from tastegrid.llm.rows import per_text, with_fields
+from tastegrid.llm.rows import CHUNK_BYTES, per_text, with_fields
 from tastegrid.llm.samples import sample_texts
 from tastegrid.llm.words import LETTERS, SPACE, text_bytes
 
@@ -40,6 +40,7 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 _HAS_LETTER = r"text rlike r'\p{L}'"
 _FEATURE_BITS = 12
 _GRAM_BYTES = (2, 4)
+_BYTES_PER_STEP = 2 * CHUNK_BYTES
 _SNIPPET_WORDS = 6
 _COST = 1.0
 _MAX_EPOCHS = 30
@@ -153,17 +154,26 @@ def _features(texts: pa.Array) -> np.ndarray:
     """The square roots of each text's n-gram frequencies, which makes every row a unit vector."""
     joined, offsets = text_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(joined.translate(LETTERS) + b" " * 3, np.uint8)
-    quads = np.ndarray((len(joined),), "<u4", data, strides=(1,))
+    counts = np.zeros((len(texts), 1 << _FEATURE_BITS), np.int64)
+    # Counting takes some forty bytes of memory per byte, so a very long text is counted piece by piece.
+    for start in range(0, len(joined), _BYTES_PER_STEP):
+        n_bytes = np.diff(offsets.clip(start, start + _BYTES_PER_STEP))
+        counts += _gram_counts(data[start : start + _BYTES_PER_STEP + 3], n_bytes)
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+
+
+def _gram_counts(data: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """One row per text, for the n-grams that start in its `n_bytes` of the data. Three further bytes end the data."""
+    quads = np.ndarray((len(data) - 3,), "<u4", data, strides=(1,))
     # A gram ends at the first space after its start, so none reaches from one text into the next.
     in_word = data != SPACE
     is_gram = {2: in_word[:-3] | in_word[1:-2], 4: in_word[1:-2] & in_word[2:-1]}
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+    rows = np.repeat(np.arange(len(n_bytes), dtype=np.uint32) << _FEATURE_BITS, n_bytes)
     cells = [
         (rows | (quads << 8 * (4 - length) | 4 - length) * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS)[is_gram[length]]
         for length in _GRAM_BYTES
     ]
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) << _FEATURE_BITS).reshape(len(texts), -1)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    return np.bincount(np.concatenate(cells), minlength=len(n_bytes) << _FEATURE_BITS).reshape(len(n_bytes), -1)
 
 
 def _sparse_features(texts: pa.Array) -> dict:

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tastegrid.llm import language_id, quality, queries
@@ -46,6 +47,13 @@ def test_close_languages_are_told_apart_within_their_family(spark):
     assert all(0 <= row.score <= 1 and row.lang in (None, row.lang_pred) for row in result)
 
 
+def test_counting_a_text_piece_by_piece_loses_no_gram(monkeypatch):
+    texts = pa.array([prose(1, 200), "", None, "İ a", prose(2, 50, SYLLABLES["ja"])])
+    at_once = language_id._features(texts)
+    monkeypatch.setattr(language_id, "_BYTES_PER_STEP", 7)
+    assert at_once.any() and np.array_equal(language_id._features(texts), at_once)
+
+
 def test_models_of_one_language_or_none(spark):
     docs = documents(spark, [(1, "some words", "en"), (2, "123", "de"), (3, "other words")])
     for labelled, expected in ((docs, ["en", "und", "en"]), (docs.limit(0), ["und"] * 3)):
