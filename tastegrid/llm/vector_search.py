@@ -19,6 +19,7 @@ from tastegrid.functions.arrays import flat_values, list_owners, places_in_runs,
 from tastegrid.functions.hashing import uniform
 from tastegrid.llm.centroids import CentroidGraph, unit_rows
 from tastegrid.llm.words import mix, shortened
+from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.sizing import deal_out, piece_count
 from tastegrid.sources.workspace import materialize, materialize_counted, summary_table
@@ -28,6 +29,8 @@ SHARD_BYTES = 16 << 20
 _SCORES_PER_STEP = 1 << 16
 _VECTORS_PER_STEP = 256
 _MIN_SAMPLED_PER_LIST = 8
+# 128 bits that equal vectors share.
+_DIGEST = "unhex(lpad(hex(xxhash64(0, embedding)), 16, '0') || lpad(hex(xxhash64(1, embedding)), 16, '0'))"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -47,7 +50,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid graph, and the stored `postings` (`vec_id`, `embedding`, `lists`) of all usable vectors."""
+    """The centroid graph, and stored `postings` (`vec_id`, `embedding`, `lists`, `digest`) of all usable vectors."""
 
     width: int
     graph: CentroidGraph | None
@@ -78,7 +81,8 @@ class VectorIndex:
             joined = lists >= 0
             return part.append_column("lists", to_lists(pa.array(lists[joined], pa.int32()), joined.sum(axis=1)))
 
-        return cls(width, graph, materialize(_map_vectors(rows, width, post, "lists array<int>")))
+        postings = _map_vectors(rows, width, post, "lists array<int>")
+        return cls(width, graph, materialize(postings.withColumn("digest", F.expr(_DIGEST))))
 
     def search(self, queries: DataFrame, k: int, exhaustive: bool = False) -> DataFrame:
         """For each query (`vec_id`, `embedding`) the `k` nearest found: `query_id`, `rank`, `vec_id` and `score`.
@@ -89,13 +93,16 @@ class VectorIndex:
         graph, width = self.graph, self.width
         if graph is None:
             return _ranked(summary_table(queries.sparkSession, [], _FOUND), k)
-        layout, graph = self._layout(), replace(graph, probe_ratio=np.inf) if exhaustive else graph
+        graph = replace(graph, probe_ratio=np.inf) if exhaustive else graph
+        # Equal vectors tie, so only their `k` smallest ids can be found, and one more in place of a query's own.
+        contenders = _first_copies(self.postings, k + 1)
+        layout = _Layout.of(contenders, len(graph.centroids), width)
 
         def probe(part: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
             return layout.place_queries(part, *graph.probes(units, is_long=layout.sizes > k))
 
         placed = "shard int, lists array<int>"
-        postings = _map_vectors(self.postings, width, lambda part, _: layout.place_postings(part), placed)
+        postings = _map_vectors(contenders, width, lambda part, _: layout.place_postings(part), placed)
         probes = _map_vectors(_distinct(queries, width), width, probe, placed)
         both = postings.withColumn("is_query", F.lit(False)).union(probes.withColumn("is_query", F.lit(True)))
         sharded = deal_out(both, "shard", layout.n_shards).sortWithinPartitions("shard", "is_query")
@@ -107,19 +114,12 @@ class VectorIndex:
         truth = self.search(queries, k, exhaustive=True).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
 
-    def _layout(self) -> "_Layout":
-        counted = self.postings.selectExpr("explode(lists) as list").groupBy("list").count().toArrow()
-        sizes = np.zeros(len(self.graph.centroids), np.int64)
-        sizes[np.asarray(counted["list"])] = counted["count"]
-        n_shards = piece_count(self.postings.sparkSession, sizes.sum() * self.width * 8, SHARD_BYTES)
-        return _Layout(np.cumsum(sizes) - sizes, sizes, n_shards, math.ceil(sizes.sum() / n_shards))
-
 
 @dataclass(frozen=True)
 class _Layout:
     """The lists laid end to end and cut into shards of equal size.
 
-    A list that outgrows a shard, as that of a much repeated vector does, is thereby spread over several.
+    A list that outgrows a shard, as that of a crowd of similar vectors does, is thereby spread over several.
     """
 
     firsts: np.ndarray
@@ -127,6 +127,14 @@ class _Layout:
     n_shards: int
     shard_size: int
 
+    @classmethod
+    def of(cls, postings: DataFrame, n_lists: int, width: int) -> "_Layout":
+        counted = postings.selectExpr("explode(lists) as list").groupBy("list").count().toArrow()
+        sizes = np.zeros(n_lists, np.int64)
+        sizes[np.asarray(counted["list"])] = counted["count"]
+        n_shards = piece_count(postings.sparkSession, sizes.sum() * width * 8, SHARD_BYTES)
+        return cls(np.cumsum(sizes) - sizes, sizes, n_shards, math.ceil(sizes.sum() / n_shards))
+
     def place_postings(self, part: pa.RecordBatch) -> pa.RecordBatch:
         """A posting goes to the one shard of its list that its id draws."""
         rows, lists = list_owners(part["lists"]), flat_values(part["lists"])
@@ -161,6 +169,14 @@ def _distinct(vectors: DataFrame, width: int) -> DataFrame:
     return top_per_group(_usable(vectors).where(F.size("embedding") == width), ["vec_id"], ["embedding"], 1).drop("pos")
 
 
+def _first_copies(postings: DataFrame, n_copies: int) -> DataFrame:
+    """The postings with the `n_copies` smallest ids of each distinct vector. Only digests and ids are ranked."""
+    firsts = top_per_group(postings.select("digest", "vec_id"), ["digest"], ["vec_id"], n_copies + 1)
+    crowds = materialize(firsts.where(F.col("pos") > n_copies).selectExpr("digest", "vec_id as first_spare"))
+    marked = lookup(postings, {"digest": crowds}, "left")
+    return marked.where("first_spare is null or vec_id < first_spare").drop("digest", "first_spare")
+
+
 def _map_vectors(vectors: DataFrame, width: int, function: Callable, added_schema: str) -> DataFrame:
     """The rows, with `vec_id`, `embedding` and more, that `function` makes of a few rows and their unit vectors."""
 

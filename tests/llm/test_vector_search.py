@@ -53,6 +53,21 @@ def test_recall_with_a_sampled_fit_a_hot_vector_and_odd_rows(spark, monkeypatch)
     assert 0.95 <= recall_of(result, vectors) == pytest.approx(index.measured_recall(asked, 5))
 
 
+def test_copies_that_cannot_win_a_tie_are_not_searched(spark, monkeypatch):
+    vectors = clustered(3000)
+    vectors[1000:] = vectors[1000]
+    embeddings = table(spark, [(n, vector.tolist()) for n, vector in enumerate(vectors)], EMBEDDINGS)
+    searched, lay_out = [], vector_search._Layout.of
+
+    def count_and_lay_out(postings, *sizes):
+        searched.append(postings.count())
+        return lay_out(postings, *sizes)
+
+    monkeypatch.setattr(vector_search._Layout, "of", count_and_lay_out)
+    result = VectorIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), 5, exhaustive=True).collect()
+    assert searched == [1006] and recall_of(result, vectors) == 1
+
+
 def test_lists_are_balanced_and_few_are_probed_where_vectors_cluster():
     units = unit_rows(clustered(20_000))
     graph = CentroidGraph.fit(units, 300, max_replicas=4).calibrated(units, 10, 0.99)
