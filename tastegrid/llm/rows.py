@@ -1,6 +1,6 @@
 """Running array code over the texts of a table, and bringing per-document results back to its rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +65,17 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_chunks(docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """The rows that `function` makes of each chunk; it returns their columns by name."""
+    return map_chunks_in_steps(docs, lambda chunk: [function(chunk)], schema)
+
+
+def map_chunks_in_steps(docs: DataFrame, steps: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """`map_chunks` for rows that may be much larger than their chunk, and are therefore made a few at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch(function(chunk)).select(arrow_schema.names).cast(arrow_schema)
+            for columns in steps(chunk):
+                yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
 
     return docs.mapInArrow(run, schema)
 

@@ -8,6 +8,7 @@ the term near a mention. A term that tells too much is replaced by a broader one
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,20 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import ranges, to_lists
 from tastegrid.llm import spans
-from tastegrid.llm.rows import KEY, KEY_SCHEMA, attach, keyed, keys_at, map_chunks, per_text, text_chunks, with_fields
+from tastegrid.llm.rows import (
+    CHUNK_ROW_BITS,
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    keyed,
+    keys_at,
+    map_chunks,
+    map_chunks_in_steps,
+    per_text,
+    slices,
+    text_chunks,
+    with_fields,
+)
 from tastegrid.llm.sieve import Sieve
 from tastegrid.llm.words import ALPHANUMERIC, Words, mix, shortened, tally
 from tastegrid.operators.joins import lookup
@@ -41,6 +55,8 @@ _MENTION = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(
 _STEM_LENGTH = 2
 # A task adds up term counts until it has this many terms.
 _TERMS_HELD = 1 << 18
+# The contexts in a list of addresses add up to many times its length. They are read this many words at a time.
+CONTEXT_WORDS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -59,11 +75,14 @@ class Policy:
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def _patterns(self) -> dict[str, re.Pattern]:
+        names = "|".join(map(re.escape, sorted(filter(None, self.protected), key=len, reverse=True)))
+        return _PATTERNS | ({"name": re.compile(rf"(?<!\w)({names})(?!\w)", re.IGNORECASE)} if names else {})
+
     def mentions(self, text: str) -> list[tuple[str, int, int]]:
         """The kind, start and end of every mention of an entity: for each kind the leftmost that do not overlap."""
-        patterns = {kind: pattern for kind, pattern in _PATTERNS.items() if kind != "email" or "@" in text}
-        if names := sorted(filter(None, self.protected), key=len, reverse=True):
-            patterns["name"] = re.compile(rf"(?<!\w)({'|'.join(map(re.escape, names))})(?!\w)", re.IGNORECASE)
+        patterns = {kind: pattern for kind, pattern in self._patterns.items() if kind != "email" or "@" in text}
         matches = ((kind, match) for kind, pattern in patterns.items() for match in pattern.finditer(text))
         return [(kind, *match.span()) for kind, match in matches if match[1] and _is_valid(kind, match[0])]
 
@@ -89,12 +108,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     characters masked. Repeated rows each count as a document. Null ids and other columns pass through; an empty table
     stays empty.
     """
-    near = "near array<struct<entity: bigint, term: bigint>>"
-    schema = f"{KEY_SCHEMA}, spans array<{_SPAN}>, entities array<bigint>, {near}"
-    mentioning = materialize(map_chunks(keyed(docs), lambda chunk: _mentions_in_context(chunk, policy), schema))
+    schema = f"{KEY_SCHEMA}, entity bigint, spans array<{_SPAN}>, terms array<bigint>"
+    mentioning = materialize(map_chunks_in_steps(keyed(docs), partial(_mentions_in_context, policy=policy), schema))
     together = materialize(_supported_pairs(mentioning, policy))
     counted = materialize(_term_counts(docs, Sieve.of(together, "term"), policy))
-    disclosing = materialize(_disclosing_terms(together, mentioning, counted, docs.count(), policy))
+    disclosing = materialize(_disclosing_terms(together, counted, docs.count(), policy))
 
     sieve = Sieve.of(disclosing, "term").without(counted.join(disclosing, "term", "left_anti"), "term", "n_term")
     schema = f"{KEY_SCHEMA}, term bigint, broader bigint, start int, end int, broader_text string"
@@ -125,43 +143,56 @@ def _entity(kind: str, mention: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{kind}:{plain}".encode()) >> 1
 
 
-def _chunk_mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, str, int, int, int]]:
-    """The row, kind, start, end and entity of every mention in a chunk."""
+def _chunk_mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, int, int, int, str]]:
+    """The row, entity, start, end and kind of every mention in a chunk."""
     has_cue = pc.match_substring_regex(texts, "" if policy.protected else "[@0-9]").fill_null(False)
     for row in np.flatnonzero(has_cue).tolist():
         text = texts[row].as_py()
         for kind, start, end in policy.mentions(text):
-            yield row, kind, start, end, _entity(kind, text[start:end])
+            yield row, _entity(kind, text[start:end]), start, end, kind
 
 
-def _mentions_in_context(chunk: pa.RecordBatch, policy: Policy) -> dict:
-    """For each text with mentions: their spans, its entities, and the distinct pairs of an entity and a nearby term."""
-    found = list(_chunk_mentions(chunk["text"], policy))
-    rows, starts, ends, entities = np.array([(row, *rest) for row, _, *rest in found], np.int64).reshape(-1, 4).T
-    rows, owners, n_mentions = np.unique(rows, return_inverse=True, return_counts=True)
+def _mentions_in_context(chunk: pa.RecordBatch, policy: Policy) -> Iterator[dict]:
+    """For each text and `entity` in it: the `spans` of the mentions, and the distinct `terms` near them."""
+    found = sorted(_chunk_mentions(chunk["text"], policy))
+    if not found:
+        return
+    rows, entities, starts, ends = np.array([numbers for *numbers, _ in found], np.int64).T
+    masks = pa.array([(kind, start, end, f"[{kind}]") for _, _, start, end, kind in found], _MENTION)
+    is_first = np.append(True, (np.diff(rows) != 0) | (np.diff(entities) != 0))
+    heads, groups = np.flatnonzero(is_first), np.cumsum(is_first) - 1
 
-    words = Words.of(chunk["text"].take(rows), ALPHANUMERIC)
+    mentioning_rows, owners = np.unique(rows, return_inverse=True)
+    words = Words.of(chunk["text"].take(mentioning_rows), ALPHANUMERIC)
     places = words.owners << 32 | words.code_points(words.starts, words.owners)
-    firsts = np.maximum(np.searchsorted(places, owners << 32 | starts) - policy.context_words, words.firsts[owners])
     stops = np.minimum(np.searchsorted(places, owners << 32 | ends) + policy.context_words, words.firsts[owners + 1])
-    nearby, mention = ranges(firsts, stops - firsts), np.tile(np.repeat(np.arange(len(found)), stops - firsts), 2)
-    terms = np.append(shortened(words.hashes())[nearby], policy.generalised(words.strings().take(nearby))[1])
-    near = pa.table({"owner": owners[mention], "entity": entities[mention], "term": terms})
-    near = near.group_by(near.column_names, use_threads=False).aggregate([]).sort_by("owner")
-    pairs = pa.StructArray.from_arrays([near[name].combine_chunks() for name in ("entity", "term")], ["entity", "term"])
-
-    masks = pa.array([(kind, start, end, f"[{kind}]") for _, kind, start, end, _ in found], _MENTION)
-    return {
-        **keys_at(chunk, rows),
-        "spans": to_lists(masks, n_mentions),
-        "entities": to_lists(pa.array(entities), n_mentions),
-        "near": to_lists(pairs, np.bincount(np.asarray(near["owner"]), minlength=len(rows))),
-    }
+    # A context reaches back to the start of its text at most, or to the end of the entity's context before it.
+    limits = np.where(is_first, words.firsts[owners], np.roll(stops, 1))
+    firsts = np.maximum(np.searchsorted(places, owners << 32 | starts) - policy.context_words, limits)
+
+    hashes, strings, widths = shortened(words.hashes()), words.strings(), stops - firsts
+    for step in slices(np.add.reduceat(widths, heads), CONTEXT_WORDS_PER_STEP, 1 << CHUNK_ROW_BITS):
+        own = slice(*np.searchsorted(groups, [step.start, step.stop]))
+        nearby, own_groups = ranges(firsts[own], widths[own]), groups[own] - step.start
+        terms = np.append(hashes[nearby], policy.generalised(strings.take(nearby))[1])
+        holders, terms, _ = tally(terms, np.tile(np.repeat(own_groups, widths[own]), 2))
+        yield {
+            **keys_at(chunk, rows[heads[step]]),
+            "entity": entities[heads[step]],
+            "spans": to_lists(masks[own], np.bincount(own_groups)),
+            "terms": to_lists(pa.array(terms), np.bincount(holders, minlength=step.stop - step.start)),
+        }
 
 
 def _supported_pairs(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity` and `term` that enough documents, `n_together`, have near each other."""
-    together = mentioning.selectExpr("inline(near)").groupBy("entity", "term").agg(F.expr("count(*) as n_together"))
+    """Each `entity`, which `n_entity` documents mention, and `term` that enough of them, `n_together`, have near it.
+
+    Most entities are too rare for that, and are left out before their terms are spread into rows.
+    """
+    entities = mentioning.groupBy("entity").agg(F.expr("count(*) as n_entity"))
+    recurring = materialize(entities.where(F.col("n_entity") >= policy.min_support))
+    near = lookup(mentioning.select("entity", "terms"), {"entity": recurring}).withColumn("term", F.explode("terms"))
+    together = near.groupBy("entity", "n_entity", "term").agg(F.expr("count(*) as n_together"))
     return together.where(F.col("n_together") >= policy.min_support)
 
 
@@ -171,16 +202,12 @@ def _term_counts(docs: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
     return terms.groupBy("term").agg(F.expr("sum(n) as n_term"))
 
 
-def _disclosing_terms(
-    together: DataFrame, mentioning: DataFrame, term_counts: DataFrame, n_documents: int, policy: Policy
-) -> DataFrame:
+def _disclosing_terms(together: DataFrame, term_counts: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
     """The hashes of the terms, and of the broader forms, that tell too much about some entity."""
-    entities = mentioning.selectExpr("explode(array_distinct(entities)) as entity")
-    counts = {"entity": entities.groupBy("entity").agg(F.expr("count(*) as n_entity")), "term": term_counts}
     entity_bits = F.log2(float(n_documents) / F.col("n_entity"))
     told_bits = entity_bits + F.log2(F.col("n_together") / F.col("n_term"))
     tells_too_much = (told_bits > 0) & (told_bits >= policy.max_disclosure * entity_bits)
-    return lookup(together, counts).where(tells_too_much).select("term").distinct()
+    return lookup(together, {"term": term_counts}).where(tells_too_much).select("term").distinct()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], wanted: Sieve, policy: Policy) -> Iterator[pa.RecordBatch]:

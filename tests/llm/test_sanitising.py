@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from tastegrid.llm import sanitising
 from tastegrid.llm.sanitising import PATTERN_KINDS, Policy, sanitise
 from tastegrid.llm.sieve import Sieve
 from tests.llm.corpora import documents, odd_rows, pairs, prose
@@ -76,6 +78,25 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_any
     assert strict[201] == "lone [email]" and all(strict[doc_id] == text for doc_id, text in rows[:60])
 
 
+def test_contexts_in_a_list_of_addresses_are_whole_though_read_in_steps(monkeypatch):
+    monkeypatch.setattr(sanitising, "CONTEXT_WORDS_PER_STEP", 200)
+    listing = " ".join(f"user{n}@example.org {prose(n, n % 50)} 192.0.2.{n % 3}" for n in range(300))
+    texts, expected = [listing, None, "192.0.2.1", "nobody"], {}
+    for row, text in enumerate(texts):
+        words = list(re.finditer(r"\w+", text or ""))
+        for _, start, end in Policy().mentions(text or ""):
+            first, stop = (sum(word.start() < edge for word in words) for edge in (start, end))
+            starts, terms = expected.setdefault((row, text[start:end]), ([], set()))
+            starts.append(start)
+            terms.update(term for word in words[max(0, first - 16) : stop + 16] for term in (word[0], f"{word[0]:.2}*"))
+
+    chunk = pa.record_batch({"key_id": range(4), "key_hash": range(4), "text": texts})
+    steps = [pa.record_batch(step).to_pylist() for step in sanitising._mentions_in_context(chunk, Policy())]
+    found = [(own["key_id"], [span["start"] for span in own["spans"]], len(own["terms"])) for own in sum(steps, [])]
+    assert len(steps) > 50
+    assert sorted(found) == sorted((row, starts, len(terms)) for (row, _), (starts, terms) in expected.items())
+
+
 def test_a_full_sieve_changes_no_result(spark, monkeypatch):
     rows = [(n, f"the harbour {prose(n, 30)} at example org, and") for n in range(20)]
     docs = documents(spark, rows + [(100 + n, f"the Zyxtown harbour at ann@example.org note{n}") for n in range(4)])
