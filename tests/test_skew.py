@@ -76,5 +76,6 @@ def test_no_block_holds_the_ratings_of_a_hot_id(spark, monkeypatch):
     )
     matrix = BlockedRatings(rating_cells(ratings))
     for side in SIDES:
-        sizes = [len(block.content) for block in matrix.blocks[side].collect()]
+        blocks = matrix.blocks[side].toArrow()
+        sizes = [blocks.take([row]).nbytes for row in range(len(blocks))]
         assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
