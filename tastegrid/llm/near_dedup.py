@@ -26,7 +26,7 @@ from tastegrid.llm.words import LOWER_CASED, Words, mix, run_hashes, shortened,
 from tastegrid.operators.graph import connected_roots
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.sources.workspace import materialize, materialize_counted
+from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # Each side of a tile holds about this many shingles, a text counting for at least `_LEAST_WEIGHT`.
 TILE_SIDE = 1 << 17
@@ -92,14 +92,22 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A null text, or one without words, has an empty set and is linked with nothing. Repeated rows get the same result.
     A null id names a class only if it has no other id. Other columns pass through; an empty table stays empty.
     """
-    return attach(docs, _classes(docs, similarity))
+    return attach(docs, _classes(docs, similarity).dropDuplicates(KEY))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `mark_near_duplicates` keeps, with their own columns, and only one of any repeated rows."""
+    """The rows that `mark_near_duplicates` keeps, with their own columns, and only one of any repeated rows.
+
+    Whole rows are joined only to the keys that lose a row, and are not shuffled where Spark finds those few enough.
+    """
+    counted = _classes(docs, similarity).groupBy(*KEY, "kept").count()
+    losing, figures = materialize_measured(counted.where("not kept or count > 1"), n_repeated=F.count_if("kept"))
     packed = docs.select(*key_columns(), F.struct("*")).toDF(*KEY, "original")
-    distinct = top_per_group(packed, KEY, KEY, 1)
-    return distinct.join(_classes(docs, similarity).where("kept"), KEY, "left_semi").select("original.*")
+    staying = packed.join(losing, KEY, "left_anti")
+    if figures["n_repeated"]:
+        repeated = packed.join(losing.where("kept"), KEY, "left_semi")
+        staying = staying.unionByName(top_per_group(repeated, KEY, KEY, 1).drop("pos"))
+    return staying.select("original.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +126,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     named = lookup(rooted, {"root": names}).select("set_digest", "component_id")
     classes = lookup(signatures.drop("half_keys"), {"set_digest": named}, "left")
     classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return classes.selectExpr(*KEY, "n_shingles", "component_id", "doc_id <=> component_id as kept").dropDuplicates(KEY)
+    return classes.selectExpr(*KEY, "n_shingles", "component_id", "doc_id <=> component_id as kept")
 
 
 def _sign(texts: pa.Array, similarity: Similarity) -> dict:
