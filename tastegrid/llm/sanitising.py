@@ -2,7 +2,7 @@
 
 Patterns find mentions of *entities*: one address, one card number. An entity that a share p(c) of all documents mention
 carries -log p(c) bits. A term tells log(p(c, t) / (p(c) p(t))) of them, where p(c, t) is the share of documents with
-the term near a mention. A term that tells too much is replaced by a broader one, or removed if that one does too.
+both, however far apart. A term that tells too much is replaced by a broader one, or removed if that one does too.
 """
 
 import re
@@ -14,25 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import ranges, to_lists
+from tastegrid.functions.arrays import flat_values, list_owners, to_lists
 from tastegrid.llm import spans
-from tastegrid.llm.rows import (
-    CHUNK_ROW_BITS,
-    KEY,
-    KEY_SCHEMA,
-    attach,
-    keyed,
-    keys_at,
-    map_chunks,
-    map_chunks_in_steps,
-    per_text,
-    slices,
-    text_chunks,
-    with_fields,
-)
+from tastegrid.llm.rows import KEY, KEY_SCHEMA, attach, keyed, keys_at, map_chunks, per_text, text_chunks, with_fields
 from tastegrid.llm.sieve import Sieve
 from tastegrid.llm.words import ALPHANUMERIC, Words, mix, shortened, tally
 from tastegrid.operators.joins import lookup
@@ -55,8 +42,6 @@ _MENTION = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(
 _STEM_LENGTH = 2
 # A task adds up term counts until it has this many terms.
 _TERMS_HELD = 1 << 18
-# The contexts in a list of addresses add up to many times its length. They are read this many words at a time.
-CONTEXT_WORDS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -64,14 +49,13 @@ class Policy:
     """What is protected, and how much a term may tell about it.
 
     A term discloses an entity if it tells at least `max_disclosure` of the entity's bits, and `min_support` documents
-    or more have it within `context_words` words of a mention. `protected` lists further entities, such as names or
-    diagnoses. `broader` maps lower-case words to more general terms; any other word generalises to its first two
-    characters. The policy travels with every task, so both are meant to be of dictionary size.
+    or more have both. `protected` lists further entities, such as names or diagnoses. `broader` maps lower-case words
+    to more general terms; any other word generalises to its first two characters. The policy travels with every task,
+    so both are meant to be of dictionary size.
     """
 
     max_disclosure: float = 0.99
     min_support: int = 2
-    context_words: int = 16
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -102,17 +86,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Mentions are replaced by their kind, as in `[email]`. Disclosing terms are replaced wherever they stand, also in
     texts that mention no entity. Terms are runs of letters and digits, with A-Z lower-cased. Every document takes part
-    in the counts; those of terms are gathered only for terms that stand near a mention often enough to matter.
+    in the counts with all its terms; a term is left out only where an exact bound shows that it cannot disclose.
 
     A null text counts as empty: no spans and an empty result. Of overlapping spans all are listed, and all their
     characters masked. Repeated rows each count as a document. Null ids and other columns pass through; an empty table
     stays empty.
     """
-    schema = f"{KEY_SCHEMA}, entity bigint, spans array<{_SPAN}>, terms array<bigint>"
-    mentioning = materialize(map_chunks_in_steps(keyed(docs), partial(_mentions_in_context, policy=policy), schema))
-    together = materialize(_supported_pairs(mentioning, policy))
-    counted = materialize(_term_counts(docs, Sieve.of(together, "term"), policy))
-    disclosing = materialize(_disclosing_terms(together, counted, docs.count(), policy))
+    schema = f"{KEY_SCHEMA}, spans array<{_SPAN}>, entities array<bigint>, terms array<bigint>"
+    mentioning = materialize(map_chunks(keyed(docs), partial(_mentioning_texts, policy=policy), schema))
+    entities = materialize(_recurring_entities(mentioning, policy))
+    texts = materialize(mentioning.select(*KEY, "terms").join(entities.select(*KEY).distinct(), KEY, "left_semi"))
+    supported = materialize(_supported_terms(texts, policy))
+    counted = materialize(_term_counts(docs, Sieve.of(supported, "term"), policy))
+    disclosing = materialize(_disclosing_terms(texts, entities, supported.join(counted, "term"), docs.count(), policy))
 
     sieve = Sieve.of(disclosing, "term").without(counted.join(disclosing, "term", "left_anti"), "term", "n_term")
     schema = f"{KEY_SCHEMA}, term bigint, broader bigint, start int, end int, broader_text string"
@@ -152,48 +138,43 @@ def _chunk_mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, int,
             yield row, _entity(kind, text[start:end]), start, end, kind
 
 
-def _mentions_in_context(chunk: pa.RecordBatch, policy: Policy) -> Iterator[dict]:
-    """For each text and `entity` in it: the `spans` of the mentions, and the distinct `terms` near them."""
+def _mentioning_texts(chunk: pa.RecordBatch, policy: Policy) -> dict:
+    """For each text with a mention: the `spans` of its mentions, its distinct `entities` and its distinct `terms`."""
     found = sorted(_chunk_mentions(chunk["text"], policy))
-    if not found:
-        return
-    rows, entities, starts, ends = np.array([numbers for *numbers, _ in found], np.int64).T
+    rows, entities = np.array([mention[:2] for mention in found], np.int64).reshape(-1, 2).T
     masks = pa.array([(kind, start, end, f"[{kind}]") for _, _, start, end, kind in found], _MENTION)
-    is_first = np.append(True, (np.diff(rows) != 0) | (np.diff(entities) != 0))
-    heads, groups = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    is_first = (np.diff(rows, prepend=-1) != 0) | (np.diff(entities, prepend=-1) != 0)
 
     mentioning_rows, owners = np.unique(rows, return_inverse=True)
     words = Words.of(chunk["text"].take(mentioning_rows), ALPHANUMERIC)
-    places = words.owners << 32 | words.code_points(words.starts, words.owners)
-    stops = np.minimum(np.searchsorted(places, owners << 32 | ends) + policy.context_words, words.firsts[owners + 1])
-    # A context reaches back to the start of its text at most, or to the end of the entity's context before it.
-    limits = np.where(is_first, words.firsts[owners], np.roll(stops, 1))
-    firsts = np.maximum(np.searchsorted(places, owners << 32 | starts) - policy.context_words, limits)
-
-    hashes, strings, widths = shortened(words.hashes()), words.strings(), stops - firsts
-    for step in slices(np.add.reduceat(widths, heads), CONTEXT_WORDS_PER_STEP, 1 << CHUNK_ROW_BITS):
-        own = slice(*np.searchsorted(groups, [step.start, step.stop]))
-        nearby, own_groups = ranges(firsts[own], widths[own]), groups[own] - step.start
-        terms = np.append(hashes[nearby], policy.generalised(strings.take(nearby))[1])
-        holders, terms, _ = tally(terms, np.tile(np.repeat(own_groups, widths[own]), 2))
-        yield {
-            **keys_at(chunk, rows[heads[step]]),
-            "entity": entities[heads[step]],
-            "spans": to_lists(masks[own], np.bincount(own_groups)),
-            "terms": to_lists(pa.array(terms), np.bincount(holders, minlength=step.stop - step.start)),
-        }
-
-
-def _supported_pairs(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity`, which `n_entity` documents mention, and `term` that enough of them, `n_together`, have near it.
-
-    Most entities are too rare for that, and are left out before their terms are spread into rows.
+    terms = np.append(shortened(words.hashes()), policy.generalised(words.strings())[1])
+    holders, terms, _ = tally(terms, np.tile(words.owners, 2))
+    return {
+        **keys_at(chunk, mentioning_rows),
+        "spans": to_lists(masks, np.bincount(owners)),
+        "entities": to_lists(pa.array(entities[is_first]), np.bincount(owners[is_first])),
+        "terms": to_lists(pa.array(terms), np.bincount(holders, minlength=len(mentioning_rows))),
+    }
+
+
+def _recurring_entities(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` that enough documents, `n_entity`, mention, once for every `KEY` among them.
+
+    Entities of exactly the same documents are disclosed by the same terms, so one stands for them all. Copies of a
+    list of addresses would otherwise pair every address with every term.
     """
-    entities = mentioning.groupBy("entity").agg(F.expr("count(*) as n_entity"))
-    recurring = materialize(entities.where(F.col("n_entity") >= policy.min_support))
-    near = lookup(mentioning.select("entity", "terms"), {"entity": recurring}).withColumn("term", F.explode("terms"))
-    together = near.groupBy("entity", "n_entity", "term").agg(F.expr("count(*) as n_together"))
-    return together.where(F.col("n_together") >= policy.min_support)
+    mentioned = mentioning.select(*KEY, F.explode("entities").alias("entity"))
+    documents_hash = F.sum(F.xxhash64(*KEY).cast("decimal(20, 0)")).alias("documents_hash")
+    entities = mentioned.groupBy("entity").agg(F.expr("count(*) as n_entity"), documents_hash)
+    alike = entities.where(F.col("n_entity") >= policy.min_support).groupBy("n_entity", "documents_hash")
+    recurring = materialize(alike.agg(F.expr("min(entity) as entity")).drop("documents_hash"))
+    return lookup(mentioned, {"entity": recurring}).distinct()
+
+
+def _supported_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each `term` that enough of the texts, `n_mentioning`, hold."""
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.expr("count(*) as n_mentioning"))
+    return terms.where(F.col("n_mentioning") >= policy.min_support)
 
 
 def _term_counts(docs: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
@@ -202,12 +183,36 @@ def _term_counts(docs: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
     return terms.groupBy("term").agg(F.expr("sum(n) as n_term"))
 
 
-def _disclosing_terms(together: DataFrame, term_counts: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
-    """The hashes of the terms, and of the broader forms, that tell too much about some entity."""
-    entity_bits = F.log2(float(n_documents) / F.col("n_entity"))
-    told_bits = entity_bits + F.log2(F.col("n_together") / F.col("n_term"))
-    tells_too_much = (told_bits > 0) & (told_bits >= policy.max_disclosure * entity_bits)
-    return lookup(together, {"term": term_counts}).where(tells_too_much).select("term").distinct()
+def _disclosing_terms(
+    texts: DataFrame, entities: DataFrame, term_counts: DataFrame, n_documents: int, policy: Policy
+) -> DataFrame:
+    """The hashes of the terms, and of the broader forms, that tell too much about some entity.
+
+    A term shares at most `n_mentioning` documents with an entity, and at most `n_entity`, and the rarest entities are
+    the easiest to disclose. Terms and pairs that are harmless even at these bounds are dropped before they are counted.
+    """
+
+    def tells_too_much(n_entity: Column, n_together: Column) -> Column:
+        entity_bits = F.log2(float(n_documents) / n_entity)
+        told_bits = entity_bits + F.log2(n_together / F.col("n_term"))
+        return (told_bits > 0) & (told_bits >= policy.max_disclosure * entity_bits)
+
+    n_entity, n_mentioning, n_together = map(F.col, ("n_entity", "n_mentioning", "n_together"))
+    candidates = materialize(term_counts.where(tells_too_much(F.lit(max(policy.min_support, 1)), n_mentioning)))
+    held = texts.mapInArrow(partial(_wanted_terms, wanted=Sieve.of(candidates, "term")), f"{KEY_SCHEMA}, term bigint")
+    pairs = lookup(materialize(held), {"term": candidates}).join(entities, KEY)
+    possible = pairs.where(tells_too_much(n_entity, F.least(n_entity, n_mentioning)))
+    together = possible.groupBy("entity", "n_entity", "term", "n_term").agg(F.expr("count(*) as n_together"))
+    discloses = (n_together >= policy.min_support) & tells_too_much(n_entity, n_together)
+    return together.where(discloses).select("term").distinct()
+
+
+def _wanted_terms(batches: Iterator[pa.RecordBatch], wanted: Sieve) -> Iterator[pa.RecordBatch]:
+    """A row with the text's `KEY` for each of its `terms` that may be wanted."""
+    for batch in batches:
+        terms = flat_values(batch["terms"])
+        passed = wanted.passes(terms)
+        yield pa.record_batch({**keys_at(batch, list_owners(batch["terms"])[passed]), "term": terms[passed]})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], wanted: Sieve, policy: Policy) -> Iterator[pa.RecordBatch]:

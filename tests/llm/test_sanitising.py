@@ -1,10 +1,14 @@
 """All personal data here is made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastegrid.llm import sanitising
 from tastegrid.llm.sanitising import PATTERN_KINDS, Policy, sanitise
@@ -78,23 +82,61 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_any
     assert strict[201] == "lone [email]" and all(strict[doc_id] == text for doc_id, text in rows[:60])
 
 
-def test_contexts_in_a_list_of_addresses_are_whole_though_read_in_steps(monkeypatch):
-    monkeypatch.setattr(sanitising, "CONTEXT_WORDS_PER_STEP", 200)
+def test_a_term_discloses_however_far_it_stands_from_the_mention(spark):
+    body = prose("letter", 200)
+    rows = [(n, body) for n in range(20)] + [(100 + n, f"Zyxwell {body} ann@example.org") for n in range(3)]
+    texts = {row.doc_id: row.sanitised_text for row in sanitise(documents(spark, rows)).collect()}
+    assert texts == dict(rows) | {100 + n: f" {body} [email]" for n in range(3)}
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.7, min_support=3)])
+def test_disclosing_terms_equal_those_of_a_plain_count_over_whole_texts(spark, at_any_size, policy):
+    draw, rows = random.Random(3), []
+    for doc_id in range(300):
+        people = draw.sample(range(40), draw.choice([0, 0, 1, 2]))
+        names = [f"name{n}" for n in range(40) if draw.random() < (0.8 if n in people else 0.004)]
+        body = draw.choices(prose("common", 400).split(), k=40)
+        rows.append((doc_id, " ".join([*names, *body, *(f"user{n}@example.org" for n in people)])))
+    rows += rows[:20]
+
+    entities = [set(re.findall(r"\S+@\S+", text)) for _, text in rows]
+    terms = [set(re.findall(r"\w+", text)) for _, text in rows]
+    n_entity, n_term = (Counter(value for own in sets for value in own) for sets in (entities, terms))
+    disclosing = set()
+    for (entity, term), n_together in Counter(pair for own in zip(entities, terms) for pair in product(*own)).items():
+        bits = math.log2(len(rows) / n_entity[entity])
+        told = bits + math.log2(n_together / n_term[term])
+        if n_together >= policy.min_support and told >= policy.max_disclosure * bits:
+            disclosing.add(term)
+
+    result = sanitise(documents(spark, rows), policy).collect()
+    assert pairs(result) == pairs(rows) and 5 < sum(term.startswith("name") for term in disclosing) < 40
+    for row in result:
+        found = [row.text[span.start : span.end] for span in row.spans if span.kind == "term"]
+        assert found == [word for word in row.text.split() if word in disclosing]
+
+
+def test_a_list_of_addresses_keeps_all_its_mentions_and_terms_once():
     listing = " ".join(f"user{n}@example.org {prose(n, n % 50)} 192.0.2.{n % 3}" for n in range(300))
-    texts, expected = [listing, None, "192.0.2.1", "nobody"], {}
+    texts, expected = [listing, None, "192.0.2.1", "nobody"], []
     for row, text in enumerate(texts):
-        words = list(re.finditer(r"\w+", text or ""))
-        for _, start, end in Policy().mentions(text or ""):
-            first, stop = (sum(word.start() < edge for word in words) for edge in (start, end))
-            starts, terms = expected.setdefault((row, text[start:end]), ([], set()))
-            starts.append(start)
-            terms.update(term for word in words[max(0, first - 16) : stop + 16] for term in (word[0], f"{word[0]:.2}*"))
+        if mentions := {start: text[start:end] for _, start, end in Policy().mentions(text or "")}:
+            terms = {term for word in re.findall(r"\w+", text) for term in (word, f"{word:.2}*")}
+            expected.append((row, sorted(mentions), len(set(mentions.values())), len(terms)))
 
     chunk = pa.record_batch({"key_id": range(4), "key_hash": range(4), "text": texts})
-    steps = [pa.record_batch(step).to_pylist() for step in sanitising._mentions_in_context(chunk, Policy())]
-    found = [(own["key_id"], [span["start"] for span in own["spans"]], len(own["terms"])) for own in sum(steps, [])]
-    assert len(steps) > 50
-    assert sorted(found) == sorted((row, starts, len(terms)) for (row, _), (starts, terms) in expected.items())
+    found = [
+        (own["key_id"], sorted(span["start"] for span in own["spans"]), len(own["entities"]), len(own["terms"]))
+        for own in pa.record_batch(sanitising._mentioning_texts(chunk, Policy())).to_pylist()
+    ]
+    assert found == expected
+
+
+def test_copies_of_a_list_of_addresses_are_paired_as_one_entity(spark):
+    rows = [(0, 7, list(range(500))), (1, 7, list(range(500))), (2, 8, [499, 500])]
+    mentioning = spark.createDataFrame(rows, "key_id bigint, key_hash bigint, entities array<bigint>")
+    found = sanitising._recurring_entities(mentioning, Policy()).select("entity", "n_entity", "key_id").collect()
+    assert sorted(found) == [(0, 2, 0), (0, 2, 1), (499, 3, 0), (499, 3, 1), (499, 3, 2)]
 
 
 def test_a_full_sieve_changes_no_result(spark, monkeypatch):
