@@ -1,10 +1,13 @@
 import csv
+import random
+from collections import Counter
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
 from tastegrid.jobs.preparation import load_csv
-from tastegrid.sources import csv_files, tables
+from tastegrid.sources import csv_files, csv_records, tables
 from tests.helpers import assert_same_rows
 from tests.samples import AWKWARD_TEXTS
 
@@ -64,6 +67,35 @@ def test_one_file_is_read_in_splits_whatever_its_fields_hold(spark, tmp_path, ti
     assert_same_rows(result, [*rows, ("700", 'a 5" disk'), ("701", "last")])
 
 
+@pytest.fixture
+def unmerged_shuffles(spark):
+    """Spark gives a tiny shuffle to one task, whatever its keys."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_quoted_line_feeds_of_one_file_are_traced_by_many_tasks(spark, tmp_path, tiny_splits, unmerged_shuffles):
+    Path(tmp_path, "one.csv").write_text("".join(f'{number},"two\nlines"\n' for number in range(8000)))
+    options = {"escape": '"'}
+    broken = csv_records._broken_records(csv_records._numbered_lines(spark, str(tmp_path), options), options)
+    found = broken.selectExpr("line_no", "first_line", "spark_partition_id() as task").collect()
+    assert sorted(row[:2] for row in found) == [(line_no, line_no - line_no % 2) for line_no in range(16000)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
+def test_the_quote_state_carries_over_any_number_of_splits(spark, tmp_path, tiny_splits):
+    draw, expected = random.Random(2), []
+    short = ["plain", 'a 5" disk', '"a\nb"', '"\n"', '"""\n"""', '"a\n","\nb"', '"a,\n""b"",\n"']
+    long = ['"' + "no quote here\n" * 400 + '"', ",".join(['"one\nof many"'] * 400), "x" * 5000]
+    for name in ("a.csv", "b.csv"):
+        records = [",".join(draw.choices(short + long, [90] * 7 + [1] * 3, k=2)) for _ in range(800)]
+        records += [*long, '"never closed', "last"]
+        Path(tmp_path, name).write_text("\n".join(records))
+        expected += zip(accumulate((record.count("\n") + 1 for record in records), initial=0), records)
+    assert_same_rows(csv_records.whole_records(spark, str(tmp_path), {"escape": '"'}), expected)
+
+
 def test_a_file_with_another_header_is_an_error(spark, tmp_path):
     Path(tmp_path, "a.csv").write_text('left,right\n1,"two\nlines"\n')
     Path(tmp_path, "b.csv").write_text("right,left\n1,2\n")
