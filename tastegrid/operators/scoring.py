@@ -1,7 +1,8 @@
 """Inside a task: the catalog entries with the highest dot product, for a batch of queries.
 
-A score cannot exceed the product of the two vectors' lengths. So entries are scored from the longest
-down, and a query drops out once no remaining entry could reach its list (Teflioudi and others, "LEMP", 2015).
+An entry cannot outscore the catalog's center by more than its distance from there times the query's length. So entries
+are scored from the outermost in, and a query drops out once no remaining entry could reach its list. This is the length
+bound of Teflioudi and others ("LEMP", 2015), taken in a `Frame` where it also separates vectors of about equal length.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.functions.arrays import list_owners, positions_in, run_starts, to_lists, to_matrix
+from tastegrid.functions.arrays import list_owners, places_in_runs, positions_in, ranges, run_starts, to_lists, to_matrix
 
 # Sizes that keep the working set in the processor's cache.
 _PLACES_PER_RUN = 3072
@@ -19,6 +20,8 @@ _SCORES_PER_STEP = 1 << 18
 _ENTRIES_PER_SLACK_STEP = 128
 # Far more than rounding can move a dot product, relative to the vectors' lengths.
 ROUNDING_MARGIN = 1e-12
+# No axis of a frame has less than this share of the largest variance, which keeps rounding within that margin.
+_LEAST_VARIANCE = 1e-3
 # A place in a list. `id_no` is the rank of an entry's id, so that the smaller number wins a tie.
 _PLACE = np.dtype([("id_no", np.int64), ("score", np.float64)])
 _UNFILLED = np.iinfo(np.int64).max
@@ -46,8 +49,45 @@ class TopK:
         return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
 
 
+@dataclass(frozen=True)
+class Frame:
+    """Coordinates in which a score is at most the query's `base` plus its `gain` times the entry's length.
+
+    That holds for any `center`, orthonormal `axes` and positive `spreads`; they decide only how tight the bound is.
+    """
+
+    center: np.ndarray
+    axes: np.ndarray
+    spreads: np.ndarray
+
+    @classmethod
+    def plain(cls, rank: int) -> "Frame":
+        """The vectors' own coordinates."""
+        return cls(np.zeros(rank), np.eye(rank), np.ones(rank))
+
+    @classmethod
+    def around(cls, count: float, total: np.ndarray, gram: np.ndarray) -> "Frame":
+        """The frame in which `count` vectors with these sums of v and of v v' spread alike in all directions."""
+        if not count or not np.isfinite(gram).all():
+            return cls.plain(len(total))
+        center = total / count
+        variances, axes = np.linalg.eigh(gram / count - np.outer(center, center))
+        if variances[-1] <= 0:
+            return cls.plain(len(total))
+        return cls(center, axes, np.sqrt(np.maximum(variances / variances[-1], _LEAST_VARIANCE)))
+
+    def lengths(self, entries: np.ndarray) -> np.ndarray:
+        """How far each entry lies from the center."""
+        return np.linalg.norm((entries - self.center) @ (self.axes / self.spreads), axis=1)
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's `base` and `gain`, and how far rounding may have moved the base."""
+        doubt = ROUNDING_MARGIN * np.linalg.norm(queries, axis=1) * np.linalg.norm(self.center)
+        return queries @ self.center, np.linalg.norm(queries @ (self.axes * self.spreads), axis=1), doubt
+
+
 class Shard:
-    """Catalog entries (`id`, `features`), numbered from the longest vector down.
+    """Catalog entries (`id`, `features`), numbered from the outermost vector in.
 
     Either the entries or the queries may bring `excluded`, the keys of the other table that they must not match.
     """
@@ -55,12 +95,19 @@ class Shard:
     def __init__(self, entries: pa.Table, top: TopK):
         entries = entries.sort_by("id")
         vectors = to_matrix(entries["features"], top.rank)
-        lengths = np.linalg.norm(vectors, axis=1)
+        # Slack is a share of a bound measured from zero.
+        moments = len(vectors), vectors.sum(axis=0), vectors.T @ vectors
+        self._frame = Frame.plain(top.rank) if top.slack else Frame.around(*moments)
+        lengths = self._frame.lengths(vectors)
         self._top = top
         self._ids = entries["id"].combine_chunks()
         self._id_no = np.argsort(-lengths, kind="stable")
         self._entries = entries.drop_columns("features").take(self._id_no)
         self._vectors, self._lengths = vectors[self._id_no], lengths[self._id_no]
+        is_new = np.ones(len(vectors), dtype=bool)
+        is_new[1:] = (self._lengths[1:] != self._lengths[:-1]) | (self._vectors[1:] != self._vectors[:-1]).any(axis=1)
+        # How many equal vectors with smaller ids stand right before an entry.
+        self._copy_no = places_in_runs(np.cumsum(is_new))
 
     def answer(self, queries: pa.Table) -> pa.Table:
         """The `matches` of every `query`. With a `bar`, a query leaves out entries that rank below that score."""
@@ -69,11 +116,16 @@ class Shard:
         if "bar" in queries.column_names:
             best["score"] = np.asarray(queries["bar"])[:, None]
         barred_query, barred_entry = self._exclusions(queries)
+        entries = self._contenders(barred_query, barred_entry)
+        by_id = np.empty_like(self._id_no)
+        by_id[self._id_no] = np.arange(len(by_id))
         run_length = max(1, _PLACES_PER_RUN // self._top.k)
         for start in range(0, len(vectors), run_length):
             run = slice(start, start + run_length)
             barred = slice(*np.searchsorted(barred_query, [run.start, run.stop]))
-            self._fill(best[run], vectors[run], barred_query[barred] - start, barred_entry[barred])
+            asked = best[run], vectors[run], barred_query[barred] - start, barred_entry[barred]
+            self._fill_indifferent(by_id, *asked)
+            self._fill(entries, *asked)
 
         is_filled = best["id_no"] != _UNFILLED
         columns = [self._ids.take(best["id_no"][is_filled]), best["score"][is_filled]]
@@ -90,18 +142,41 @@ class Shard:
             return query[order], entry[order]
         return np.empty(0, int), np.empty(0, int)
 
-    def _fill(self, best: np.ndarray, vectors: np.ndarray, barred_query: np.ndarray, barred_entry: np.ndarray) -> None:
-        """Fill the lists of some queries, scoring a slice of the entries at a time against those still open."""
-        top, lengths, stop = self._top, np.linalg.norm(vectors, axis=1), 0
-        while (start := stop) < len(self._vectors):
-            reach = lengths * self._lengths[start]
-            margin = top.tolerance + ROUNDING_MARGIN * reach
-            is_open = reach / (1 + top.slack) + margin >= best["score"][:, -1]
+    def _contenders(self, barred_query: np.ndarray, barred_entry: np.ndarray) -> np.ndarray:
+        """The entries less those that lose the tie to `k` equal vectors, whichever of these a query excludes."""
+        if self._top.slack:
+            return np.arange(len(self._vectors))
+        most_barred = 1 + np.bincount(barred_query[self._copy_no[barred_entry] > 0]).max(initial=0)
+        return np.flatnonzero(self._copy_no < self._top.k + most_barred)
+
+    def _fill_indifferent(
+        self, by_id: np.ndarray, best: np.ndarray, vectors: np.ndarray, barred_query: np.ndarray, barred: np.ndarray
+    ) -> None:
+        """Fill the lists of zero vectors, for which all entries tie, from the smallest ids."""
+        queries = np.flatnonzero(~vectors.any(axis=1))
+        n_needed = np.minimum(self._top.k + np.bincount(barred_query, minlength=len(vectors))[queries], len(by_id))
+        query, entry = np.repeat(queries, n_needed), by_id[ranges(0, n_needed)]
+        is_free = ~np.isin(query * len(by_id) + entry, barred_query * len(by_id) + barred)
+        self._admit(best, vectors, query[is_free], entry[is_free])
+
+    def _fill(
+        self, entries: np.ndarray, best: np.ndarray, vectors: np.ndarray, barred_query: np.ndarray, barred: np.ndarray
+    ) -> None:
+        """Fill the lists of the other queries, scoring a slice of the entries at a time against those still open."""
+        top, has_taste, stop = self._top, vectors.any(axis=1), 0
+        base, gain, doubt = self._frame.bounds(vectors)
+        barred_entry = np.searchsorted(entries, barred)
+        contends = np.searchsorted(entries, barred, side="right") > barred_entry
+        barred_query, barred_entry = barred_query[contends], barred_entry[contends]
+        while (start := stop) < len(entries):
+            reach = gain * self._lengths[entries[start]]
+            margin = top.tolerance + doubt + ROUNDING_MARGIN * reach
+            is_open = has_taste & (base + reach / (1 + top.slack) + margin >= best["score"][:, -1])
             queries = np.flatnonzero(is_open)
             if not len(queries):
                 return
             stop = start + max(_ENTRIES_PER_SLACK_STEP if top.slack else _SCORES_PER_STEP // len(queries), top.k)
-            rough = vectors[queries] @ self._vectors[start:stop].T
+            rough = vectors[queries] @ self._vectors.take(entries[start:stop], axis=0).T
             here = (barred_entry >= start) & (barred_entry < stop) & is_open[barred_query]
             rough[np.searchsorted(queries, barred_query[here]), barred_entry[here] - start] = -np.inf
 
@@ -110,7 +185,7 @@ class Shard:
                 floor = np.maximum(floor, np.partition(rough, -top.k, axis=1)[:, -top.k])
             floor = np.maximum(floor - margin[queries], np.finfo(float).min)
             row, column = np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
-            self._admit(best, vectors, queries[row], start + column)
+            self._admit(best, vectors, queries[row], entries[start + column])
 
     def _admit(self, best: np.ndarray, vectors: np.ndarray, query: np.ndarray, entry: np.ndarray) -> None:
         """Merge candidate entries, ordered by query, into those queries' lists."""

@@ -1,7 +1,7 @@
 """Exact top-k search by dot product between two tables of vectors, without a row per pair.
 
 If one table is small enough, it is broadcast and the other is searched where it lies. Otherwise the
-catalog is cut into shards by vector length, and a query visits only the shards that could reach its list.
+catalog is cut into shards by distance from its center, and a query visits only the shards that could reach its list.
 """
 
 from collections.abc import Iterator
@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import norm
+from tastegrid.functions.arrays import to_matrix
 from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.operators.least_squares import gram_matrix
 from tastegrid.operators.ranking import number_rows, rounded
-from tastegrid.operators.scoring import ROUNDING_MARGIN, Shard, TopK
+from tastegrid.operators.scoring import ROUNDING_MARGIN, Frame, Shard, TopK
 from tastegrid.operators.sizing import by_piece, compute_partitions, deal_out, piece_count, piece_of
 from tastegrid.sources.workspace import materialize, materialize_measured
 
@@ -121,15 +122,21 @@ def _with_excluded(rows: DataFrame, excluded: DataFrame | None, small: DataFrame
 
 
 def _search_by_length(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None) -> DataFrame:
-    """Search the shard of the longest vectors first; the scores found there rule out most of the others."""
-    measured = catalog.withColumns({"bytes": _row_bytes("id", top.rank), "length": norm("features", top.rank)})
+    """Search the shard of the outermost vectors first; the scores found there rule out most of the others."""
+    frame = _frame_of(catalog, top)
+
+    @F.arrow_udf("double")
+    def length(features: pa.Array) -> pa.Array:
+        return pa.array(frame.lengths(to_matrix(features, top.rank)))
+
+    measured = catalog.withColumns({"bytes": _row_bytes("id", top.rank), "length": length("features")})
     by_length = number_rows(measured, [F.desc("length"), "id"], "place", total_of="bytes")
     shard = f"(running_total - bytes) div {SHARD_BYTES} as shard"
     shards = materialize(by_length.selectExpr("id", "features", "length", shard))
     head, rest = shards.where("shard = 0").select("id", "features"), shards.where("shard > 0")
 
     first = materialize(_broadcast_catalog(queries, head, top, excluded))
-    probes = materialize(_probes_within_reach(first.join(queries, "query"), rest, top))
+    probes = materialize(_probes_within_reach(first.join(queries, "query"), rest, top, frame))
     unsettled = truly_sized(probes.select("query").distinct())
     if excluded is not None:
         by_shard = lookup(excluded, {"query": unsettled, "id": rest.select("id", "shard")}).groupBy("query", "shard")
@@ -139,17 +146,28 @@ def _search_by_length(queries: DataFrame, catalog: DataFrame, top: TopK, exclude
     return first.join(unsettled, "query", "left_anti").unionByName(merge_matches(partial, top))
 
 
-def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK) -> DataFrame:
-    """One row per query and shard, from 1, whose longest vector could still reach the query's list, with that `bar`."""
+def _frame_of(catalog: DataFrame, top: TopK) -> Frame:
+    if top.slack:
+        return Frame.plain(top.rank)
+    # With a last element of 1, the Gram matrix also holds the vectors' sum and their number.
+    extended = catalog.selectExpr("concat(cast(features as array<double>), array(1D)) as features")
+    gram = gram_matrix(extended, top.rank + 1)
+    return Frame.around(gram[-1, -1], gram[-1, :-1], gram[:-1, :-1])
+
+
+def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK, frame: Frame) -> DataFrame:
+    """One row per query and shard, from 1, whose outermost vector could still reach its list, with that `bar`."""
     longest = np.sort(shards.groupBy("shard").agg(F.max("length").alias("length")).toArrow()["length"])
 
     @F.arrow_udf("bigint")
-    def shards_as_long_as(length: pa.Array) -> pa.Array:
-        return pa.array(len(longest) - np.searchsorted(longest, length))
+    def shards_reaching(features: pa.Array, bar: pa.Array) -> pa.Array:
+        base, gain, doubt = frame.bounds(to_matrix(features, top.rank))
+        gap = np.asarray(bar) - top.tolerance - base - doubt
+        needed = np.divide(gap, gain * (1 + ROUNDING_MARGIN), out=np.zeros_like(gap), where=gain > 0)
+        return pa.array(len(longest) - np.searchsorted(longest, needed))
 
     bar = F.coalesce(F.get("matches", top.k - 1)["score"], F.lit(-np.inf))
-    needed = F.try_divide(bar - top.tolerance, norm("features", top.rank) * (1 + ROUNDING_MARGIN))
-    counted = answered.withColumns({"bar": bar, "n_shards": shards_as_long_as(F.coalesce(needed, F.lit(0.0)))})
+    counted = answered.withColumns({"bar": bar, "n_shards": shards_reaching("features", bar)})
     shard = "explode(if(n_shards > 0, sequence(1, n_shards), array())) as shard"
     return counted.selectExpr("query", "features", "bar", shard)
 
