@@ -124,7 +124,7 @@ def continue_training(
     def store(name: str, vectors: DataFrame) -> DataFrame:
         return spark.read.schema(vectors.schema).parquet(stages.once(name, vectors.write.parquet).folder)
 
-    with BlockedRatings(rating_cells(ratings)) as matrix:
+    with BlockedRatings(rating_cells(ratings), rank=rule.rank) as matrix:
         fitted = matrix.alternate(saved_users, rule, settings.iterations, store)
     model = FactorModel(fitted[USER], fitted[ITEM], settings.rank)
     return ModelRegistry(spark, f"{output}/models").replace_current(model, {"settings": asdict(settings)})

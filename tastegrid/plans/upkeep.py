@@ -76,7 +76,7 @@ def retrain_and_promote(
     Both are stored in the registry `<output>/models` with their errors, and the better becomes current.
     """
     split = materialize(split_by_pair(complete_ratings(load(spark, data_dir, SHOP_RATINGS))))
-    with als.TrainingSet(split.where(is_train())) as training:
+    with als.TrainingSet(split.where(is_train()), settings.rank) as training:
         saved, new = load_saved_model(spark, data_dir), training.fit(settings)
     by_saved = saved.predict(split.where(~is_train())).withColumnRenamed("prediction", "saved_prediction")
     compared = new.predict(materialize(by_saved))
