@@ -60,7 +60,7 @@ def als_grid_search(
         log.info("%s: %s", settings, figures)
         return model, figures
 
-    with TrainingSet(split.where(is_train())) as training:
+    with TrainingSet(split.where(is_train()), max(settings.rank for settings in grid)) as training:
         models, figures = zip(*map_concurrently(spark, trial, grid))
     measured = [place for place in range(len(grid)) if figures[place]["test_rmse"] is not None]
     best = min(measured, key=lambda place: figures[place]["test_rmse"], default=None)
@@ -84,7 +84,7 @@ def als_cross_validation(
 
     def validate(fold: int) -> dict:
         train, test = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
-        with TrainingSet(train) as training:
+        with TrainingSet(train, settings.rank) as training:
             predicted = training.fit(settings).predict(test, keep_unknown=True)
         figures = predicted.agg(F.count("*").alias("n_test"), *error_against_mean(mean_rating(train))).first()
         return {"fold": fold, "n_train": training.n_cells, **figures.asDict()}
