@@ -11,7 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.functions.arrays import list_owners, places_in_runs, positions_in, ranges, run_starts, to_lists, to_matrix
+from tastegrid.functions.arrays import (
+    list_owners,
+    places_in_runs,
+    positions_in,
+    ranges,
+    run_starts,
+    to_lists,
+    to_matrix,
+)
 
 # Sizes that keep the working set in the processor's cache.
 _PLACES_PER_RUN = 3072
