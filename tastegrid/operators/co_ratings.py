@@ -1,11 +1,10 @@
 """Each item's closest items by shared raters (Jaccard similarity), exactly, however skewed the ratings.
 
 A task owns some items, its *anchors*. It gets one copy of the items of each of their raters, counts what the anchors
-share with these *partners*, and returns only the contenders. Three things keep that work bounded:
+share with these *partners*, and returns only the contenders. An item travels as four bytes, its *place* in the order
+of raters and then ids, so that a task can own many and a user is copied to few. Two things keep that work bounded:
 
-- A similarity is at most the smaller number of raters over the larger. The rarest items of any of an anchor's raters
-  already reach some similarity, so partners that are too popular to match it are not sent.
-- An item with too many raters for one task is *shared* by several, which return counts for Spark to add.
+- An item with too many raters for one task is *shared*: Spark counts its partners by a plain aggregation.
 - A very active user need not bring all their items. Take two items that share only such users, and the least active of
   them. Any item of that user with the same more active raters, and fewer raters in all, is at least as close. So the
   rarest few items of each such class can stand in for the rest. Every user for whom that saves most of the work is a
@@ -13,7 +12,8 @@ share with these *partners*, and returns only the contenders. Three things keep
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,61 +21,63 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import best_per_run, list_owners, places_in_runs, ranges, run_starts, to_records
+from tastegrid.functions.arrays import best_per_run, flat_values, list_owners, places_in_runs, ranges, run_starts
 from tastegrid.operators.baskets import beside_baskets
-from tastegrid.operators.joins import lookup
+from tastegrid.operators.joins import lookup, truly_sized
 from tastegrid.operators.ranking import number_rows, top_per_group
-from tastegrid.operators.sizing import by_piece, piece_count, piece_of
-from tastegrid.sources.workspace import materialize, materialize_measured
+from tastegrid.operators.sizing import by_piece, piece_count
+from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
 
-# A task holds this many partners and anchors at once, and sets an anchor against a partner this often.
-PARTNERS_PER_TASK = 2_000_000
+# A task holds this many partners of four bytes at once, and sets an anchor against a partner this often.
+PARTNERS_PER_TASK = 32_000_000
 MEETINGS_PER_TASK = 300_000_000
 # A hub's stand-ins are at most this share of their items.
 HUB_SHARE = 0.25
 _MEETINGS_PER_RUN = 1 << 17
+# An anchor, and a partner that hubs have rated, take the memory of this many plain partners.
+_ANCHOR_WEIGHT = 8
+_HUB_PARTNER_WEIGHT = 16
 
-_ITEM = {"item_no": np.int64, "n_users": np.int64, "n_hubs": np.int64, "hubs_hash": np.int64, "is_shared": bool}
+_HUB_TRAITS = ("place", "n_hubs", "hubs_hash")
+_COUNTS = "place int, other_place int, n_both bigint, n_direct bigint"
 
 
 class CoRatings:
-    """Stored distinct pairs as `links`, with each user's `n_items` and each item's `n_users` and `item_no`.
+    """Stored distinct pairs as `links`, with each user's `user_no` and `n_items` and each item's `item_no` and `place`.
 
-    `items` maps these numbers, which follow id order, to the ids.
+    `users` and `items` map the numbers to the ids; those of items follow id order.
     """
 
     def __init__(self, pairs: DataFrame):
+        users = pairs.groupBy("user_id").agg(F.count("*").alias("n_items"))
         users, totals = materialize_measured(
-            pairs.groupBy("user_id").agg(F.count("*").alias("n_items")), n_pairs=F.expr("coalesce(sum(n_items), 0)")
+            users.withColumn("user_no", F.monotonically_increasing_id()), n_pairs=F.expr("coalesce(sum(n_items), 0)")
         )
         items = number_rows(pairs.groupBy("item_id").agg(F.count("*").alias("n_users")), ["item_id"], "item_no")
+        self._placed = number_rows(items, ["n_users", "item_no"], "place").withColumn("place", F.expr("int(place)"))
         self.n_pairs = totals["n_pairs"]
-        self.items = items.select("item_no", "item_id")
-        self.links = materialize(lookup(pairs, {"user_id": users, "item_id": items}).drop("item_id"))
+        self.users, self.items = users.select("user_no", "user_id"), items.select("item_no", "item_id")
+        ends = {"item_id": self._placed.drop("n_users"), "user_id": users}
+        self.links = materialize(lookup(pairs, ends).drop(*ends))
 
     def closest_items(self, k: int) -> DataFrame:
         """For each `item_no`, the `k` most similar `other_no` with `pos`, `n_shared` and `similarity`."""
         hubs, stand_ins = self._hubs(k)
-        rarest = top_per_group(self.links.where(f"n_items > {k}"), ["user_id"], ["n_users"], k + 1)
-        users = rarest.where(f"pos > {k}").selectExpr("user_id", "n_users as n_rare").join(hubs, "user_id", "full")
-        links = lookup(self.links, {"user_id": materialize(users)}, "left").selectExpr(
+        links = lookup(self.links.select("user_no", "n_items", "place"), {"user_no": hubs}, "left").selectExpr(
             "*", "n_stand_ins is not null as is_hub", "coalesce(n_stand_ins, n_items) as n_partners"
         )
-        by_item = links.groupBy("item_no").agg(
-            F.expr("sort_array(collect_list(if(is_hub, user_id, null))) as hubs"),
-            F.ceil(4 * F.sum("n_partners") / PARTNERS_PER_TASK).alias("n_shares"),
-            F.expr("coalesce(min(double(n_users) * (n_users + n_rare - 1)), double('inf')) as most_raters"),
-        )
-        by_item = materialize(by_item)
-        traits = ["item_no", "n_shares", "n_shares > 1 is_shared", "size(hubs) n_hubs", "xxhash64(hubs) hubs_hash"]
-        described = lookup(links, {"item_no": by_item.selectExpr(*traits, "most_raters")})
-        counted = _count(described, stand_ins, _task_count(links), k)
-
-        pair = ["item_no", "other_no", "n_both", "is_shared"]
-        added = counted.where("is_shared").groupBy(*pair).agg(F.sum("n_direct").alias("n_direct"))
-        listed = by_item.where("size(hubs) > 0").select("item_no", "hubs")
-        hub_lists = {"item_no": listed, "other_no": listed.toDF("other_no", "other_hubs")}
-        contenders = lookup(counted.where("not is_shared").unionByName(added), hub_lists, "left")
+        listed = links.where("is_hub").groupBy("place").agg(F.expr("sort_array(collect_list(user_no)) as hubs"))
+        listed, n_listed = materialize_counted(listed)
+        weight = _HUB_PARTNER_WEIGHT if n_listed else 1
+        n_tasks = _task_count(links, weight)
+        loads = links.groupBy("place").agg((4 * weight * F.sum("n_partners") > PARTNERS_PER_TASK).alias("is_shared"))
+        traits = listed.selectExpr("place", "size(hubs) as n_hubs", "xxhash64(hubs) as hubs_hash")
+        special = materialize(loads.where("is_shared").join(traits, "place", "full"))
+        described = lookup(links, {"place": special}, "left").fillna({"is_shared": False, "n_hubs": 0, "hubs_hash": 0})
+        counted = _count(described, stand_ins if n_listed else None, n_tasks, _Judge.of(self._placed, k))
+
+        ends = truly_sized(self._placed.select("place", "item_no").join(listed, "place", "left"))
+        contenders = lookup(counted, {"other_place": ends.toDF("other_place", "other_no", "other_hubs"), "place": ends})
         n_shared = F.expr("n_direct + coalesce(array_size(array_intersect(hubs, other_hubs)), 0)").alias("n_shared")
         similarity = (n_shared / (F.col("n_both") - n_shared)).alias("similarity")
         scored = contenders.select("item_no", "other_no", n_shared, similarity)
@@ -87,85 +89,158 @@ class CoRatings:
         Very active means more items than the square root of all pairs, which also bounds the number of such users.
         """
         active = self.links.where(F.col("n_items") > math.isqrt(self.n_pairs))
-        more_active = Window.partitionBy("item_no").orderBy(F.desc("n_items"), "user_id")
-        classed = active.withColumn("raters_hash", F.bit_xor(F.xxhash64("user_id")).over(more_active))
+        more_active = Window.partitionBy("item_no").orderBy(F.desc("n_items"), "user_no")
+        classed = active.withColumn("raters_hash", F.bit_xor(F.xxhash64("user_no")).over(more_active))
         # One more than a list holds, since an item cannot stand in its own list.
-        stand_ins = materialize(top_per_group(classed, ["user_id", "raters_hash"], ["n_users", "item_no"], k + 1))
-        counted = stand_ins.groupBy("user_id", "n_items").agg(F.count("*").alias("n_stand_ins"))
+        stand_ins = materialize(top_per_group(classed, ["user_no", "raters_hash"], ["place"], k + 1))
+        counted = stand_ins.groupBy("user_no", "n_items").agg(F.count("*").alias("n_stand_ins"))
         hubs = counted.where(F.col("n_stand_ins") <= HUB_SHARE * F.col("n_items")).drop("n_items")
-        return materialize(hubs), stand_ins.select("user_id", "item_no")
+        return materialize(hubs), stand_ins.select("user_no", "place")
 
 
-def _task_count(links: DataFrame) -> int:
+def _task_count(links: DataFrame, weight: int) -> int:
     """The fewest tasks within both limits. A user's partners are copied once per task with an item of theirs."""
     spark = links.sparkSession
     choices = [spark.sparkContext.defaultParallelism << doublings for doublings in range(20)]
-    held = (f"coalesce(sum(n_partners / greatest(n_items, {n_tasks}) + 1 / {n_tasks}), 0)" for n_tasks in choices)
-    n_meetings, *per_task = links.selectExpr("coalesce(sum(double(n_partners)), 0)", *held).first()
+    held = (f"{weight} * n_partners / greatest(n_items, {tasks}) + {_ANCHOR_WEIGHT} / {tasks}" for tasks in choices)
+    sums = (f"coalesce(sum(count * ({each})), 0)" for each in ("double(n_partners)", *held))
+    n_meetings, *per_task = links.groupBy("n_items", "n_partners").count().selectExpr(*sums).first()
     enough = next((n_tasks for n_tasks, own in zip(choices, per_task) if own <= PARTNERS_PER_TASK), choices[-1])
     return max(enough, piece_count(spark, n_meetings, MEETINGS_PER_TASK))
 
 
-def _count(links: DataFrame, stand_ins: DataFrame, n_tasks: int, k: int) -> DataFrame:
+def _count(links: DataFrame, stand_ins: DataFrame | None, n_tasks: int, judge: "_Judge") -> DataFrame:
     """For contending pairs, the shared raters who are not hubs (`n_direct`) and the sum of both rater counts."""
-    links = links.withColumn("n_items", F.col("n_partners"))
-    of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
-    task = piece_of(n_tasks, "item_no", F.expr("pmod(xxhash64(user_id), n_shares)")).alias("task")
-    anchors = links.groupBy(task, "user_id", "n_items", "is_hub").agg(
-        F.collect_list(F.struct(*_ITEM)).alias("anchors"), F.max("most_raters").alias("most_raters")
-    )
-    visits = beside_baskets(anchors, links.where("not is_hub").unionByName(of_hubs), *_ITEM)
-    visits = visits.selectExpr("task", "is_hub", "anchors", "filter(basket, x -> x.n_users <= most_raters) as basket")
-    counted = by_piece(visits.where("size(basket) > 0"), "task", n_tasks).applyInArrow(
-        lambda own: pa.concat_tables(_contenders(*run, k) for run in _meetings(own)).combine_chunks(),
-        "item_no bigint, other_no bigint, n_both bigint, is_shared boolean, n_direct bigint",
-    )
-    return materialize(counted)
-
-
-def _distinct_items(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per listed item, by number, and the position of every entry's item among them."""
-    entries = pa.Table.from_struct_array(pc.list_flatten(lists))
-    _, examples, codes = np.unique(entries["item_no"], return_index=True, return_inverse=True)
-    return to_records(entries.take(examples), list(_ITEM.items())), codes
-
-
-def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The anchors and partners that meet, in order, with their `n_direct`; a few whole anchors at a time."""
-    (items, anchor_codes), (others, partner_codes) = map(_distinct_items, (visits["anchors"], visits["basket"]))
-    by_item = np.argsort(anchor_codes)
-    anchor_codes, visit = anchor_codes[by_item], list_owners(visits["anchors"])[by_item]
-    sizes = np.asarray(pc.list_value_length(visits["basket"]), np.int64)
-    # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
-    marked_partners = partner_codes << 1 | ~np.repeat(np.asarray(visits["is_hub"]), sizes)
-    starts, sizes = (np.cumsum(sizes) - sizes)[visit], sizes[visit]
-
-    firsts = run_starts(anchor_codes)
-    cuts = firsts[run_starts((np.cumsum(sizes) - sizes)[firsts] // _MEETINGS_PER_RUN)]
-    for run in np.split(np.arange(len(visit)), cuts[1:]):
-        anchors = np.repeat(2 * len(others) * anchor_codes[run], sizes[run])
-        marked = np.sort(anchors + marked_partners[ranges(starts[run], sizes[run])])
-        pair_starts = run_starts(marked >> 1)
-        item, other = np.divmod(marked[pair_starts] >> 1, len(others))
-        yield items.take(item), others.take(other), np.add.reduceat(marked & 1, pair_starts)
-
-
-def _contenders(item: np.ndarray, other: np.ndarray, n_direct: np.ndarray, k: int) -> pa.Table:
-    """The pairs that can make an anchor's list, whichever hubs they share, and all pairs of a shared anchor."""
-    n_both = item["n_users"] + other["n_users"]
-    fewest = n_direct + item["n_hubs"] * (item["hubs_hash"] == other["hubs_hash"])
-    most = n_direct + np.minimum(item["n_hubs"], other["n_hubs"])
-    is_other = item["item_no"] != other["item_no"]
-    at_least, at_most = is_other * fewest / (n_both - fewest), most / (n_both - most)
-
-    anchor = np.cumsum(np.diff(item["item_no"], prepend=item["item_no"][0]) != 0)
-    best = best_per_run(anchor, at_least, other["item_no"], k)
-    last = best[places_in_runs(anchor[best]) == k - 1]
-    bar, bar_holder = np.full(anchor[-1] + 1, -1.0), np.zeros(anchor[-1] + 1, np.int64)
-    bar[anchor[last]], bar_holder[anchor[last]] = at_least[last], other["item_no"][last]
-    can_win = (at_most > bar[anchor]) | (at_most == bar[anchor]) & (other["item_no"] <= bar_holder[anchor])
-
-    kept = is_other & (can_win | item["is_shared"])
-    columns = {"item_no": item["item_no"], "other_no": other["item_no"], "n_both": n_both}
-    columns |= {"is_shared": item["is_shared"], "n_direct": n_direct}
-    return pa.table({name: values[kept] for name, values in columns.items()})
+    partners = links = links.withColumn("n_items", F.col("n_partners"))
+    task = F.when(~F.col("is_shared"), F.col("place") % n_tasks).alias("task")
+    fields, traits = ["place"], []
+    if stand_ins is not None:
+        of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
+        partners, fields = links.where("not is_hub").unionByName(of_hubs), _HUB_TRAITS
+        traits = [f"filter({items}, x -> x.n_hubs > 0) as {items}_traits" for items in ("anchors", "basket")]
+    by_task = links.groupBy(task, "user_no", "n_items", "is_hub")
+    anchors = by_task.agg(F.collect_list(F.struct(*fields)).alias("anchors"))
+    visits = beside_baskets(*(rows.withColumnRenamed("user_no", "user_id") for rows in (anchors, partners)), *fields)
+
+    owned = visits.where("task is not null")
+    owned = owned.selectExpr("task", "is_hub", "anchors.place as anchors", "basket.place as basket", *traits)
+    counted = by_piece(owned, "task", n_tasks).applyInArrow(lambda own: judge.among_visits(own), _COUNTS)
+
+    met = visits.where("task is null").selectExpr("is_hub", "basket", "explode(anchors) as anchor")
+    met = met.selectExpr("is_hub", "anchor", "explode(basket) as partner")
+    ends = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ("anchor", "partner") for name in fields]
+    added = met.groupBy(*ends).agg(F.count_if(~F.col("is_hub")).alias("n_direct"))
+    return materialize(counted.unionByName(added.mapInArrow(judge.among_counts, _COUNTS)))
+
+
+@dataclass(frozen=True)
+class _Judge:
+    """Picks the pairs that can make a list of `k`. From each of `first_places` on, items have the next `n_users`."""
+
+    k: int
+    first_places: np.ndarray
+    n_users: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame, k: int) -> "_Judge":
+        """Different numbers of raters are at most the square root of twice the pairs, so they can be collected."""
+        steps = items.groupBy("n_users").agg(F.min("place").alias("place")).toArrow().sort_by("place")
+        return cls(k, np.asarray(steps["place"]), np.asarray(steps["n_users"]))
+
+    def among_visits(self, visits: pa.Table) -> pa.Table:
+        """The contenders of the anchors whose visits are all here."""
+        traits = _HubTraits.of(visits)
+        runs = _meetings(visits, traits, self.k)
+        found = (self._contenders(*run, traits.at(run[0]), traits.at(run[1])) for run in runs)
+        return pa.concat_tables(found).combine_chunks()
+
+    def among_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The contenders within each batch of fully counted pairs."""
+        for batch in batches:
+            pairs = batch.sort_by([("anchor_place", "ascending"), ("partner_place", "ascending")])
+            columns = {name: np.asarray(pairs[name], np.int64) for name in pairs.column_names}
+            zeros = np.zeros(len(pairs), np.int64)
+            (item, *item_hubs), (other, *other_hubs) = (
+                [columns.get(f"{end}_{name}", zeros) for name in _HUB_TRAITS] for end in ("anchor", "partner")
+            )
+            yield from self._contenders(item, other, columns["n_direct"], item_hubs, other_hubs).to_batches()
+
+    def _raters(self, places: np.ndarray) -> np.ndarray:
+        return self.n_users[np.searchsorted(self.first_places, places, side="right") - 1]
+
+    def _contenders(
+        self, item: np.ndarray, other: np.ndarray, n_direct: np.ndarray, item_hubs: Sequence, other_hubs: Sequence
+    ) -> pa.Table:
+        """Of pairs in order of their places, those that can make the anchor's list, whichever hubs they share."""
+        (n_hubs, hubs_hash), (n_other_hubs, other_hash), n_other = item_hubs, other_hubs, self._raters(other)
+        n_both = self._raters(item) + n_other
+        fewest, most = n_direct + n_hubs * (hubs_hash == other_hash), n_direct + np.minimum(n_hubs, n_other_hubs)
+        is_other = item != other
+        at_least, at_most = is_other * fewest / (n_both - fewest), most / (n_both - most)
+
+        anchor = np.cumsum(np.diff(item, prepend=item[:1]) != 0)
+        best = best_per_run(anchor, at_least, other, self.k)
+        last = best[places_in_runs(anchor[best]) == self.k - 1]
+        bars = np.full(anchor.max(initial=0) + 1, -1.0)
+        bars[anchor[last]] = at_least[last]
+        bar = bars[anchor]
+        # Places follow the ids only among items with equally many raters, so only those can settle a tie here.
+        n_ahead = np.cumsum(at_least >= bar) - (at_least >= bar)
+        n_ahead -= n_ahead[np.arange(len(item)) - places_in_runs(anchor * (n_other.max(initial=0) + 1) + n_other)]
+
+        kept = is_other & ((at_most > bar) | (at_most == bar) & (n_ahead < self.k))
+        columns = {"place": item.astype(np.int32), "other_place": other.astype(np.int32)}
+        columns |= {"n_both": n_both, "n_direct": n_direct}
+        return pa.table({name: values[kept] for name, values in columns.items()})
+
+
+@dataclass(frozen=True)
+class _HubTraits:
+    """The number of hubs and their hash for the ascending `places` that have any, then zeros for all others."""
+
+    places: np.ndarray
+    n_hubs: np.ndarray
+    hubs_hash: np.ndarray
+
+    @classmethod
+    def of(cls, visits: pa.Table) -> "_HubTraits":
+        lists = [pc.list_flatten(visits[name]) for name in visits.column_names if name.endswith("_traits")]
+        columns = [
+            np.concatenate([*(pc.struct_field(entries, name) for entries in lists), [last]])
+            for name, last in zip(_HUB_TRAITS, (np.iinfo(np.int64).max, 0, 0))
+        ]
+        examples = np.unique(columns[0], return_index=True)[1]
+        return cls(*(values[examples] for values in columns))
+
+    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = np.searchsorted(self.places, places)
+        row[self.places[row] != places] = -1
+        return self.n_hubs[row], self.hubs_hash[row]
+
+
+def _meetings(visits: pa.Table, traits: _HubTraits, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The anchors and partners that meet, in order, with their `n_direct`; a few whole anchors at a time.
+
+    A partner that meets an anchor without hubs only once is left out if `k` others have an earlier place.
+    """
+    baskets = visits["basket"].combine_chunks()
+    sizes, is_direct = np.diff(baskets.offsets), ~np.asarray(visits["is_hub"])
+    by_anchor = flat_values(visits["anchors"]).astype(np.int64) << 32 | list_owners(visits["anchors"])
+    by_anchor.sort()
+    visit, firsts = by_anchor.astype(np.int32), run_starts(by_anchor >> 32)
+    n_meetings = np.add.reduceat(sizes[visit], firsts, dtype=np.int64)
+    cuts = firsts[run_starts((np.cumsum(n_meetings) - n_meetings) // _MEETINGS_PER_RUN)][1:]
+
+    for anchors, own in zip(np.split(by_anchor, cuts), np.split(visit, cuts)):
+        # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
+        marked = np.repeat(anchors - own + is_direct[own], sizes[own])
+        marked += flat_values(baskets.take(own)).view(np.uint32) << 1
+        marked.sort()
+        edges = np.append(run_starts(marked >> 1), len(marked))
+        is_kept = np.diff(edges) > 1
+        items = anchors[run_starts(anchors >> 32)] >> 32
+        first, stop = (np.searchsorted(edges, np.searchsorted(marked, bound << 32)) for bound in (items, items + 1))
+        is_kept[ranges(first, np.where(traits.at(items)[0], stop - first, np.minimum(stop - first, k + 1)))] = True
+        kept = np.flatnonzero(is_kept)
+        pairs = marked[edges[kept]]
+        yield pairs >> 32, (pairs & 0xFFFFFFFF) >> 1, edges[kept + 1] - np.searchsorted(marked, pairs | 1)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.functions import arrays
 from tastegrid.operators import baskets
@@ -14,7 +15,12 @@ from tastegrid.operators.ranking import TIE_DECIMALS, highest_first, number_rows
 from tastegrid.operators.sizing import by_piece, piece_count, piece_of
 from tastegrid.sources.workspace import materialize
 
-OFFERS_PER_TASK = 2_000_000
+# A task gets each item's offers once, and spells them out for a few links at a time.
+OFFERS_PER_TASK = 20_000_000
+_LINKS_PER_RUN = 1 << 14
+_SUMS = pa.schema(
+    {"user_no": pa.int64(), "pos": pa.int32(), "item_no": pa.int64(), "score": pa.float64(), "is_seen": pa.bool_()}
+)
 
 
 def co_rated_neighbors(pairs: DataFrame, k: int) -> DataFrame:
@@ -36,23 +42,23 @@ def recommend_from_neighbors(pairs: DataFrame, n_neighbors: int, k: int) -> Data
     matrix = CoRatings(pairs)
     ids = matrix.items
     by_item = matrix.closest_items(n_neighbors).groupBy("item_no")
-    offers = by_item.agg(F.expr("collect_list(struct(other_no, similarity)) as offers"))
+    offers = by_item.agg(F.expr("collect_list(struct(int(other_no) as other_no, similarity)) as offers"))
     offers = materialize(offers.select("item_no", "offers.other_no", "offers.similarity"))
 
     # All rows of an ordinary user meet in one task; those of an active user are spread by item.
     n_pieces = piece_count(pairs.sparkSession, n_neighbors * matrix.n_pairs, OFFERS_PER_TASK)
-    piece = piece_of(n_pieces, "user_id", F.expr("if(is_active, item_no, null)")).alias("piece")
+    piece = piece_of(n_pieces, "user_no", F.expr("if(is_active, item_no, null)")).alias("piece")
     links = matrix.links.withColumn("is_active", F.col("n_items") > baskets.ITEMS_PER_BASKET)
-    offered = lookup(links, {"item_no": offers})
-    offered = offered.select(piece, "user_id", "is_active", "item_no", "other_no", "similarity")
-    schema = f"{pairs.select('user_id').schema.toDDL()}, pos int, item_no bigint, score double, is_seen boolean"
-    summed = materialize(by_piece(offered, "piece", n_pieces).applyInArrow(lambda rows: _sum_offers(rows, k), schema))
+    links = links.select(piece, "user_no", "is_active", "item_no")
+    offered = lookup(materialize(links.select("piece", "item_no").distinct()), {"item_no": offers})
+    pieces = by_piece(links, "piece", n_pieces).cogroup(by_piece(offered, "piece", n_pieces))
+    summed = materialize(pieces.applyInArrow(lambda own, due: _sum_in_runs(own, due, k), from_arrow_schema(_SUMS)))
 
-    parts = summed.where("pos = 0").groupBy("user_id", "item_no")
+    parts = summed.where("pos = 0").groupBy("user_no", "item_no")
     added = parts.agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen")).where("not is_seen")
-    of_active_users = top_per_group(added, ["user_id"], [highest_first("score"), "item_no"], k)
-    lists = summed.where("pos > 0").unionByName(of_active_users)
-    return lookup(lists, {"item_no": ids}).select("user_id", "pos", "item_id", "score")
+    of_active_users = top_per_group(added, ["user_no"], [highest_first("score"), "item_no"], k)
+    lists = materialize(summed.where("pos > 0").unionByName(of_active_users))
+    return lookup(lists, {"item_no": ids, "user_no": matrix.users}).select("user_id", "pos", "item_id", "score")
 
 
 def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -86,9 +92,25 @@ def predict_from_neighbors(train: DataFrame, wanted: DataFrame, k: int) -> DataF
     return filled.selectExpr(*wanted.columns, "n_neighbors", "item_mean + shift as prediction")
 
 
+def _sum_in_runs(links: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    """`_sum_offers` for the links of a task, in runs that never divide an ordinary user."""
+    if not offers.num_rows:
+        return _SUMS.empty_table()
+    offers, user_no = offers.combine_chunks(), np.asarray(links["user_no"])
+    offer, is_active = arrays.positions_in(links["item_no"], offers["item_no"]), np.asarray(links["is_active"])
+    order = np.lexsort((links["item_no"], user_no))
+    order = order[offer[order] >= 0]
+    may_cut = np.union1d(arrays.run_starts(user_no[order]), np.flatnonzero(is_active[order]))
+    runs = (
+        offers.take(offer[run]).append_column("user_no", [user_no[run]]).append_column("is_active", [is_active[run]])
+        for run in np.split(order, may_cut[arrays.run_starts(may_cut // _LINKS_PER_RUN)][1:])
+    )
+    return pa.concat_tables(_sum_offers(rows, k) for rows in runs)
+
+
 def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
     """The `k` best new items of each user who is wholly in this task, and all sums of an active one."""
-    users, user_no = arrays.sorted_codes(rows["user_id"])
+    users, user_no = arrays.sorted_codes(rows["user_no"])
     # A rated item joins its own user's offers without a similarity, which marks it as seen.
     row = np.concatenate([arrays.list_owners(rows["other_no"]), np.arange(len(rows))])
     item_no = np.concatenate([arrays.flat_values(rows["other_no"]), rows["item_no"]])
@@ -105,7 +127,7 @@ def _sum_offers(rows: pa.Table, k: int) -> pa.Table:
     best = new[arrays.best_per_run(user_no[new], score[new].round(TIE_DECIMALS), new, k)]
     kept = np.concatenate([best, np.flatnonzero(is_active)])
     columns = {
-        "user_id": users.take(user_no[kept]),
+        "user_no": users.take(user_no[kept]),
         "pos": np.where(is_active[kept], 0, 1 + arrays.places_in_runs(user_no[kept])).astype(np.int32),
         "item_no": item_no[kept],
         "score": score[kept],
