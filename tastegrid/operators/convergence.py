@@ -53,7 +53,7 @@ def trace_fit(split: DataFrame, settings: AlsSettings) -> list[Progress]:
     reports = {iteration: spark.sparkContext.accumulator({}, _LatestByBlock()) for iteration in iterations}
     solve = ExplicitRatings(settings.rank, settings.regularization)
     users, pending = random_start(trained[USER], settings), []
-    with BlockedRatings(cells) as matrix:
+    with BlockedRatings(cells, rank=settings.rank) as matrix:
         for iteration in iterations:
             pending += [solve, _SolveAndMeasure(settings.rank, solve, reports[iteration])]
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == settings.iterations:
