@@ -40,6 +40,11 @@ class Rule(ABC):
 
     rank: int
 
+    @property
+    def sum_precision(self) -> DTypeLike:
+        """The type in which partial sums travel."""
+        return np.float64
+
     @abstractmethod
     def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """One row per id, such that the rows for parts of its cells add up to the row for all."""
@@ -156,7 +161,8 @@ class Block:
         if len(to_here):
             rows = to_here[np.argsort(np.asarray(mail["from_block"])[to_here])]
             ids = pa.chunked_array([mail["ids"][row].values for row in rows])
-            mailed = arrays.from_parcels((mail["parcel"][row] for row in rows), np.float64).reshape(len(ids), -1)
+            mailed = arrays.from_parcels((mail["parcel"][row] for row in rows), rule.sum_precision)
+            mailed = mailed.astype(np.float64, copy=False).reshape(len(ids), -1)
             own = _packed_sums(rule, self.hot_cells, others)
             slots, sums = _in_order([(arrays.positions_in(ids, self.ids.cast(pa.string())), mailed), *own])
             starts = arrays.run_starts(slots)
@@ -188,7 +194,8 @@ class Post:
         addresses[row_of] = arrays.flat_values(rows["sum_addresses"])
         for due in _places_by_value(addresses):
             address, ids = int(addresses[due[0]]), arrays.to_lists(served.take(due), [len(due)])
-            letters.append(self._letter(rows["block_no"][0].as_py(), address, sums[due], to_block=[address], ids=ids))
+            load = sums[due].astype(rule.sum_precision, copy=False)
+            letters.append(self._letter(rows["block_no"][0].as_py(), address, load, to_block=[address], ids=ids))
         return pa.concat_tables(letters)
 
     def vectors_for(self, block_no: int, mail: pa.Table, rank: int) -> np.ndarray:

@@ -1,16 +1,18 @@
 """The leading singular values and vectors of the rating matrix, with unrated cells as zeros.
 
-Subspace iteration (Halko, Martinsson and Tropp, 2011): a bundle of vectors is multiplied by the matrix
-and by its transpose in turn and made orthonormal in between. Both bundles stay distributed tables; only
-their small Gram matrices are collected. MLlib's `RowMatrix` would hold a row per item in one process.
+Block Lanczos with full reorthogonalization and thick restarts (Wu and Simon, 2000): a bundle of item vectors is
+multiplied by the matrix and its transpose, and what is new in the product becomes the next bundle. The best vectors are
+mixed from all bundles so far. Bundles stay distributed tables; only their small Gram matrices are collected, and user
+vectors are summed up where they arise. MLlib's `RowMatrix` would hold a row per item in one process.
 """
 
-import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.least_squares import gram_matrix
 from tastegrid.operators.model import FactorModel
-from tastegrid.operators.sides import SIDES, USER
+from tastegrid.operators.sides import ITEM, SIDES
+from tastegrid.operators.sizing import compute_partitions
 from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
-from tastegrid.sources.workspace import Relay, materialize_measured
+from tastegrid.sources.workspace import Relay, materialize, materialize_measured
 
-# Extra vectors in the bundle speed up convergence when neighboring singular values are close.
-_VECTORS_PER_VALUE = 4
+# After this many products, the bundles give way to their best few vectors for each wanted value.
+PRODUCTS_PER_RESTART = 8
+_KEPT_PER_VALUE = 3
 # Squared singular values this far under the largest are rounding noise.
 _NOISE_FLOOR = 1e-13
-_MAX_CONDITION = 1e8
 
 
 @dataclass(frozen=True)
@@ -41,60 +44,73 @@ class Decomposition:
 
 @dataclass(frozen=True)
 class _Multiply(Rule):
-    """A sweep that multiplies the matrix by the other side's bundle, taken in the given basis."""
+    """A sweep that multiplies the matrix by the other side's bundle, and each product by its `scale`."""
 
-    basis: np.ndarray
+    precision: DTypeLike
+    scale: np.ndarray | float = 1.0
+
+    @property
+    def sum_precision(self) -> DTypeLike:
+        return self.precision
 
     def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
         return np.einsum("ic,icr->ir", cells["total"], vectors)
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
-        return sums @ self.basis
+        return sums * self.scale
 
 
 @dataclass(frozen=True)
-class _Bundle:
-    """Vectors as the columns of a table's `features`, which are orthonormal once multiplied by `basis`."""
+class _Estimates:
+    """Squared singular values, descending, and as columns the `mixes` of the bundles that give their unit vectors."""
 
-    table: DataFrame
-    gram: np.ndarray
-    # The eigenvalues of `gram` above the noise floor, descending, and their eigenvectors as columns.
     squares: np.ndarray
-    axes: np.ndarray
-
-    @classmethod
-    def of(cls, table: DataFrame, gram: np.ndarray) -> "_Bundle":
-        squares, axes = np.linalg.eigh(gram)
-        kept = np.flatnonzero(squares > _NOISE_FLOOR * squares[-1])[::-1]
-        return cls(table, gram, squares[kept], axes[:, kept])
-
-    @property
-    def basis(self) -> np.ndarray:
-        return self.axes / np.sqrt(self.squares)
-
-    def multiplied(self, matrix: BlockedRatings, relay: Relay, times: int = 1) -> "_Bundle":
-        """The orthonormal vectors, multiplied by the matrix and its transpose in turn."""
-        width = len(self.squares)
-        rules = [_Multiply(len(self.gram), self.basis), *[_Multiply(width, np.eye(width))] * (times - 1)]
-        product = relay.store(matrix.sweep(self.table, *rules).drop("n_ratings"))
-        return _Bundle.of(product, gram_matrix(product, width))
-
-    def rotated(self, rotation: np.ndarray) -> DataFrame:
-        """The orthonormal vectors, multiplied by a small matrix."""
-        change = self.basis @ rotation
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.set_column(1, "features", to_vectors(to_matrix(batch["features"], len(change)) @ change))
-
-        return self.table.mapInArrow(multiply, self.table.schema)
+    mixes: np.ndarray
+
+    def with_bundle(self, gram: np.ndarray, width: int) -> "_Estimates":
+        """Take in one more bundle, given the Gram matrix of the earlier ones, that one and its product."""
+        n_old, n_all = len(self.mixes), len(gram) - width
+        overlaps, old = gram[:n_all, :n_all], np.pad(self.mixes, ((0, width), (0, 0)))
+        new = np.eye(n_all, width, -n_old) - old @ (old.T @ overlaps[:, n_old:])
+        # A bundle's vectors are about 1 long, or else 0 because the matrix has no more to show.
+        squares, axes = np.linalg.eigh(new.T @ overlaps @ new)
+        new = new @ axes[:, squares > 0.01] / np.sqrt(squares[squares > 0.01])
+
+        # The products of the earlier bundles are gone; the estimates stand in for them.
+        along_old = overlaps @ old
+        projected = along_old * self.squares @ along_old.T
+        projected[:, n_old:] = gram[:n_all, n_all:]
+        projected[n_old:, :n_old] = gram[n_all:, :n_old]
+        basis = np.hstack([old, new])
+        squares, axes = np.linalg.eigh(basis.T @ (projected + projected.T) @ basis / 2)
+        return _Estimates(squares[::-1], basis @ axes[:, ::-1])
+
+    def remainder(self, gram: np.ndarray) -> np.ndarray:
+        """The mixes of all bundles and the last product that give the part of this product outside the bundles."""
+        n_all = len(self.mixes)
+        return np.vstack([-self.mixes @ (self.mixes.T @ gram[:n_all, n_all:]), np.eye(len(gram) - n_all)])
+
+    def unit_remainder(self, gram: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The `remainder` made orthonormal as far as squared lengths are above `floor`, and which of them are."""
+        remainder = self.remainder(gram)
+        squares, axes = np.linalg.eigh(remainder.T @ gram @ remainder)
+        return remainder @ axes / np.sqrt(np.maximum(squares, floor)), squares > floor
+
+    def have_converged(self, gram: np.ndarray, rank: int, tolerance: float, rounding: float) -> bool:
+        """Whether the leading vectors' residuals, which are their shares of the `remainder`, are small enough."""
+        remainder, shares = self.remainder(gram), self.mixes[-rank:, :rank]
+        squared = np.diag(shares.T @ remainder.T @ gram @ remainder @ shares)
+        doubt = _NOISE_FLOOR * np.diag(gram)[-rank:] @ shares**2
+        allowed = tolerance * np.maximum(self.squares[:rank], 0) + rounding * self.squares[0]
+        return bool(np.all(squared + doubt <= allowed**2))
 
 
 def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int = SEED) -> Decomposition:
     """The up to `rank` largest positive singular triplets of stored distinct pairs with a `rating` each.
 
     Iteration ends when every triplet's residual is within `tolerance` of its value; the values
-    themselves are then off by about the square of that.
+    themselves are then off by about the square of that. Vectors travel in single precision, unless the values turn out
+    to lie so far apart that its rounding would add more.
     """
     by_item = pairs.groupBy("item_id").agg(F.expr("sum(rating * rating) as energy"))
     columns, figures = materialize_measured(by_item, total_energy=F.sum("energy"))
@@ -102,25 +118,69 @@ def decompose(pairs: DataFrame, rank: int, tolerance: float = 2e-3, seed: int =
         empty = (pairs.selectExpr(side.id, "cast(array() as array<double>) as features").distinct() for side in SIDES)
         return Decomposition([], FactorModel(*empty, 0), 0.0)
 
-    width, relay = _VECTORS_PER_VALUE * rank, Relay(keep=2)
-    with BlockedRatings(rating_cells(pairs)) as matrix:
-        # The start is not truly orthonormal, so only the second product tells anything about singular values.
-        latest = _Bundle.of(_random_start(columns, width, seed), np.eye(width))
-        latest = latest.multiplied(matrix, relay).multiplied(matrix, relay)
-        while True:
-            previous, latest = latest, latest.multiplied(matrix, relay)
-            n_left = _products_left(previous, latest, rank, tolerance)
-            if not n_left:
-                break
-            if (leap := min(n_left - 2, _safe_leap(latest))) > 1:
-                latest = latest.multiplied(matrix, relay, leap).multiplied(matrix, relay)
-
-    values = np.sqrt(latest.squares[:rank])
-    tables = [latest.rotated(np.eye(len(latest.squares), len(values))), previous.rotated(latest.axes[:, :rank])]
-    users, items = tables if USER.id in latest.table.columns else reversed(tables)
+    # With its energy scaled to 1, no product of the matrix overflows.
+    start, norm = _random_start(columns, rank, seed), np.sqrt(figures["total_energy"])
+    for precision in (np.float32, np.float64):
+        with BlockedRatings(rating_cells(pairs), precision=precision, rank=rank, summing=ITEM) as matrix:
+            squares, items = _leading_vectors(matrix, start, _Multiply(rank, precision, 1 / norm), tolerance)
+            if precision is np.float32 and not _suits_single_precision(squares, rank, tolerance):
+                continue
+            values = norm * np.sqrt(squares)
+            users = materialize(matrix.sweep(items, _Multiply(len(values), precision, 1 / values)).drop("n_ratings"))
+            break
     return Decomposition(values.tolist(), FactorModel(users, items, len(values)), figures["total_energy"])
 
 
+def _suits_single_precision(squares: np.ndarray, rank: int, tolerance: float) -> bool:
+    """Rounding moves a square by half a last digit of the largest at most, and its root by half that share."""
+    return len(squares) == rank and np.finfo(np.float32).eps / 4 * squares[0] <= tolerance**2 * squares[-1]
+
+
+def _leading_vectors(
+    matrix: BlockedRatings, start: DataFrame, rule: _Multiply, tolerance: float
+) -> tuple[np.ndarray, DataFrame]:
+    """The largest positive squared singular values, one per vector of `start` at most, and their item vectors."""
+    rank, rounding, n_partitions = rule.rank, np.finfo(rule.precision).eps, compute_partitions(start)
+    relay, estimates = Relay(keep=2 * PRODUCTS_PER_RESTART + 4), _Estimates(np.empty(0), np.empty((0, 0)))
+    with ExitStack() as cache:
+
+        def placed(table: DataFrame) -> DataFrame:
+            """Partitioned like all others and cached, so that a bundle is shuffled for its first join only."""
+            table = table.select("item_id", matrix.as_mailed.alias("features")).repartition(n_partitions, "item_id")
+            table = table.sortWithinPartitions("item_id").persist()
+            cache.callback(table.unpersist)
+            return table
+
+        def set_apart(product: DataFrame, gram: np.ndarray) -> DataFrame | None:
+            """What a product adds to the bundles, if anything. Very short parts are stretched and measured again."""
+            mixes, is_long = estimates.unit_remainder(gram, _NOISE_FLOOR * np.diag(gram)[-rank:].max())
+            new = relay.store(_mixed(_side_by_side([*bundles, product]), mixes))
+            product.unpersist()
+            if is_long.all():
+                return new
+            joined = _side_by_side([*bundles, placed(new)])
+            mixes, is_long = estimates.unit_remainder(gram_matrix(joined, len(gram)), _NOISE_FLOOR)
+            return relay.store(_mixed(joined, mixes * is_long)) if is_long.any() else None
+
+        bundles, start = [], placed(start)
+        latest = set_apart(start, gram_matrix(start, rank))
+        while latest is not None:
+            if len(bundles) == PRODUCTS_PER_RESTART:
+                kept = estimates.squares[: _KEPT_PER_VALUE * rank]
+                best = relay.store(_mixed(_side_by_side(bundles), estimates.mixes[:, : len(kept)]))
+                cache.close()
+                bundles, estimates = [placed(best)], _Estimates(kept, np.eye(len(kept)))
+            bundles.append(placed(latest))
+            product = placed(matrix.sweep(latest, rule, rule))
+            gram = gram_matrix(_side_by_side([*bundles, product]), len(estimates.mixes) + 2 * rank)
+            estimates = estimates.with_bundle(gram, rank)
+            latest = None if estimates.have_converged(gram, rank, tolerance, rounding) else set_apart(product, gram)
+
+        squares = estimates.squares[estimates.squares > _NOISE_FLOOR * estimates.squares[0]][:rank]
+        exact = _side_by_side(bundles).withColumn("features", F.col("features").cast("array<double>"))
+        return squares, materialize(_mixed(exact, estimates.mixes[:, : len(squares)]))
+
+
 def _random_start(columns: DataFrame, width: int, seed: int) -> DataFrame:
     """Leading vectors lean on the columns of most `energy`, so a start that favors these saves several sweeps."""
     heavy = columns.where("energy > 0").orderBy(F.desc("energy")).take(width)[-1].energy
@@ -129,16 +189,21 @@ def _random_start(columns: DataFrame, width: int, seed: int) -> DataFrame:
     return columns.select("item_id", features.alias("features"))
 
 
-def _products_left(previous: _Bundle, latest: _Bundle, rank: int, tolerance: float) -> int:
-    """0 if the leading vectors have converged, or else about how many more products that will take."""
-    # What a vector's product gained in squared length over its last squared value is its squared residual.
-    squares = previous.squares[:rank]
-    allowed = tolerance**2 * squares + _NOISE_FLOOR * squares[0]
-    excess = np.max((np.diag(latest.gram)[:rank] - squares) / allowed)
-    shrinkage = max(squares[-1] / previous.squares[-1], 1.01)
-    return math.ceil(math.log(excess, shrinkage)) if excess > 1 else 0
+def _side_by_side(bundles: list[DataFrame]) -> DataFrame:
+    """Bundles of the same items as one."""
+    names = [f"bundle_{number}" for number in range(len(bundles))]
+    joined, *others = (bundle.toDF("item_id", name) for bundle, name in zip(bundles, names))
+    for other in others:
+        joined = joined.join(other.hint("merge"), "item_id")
+    return joined.select("item_id", F.concat(*names).alias("features"))
+
+
+def _mixed(bundle: DataFrame, mixes: np.ndarray) -> DataFrame:
+    """A bundle multiplied by a small matrix."""
 
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = to_vectors(to_matrix(batch["features"], len(mixes)) @ mixes)
+            yield batch.set_column(1, "features", features.cast(batch["features"].type))
 
-def _safe_leap(bundle: _Bundle) -> int:
-    """How many products in a row leave the weakest vector enough digits to be made orthonormal again."""
-    return int(math.log(_MAX_CONDITION, max(bundle.squares[0] / bundle.squares[-1], 6)))
+    return bundle.mapInArrow(multiply, bundle.schema)

@@ -57,7 +57,8 @@ class BlockedRatings:
     A cell is a pair with `n_ratings` and any other double columns that add up; a pair may have several.
     The cells are read a few times and should be stored. Only the sides in `solving` can be computed,
     and vectors travel with the given `precision`. If their greatest `rank` is known, as many blocks as
-    fit a task share their mail.
+    fit a task share their mail. Every id of the side `summing` gets partial sums as a hot one does, which
+    pays where a row of sums is no wider than a vector.
     """
 
     def __init__(
@@ -66,6 +67,7 @@ class BlockedRatings:
         solving: Sequence[Side] = SIDES,
         precision: DTypeLike = np.float64,
         rank: int | None = None,
+        summing: Side | None = None,
     ):
         self.cells = cells
         self.n_cells = cells.count()
@@ -74,8 +76,10 @@ class BlockedRatings:
         n_groups = piece_count(cells.sparkSession, self.n_cells, block_size * _blocks_per_group(rank, precision))
         self._n_blocks = n_groups * max(1, math.ceil(self.n_cells / (n_groups * block_size)))
         self._post = Post(n_groups, precision)
-        self._as_mailed = F.col("features").cast(from_arrow_type(pa.list_(pa.from_numpy_dtype(precision))))
+        self.as_mailed = F.col("features").cast(from_arrow_type(pa.list_(pa.from_numpy_dtype(precision))))
         heated = _with_heat(cells, self.n_cells, min(skew.HOT_ROWS, _CELLS_PER_SUM * n_groups))
+        if summing:
+            heated = heated.withColumn(f"{summing.kind}_heat", F.greatest(f"{summing.kind}_heat", F.lit(1.0)))
         self._unplaced = {side: self._lay_out(heated, side, side in solving) for side in SIDES}
         self.blocks = {side: self._place(blocks) for side, blocks in self._unplaced.items()}
 
@@ -101,7 +105,7 @@ class BlockedRatings:
         side = USER if USER.id in vectors.columns else ITEM
         # An int and a bigint hash to different blocks, so the ids take the type that the cells have.
         key = F.col(side.id).cast(self.cells.schema[side.id].dataType)
-        rows = vectors.select(piece_of(self._n_blocks, key), key, self._as_mailed).toDF("to_block", "id", "features")
+        rows = vectors.select(piece_of(self._n_blocks, key), key, self.as_mailed).toDF("to_block", "id", "features")
         rows = rows.withColumn("to_group", F.col("to_block") % self._post.n_groups)
         for rule, next_rule in pairwise((None, *rules, None)):
             rows = self._step(rows, side, rule, next_rule)
@@ -116,7 +120,7 @@ class BlockedRatings:
         `store` keeps what must not be redone: both results, and the side `pause_at` after every few iterations.
         """
         relay, vectors, n_done = Relay(keep=2), users, 0
-        store = store or (lambda _, rows: relay.store(rows.withColumn("features", self._as_mailed)))
+        store = store or (lambda _, rows: relay.store(rows.withColumn("features", self.as_mailed)))
         for iteration in range(ITERATIONS_PER_CHECKPOINT, iterations, ITERATIONS_PER_CHECKPOINT):
             n_due = 2 * iteration - (pause_at == ITEM)
             vectors = store(f"{pause_at.kind}s-{iteration}", self.sweep(vectors, *[rule] * (n_due - n_done)))
