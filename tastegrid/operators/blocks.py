@@ -11,12 +11,13 @@ from numpy.typing import DTypeLike
 
 from tastegrid.functions import arrays
 
-# A parcel holds vectors, each with a byte in `readers` that marks the blocks needing it, or the sums for some `ids`.
+# A parcel holds vectors, each with a bit in `readers` for every block needing it, or the sums for some `ids`.
 MAIL_SCHEMA = pa.schema(
-    dict.fromkeys(["to_group", "to_block", "from_block"], pa.int32())
+    dict.fromkeys(["to_group", "to_block", "from_block", "n_vectors"], pa.int32())
     | {"readers": pa.binary(), "ids": pa.list_(pa.string()), "parcel": pa.binary()}
 )
-MAX_BLOCKS_PER_GROUP = 8
+_MARKS = np.uint16
+MAX_BLOCKS_PER_GROUP = np.iinfo(_MARKS).bits
 _CELLS_PER_STACK = 4096
 
 # Ids with equally many cells, which one array operation handles: the ids, the vector of each cell, the cells.
@@ -202,11 +203,11 @@ class Post:
         """The vectors that one block needs from the mail of its group, by sender."""
         rows = np.flatnonzero(mail["readers"].is_valid())
         rows = rows[np.argsort(np.asarray(mail["from_block"])[rows])]
-        readers = [np.frombuffer(mail["readers"][row].as_buffer(), np.uint8) for row in rows]
-        wanted = [np.flatnonzero((marks & self._mark(block_no)) > 0) for marks in readers]
+        counts = mail["n_vectors"].take(rows).to_pylist()
+        wanted = [self._marked_for(block_no, mail["readers"][row], count) for row, count in zip(rows, counts)]
         vectors, start = np.empty((sum(map(len, wanted)), rank), self.precision), 0
-        for row, marks, places in zip(rows, readers, wanted):
-            parcel, shape = mail["parcel"][row].as_buffer(), (len(marks), rank)
+        for row, count, places in zip(rows, counts, wanted):
+            parcel, shape = mail["parcel"][row].as_buffer(), (count, rank)
             vectors[start : start + len(places)] = arrays.rows_of_squeezed(parcel, shape, self.precision, places)
             start += len(places)
         return vectors
@@ -214,16 +215,21 @@ class Post:
     def _mark(self, block_no: int) -> int:
         return 1 << block_no // self.n_groups
 
+    def _marked_for(self, block_no: int, readers: pa.BinaryScalar, n_vectors: int) -> np.ndarray:
+        marks = pa.decompress(readers.as_buffer(), n_vectors * np.dtype(_MARKS).itemsize, "zstd", asbytes=True)
+        return np.flatnonzero((np.frombuffer(marks, _MARKS) & self._mark(block_no)) > 0)
+
     def _vector_letters(self, block: Block, vectors: np.ndarray) -> Iterator[pa.Table]:
         """One letter per group, with one copy of each vector that any of its blocks needs."""
         addresses, runs = block.vector_addresses.tolist(), np.split(block.vector_slots, block.vector_starts[1:])
         for members in _places_by_value(block.vector_addresses % self.n_groups):
-            readers = np.zeros(len(vectors), np.uint8)
+            readers = np.zeros(len(vectors), _MARKS)
             for member in members:
                 readers[runs[member]] |= self._mark(addresses[member])
             slots = np.flatnonzero(readers > 0)
             load = arrays.squeezed(vectors.take(slots, axis=0))
-            yield self._letter(block.block_no, addresses[members[0]], load, readers=[readers[slots].tobytes()])
+            marks = pa.compress(readers[slots].tobytes(), "zstd", asbytes=True)
+            yield self._letter(block.block_no, addresses[members[0]], load, readers=[marks], n_vectors=[len(slots)])
 
     def _letter(self, sender: int, address: int, load: np.ndarray, **labels: Sequence) -> pa.Table:
         columns = {name: [None] for name in MAIL_SCHEMA.names} | labels

@@ -29,10 +29,11 @@ from tastegrid.operators.sizing import by_piece, deal_out, piece_count, piece_of
 from tastegrid.sources.workspace import Relay, materialize, materialize_counted
 
 # For each gigabyte that a task has.
-CELLS_PER_BLOCK = 1_000_000
+CELLS_PER_BLOCK = 500_000
 # The most that a group's stored cells and their vectors take of that gigabyte, per cell of one block.
-_GROUP_BYTES = 400
+_GROUP_BYTES = 800
 _STORED_CELL_BYTES = 10
+_MIN_BLOCKS_PER_GROUP = 2
 # An id is hot with this many cells per group, where a row of sums is smaller than the vectors that it stands for.
 _CELLS_PER_SUM = 64
 # A block is one row, which must stay well below Spark's limit of 2 GB.
@@ -186,9 +187,9 @@ class BlockedRatings:
 def _blocks_per_group(rank: int | None, precision: DTypeLike) -> int:
     """How many blocks fit a task even if no two of their cells need the same vector."""
     if rank is None:
-        return 1
+        return _MIN_BLOCKS_PER_GROUP
     cell_bytes = _STORED_CELL_BYTES + rank * np.dtype(precision).itemsize
-    return min(max(1, _GROUP_BYTES // cell_bytes), MAX_BLOCKS_PER_GROUP)
+    return min(max(_MIN_BLOCKS_PER_GROUP, _GROUP_BYTES // cell_bytes), MAX_BLOCKS_PER_GROUP)
 
 
 def _with_heat(cells: DataFrame, n_cells: int, hot_cells: int) -> DataFrame:
