@@ -22,6 +22,8 @@ _CELLS_PER_STACK = 4096
 
 # Ids with equally many cells, which one array operation handles: the ids, the vector of each cell, the cells.
 _Stack = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some ids, and a row of numbers for each.
+_Rows = tuple[np.ndarray, np.ndarray]
 # The columns of a stored block that hold whole numbers, and those that hold stacks.
 _ROUTE_COLUMNS = ("vector_slots", "vector_addresses", "vector_starts", "sum_addresses")
 _NUMBER_COLUMNS = ("n_ratings", *_ROUTE_COLUMNS)
@@ -151,13 +153,22 @@ class Block:
     def adopt(self, given: pa.Table, rank: int) -> np.ndarray:
         """The given vectors by slot."""
         given = given.filter(pc.equal(given["to_block"], self.block_no))
-        padded = np.vstack([arrays.to_matrix(given["features"], rank), np.zeros(rank)])
-        return padded[arrays.positions_in(self.ids, given["id"])]
+        known, place = arrays.flat_values(given["features"]), arrays.positions_in(self.ids, given["id"])
+        vectors = np.zeros((len(place), rank), known.dtype)
+        vectors[place >= 0] = known.reshape(len(given), rank)[place[place >= 0]]
+        return vectors
 
     def compute(self, mail: pa.Table, rule: Rule, post: "Post") -> np.ndarray:
         """New vectors by slot, from the mail of the block's group."""
+        results = None
+        for slots, part in self._results(mail, rule, post):
+            results = np.empty((len(self.ids), *part.shape[1:]), part.dtype) if results is None else results
+            results[slots] = part
+        return rule.conclude(self.block_no, results)
+
+    def _results(self, mail: pa.Table, rule: Rule, post: "Post") -> Iterator[_Rows]:
         others = post.vectors_for(self.block_no, mail, rule.rank)
-        results = _apply(rule.whole, self.ordinary_cells, others)
+        yield from _apply(rule.whole, self.ordinary_cells, others)
         to_here = np.flatnonzero(np.asarray(mail["to_block"].fill_null(-1)) == self.block_no)
         if len(to_here):
             rows = to_here[np.argsort(np.asarray(mail["from_block"])[to_here])]
@@ -167,8 +178,7 @@ class Block:
             own = _packed_sums(rule, self.hot_cells, others)
             slots, sums = _in_order([(arrays.positions_in(ids, self.ids.cast(pa.string())), mailed), *own])
             starts = arrays.run_starts(slots)
-            results.append((slots[starts], rule.finish(rule.unpack(np.add.reduceat(sums, starts)))))
-        return rule.conclude(self.block_no, _in_order(results)[1])
+            yield slots[starts], rule.finish(rule.unpack(np.add.reduceat(sums, starts)))
 
 
 @dataclass(frozen=True)
@@ -316,18 +326,16 @@ def _split_stacks(joined: pa.StructScalar) -> list[_Stack]:
     return stacks
 
 
-def _apply(method: Callable, stacks: list[_Stack], vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [
-        (targets, method(vectors.take(sources, axis=0).astype(np.float64, copy=False), cells))
-        for targets, sources, cells in stacks
-    ]
+def _apply(method: Callable, stacks: list[_Stack], vectors: np.ndarray) -> Iterator[_Rows]:
+    for targets, sources, cells in stacks:
+        yield targets, method(vectors.take(sources, axis=0).astype(np.float64, copy=False), cells)
 
 
-def _packed_sums(rule: Rule, stacks: list[_Stack], vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _packed_sums(rule: Rule, stacks: list[_Stack], vectors: np.ndarray) -> Iterator[_Rows]:
     return _apply(lambda *stack: rule.pack(rule.sums(*stack)), stacks, vectors)
 
 
-def _in_order(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _in_order(parts: Iterable[_Rows]) -> _Rows:
     targets, rows = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(targets, kind="stable")
     return targets[order], rows[order]
