@@ -200,6 +200,7 @@ class Post:
                 own = _in_order(_packed_sums(rule, block.cells_of_others, sent))[1]
                 sums = np.zeros((len(served), own.shape[1])) if sums is None else sums
                 sums[arrays.positions_in(block.served_ids, served)] += own
+            del block, vectors, sent
 
         addresses = np.zeros(len(served), np.int32)
         addresses[row_of] = arrays.flat_values(rows["sum_addresses"])

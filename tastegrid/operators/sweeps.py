@@ -169,6 +169,9 @@ class BlockedRatings:
             for place in range(rows.num_rows):
                 block = Block.from_row(rows.slice(place, 1))
                 yield block, block.compute(arrived, rule, post) if rule else block.adopt(arrived, next_rule.rank)
+                del block
+                # Arrow keeps what it has freed for itself, where NumPy cannot use it for the next block.
+                pa.default_memory_pool().release_unused()
 
         def run(rows: pa.Table, arrived: pa.Table) -> pa.Table:
             if not rows.num_rows:

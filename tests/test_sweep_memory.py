@@ -1,6 +1,7 @@
 """A task must not hold several copies of what it computes in a sweep."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -43,3 +44,16 @@ def test_given_vectors_are_not_widened():
     vectors, peak = with_peak_bytes(lambda: users.adopt(given, 10))
     np.testing.assert_array_equal(vectors, features)
     assert peak < 3 * features.nbytes
+
+
+def test_a_block_is_let_go_before_the_next_is_solved():
+    raters, held = np.arange(10), []
+
+    def solve() -> tuple[Block, np.ndarray]:
+        assert all(reference() is None for reference in held)
+        solved = block_of(raters, raters % 7), np.ones((10, 10))
+        held.extend(map(weakref.ref, solved))
+        return solved
+
+    mail = POST.send(block_of(raters, raters % 7).to_row(AMOUNTS), (solve() for _ in range(3)), RULE)
+    assert mail["n_vectors"].to_pylist() == [10] * 3
