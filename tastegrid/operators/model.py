@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sides import ITEM, SIDES, USER, Side
+from tastegrid.operators.sizing import is_broadcastable
 
 DEFAULT_RANK = 10
 
@@ -30,7 +31,9 @@ class FactorModel:
 
     def with_vectors(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add `user_vector` and `item_vector`. Rows with an unknown id are dropped, or kept with nulls."""
-        return lookup(pairs, {side.id: self.vectors(side) for side in SIDES}, "left" if keep_unknown else "inner")
+        # The first vector rides through the second join's shuffle, where only its repeats compress. Items repeat more.
+        sides = SIDES if is_broadcastable(self.vectors(ITEM)) else (ITEM, USER)
+        return lookup(pairs, {side.id: self.vectors(side) for side in sides}, "left" if keep_unknown else "inner")
 
     def prediction(self) -> Column:
         """The unclamped predicted rating of a row with both vectors."""
