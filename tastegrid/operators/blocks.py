@@ -166,6 +166,15 @@ class Block:
             results[slots] = part
         return rule.conclude(self.block_no, results)
 
+    def add_sums(self, sums: np.ndarray | None, served: pa.Array, vectors: np.ndarray, rule: Rule) -> np.ndarray:
+        """Add this block's share to its group's `sums` so far, which have a row for each of the `served` ids."""
+        in_order = np.sort(_end_to_end(targets for targets, *_ in self.cells_of_others))
+        row_of = arrays.positions_in(self.served_ids, served)
+        for targets, part in _packed_sums(rule, self.cells_of_others, vectors):
+            sums = np.zeros((len(served), part.shape[1])) if sums is None else sums
+            sums[row_of[np.searchsorted(in_order, targets)]] += part
+        return sums
+
     def _results(self, mail: pa.Table, rule: Rule, post: "Post") -> Iterator[_Rows]:
         others = post.vectors_for(self.block_no, mail, rule.rank)
         yield from _apply(rule.whole, self.ordinary_cells, others)
@@ -197,9 +206,7 @@ class Post:
             sent = vectors.astype(self.precision, copy=False)
             letters += self._vector_letters(block, sent)
             if block.cells_of_others:
-                own = _in_order(_packed_sums(rule, block.cells_of_others, sent))[1]
-                sums = np.zeros((len(served), own.shape[1])) if sums is None else sums
-                sums[arrays.positions_in(block.served_ids, served)] += own
+                sums = block.add_sums(sums, served, sent, rule)
             del block, vectors, sent
 
         addresses = np.zeros(len(served), np.int32)

@@ -57,3 +57,13 @@ def test_a_block_is_let_go_before_the_next_is_solved():
 
     mail = POST.send(block_of(raters, raters % 7).to_row(AMOUNTS), (solve() for _ in range(3)), RULE)
     assert mail["n_vectors"].to_pylist() == [10] * 3
+
+
+def test_partial_sums_are_added_in_place():
+    raters, n_items = np.arange(100_000), 50_000
+    users = block_of(raters, raters % n_items, others_are_hot=True)
+    row, vectors = users.to_row(AMOUNTS), np.ones((len(raters), 10), np.float32)
+    mail, peak = with_peak_bytes(lambda: POST.send(row, [(users, vectors)], RULE))
+    sums = np.frombuffer(mail["parcel"][0].as_buffer()).reshape(n_items, -1)
+    np.testing.assert_allclose(sums[:, :2], np.tile([2.2, 2], (n_items, 1)))
+    assert peak < 2.5 * sums.nbytes
