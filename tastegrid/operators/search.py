@@ -5,9 +5,11 @@ catalog is cut into shards by distance from its center, and a query visits only
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -86,17 +88,46 @@ def flatten_matches(nested: DataFrame, query: str, entry: str, score: str = "sco
     return flat.selectExpr("query", "pos + 1", "col.id", "col.score").toDF(query, "pos", entry, score)
 
 
-def _broadcast_catalog(queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None) -> DataFrame:
-    """Search a catalog that is known to fit a shard."""
+@dataclass(frozen=True)
+class _Reach:
+    """The shards from 1 on, by the ascending lengths of their `longest` vectors."""
+
+    top: TopK
+    frame: Frame
+    longest: np.ndarray
+
+    def noted(self, asked: pa.Table, answered: pa.Table) -> pa.Table:
+        """Add each list's `bar`, the `n_shards` that could still reach it, and if any could, the query's `features`."""
+        sizes = np.asarray(pc.list_value_length(answered["matches"]))
+        scores = np.append(-np.inf, pc.struct_field(pc.list_flatten(answered["matches"]), "score"))
+        bar = scores[np.where(sizes == self.top.k, np.cumsum(sizes), 0)]
+        base, gain, doubt = self.frame.bounds(to_matrix(asked["features"], self.top.rank))
+        gap = bar - self.top.tolerance - base - doubt
+        needed = np.divide(gap, gain * (1 + ROUNDING_MARGIN), out=np.zeros_like(gap), where=gain > 0)
+        n_shards = len(self.longest) - np.searchsorted(self.longest, needed)
+        features = asked["features"].take(pa.array(np.arange(len(asked)), mask=n_shards == 0))
+        names = [*answered.column_names, "bar", "n_shards", "features"]
+        return pa.table([*answered.columns, bar, n_shards, features], names)
+
+
+def _broadcast_catalog(
+    queries: DataFrame, catalog: DataFrame, top: TopK, excluded: DataFrame | None, reach: _Reach | None = None
+) -> DataFrame:
+    """Search a catalog that is known to fit a shard, and note the `reach` into further shards if there are any."""
     entries = queries.sparkSession.sparkContext.broadcast(catalog.toArrow())
     queries = queries.repartition(compute_partitions(queries), "query")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = Shard(entries.value, top)
         for batch in batches:
-            yield from shard.answer(pa.table(batch)).to_batches()
+            asked = pa.table(batch)
+            answered = shard.answer(asked)
+            yield from (reach.noted(asked, answered) if reach else answered).to_batches()
 
-    return _with_excluded(queries, excluded, catalog).mapInArrow(search, _result_schema(queries, catalog))
+    schema = _result_schema(queries, catalog)
+    if reach:
+        schema += f", bar double, n_shards bigint, features {queries.schema['features'].dataType.simpleString()}"
+    return _with_excluded(queries, excluded, catalog).mapInArrow(search, schema)
 
 
 def _broadcast_queries(
@@ -135,15 +166,17 @@ def _search_by_length(queries: DataFrame, catalog: DataFrame, top: TopK, exclude
     shards = materialize(by_length.selectExpr("id", "features", "length", shard))
     head, rest = shards.where("shard = 0").select("id", "features"), shards.where("shard > 0")
 
-    first = materialize(_broadcast_catalog(queries, head, top, excluded))
-    probes = materialize(_probes_within_reach(first.join(queries, "query"), rest, top, frame))
-    unsettled = truly_sized(probes.select("query").distinct())
+    longest = np.sort(rest.groupBy("shard").agg(F.max("length").alias("length")).toArrow()["length"])
+    first = materialize(_broadcast_catalog(queries, head, top, excluded, _Reach(top, frame, longest)))
+    settled, unsettled = first.where("n_shards = 0").select("query", "matches"), first.where("n_shards > 0")
+    probes = unsettled.selectExpr("query", "features", "bar", "explode(sequence(1, n_shards)) as shard")
     if excluded is not None:
-        by_shard = lookup(excluded, {"query": unsettled, "id": rest.select("id", "shard")}).groupBy("query", "shard")
+        ends = {"query": truly_sized(unsettled.select("query", "n_shards")), "id": rest.select("id", "shard")}
+        by_shard = lookup(excluded, ends).where("shard <= n_shards").groupBy("query", "shard")
         lists = by_shard.agg(F.collect_set("id").alias("excluded"))
         probes = materialize(probes.join(lists, ["query", "shard"], "left"))
-    partial = first.join(unsettled, "query", "left_semi").unionByName(search_shards(probes, rest.drop("length"), top))
-    return first.join(unsettled, "query", "left_anti").unionByName(merge_matches(partial, top))
+    partial = unsettled.select("query", "matches").unionByName(search_shards(probes, rest.drop("length"), top))
+    return settled.unionByName(merge_matches(partial, top))
 
 
 def _frame_of(catalog: DataFrame, top: TopK) -> Frame:
@@ -155,23 +188,6 @@ def _frame_of(catalog: DataFrame, top: TopK) -> Frame:
     return Frame.around(gram[-1, -1], gram[-1, :-1], gram[:-1, :-1])
 
 
-def _probes_within_reach(answered: DataFrame, shards: DataFrame, top: TopK, frame: Frame) -> DataFrame:
-    """One row per query and shard, from 1, whose outermost vector could still reach its list, with that `bar`."""
-    longest = np.sort(shards.groupBy("shard").agg(F.max("length").alias("length")).toArrow()["length"])
-
-    @F.arrow_udf("bigint")
-    def shards_reaching(features: pa.Array, bar: pa.Array) -> pa.Array:
-        base, gain, doubt = frame.bounds(to_matrix(features, top.rank))
-        gap = np.asarray(bar) - top.tolerance - base - doubt
-        needed = np.divide(gap, gain * (1 + ROUNDING_MARGIN), out=np.zeros_like(gap), where=gain > 0)
-        return pa.array(len(longest) - np.searchsorted(longest, needed))
-
-    bar = F.coalesce(F.get("matches", top.k - 1)["score"], F.lit(-np.inf))
-    counted = answered.withColumns({"bar": bar, "n_shards": shards_reaching("features", bar)})
-    shard = "explode(if(n_shards > 0, sequence(1, n_shards), array())) as shard"
-    return counted.selectExpr("query", "features", "bar", shard)
-
-
 def _row_bytes(key: str, rank: int) -> Column:
     return F.expr(f"octet_length(string({key})) + {8 * rank}L")
 
