@@ -89,6 +89,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def places_by_value(values: np.ndarray) -> list[np.ndarray]:
+    """For each distinct value, from the smallest, the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, run_starts(values[order]))[1:]
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """For every start the next `lengths` integers, end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)

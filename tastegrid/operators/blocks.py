@@ -211,7 +211,7 @@ class Post:
 
         addresses = np.zeros(len(served), np.int32)
         addresses[row_of] = arrays.flat_values(rows["sum_addresses"])
-        for due in _places_by_value(addresses):
+        for due in arrays.places_by_value(addresses):
             address, ids = int(addresses[due[0]]), arrays.to_lists(served.take(due), [len(due)])
             load = sums[due].astype(rule.sum_precision, copy=False)
             letters.append(self._letter(rows["block_no"][0].as_py(), address, load, to_block=[address], ids=ids))
@@ -240,7 +240,7 @@ class Post:
     def _vector_letters(self, block: Block, vectors: np.ndarray) -> Iterator[pa.Table]:
         """One letter per group, with one copy of each vector that any of its blocks needs."""
         addresses, runs = block.vector_addresses.tolist(), np.split(block.vector_slots, block.vector_starts[1:])
-        for members in _places_by_value(block.vector_addresses % self.n_groups):
+        for members in arrays.places_by_value(block.vector_addresses % self.n_groups):
             readers = np.zeros(len(vectors), _MARKS)
             for member in members:
                 readers[runs[member]] |= self._mark(addresses[member])
@@ -255,12 +255,6 @@ class Post:
         return pa.table(columns | {"parcel": arrays.to_parcels(load, np.zeros(1, int))}, schema=MAIL_SCHEMA)
 
 
-def _places_by_value(values: np.ndarray) -> list[np.ndarray]:
-    """For each distinct value, from the smallest, the places that hold it."""
-    order = np.argsort(values, kind="stable")
-    return np.split(order, arrays.run_starts(values[order]))[1:]
-
-
 def _routes(slot: np.ndarray, address: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct slots of each address end to end, the distinct addresses, and where the slots of each start."""
     routes = address.astype(np.int64) * n_slots + slot
@@ -273,7 +267,7 @@ def _routes(slot: np.ndarray, address: np.ndarray, n_slots: int) -> tuple[np.nda
 def _arrivals(others: pa.Array, other_block: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
     """Where each kept cell's other vector will stand among those that arrive. Ids are sorted one sender at a time."""
     arrival, n_arrived = np.zeros(len(others), np.int32), 0
-    for cells in _places_by_value(other_block):
+    for cells in arrays.places_by_value(other_block):
         kept = cells[is_kept[cells]]
         distinct, codes = arrays.sorted_codes(others.take(kept))
         arrival[kept] = n_arrived + codes

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from tastegrid.functions.arrays import to_vectors
-from tastegrid.operators import skew
+from tastegrid.operators import packing, skew
 from tastegrid.operators.blocks import MAIL_SCHEMA, MAX_BLOCKS_PER_GROUP, Block, Post, Rule
 from tastegrid.operators.joins import lookup
 from tastegrid.operators.sides import ITEM, PAIR, SIDES, USER, Side, for_both_sides
@@ -149,7 +149,7 @@ class BlockedRatings:
         folded = keyed.where(f"not ({stays_as_is})").groupBy(*keys).sum(*amounts)
         cells = keyed.where(stays_as_is).select(*keys, *amounts).union(folded)
         schema = Block.row_schema(to_arrow_type(self.cells.schema[side.id].dataType), amounts)
-        return by_piece(cells, "block_no", self._n_blocks).applyInArrow(
+        return packing.by_piece(cells, "block_no", self._n_blocks).applyInArrow(
             lambda table: Block.of(table, amounts).to_row(amounts), from_arrow_schema(schema)
         )
 
