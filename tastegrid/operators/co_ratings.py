@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import best_per_run, flat_values, list_owners, places_in_runs, ranges, run_starts
-from tastegrid.operators.baskets import beside_baskets
+from tastegrid.operators import baskets
 from tastegrid.operators.joins import lookup, truly_sized
+from tastegrid.operators.packing import by_piece
 from tastegrid.operators.ranking import number_rows, top_per_group
-from tastegrid.operators.sizing import by_piece, piece_count
+from tastegrid.operators.sizing import piece_count
 from tastegrid.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # A task holds this many partners of four bytes at once, and sets an anchor against a partner this often.
@@ -111,16 +112,15 @@ def _task_count(links: DataFrame, weight: int) -> int:
 
 def _count(links: DataFrame, stand_ins: DataFrame | None, n_tasks: int, judge: "_Judge") -> DataFrame:
     """For contending pairs, the shared raters who are not hubs (`n_direct`) and the sum of both rater counts."""
-    partners = links = links.withColumn("n_items", F.col("n_partners"))
-    task = F.when(~F.col("is_shared"), F.col("place") % n_tasks).alias("task")
+    task = F.when(~F.col("is_shared"), F.col("place") % n_tasks)
+    links = links.withColumns({"n_items": F.col("n_partners"), "task": task})
     fields, traits = ["place"], []
     if stand_ins is not None:
-        of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
-        partners, fields = links.where("not is_hub").unionByName(of_hubs), _HUB_TRAITS
+        fields = _HUB_TRAITS
         traits = [f"filter({items}, x -> x.n_hubs > 0) as {items}_traits" for items in ("anchors", "basket")]
-    by_task = links.groupBy(task, "user_no", "n_items", "is_hub")
-    anchors = by_task.agg(F.collect_list(F.struct(*fields)).alias("anchors"))
-    visits = beside_baskets(*(rows.withColumnRenamed("user_no", "user_id") for rows in (anchors, partners)), *fields)
+    has_one_basket = ~F.col("is_hub") & (F.col("n_items") <= baskets.ITEMS_PER_BASKET)
+    visits = _visits_with_one_basket(links.where(has_one_basket), n_tasks, fields)
+    visits = visits.unionByName(_visits_by_join(links.where(~has_one_basket), stand_ins, fields))
 
     owned = visits.where("task is not null")
     owned = owned.selectExpr("task", "is_hub", "anchors.place as anchors", "basket.place as basket", *traits)
@@ -133,6 +133,28 @@ def _count(links: DataFrame, stand_ins: DataFrame | None, n_tasks: int, judge: "
     return materialize(counted.unionByName(added.mapInArrow(judge.among_counts, _COUNTS)))
 
 
+def _visits_with_one_basket(links: DataFrame, n_tasks: int, fields: Sequence[str]) -> DataFrame:
+    """A row per user and task. The `anchors` are picked out of the `basket`, so they need no shuffle of their own."""
+    whole = links.groupBy("user_no", "is_hub").agg(
+        F.collect_list(F.struct(*fields)).alias("basket"), F.expr("collect_list(if(is_shared, place, null)) as shared")
+    )
+    tasks = f"transform(basket, x -> if(array_contains(shared, x.place), null, x.place % {n_tasks})) as tasks"
+    visits = whole.selectExpr("is_hub", "basket", tasks).selectExpr("*", "explode(array_distinct(tasks)) as task")
+    return visits.selectExpr("task", "is_hub", "filter(basket, (x, i) -> tasks[i] <=> task) as anchors", "basket")
+
+
+def _visits_by_join(links: DataFrame, stand_ins: DataFrame | None, fields: Sequence[str]) -> DataFrame:
+    """A row per user, task and `basket` of partners, with the user's `anchors` in that task."""
+    partners = links
+    if stand_ins is not None:
+        of_hubs = links.where("is_hub").join(stand_ins, stand_ins.columns, "left_semi")
+        partners = links.where("not is_hub").unionByName(of_hubs)
+    by_task = links.groupBy("task", "user_no", "n_items", "is_hub")
+    anchors = by_task.agg(F.collect_list(F.struct(*fields)).alias("anchors"))
+    by_user = (rows.withColumnRenamed("user_no", "user_id") for rows in (anchors, partners))
+    return baskets.beside_baskets(*by_user, *fields).select("task", "is_hub", "anchors", "basket")
+
+
 @dataclass(frozen=True)
 class _Judge:
     """Picks the pairs that can make a list of `k`. From each of `first_places` on, items have the next `n_users`."""
@@ -223,8 +245,8 @@ def _meetings(visits: pa.Table, traits: _HubTraits, k: int) -> Iterator[tuple[np
 
     A partner that meets an anchor without hubs only once is left out if `k` others have an earlier place.
     """
-    baskets = visits["basket"].combine_chunks()
-    sizes, is_direct = np.diff(baskets.offsets), ~np.asarray(visits["is_hub"])
+    partners = visits["basket"].combine_chunks()
+    sizes, is_direct = np.diff(partners.offsets), ~np.asarray(visits["is_hub"])
     by_anchor = flat_values(visits["anchors"]).astype(np.int64) << 32 | list_owners(visits["anchors"])
     by_anchor.sort()
     visit, firsts = by_anchor.astype(np.int32), run_starts(by_anchor >> 32)
@@ -234,7 +256,7 @@ def _meetings(visits: pa.Table, traits: _HubTraits, k: int) -> Iterator[tuple[np
     for anchors, own in zip(np.split(by_anchor, cuts), np.split(visit, cuts)):
         # A last bit tells whether a meeting counts, so that one plain sort groups and counts them.
         marked = np.repeat(anchors - own + is_direct[own], sizes[own])
-        marked += flat_values(baskets.take(own)).view(np.uint32) << 1
+        marked += flat_values(partners.take(own)).view(np.uint32) << 1
         marked.sort()
         edges = np.append(run_starts(marked >> 1), len(marked))
         is_kept = np.diff(edges) > 1
