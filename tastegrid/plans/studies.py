@@ -124,7 +124,7 @@ def als_convergence_trace(spark: SparkSession, data_dir: str, settings: AlsSetti
 
 def model_error_by_day(spark: SparkSession, data_dir: str, settings: AlsSettings = als.STANDARD) -> DataFrame:
     """Coverage and error of a fit of the history on each day of the feed: how fast a model goes stale."""
-    history = materialize(usable_ratings(load(spark, data_dir, HISTORY)))
+    history = usable_ratings(load(spark, data_dir, HISTORY))
     feed = usable_ratings(load(spark, data_dir, FEED))
     events = materialize(feed.selectExpr("event_id", *PAIR, "rating", "date(received_at) as received_day").distinct())
     by_day = als.fit(history, settings).predict(events, keep_unknown=True).groupBy("received_day")
