@@ -36,6 +36,9 @@ _STORED_CELL_BYTES = 10
 _MIN_BLOCKS_PER_GROUP = 2
 # An id is hot with this many cells per group, where a row of sums is smaller than the vectors that it stands for.
 _CELLS_PER_SUM = 64
+# Hot ids are about as many as one group's cells over `_CELLS_PER_SUM` at most, so a task can hold them. Up to this many
+# are broadcast whatever the session's threshold, since any other join would shuffle all cells for each side.
+_MAX_BROADCAST_IDS = 1_000_000
 # A block is one row, which must stay well below Spark's limit of 2 GB.
 _MAX_GIGABYTES = 8
 # Vectors are stored this often, which bounds both a query plan and the work that a lost executor costs.
@@ -205,5 +208,9 @@ def _with_heat(cells: DataFrame, n_cells: int, hot_cells: int) -> DataFrame:
     for side, (hot, n_hot) in found.items():
         heat = f"{side.kind}_heat"
         if n_hot:
-            heated = lookup(heated.drop(heat), {side.id: hot.toDF(side.id, heat)}, "left").fillna(0, [heat])
+            heated, hot = heated.drop(heat), hot.toDF(side.id, heat)
+            if n_hot <= _MAX_BROADCAST_IDS:
+                heated = heated.join(F.broadcast(hot), side.id, "left").fillna(0, [heat])
+            else:
+                heated = lookup(heated, {side.id: hot}, "left").fillna(0, [heat])
     return heated

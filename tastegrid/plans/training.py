@@ -30,7 +30,7 @@ def als_factors(
 
     Returns the vectors as loaded from there, under the original ids.
     """
-    model = als.fit(materialize(usable_ratings(load(spark, data_dir, HISTORY))), settings)
+    model = als.fit(usable_ratings(load(spark, data_dir, HISTORY)), settings)
     registry = ModelRegistry(spark, f"{output_folder(spark, output, 'als_factors')}/models")
     return stack_sides(registry.replace_current(model, {"settings": asdict(settings)}).factors)
 

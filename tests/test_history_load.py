@@ -37,3 +37,9 @@ def test_daily_errors_need_no_copy_of_the_history(spark, data_dir, fitted_tables
     errors = studies.model_error_by_day(spark, data_dir, BRIEF)
     assert_same_rows(errors.drop("rmse"), [(date(2024, 3, 4), 2, 1, 2.0)])
     assert fitted_tables == ["cleaned_ratings.parquet"]
+
+
+def test_stored_factors_need_no_copy_of_the_history(spark, data_dir, fitted_tables):
+    factors = training.als_factors(spark, data_dir, settings=BRIEF)
+    assert_same_rows(factors.drop("features"), [("user", "a", 2), ("user", "b", 1), ("item", "x", 3)])
+    assert fitted_tables == ["cleaned_ratings.parquet"]

@@ -19,7 +19,9 @@ def weigh_packs(monkeypatch) -> list[int]:
     return sizes
 
 
-@pytest.mark.parametrize("key", ["int(id - 5)", "xxhash64(id)", "repeat('é\\n', id % 3)", "id / 7", "sequence(1, id % 4)"])
+@pytest.mark.parametrize(
+    "key", ["int(id - 5)", "xxhash64(id)", "repeat('é\\n', id % 3)", "id / 7", "sequence(1, id % 4)"]
+)
 def test_every_row_reaches_its_piece_unchanged(spark, key):
     rows = spark.range(500).selectExpr("int(id % 3) as piece", f"if(id % 5 = 0, null, {key}) as key", "id > 9 as late")
 
