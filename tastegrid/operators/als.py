@@ -4,17 +4,19 @@ The fit runs as `sweeps` from a start that depends only on the ids and the seed,
 size or layout of the ratings. MLlib minimizes the same loss, but keeps all ratings of an id in one task.
 """
 
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import SEED
 from tastegrid.functions.vectors import random_vector
-from tastegrid.operators.least_squares import ExplicitRatings, ImplicitFeedback, gram_matrix
+from tastegrid.operators.least_squares import ExplicitRatings, ImplicitFeedback, OutsideFold, gram_matrix
 from tastegrid.operators.model import DEFAULT_RANK, FactorModel
 from tastegrid.operators.sides import ITEM, SIDES, USER, Side
-from tastegrid.operators.sweeps import BlockedRatings, rating_cells
+from tastegrid.operators.sweeps import BlockedRatings, Rule, rating_cells
 from tastegrid.sources.workspace import Relay
 
 
@@ -51,10 +53,33 @@ def random_start(users: DataFrame, settings: AlsSettings) -> DataFrame:
 
 
 class TrainingSet(BlockedRatings):
-    """Ratings without nulls, laid out once for any number of fits of at most `rank` inside a `with` statement."""
+    """Ratings without nulls, laid out once for any number of fits of at most `rank` inside a `with` statement.
 
-    def __init__(self, ratings: DataFrame, rank: int | None = None):
-        super().__init__(rating_cells(ratings), precision=np.float32, rank=rank)
+    With `has_folds`, the blocks keep each rating's `fold`, so that they also serve fits `without` one of the folds.
+    """
+
+    def __init__(self, ratings: DataFrame, rank: int | None = None, has_folds: bool = False):
+        labels = ["fold"] if has_folds else []
+        super().__init__(rating_cells(ratings, labels), precision=np.float32, rank=rank, labels=labels)
+        self._held_out: int | None = None
+
+    def without(self, fold: int) -> "TrainingSet":
+        """The ratings outside one fold, for fits inside this set's `with` statement. No rating is shuffled again."""
+        if not self._labels or self._held_out is not None:
+            raise ValueError("only a whole training set with folds can leave one out")
+        rest = copy(self)
+        rest.cells = self.cells.where(F.col("fold") != fold)
+        rest.n_cells, rest._held_out = rest.cells.count(), fold
+        return rest
+
+    def sweep(self, vectors: DataFrame, *rules: Rule) -> DataFrame:
+        """A sweep in which a fold that is left out has no weight, and ids found only there get no row."""
+        if self._held_out is None:
+            return super().sweep(vectors, *rules)
+        rows = super().sweep(vectors, *(OutsideFold(rule.rank, rule, self._held_out) for rule in rules))
+        results, rank = F.col("features"), rules[-1].rank
+        counted = rows.withColumns({"n_ratings": results[rank].cast("bigint"), "features": F.slice(results, 1, rank)})
+        return counted.where("n_ratings > 0")
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit and store a model with single-precision vectors, solving users last."""
@@ -70,6 +95,9 @@ class TrainingSet(BlockedRatings):
         return FactorModel(*(factors[side].selectExpr(side.id, *columns) for side in SIDES), settings.rank)
 
     def _fit_implicit(self, start: DataFrame, settings: AlsSettings) -> dict[Side, DataFrame]:
+        if self._held_out is not None:
+            # Here every user with a vector counts, even one without ratings.
+            start = random_start(self.cells.select(USER.id).distinct(), settings)
         factors, relay = {USER: start}, Relay(keep=2)
         for side in (ITEM, USER) * settings.iterations:
             others = factors[side.other]

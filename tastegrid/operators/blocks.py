@@ -69,7 +69,7 @@ class Rule(ABC):
         return packed
 
     def conclude(self, block_no: int, results: np.ndarray) -> np.ndarray:
-        """The new vectors of a block, from the results of all its ids."""
+        """The new vectors of a block, from the results of all its ids. Numbers past the next `rank` are not mailed."""
         return results
 
 
@@ -203,7 +203,7 @@ class Post:
         letters, sums = [MAIL_SCHEMA.empty_table()], None
         for block, vectors in solved:
             # Sums are taken of the vectors as mailed, so that a result does not depend on which ids are hot.
-            sent = vectors.astype(self.precision, copy=False)
+            sent = vectors[:, : rule.rank].astype(self.precision, copy=False)
             letters += self._vector_letters(block, sent)
             if block.cells_of_others:
                 sums = block.add_sums(sums, served, sent, rule)

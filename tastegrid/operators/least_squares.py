@@ -3,7 +3,7 @@
 A whole fit repeats this step. On its own it gives vectors to new ids and refreshes those of known ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,6 +85,51 @@ class ImplicitFeedback(_Regularized):
         return super().finish(sums + np.pad(self.gram_of_others, ((0, 0), (0, 1))).ravel())
 
 
+@dataclass(frozen=True)
+class OutsideFold(Rule):
+    """Solves like `solve`, with no weight on the cells of one `fold`.
+
+    A result is the vector, followed by the number of ratings behind it. An id without any gets zeros.
+    """
+
+    solve: Rule
+    fold: int
+
+    def sums(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The sums of `solve`, followed by the number of ratings."""
+        cells = self._weighted(cells)
+        return np.column_stack([self.solve.sums(vectors, cells), cells["n_ratings"].sum(axis=1)])
+
+    def finish(self, sums: np.ndarray) -> np.ndarray:
+        """Solve the ids that have ratings outside the fold."""
+        return self._where_rated(sums[:, -1], self.solve.finish, sums[:, :-1])
+
+    def whole(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Like `finish`, from all cells at once."""
+        cells = self._weighted(cells)
+        return self._where_rated(cells["n_ratings"].sum(axis=1), self.solve.whole, vectors, cells)
+
+    def pack(self, sums: np.ndarray) -> np.ndarray:
+        """Pack all but the number of ratings."""
+        return np.column_stack([self.solve.pack(sums[:, :-1]), sums[:, -1]])
+
+    def unpack(self, packed: np.ndarray) -> np.ndarray:
+        """Unpack all but the number of ratings."""
+        return np.column_stack([self.solve.unpack(packed[:, :-1]), packed[:, -1]])
+
+    def _weighted(self, cells: np.ndarray) -> np.ndarray:
+        weighted, trains = np.zeros(cells.shape, cells.dtype), cells["fold"] != self.fold
+        for name in ("n_ratings", "total"):
+            weighted[name] = np.where(trains, cells[name], 0)
+        return weighted
+
+    def _where_rated(self, n_ratings: np.ndarray, solve: Callable, *by_id: np.ndarray) -> np.ndarray:
+        solved, is_rated = np.zeros((len(n_ratings), self.rank)), n_ratings > 0
+        if is_rated.any():
+            solved[is_rated] = solve(*(rows[is_rated] for rows in by_id))
+        return np.column_stack([solved, n_ratings])
+
+
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The rank x rank sum of v v' over all `features`."""
 

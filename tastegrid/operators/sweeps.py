@@ -50,9 +50,9 @@ _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.ch
 Store = Callable[[str, DataFrame], DataFrame]
 
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """Ratings without nulls as matrix cells: a pair with its `n_ratings` and their `total`."""
-    return ratings.selectExpr(*PAIR, "1D as n_ratings", "double(rating) as total")
+def rating_cells(ratings: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Ratings without nulls as matrix cells: a pair with its `n_ratings`, their `total` and any `labels`."""
+    return ratings.selectExpr(*PAIR, "1D as n_ratings", "double(rating) as total", *labels)
 
 
 class BlockedRatings:
@@ -62,7 +62,8 @@ class BlockedRatings:
     The cells are read a few times and should be stored. Only the sides in `solving` can be computed,
     and vectors travel with the given `precision`. If their greatest `rank` is known, as many blocks as
     fit a task share their mail. Every id of the side `summing` gets partial sums as a hot one does, which
-    pays where a row of sums is no wider than a vector.
+    pays where a row of sums is no wider than a vector. The columns in `labels` hold numbers that do not
+    add up, by which a rule can tell cells apart.
     """
 
     def __init__(
@@ -72,8 +73,10 @@ class BlockedRatings:
         precision: DTypeLike = np.float64,
         rank: int | None = None,
         summing: Side | None = None,
+        labels: Sequence[str] = (),
     ):
         self.cells = cells
+        self._labels = labels
         self.n_cells = cells.count()
         gigabytes = min(task_gigabytes(cells.sparkSession.sparkContext.getConf()), _MAX_GIGABYTES)
         block_size = CELLS_PER_BLOCK * gigabytes
@@ -138,7 +141,8 @@ class BlockedRatings:
         An id keeps its cells with ids at least as hot, which for a hot id are at most the square root of all
         cells. Of the rest it learns only which blocks hold them.
         """
-        amounts = [name for name in self.cells.columns if name not in PAIR]
+        fields = [name for name in self.cells.columns if name not in PAIR]
+        amounts = [name for name in fields if name not in self._labels]
         heat, other_heat = f"{side.kind}_heat", f"{side.other.kind}_heat"
         is_kept = f"{heat} {'<=' if is_solved else '<'} {other_heat}"
         keys = {
@@ -147,13 +151,14 @@ class BlockedRatings:
             "other_block": piece_of(self._n_blocks, side.other.id),
             "other": F.expr(f"if({is_kept}, {side.other.id}, null)"),
             "other_is_hotter": F.expr(f"{heat} < {other_heat}"),
+            **{name: F.expr(f"if({is_kept}, {name}, 0)") for name in self._labels},
         }
         keyed, stays_as_is = heated.withColumns(keys), f"{is_kept} and {heat} = 0"
         folded = keyed.where(f"not ({stays_as_is})").groupBy(*keys).sum(*amounts)
         cells = keyed.where(stays_as_is).select(*keys, *amounts).union(folded)
-        schema = Block.row_schema(to_arrow_type(self.cells.schema[side.id].dataType), amounts)
+        schema = Block.row_schema(to_arrow_type(self.cells.schema[side.id].dataType), fields)
         return packing.by_piece(cells, "block_no", self._n_blocks).applyInArrow(
-            lambda table: Block.of(table, amounts).to_row(amounts), from_arrow_schema(schema)
+            lambda table: Block.of(table, fields).to_row(fields), from_arrow_schema(schema)
         )
 
     def _place(self, blocks: DataFrame) -> DataFrame:

@@ -84,12 +84,13 @@ def als_cross_validation(
 
     def validate(fold: int) -> dict:
         train, test = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
-        with TrainingSet(train, settings.rank) as training:
-            predicted = training.fit(settings).predict(test, keep_unknown=True)
+        training = all_folds.without(fold)
+        predicted = training.fit(settings).predict(test, keep_unknown=True)
         figures = predicted.agg(F.count("*").alias("n_test"), *error_against_mean(mean_rating(train))).first()
         return {"fold": fold, "n_train": training.n_cells, **figures.asDict()}
 
-    return summary_table(spark, map_concurrently(spark, validate, range(n_folds), threads=5), FOLDS_SCHEMA)
+    with TrainingSet(folded, settings.rank, has_folds=True) as all_folds:
+        return summary_table(spark, map_concurrently(spark, validate, range(n_folds), threads=5), FOLDS_SCHEMA)
 
 
 def als_data_size_sweep(

@@ -1,12 +1,19 @@
-"""Every fold lays its training ratings out anew, which must cost few bytes per rating."""
+"""All folds share one layout of the ratings, which must cost few bytes per rating and leak none into training."""
 
 import random
 
-from tastegrid.operators.als import AlsSettings
+import pytest
+
+from tastegrid.operators import als, skew, sweeps
+from tastegrid.operators.als import AlsSettings, TrainingSet
+from tastegrid.operators.sides import stack_sides
 from tastegrid.plans.studies import als_cross_validation
+from tests.helpers import assert_same_rows
 from tests.samples import write_folder
 from tests.test_packing import weigh_packs
 
+FOLDED = "user_id bigint, item_id bigint, rating int, fold int"
+
 
 def test_every_fold_shuffles_its_ratings_packed(spark, monkeypatch, tmp_path):
     rng, n_ratings = random.Random(5), 4000 * spark.sparkContext.defaultParallelism
@@ -14,4 +21,40 @@ def test_every_fold_shuffles_its_ratings_packed(spark, monkeypatch, tmp_path):
     data_dir, sizes = write_folder(tmp_path, ratings=ratings), weigh_packs(monkeypatch)
     folds = als_cross_validation(spark, data_dir, 2, AlsSettings(2, iterations=1)).collect()
     assert [row.n_train + row.n_test for row in folds] == [n_ratings] * 2
-    assert len(sizes) == 4 and sum(sizes) < 2 * 6 * n_ratings
+    assert len(sizes) == 2 and sum(sizes) < 2 * 6 * n_ratings
+
+
+def test_five_folds_shuffle_a_rating_once_per_side(spark, monkeypatch, tmp_path):
+    rng, n_ratings = random.Random(6), 4000 * spark.sparkContext.defaultParallelism
+    ratings = [(rng.randrange(5000), rng.randrange(250), rng.randint(1, 5)) for _ in range(n_ratings)]
+    data_dir, sizes = write_folder(tmp_path, ratings=ratings), weigh_packs(monkeypatch)
+    folds = als_cross_validation(spark, data_dir, 5, AlsSettings(2, iterations=1)).collect()
+    assert sum(row.n_train for row in folds) == 4 * n_ratings
+    assert sum(sizes) < 2 * 6 * n_ratings
+
+
+@pytest.mark.parametrize(("implicit", "with_hot_ids"), [(False, False), (False, True), (True, True)])
+def test_leaving_a_fold_out_gives_the_model_of_the_other_folds(spark, monkeypatch, implicit, with_hot_ids):
+    rng = random.Random(7)
+    rows = [(rng.randrange(60), rng.randrange(25), rng.randint(1, 5), rng.randrange(3)) for _ in range(300)]
+    busy_user = [(100, n % 25, 1 + n % 5, n % 3) for n in range(75)]
+    only_held_out = [(101, 0, 5, 0), (0, 101, 5, 0), *((102, n, 4, 0) for n in range(25))]
+    only_held_out += [(n, 102, 2, 0) for n in range(40)]
+    solved_as_zeros = [(103, 103, 0, 1), (103, 0, 5, 0)]
+    ratings = spark.createDataFrame(rows + busy_user + only_held_out + solved_as_zeros, FOLDED).localCheckpoint()
+    settings = AlsSettings(6, iterations=2, implicit=implicit)
+    expected = als.fit(ratings.where("fold != 0"), settings)
+    if with_hot_ids:
+        monkeypatch.setattr(skew, "HOT_ROWS", 12)
+        monkeypatch.setattr(sweeps, "CELLS_PER_BLOCK", 30)
+        monkeypatch.setattr(sweeps, "ITERATIONS_PER_CHECKPOINT", 1)
+    with TrainingSet(ratings, settings.rank, has_folds=True) as all_folds:
+        model = all_folds.without(0).fit(settings)
+    assert_same_rows(stack_sides(model.factors), stack_sides(expected.factors), tolerance=1e-5)
+
+
+def test_only_one_fold_of_a_set_with_folds_can_be_left_out(spark):
+    ratings = spark.createDataFrame([(1, 1, 4, 0)], FOLDED)
+    for training in (TrainingSet(ratings), TrainingSet(ratings, has_folds=True).without(1)):
+        with pytest.raises(ValueError, match="whole training set"):
+            training.without(0)
