@@ -21,6 +21,12 @@ def test_headerless_round_trip_keeps_every_text(spark, tmp_path, n_files):
     assert_same_rows(csv_files.write_headerless(rows, str(tmp_path), "texts"), TEXT_ROWS)
 
 
+@pytest.mark.parametrize("text", ["a", "\ufeffa", "\ufeff\ufeffa", "\ufeff"])
+def test_only_the_mark_that_opens_a_file_with_quoted_line_feeds_is_dropped(spark, tmp_path, text):
+    (tmp_path / "one.csv").write_bytes(f'{text},"\n"\n'.encode("utf-8-sig"))
+    assert_same_rows(csv_files.read_headerless(spark, str(tmp_path), "left string, right string"), [(text, "\n")])
+
+
 def test_headed_round_trip_keeps_every_text(spark, tmp_path):
     rows = spark.createDataFrame(TEXT_ROWS, "left string, right string")
     assert_same_rows(csv_files.write_headed(rows, str(tmp_path), "texts"), TEXT_ROWS)
